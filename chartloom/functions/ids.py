@@ -31,18 +31,20 @@ def uri_form(uri: ColumnOrName) -> Column:
     )
 
 
-def track_id(uri: ColumnOrName) -> Column:
-    """The id in a track URI or share link. Other text is only stripped, and null stays null."""
-    uri = as_column(uri)
-    text = stripped(uri)
-    link_path = F.substring_index(F.substring_index(text, "/track/", -1), "?", 1)
-    # Nearly every row takes the first branch, which trims once instead of twice on both sides.
-    return (
-        F.when(uri.startswith(TRACK_URI_PREFIX), F.rtrim(uri_tail(uri), F.lit(WHITE_SPACE)))
-        .when(text.startswith(TRACK_URI_PREFIX), uri_tail(text))
-        .when(text.contains(TRACK_LINK), F.substring_index(link_path, "/", 1))
-        .otherwise(text)
-    )
+def track_id(uri: str) -> Column:
+    """The id in the named column's track URI or share link. Other text is only stripped."""
+    text = f"btrim({uri}, '{WHITE_SPACE}')"
+    link_path = f"substring_index(substring_index({text}, '/track/', -1), '?', 1)"
+    # Nearly every row takes the first branch, which spares it the cost of trimming.
+    return F.expr(f"""
+        CASE
+            WHEN startswith({uri}, '{TRACK_URI_PREFIX}') AND right({uri}, 1) BETWEEN '!' AND '~'
+                THEN substring_index({uri}, ':', -1)
+            WHEN startswith({text}, '{TRACK_URI_PREFIX}') THEN substring_index({text}, ':', -1)
+            WHEN contains({text}, '{TRACK_LINK}') THEN substring_index({link_path}, '/', 1)
+            ELSE {text}
+        END
+    """)
 
 
 def recording_code(isrc: ColumnOrName) -> Column:

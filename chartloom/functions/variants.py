@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions import ColumnOrName, as_column
 
-_DEFAULTS = {"string": "", "int": 0, "bigint": 0, "boolean": False}
+_DEFAULTS = {"string": "''", "int": "0", "bigint": "0", "boolean": "false"}
 
 
 def is_json_null(value: ColumnOrName) -> Column:
@@ -18,7 +18,7 @@ def typed(value: ColumnOrName, data_type: str, path: str = "") -> Column:
     return F.try_variant_get(value, f"$.{path}" if path else "$", data_type)
 
 
-def field_or_default(value: ColumnOrName, path: str, data_type: str = "string") -> Column:
-    """The field at `path`, or '', 0 or false if it is absent. An explicit null stays null."""
-    absent = typed(value, "variant", path).isNull()
-    return F.when(absent, _DEFAULTS[data_type]).otherwise(typed(value, data_type, path))
+def field_or_default(column: str, path: str, data_type: str = "string") -> Column:
+    """A column's field at `path`, or '', 0 or false if it is absent. An explicit null stays null."""
+    field = f"try_variant_get({column}, '$.{path}', '%s')"
+    return F.expr(f"if({field % 'variant'} IS NULL, {_DEFAULTS[data_type]}, {field % data_type})")

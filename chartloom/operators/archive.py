@@ -36,7 +36,7 @@ def track_rows(chart_rows: DataFrame) -> DataFrame:
 
 def chart_entries(chart_rows: DataFrame) -> DataFrame:
     """One row per market, date and track: the best-ranked one."""
-    return earliest_per(track_rows(chart_rows), ENTRY, "rank", rank=F.min("rank"))
+    return earliest_per(track_rows(chart_rows), ENTRY, "rank")
 
 
 def chart_calendar(chart_rows: DataFrame) -> DataFrame:

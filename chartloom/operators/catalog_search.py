@@ -56,9 +56,7 @@ def searchable_tracks(track_responses: DataFrame, artist_responses: DataFrame) -
         .groupBy("track_id")
         .agg(F.collect_set(F.lower("genre")).alias("genres"))
     )
-    return tracks.join(genres, "track_id", "left").withColumn(
-        "genres", F.coalesce("genres", F.array())
-    )
+    return tracks.join(genres, "track_id", "left")
 
 
 def _term(field: str, value: Column) -> Column:
@@ -78,7 +76,8 @@ def _gram_size(needle: str) -> Column:
 
 def _terms(single: list[Column], lists: list[Column]) -> Column:
     anything = _term("any", F.lit(""))
-    return F.array_distinct(F.concat(F.array_compact(F.array(anything, *single)), *lists))
+    every_list = F.array_compact(F.array(F.array_compact(F.array(anything, *single)), *lists))
+    return F.array_distinct(F.flatten(every_list))
 
 
 def _required_terms() -> Column:

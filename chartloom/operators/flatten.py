@@ -1,23 +1,24 @@
 """Track, artist and album documents as flat spreadsheet columns.
 
-The documents are variants. An absent field becomes '', 0 or false; an explicit null stays null.
+Each function takes the name of a variant column. An absent field becomes '', 0 or false, while an
+explicit null stays null.
 """
 
 from functools import partial
 
 from pyspark.sql import Column
 
-from chartloom.functions import ColumnOrName, named
+from chartloom.functions import named
 from chartloom.functions.measures import duration_seconds
 from chartloom.functions.text import joined
 from chartloom.functions.variants import field_or_default, typed
 
 
-def _credited(document: ColumnOrName, field: str) -> Column:
+def _credited(document: str, field: str) -> Column:
     return joined(typed(document, f"array<struct<{field} string>>", "artists")[field])
 
 
-def track_columns(document: ColumnOrName) -> list[Column]:
+def track_columns(document: str) -> list[Column]:
     """The 18 columns of a track."""
     field = partial(field_or_default, document)
     return named(
@@ -42,7 +43,7 @@ def track_columns(document: ColumnOrName) -> list[Column]:
     )
 
 
-def artist_columns(document: ColumnOrName) -> list[Column]:
+def artist_columns(document: str) -> list[Column]:
     """The 8 columns of an artist."""
     field = partial(field_or_default, document)
     return named(
@@ -57,7 +58,7 @@ def artist_columns(document: ColumnOrName) -> list[Column]:
     )
 
 
-def album_columns(document: ColumnOrName) -> list[Column]:
+def album_columns(document: str) -> list[Column]:
     """The 9 columns of an album."""
     field = partial(field_or_default, document)
     return named(

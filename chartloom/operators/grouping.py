@@ -1,7 +1,5 @@
 """Picking rows per key. Each task picks among its own rows first, so hot keys stay cheap."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,13 +8,14 @@ from chartloom.operators import Keys, key_list
 
 
 def _pick(
-    rows: DataFrame, keys: Keys, by: Callable, order: tuple[str, ...], totals: dict[str, Column]
+    rows: DataFrame, keys: Keys, by: str, order: tuple[str, ...], totals: dict[str, Column]
 ) -> DataFrame:
     keys = key_list(keys)
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    position = f"struct({', '.join(order)})" if len(order) > 1 else order[0]
+    others = [name for name in rows.columns if name not in keys and name not in totals]
     # One aggregate per column lets the optimizer drop those that nothing reads.
-    picked = {name: by(name, position) for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*named(**(picked | totals)))
+    picked = [F.expr(f"{by}(`{name}`, {position}) AS `{name}`") for name in others]
+    return rows.groupBy(*keys).agg(*picked, *named(**totals))
 
 
 def latest_per(rows: DataFrame, keys: Keys, *order: str, **totals: Column) -> DataFrame:
@@ -24,12 +23,12 @@ def latest_per(rows: DataFrame, keys: Keys, *order: str, **totals: Column) -> Da
 
     Rows of one key that tie in `order` must be copies of each other.
     """
-    return _pick(rows, keys, F.max_by, order, totals)
+    return _pick(rows, keys, "max_by", order, totals)
 
 
 def earliest_per(rows: DataFrame, keys: Keys, *order: str, **totals: Column) -> DataFrame:
     """Like `latest_per`, for the row that is smallest in `order`."""
-    return _pick(rows, keys, F.min_by, order, totals)
+    return _pick(rows, keys, "min_by", order, totals)
 
 
 def top_per(

@@ -12,7 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.storage.workspace import materialize
@@ -26,20 +26,20 @@ _WORDS = 3
 _CANDIDATES = "id string, candidates array<struct<distance double, neighbor_id string>>"
 
 
-def _curve_position(dimensions: int, low: float, width: float, shift: float) -> list[Column]:
-    """A point's place on the Z-order curve over a shifted grid, most significant word first."""
+def _curve_position(dimensions: int, low: float, width: float, shift: float) -> list[str]:
+    """SQL for a point's place on the Z-order curve over a shifted grid, coarsest word first."""
     bits = 60 // dimensions
-    words = []
-    for word in range(_WORDS):
-        parts = []
-        for axis in range(dimensions):
-            unit = (F.col("point")[axis] - low) / (2 * width) + shift / 2
-            cell = F.floor((unit * float(2 ** (bits * word))) % 1 * 2**bits)
-            # Reading binary digits in base 2**dimensions spreads them out for interleaving.
-            spread = F.conv(F.bin(cell), 2**dimensions, 10).cast("bigint")
-            parts.append(F.shiftleft(spread, axis))
-        words.append(reduce(Column.__add__, parts).alias(f"word_{word}"))
-    return words
+
+    def digits(word: int, axis: int) -> str:
+        unit = f"((point[{axis}] - {low!r}D) / {width!r}D + {shift!r}D) / 2"
+        cell = f"bigint({unit} * {2 ** (bits * word)} % 1 * {2**bits})"
+        # Reading binary digits in base 2**dimensions spreads them out for interleaving.
+        return f"shiftleft(bigint(conv(bin({cell}), {2**dimensions}, 10)), {axis})"
+
+    return [
+        " + ".join(digits(word, axis) for axis in range(dimensions)) + f" AS word_{word}"
+        for word in range(_WORDS)
+    ]
 
 
 def _search_along_curve(count: int, reach: int) -> Callable:
@@ -105,7 +105,7 @@ def nearest_neighbors(
 
     def candidates(curve: int) -> DataFrame:
         position = _curve_position(dimensions or 2, low, high - low or 1.0, curve / curves)
-        placed = points.select(*position, "point", "id")
+        placed = points.selectExpr(*position, "point", "id")
         in_order = placed.repartitionByRange(tasks, *placed.columns)
         along_curve = in_order.sortWithinPartitions(*placed.columns).select("id", "point")
         return along_curve.mapInArrow(search, _CANDIDATES)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.dates import latest_chart_date, recent_chart_dates
 from chartloom.operators import quality
+from chartloom.operators.archive import chart_calendar
 from chartloom.schemas import CHART, CHART_FIELDS
 from chartloom.session import concurrently
 from chartloom.sources import chart_files
@@ -14,7 +15,7 @@ from chartloom.sources.landing import Landing
 from chartloom.storage.dated_table import DatedTable, save_by_date
 from chartloom.storage.folder import Folder
 from chartloom.storage.progress import Progress
-from chartloom.storage.workspace import output_folder
+from chartloom.storage.workspace import materialize, output_folder
 
 
 def _stored_archive(data: Landing, out: Folder) -> DatedTable:
@@ -33,10 +34,13 @@ def chart_archive_merge(
     A file replaces its whole market week. Chart dates without a file are not written at all.
     """
     data = Landing(spark, data_dir)
-    archive = _stored_archive(data, output_folder(spark, out_dir))
-    files = data["chart_files"]
-    rows = chart_files.downloaded_charts(files).withColumn("origin", F.lit("file"))
-    archive.replace_charts(rows, chart_files.current_files(files))
+    archive, downloaded = concurrently(
+        spark,
+        lambda: _stored_archive(data, output_folder(spark, out_dir)),
+        lambda: materialize(chart_files.downloaded_charts(data["chart_files"])),
+    )
+    rows = downloaded.withColumn("origin", F.lit("file"))
+    archive.replace_charts(rows, chart_calendar(downloaded))
     return archive.read()
 
 

@@ -55,12 +55,12 @@ def artist_catalog_upsert(
     """
     lookups = Landing(spark, data_dir)["artist_responses"]
     early = F.col("received_at") < first_load_at
-    first_load = catalog.artist_versions(lookups.where(early))
+    first_load = catalog.merge_artist_versions(catalog.artist_versions(lookups.where(early)))
     folder = output_folder(spark, out_dir) / "artist_catalog"
     table = KeyedTable(folder, first_load.schema, catalog.merge_artist_versions)
     table.upsert("first_load", first_load)
     count, last_seq = lookups.agg(F.count("*"), F.max("seq")).first()
-    later = catalog.artist_versions(lookups.where(~early))
+    later = catalog.merge_artist_versions(catalog.artist_versions(lookups.where(~early)))
     table.upsert(f"{count}_lookups{_THROUGH}{last_seq}", later, snapshot=True)
     return catalog.artist_changes(table.read(after_batch="first_load"), table.read())
 
