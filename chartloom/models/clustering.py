@@ -1,6 +1,6 @@
 """Grouping tracks by how they sound and by the shape of their chart careers."""
 
-from operator import itemgetter
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -18,16 +18,8 @@ TEMPO_SCALE = 200
 _POINTS_PER_TASK = 500_000
 _SEED = 7
 
-# Each type of career, with the coordinate of its shape that marks it and in which direction. The
-# types pick their clusters in this order.
-_SHAPE = ("length", "rise", "opening", "staying_power")
-_CAREER_TYPES = {
-    "evergreen": ("length", max),
-    "brief visit": ("length", min),
-    "slow burner": ("rise", max),
-    "instant hit": ("opening", max),
-    "steady climber": ("rise", max),
-}
+# Dividing log weeks by this brings lengths of time to about the 0-to-1 scale of shares.
+_LOG_WEEKS_SCALE = 3
 
 
 def cluster_centres(points: DataFrame, count: int) -> list[list[float]]:
@@ -108,20 +100,26 @@ def career_shapes(entries: DataFrame) -> DataFrame:
     return home.withColumnRenamed("market", "main_market")
 
 
-def career_types(shapes: DataFrame) -> DataFrame:
-    """Learn the typical career shapes, and add each track's `trajectory` and `distance` from it."""
-    point = F.array(F.log("weeks") / 3, F.log1p("weeks_to_peak") / 3, "opening", "staying_power")
-    points = materialize(shapes.withColumn("point", point))
-    centres = cluster_centres(points, len(_CAREER_TYPES))
-    types = {}
-    for name, (axis, pick) in list(_CAREER_TYPES.items())[: len(centres)]:
-        types[name] = pick(centres, key=itemgetter(_SHAPE.index(axis)))
-        centres.remove(types[name])
-    centres = list(types.values())
-    return points.select(
-        *shapes.columns,
-        *named(
-            trajectory=F.get(F.lit(list(types)).cast("array<string>"), nearest_centre(centres)),
-            distance=F.sqrt(F.array_min(_squared_distances(centres))),
-        ),
+def _career_name(centre: list[float]) -> str:
+    """What to call the careers around a centre. Two centres may earn the same name."""
+    length, _, opening, _ = centre
+    weeks = math.exp(length * _LOG_WEEKS_SCALE)
+    if weeks >= 40:
+        return "evergreen"
+    if weeks < 5:
+        return "brief visit"
+    if opening >= 0.85:
+        return "instant hit"
+    return "slow burner" if opening < 0.55 else "quick climber"
+
+
+def career_types(shapes: DataFrame, count: int) -> DataFrame:
+    """Learn `count` typical shapes, and add each track's `cluster`, its name and its distance."""
+    spans = (F.log("weeks") / _LOG_WEEKS_SCALE, F.log1p("weeks_to_peak") / _LOG_WEEKS_SCALE)
+    points = materialize(shapes.withColumn("point", F.array(*spans, "opening", "staying_power")))
+    centres = cluster_centres(points, count)
+    names = F.lit([_career_name(centre) for centre in centres]).cast("array<string>")
+    distance = F.sqrt(F.array_min(_squared_distances(centres)))
+    return points.withColumn("cluster", nearest_centre(centres)).select(
+        *shapes.columns, "cluster", *named(trajectory=F.get(names, "cluster"), distance=distance)
     )

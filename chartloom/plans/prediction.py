@@ -166,7 +166,7 @@ def similar_tracks(spark: SparkSession, data_dir: str, neighbors: int = 10) -> D
     return nearest.withColumnRenamed("id", "track_id")
 
 
-def trajectory_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def trajectory_types(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
     """Learn the typical shapes of chart careers, and name the one that each track follows."""
     entries = chart_entries(Landing(spark, data_dir)["chart_rows"])
-    return clustering.career_types(clustering.career_shapes(entries))
+    return clustering.career_types(clustering.career_shapes(entries), clusters)

@@ -113,5 +113,13 @@ def stream_lookup_health(
     hours = _hourly_health(by_kind(**logs))
     job = output_folder(spark, out_dir) / "lookup_health"
     table = KeyedTable(job / "table", hours.schema, _fullest_hours)
-    drain(hours, job, lambda changed, number: table.upsert(str(number), changed), "update")
+
+    def store(changed: DataFrame, number: int) -> None:
+        if str(number) in table.batches():
+            # A repeated batch must still be computed, or Spark could not commit its state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(str(number), changed)
+
+    drain(hours, job, store, "update")
     return table.read()
