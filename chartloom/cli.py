@@ -26,7 +26,7 @@ def _converter(annotation: type) -> Callable[[str], object]:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="chartloom", description="Run a music-chart job on Spark.")
+    parser = argparse.ArgumentParser(prog="chartloom", description="Run a music-chart job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         doc = inspect.getdoc(job)

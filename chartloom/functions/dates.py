@@ -54,7 +54,8 @@ def real_date(text: ColumnOrName) -> Column:
 def release_day(text: ColumnOrName) -> Column:
     """A release date of year, month or day precision, as the first day it can stand for."""
     size = F.length(text)
-    return real_date(F.concat(text, F.when(size == 4, "-01-01").when(size == 7, "-01").otherwise("")))
+    missing_part = F.when(size == 4, "-01-01").when(size == 7, "-01").otherwise("")
+    return real_date(F.concat(text, missing_part))
 
 
 def timeline(*keys: ColumnOrName) -> WindowSpec:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartloom.functions import ColumnOrName, as_column
+from chartloom.functions import ColumnOrName
 from chartloom.functions.dates import iso_date
 from chartloom.functions.text import WHITE_SPACE, stripped
 
-# How the music service spells track references, chart pages, chart files and lookups.
+# How the music service spells track URIs and links, chart pages, chart files and lookups.
 TRACK_URI_PREFIX = "music:track:"
 TRACK_LINK = "open.music.example/track/"
 CHART_URL = "https://charts.music.example/view/regional-%s-weekly/%s"

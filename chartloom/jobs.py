@@ -21,8 +21,8 @@ from chartloom.plans import (
 from chartloom.streaming import charts, lookups, plays
 
 _MODULES = (
-    *(weekly, downloads, archive, enrichment, warehouse, catalog, search),
-    *(trends, shares, network, prediction, charts, plays, lookups),
+    weekly, downloads, archive, enrichment, warehouse, catalog, search,
+    trends, shares, network, prediction, charts, plays, lookups,
 )
 
 # A job is a public function of these modules whose first parameters are `spark` and `data_dir`.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions import named
 from chartloom.operators.grouping import latest_per
+from chartloom.operators.joins import lookup_join
 from chartloom.schemas import SOUND_FEATURES
 from chartloom.storage.workspace import materialize
 
@@ -44,7 +45,8 @@ def cluster_centres(points: DataFrame, count: int) -> list[list[float]]:
 
 def _squared_distances(centres: list[list[float]]) -> Column:
     def to(centre: list[float]) -> str:
-        return " + ".join(f"pow(point[{axis}] - {x!r}D, 2)" for axis, x in enumerate(centre))
+        offsets = (f"(point[{axis}] - {x!r}D)" for axis, x in enumerate(centre))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
     return F.expr(f"array({', '.join(map(to, centres))})").cast("array<double>")
 
@@ -58,21 +60,29 @@ def nearest_centre(centres: list[list[float]]) -> Column:
 def sound_points(features: DataFrame) -> DataFrame:
     """Each track that has all sound features, with these as one array `point`."""
     axes = [F.col(name) / (TEMPO_SCALE if name == "tempo" else 1) for name in SOUND_FEATURES]
-    points = features.dropna(subset=SOUND_FEATURES).select("track_id", F.array(*axes).alias("point"))
+    complete = features.dropna(subset=SOUND_FEATURES)
+    points = complete.select("track_id", F.array(*axes).alias("point"))
     return points.where(F.forall("point", lambda x: F.abs(x) < float("inf")))
 
 
-def sound_profiles(points: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """Each track's `cluster` and `distance` from its mean, and each cluster's mean and size."""
+def with_sound_cluster(points: DataFrame, count: int) -> DataFrame:
+    """Learn `count` clusters of the points, and add each track's `cluster`."""
     points = materialize(points)
-    assigned = points.withColumn("cluster", nearest_centre(cluster_centres(points, count)))
+    return points.withColumn("cluster", nearest_centre(cluster_centres(points, count)))
+
+
+def sound_profiles(clustered: DataFrame) -> DataFrame:
+    """Each cluster's mean point, as `centre`, and its number of tracks."""
     mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(SOUND_FEATURES))))
-    profiles = assigned.groupBy("cluster").agg(*named(centre=mean, tracks=F.count("*")))
+    return clustered.groupBy("cluster").agg(*named(centre=mean, tracks=F.count("*")))
+
+
+def distances_from_centres(clustered: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each track with its cluster and its `distance` from that cluster's centre."""
     offsets = F.zip_with("point", "centre", lambda x, centre: x - centre)
     distance = F.sqrt(F.aggregate(offsets, F.lit(0.0), lambda total, x: total + x * x))
-    # There is one profile per cluster, so `count` bounds this broadcast.
-    members = assigned.join(F.broadcast(profiles), "cluster")
-    return members.select("track_id", "cluster", distance.alias("distance")), profiles
+    members = lookup_join(clustered, profiles, "cluster")
+    return members.select("track_id", "cluster", distance.alias("distance"))
 
 
 def career_shapes(entries: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def debut_examples(
         .where(F.col("first_date").between(first, last))
     )
     releases = tracks.select(
-        *("track_id", "duration_ms", "explicit", "album.album_type"),
+        "track_id", "duration_ms", "explicit", "album.album_type",
         F.array_size(F.filter("artists.id", non_empty)).alias("credits"),
     )
     analyzed = features.dropna(subset="danceability")

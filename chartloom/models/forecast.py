@@ -37,7 +37,7 @@ def stream_histories(entries: DataFrame) -> DataFrame:
     recent = timeline(*CAREER).rangeBetween(-_HISTORY_DAYS, 0)
     weeks_covered = F.datediff("chart_date", F.first("chart_date").over(recent)) / 7
     return entries.where(F.col("streams") > 0).select(
-        *(*ENTRY, "rank", "weeks_on_chart", "streams"),
+        *ENTRY, "rank", "weeks_on_chart", "streams",
         *named(
             growth=level - days_earlier(level, 7, *CAREER),
             trend=F.try_divide(level - F.first(level).over(recent), weeks_covered),

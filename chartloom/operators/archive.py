@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.dates import recent_chart_dates
 from chartloom.functions.ids import track_id
-from chartloom.functions.text import non_empty
 from chartloom.operators.grouping import earliest_per
 from chartloom.operators.joins import lookup_join
 from chartloom.schemas import CHART, ENTRY, PLACE
@@ -31,7 +30,10 @@ def with_track_id(chart_rows: DataFrame) -> DataFrame:
 
 def track_rows(chart_rows: DataFrame) -> DataFrame:
     """The rows that name a track, with its `track_id`. Repeats are still there."""
-    return with_track_id(chart_rows).where(non_empty("track_id"))
+    # An id that cannot be null gets no null checks from later joins, each of which would parse
+    # the uri again and keep two uses of these rows from sharing a shuffle.
+    never_null = F.coalesce(track_id("uri"), F.lit(""))
+    return chart_rows.withColumn("track_id", never_null).where("track_id != ''")
 
 
 def chart_entries(chart_rows: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ def track_versions(track_responses: DataFrame) -> DataFrame:
     """Every track document as a row of the track table, with its `received_at`."""
     fields = ("name", "duration_ms", "popularity", "explicit", "external_ids", "album", "artists")
     return responses.track_documents(track_responses, *fields).select(
-        *("track_id", "seq", F.col("name").alias("track_name")),
-        *("duration_ms", "popularity", "explicit"),
+        "track_id", "seq", F.col("name").alias("track_name"),
+        "duration_ms", "popularity", "explicit",
         *named(
             isrc="external_ids.isrc",
             album_id="album.id",
@@ -87,7 +87,7 @@ def artist_periods(artist_responses: DataFrame) -> DataFrame:
     """One row per period in which an artist's figures stayed the same, in order of arrival."""
     fields = ("name", "followers", "popularity", "genres")
     lookups = responses.artist_documents(artist_responses, *fields).select(
-        *("artist_id", "seq", "received_at", "popularity"),
+        "artist_id", "seq", "received_at", "popularity",
         *named(artist_name="name", followers="followers.total", genres=joined("genres")),
     )
     period = named(valid_from=F.min_by("received_at", "seq"), lookups=F.count("*"))
@@ -126,8 +126,8 @@ def failed_lookups(lookups: DataFrame) -> DataFrame:
     failed = F.col("reason").isNotNull()
     answered = outcomes.where(~failed).groupBy("request_id").agg(F.max("seq").alias("answered_in"))
     return lookup_join(outcomes.where(failed), answered, "request_id").select(
-        *("seq", "request_id", "status", "reason"),
-        *(or_false(F.col("answered_in") > F.col("seq")).alias("recovered"), "received_at", "body"),
+        "seq", "request_id", "status", "reason",
+        or_false(F.col("answered_in") > F.col("seq")).alias("recovered"), "received_at", "body",
     )
 
 
@@ -193,6 +193,6 @@ def field_profile(objects: DataFrame) -> DataFrame:
     # Every object has an id, so the count of the commonest field is the number of objects.
     object_count = F.max("present").over(Window.partitionBy("kind"))
     return fields.select(
-        *("kind", "field", "present", "explicit_nulls"),
-        *((object_count - F.col("present")).alias("absent"), "first_seen", "last_seen"),
+        "kind", "field", "present", "explicit_nulls",
+        (object_count - F.col("present")).alias("absent"), "first_seen", "last_seen",
     )

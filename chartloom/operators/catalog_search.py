@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
-from chartloom.functions.measures import or_zero
 from chartloom.functions.text import non_empty
 from chartloom.operators.archive import track_rows
 from chartloom.operators.grouping import earliest_per
@@ -124,9 +123,8 @@ def _matches(filters: DataFrame, tracks: DataFrame, listings: DataFrame) -> Data
     offered = tracks.select("track_id", F.explode(_offered_terms(gram_sizes)).alias("term"))
     index = materialize(lookup_join(offered, required.select("term").distinct(), "term", "inner"))
 
-    counted = lookup_join(required, index.groupBy("term").count(), "term")
-    rarest = earliest_per(counted.withColumn("count", or_zero("count")), "filter_id", "count", "term")
-    probes = materialize(rarest.drop("count"))
+    counted = lookup_join(required, index.groupBy("term").count(), "term").fillna(0, "count")
+    probes = materialize(earliest_per(counted, "filter_id", "count", "term").drop("count"))
     postings = lookup_join(index, probes.select("term").distinct(), "term", "inner")
     listed = lookup_join(listings, postings, "track_id", "inner")
     candidates = lookup_join(listed, probes, ("market", "term"), "inner")
@@ -142,9 +140,8 @@ def answer_searches(searches: DataFrame, tracks: DataFrame, chart_rows: DataFram
     lowered = searches.withColumns({name: F.lower(name) for name in ("market", *_TEXT_FILTERS)})
     asked = lowered.select("search_id", F.struct("search_type", *_FILTERS).alias("filters"))
     distinct = asked.groupBy("filters").agg(F.min("search_id").alias("filter_id"))
-    listings = track_rows(chart_rows.select("market", "uri").distinct()).select(
-        F.lower("market").alias("market"), "track_id"
-    )
+    charted = track_rows(chart_rows.select("market", "uri").distinct())
+    listings = charted.select(F.lower("market").alias("market"), "track_id").distinct()
     kind = F.col("search_type")
     found = (
         F.when(kind == "track", F.array("track_id"))
@@ -152,7 +149,7 @@ def answer_searches(searches: DataFrame, tracks: DataFrame, chart_rows: DataFram
         .when(kind == "artist", F.col("artist_ids"))
     )
     answers = (
-        _matches(distinct.select("filter_id", "filters.*"), materialize(tracks), listings.distinct())
+        _matches(distinct.select("filter_id", "filters.*"), materialize(tracks), listings)
         .withColumn("item_id", F.explode(found))
         .where(non_empty("item_id"))
         .groupBy("filter_id", "item_id", "search_type")

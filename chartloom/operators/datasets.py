@@ -83,7 +83,7 @@ def growth_by_search(searches: DataFrame, responses: DataFrame) -> DataFrame:
         searches.join(collected, "search_id", "left")
         .join(discovered, "search_id", "left")
         .select(
-            *("search_id", *dataset),
+            "search_id", *dataset,
             *named(items=or_zero("items"), new_items=or_zero("new_items")),
         )
         .withColumn("duplicates", F.col("items") - F.col("new_items"))
@@ -98,7 +98,7 @@ def uncharted_tracks(
     market = F.lower("market").alias("market")
     item_type = f"struct<{ddl(TRACK_FIELDS, ('id', 'name', 'popularity', 'artists'))}>"
     sightings = _items_of(searches, responses, "track", item_type).select(
-        *(market, *_SIGHTING, "item.popularity"),
+        market, *_SIGHTING, "item.popularity",
         *named(
             track_id="item.id",
             track_name="item.name",

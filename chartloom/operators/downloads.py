@@ -16,8 +16,8 @@ from chartloom.schemas import CHART
 
 def runs_for_markets(markets: DataFrame, as_of: date, weeks: int) -> DataFrame:
     """One download run for each distinct `market`, all with the same date and number of weeks."""
-    run = named(run_id=F.xxhash64("market"), market="market", as_of=F.lit(as_of), weeks=F.lit(weeks))
-    return markets.select("market").distinct().select(*run)
+    run = named(run_id=F.xxhash64("market"), as_of=F.lit(as_of), weeks=F.lit(weeks))
+    return markets.select("market").distinct().select("market", *run)
 
 
 def _requested_weeks(runs: DataFrame, chart_rows: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def download_manifest(runs: DataFrame, chart_rows: DataFrame, files: DataFrame)
     )
     located = flag_matches(weeks, files.select("file_name").distinct(), "file_name", "downloaded")
     return located.select(
-        *("run_id", *CHART, "week_index"),
+        "run_id", *CHART, "week_index",
         *named(url=chart_url(*CHART), file_name="file_name", state=state),
     )
 

@@ -13,14 +13,25 @@ from chartloom.functions.ids import uri_tail
 from chartloom.functions.measures import or_false, or_zero, total
 from chartloom.functions.text import joined, joined_in_order, non_empty
 from chartloom.functions.variants import typed
-from chartloom.operators.archive import distinct_rows, with_track_id
+from chartloom.operators.archive import distinct_rows, track_rows, with_track_id
 from chartloom.operators.grouping import latest_per
-from chartloom.operators.joins import lookup_join
+from chartloom.operators.joins import flag_matches, lookup_join
+from chartloom.operators.ordering import running_total
 from chartloom.schemas import CHART, CHART_FIELDS, ENTRY, FEATURE_FIELDS, SOUND_FEATURES
 from chartloom.sources import responses
 
-# The `credit_pos` of the one row that stands for a track without a document.
-NO_CREDIT = -1
+# The columns that `attach_credits` adds besides the embedded document.
+CREDIT = ("track_id", "credit_pos", "artist_id", "artist_name_from_track", "track_found")
+CREDITED_ARTIST = (
+    "artist_found",
+    "artist_name",
+    "artist_followers",
+    "artist_popularity",
+    "artist_fields",
+)
+
+# The credit that stands in for those of a track without a document.
+_PLACEHOLDER = {"credit_pos": -1, "artist_id": "", "track_found": False, "artist_found": False}
 
 # How many ids the audio-feature service takes in one request.
 FEATURE_BATCH_SIZE = 5
@@ -31,6 +42,23 @@ def without_images(document: Column | str) -> Column:
     return F.map_filter(document, lambda name, _: name != "images")
 
 
+def _embedded_artists(artist_responses: DataFrame) -> DataFrame:
+    """Each current artist's main figures, the names of its fields, and the document itself."""
+    current = latest_per(responses.open_documents(artist_responses), "id", "seq")
+    artist = F.col("artist")
+    return current.withColumn("artist", without_images("document")).select(
+        *named(
+            artist_id="id",
+            artist_found=F.lit(True),
+            artist_name=typed(artist["name"], "string"),
+            artist_followers=typed(artist["followers"], "bigint", "total"),
+            artist_popularity=typed(artist["popularity"], "int"),
+            artist_fields=F.array_join(F.sort_array(F.map_keys(artist)), ","),
+        ),
+        artist,
+    )
+
+
 def credits_with_artists(track_responses: DataFrame, artist_responses: DataFrame) -> DataFrame:
     """One row per credit of each current track, with the artist's whole document as `artist`.
 
@@ -41,13 +69,10 @@ def credits_with_artists(track_responses: DataFrame, artist_responses: DataFrame
     identified = F.filter(numbered, lambda credit: non_empty(credit["id"]))
     credits = (
         responses.current_tracks(track_responses, "artists")
-        .select("track_id", F.inline_outer(identified))
-        .toDF("track_id", "artist_id", "artist_name_from_track", "credit_pos")
-    )
-    artists = latest_per(responses.open_documents(artist_responses), "id", "seq").select(
-        *named(artist_id="id", artist=without_images("document"))
+        .select("track_id", F.lit(True), F.inline_outer(identified))
+        .toDF("track_id", "track_found", "artist_id", "artist_name_from_track", "credit_pos")
     )
-    return lookup_join(credits, artists, "artist_id").withColumn("artist_found", F.isnotnull("artist"))
+    return lookup_join(credits, _embedded_artists(artist_responses), "artist_id")
 
 
 def attach_credits(chart_rows: DataFrame, credits: DataFrame) -> DataFrame:
@@ -56,19 +81,12 @@ def attach_credits(chart_rows: DataFrame, credits: DataFrame) -> DataFrame:
     A row whose track was not found is kept as one placeholder. A row whose track was found and
     credits nobody is dropped.
     """
-    known = credits.withColumn("track_found", F.lit(True))
-    found = F.col("track_found").isNotNull()
-    placeholders = {"credit_pos": NO_CREDIT, "artist_id": "", "artist_name_from_track": ""}
+    credited_name = F.when(F.col("track_found"), F.col("artist_name_from_track")).otherwise("")
     return (
-        lookup_join(with_track_id(chart_rows), known, "track_id")
-        .where(~found | F.col("credit_pos").isNotNull())
-        .withColumns(
-            {
-                **{name: F.when(found, F.col(name)).otherwise(v) for name, v in placeholders.items()},
-                "track_found": found,
-                "artist_found": or_false("artist_found"),
-            }
-        )
+        lookup_join(with_track_id(chart_rows), credits, "track_id")
+        .where("track_found IS NULL OR credit_pos IS NOT NULL")
+        .fillna(_PLACEHOLDER)
+        .withColumn("artist_name_from_track", credited_name)
     )
 
 
@@ -77,30 +95,16 @@ def chart_artists(
 ) -> DataFrame:
     """Every distinct chart row with each of its credited artists and that artist's document."""
     rows = distinct_rows(chart_rows, *CHART_FIELDS, "source_file")
-    return attach_credits(rows, credits_with_artists(track_responses, artist_responses)).select(
-        *(*CHART, *CHART_FIELDS, "track_id"),
-        *("credit_pos", "artist_id", "artist_name_from_track", "track_found", "source_file"),
-        *(iso_date("chart_date").alias("fetched_at"), "artist_found", "artist"),
-    )
-
-
-def summarize_artist(rows: DataFrame) -> DataFrame:
-    """Replace the embedded `artist` by its main figures and the list of fields that it has."""
-    artist = F.col("artist")
-    summary = {
-        "artist_name": typed(artist["name"], "string"),
-        "artist_followers": typed(artist["followers"], "bigint", "total"),
-        "artist_popularity": typed(artist["popularity"], "int"),
-        "artist_fields": F.array_join(F.sort_array(F.map_keys(artist)), ","),
-    }
-    return rows.withColumns(summary).drop("artist")
+    credited = attach_credits(rows, credits_with_artists(track_responses, artist_responses))
+    lineage = named(source_file="source_file", fetched_at=iso_date("chart_date"))
+    return credited.select(*CHART, *CHART_FIELDS, *CREDIT, *lineage, *CREDITED_ARTIST, "artist")
 
 
 def track_answers(track_responses: DataFrame) -> DataFrame:
     """The metadata in the last document that each `request_id` was answered with."""
     fields = ("uri", "duration_ms", "explicit", "external_ids", "album")
     answers = responses.track_documents(track_responses, *fields).select(
-        *("request_id", "seq", "track_id", "uri", "duration_ms", "explicit"),
+        "request_id", "seq", "track_id", "uri", "duration_ms", "explicit",
         *named(
             isrc="external_ids.isrc",
             album_type="album.album_type",
@@ -119,8 +123,8 @@ def chart_track_info(chart_rows: DataFrame, track_responses: DataFrame) -> DataF
         .withColumn("request_id", uri_tail("chart_uri"))
     )
     return lookup_join(wanted, track_answers(track_responses), "request_id", "inner").select(
-        *(*CHART, "chart_uri", "uri", "track_id", "duration_ms", "explicit", "isrc"),
-        *("album_type", "album_release_date", "album_name"),
+        *CHART, "chart_uri", "uri", "track_id", "duration_ms", "explicit", "isrc",
+        "album_type", "album_release_date", "album_name",
         iso_date("chart_date").alias("fetched_at"),
     )
 
@@ -131,7 +135,7 @@ def unsaved_track_info(
     """The answers for the ids that the charts ask for and that `saved` has no `request_id` for."""
     wanted = chart_rows.select(uri_tail("uri").alias("request_id")).distinct()
     unsaved = wanted.join(saved, "request_id", "left_anti")
-    return track_answers(lookup_join(track_responses, unsaved, "request_id", "left_semi"))
+    return track_answers(track_responses).join(unsaved, "request_id", "left_semi")
 
 
 def _latest_feature_records(feature_responses: DataFrame) -> DataFrame:
@@ -176,6 +180,28 @@ def feature_requests(chart_rows: DataFrame, size: int = FEATURE_BATCH_SIZE) -> D
     )
 
 
+def missing_feature_requests(
+    chart_rows: DataFrame, feature_responses: DataFrame, size: int = FEATURE_BATCH_SIZE
+) -> DataFrame:
+    """The charted tracks without a feature record in batches of `size`, the best-ranked first.
+
+    Each track is asked for once, however many charts it is in.
+    """
+    charted = track_rows(chart_rows).groupBy("track_id").agg(F.min("rank").alias("rank"))
+    analyzed = responses.current_features(feature_responses)
+    missing = (
+        flag_matches(charted, analyzed, "track_id", "analyzed")
+        .where("NOT analyzed")
+        .select("track_id", "rank", *named(priority=F.struct("rank", "track_id"), one=F.lit(1)))
+    )
+    ids = joined_in_order(F.col("track_id"), ",", "place")
+    return (
+        running_total(missing, (), "priority", "one", "place")
+        .groupBy(F.expr(f"(place - 1) div {size}").alias("batch_no"))
+        .agg(*named(ids=ids, id_count=F.count("*").cast("int"), best_rank=F.min("rank")))
+    )
+
+
 def track_profiles(
     track_responses: DataFrame, artist_responses: DataFrame, feature_responses: DataFrame
 ) -> DataFrame:
@@ -219,9 +245,9 @@ def track_weeks(entries: DataFrame, profiles: DataFrame) -> DataFrame:
         lookup_join(entries, profiles, "track_id")
         .fillna(defaults)
         .select(
-            *(*ENTRY, "rank", "streams", "track_name", "source"),
-            *("track_found", "duration_ms", "explicit", "album_type", "release_date"),
-            *("artist_count", "lead_artist_id", "artist_ids", "max_followers", *SOUND_FEATURES),
+            *ENTRY, "rank", "streams", "track_name", "source",
+            "track_found", "duration_ms", "explicit", "album_type", "release_date",
+            "artist_count", "lead_artist_id", "artist_ids", "max_followers", *SOUND_FEATURES,
         )
     )
 
@@ -262,7 +288,7 @@ def with_lead_artist_as_of(
     day = ("artist_id", "chart_date")
     figures = named(known_at="received_at", followers="followers.total", popularity="popularity")
     lookups = responses.artist_documents(artist_responses, "followers", "popularity").select(
-        *("artist_id", "received_at", "seq"),
+        "artist_id", "received_at", "seq",
         *named(chart_date=utc_date("received_at"), figures=F.struct(*figures)),
     )
     led = lookup_join(entries, leads, "track_id")

@@ -68,7 +68,8 @@ def feature_load(feature_responses: DataFrame) -> Load:
         )
     )
     records = responses.feature_records(feature_responses)
-    return Load(latest_per(records, "track_id", "seq", "feature_pos", records=F.count("*")), rejected)
+    current = latest_per(records, "track_id", "seq", "feature_pos", records=F.count("*"))
+    return Load(current, rejected)
 
 
 def account(target: str, load: Load) -> DataFrame:

@@ -15,13 +15,16 @@ from chartloom.functions.text import NAME_SEPARATOR, folded_name, joined, non_em
 from chartloom.operators.archive import distinct_rows, with_track_id
 from chartloom.operators.grouping import latest_per
 from chartloom.operators.joins import lookup_join
-from chartloom.schemas import PLACE
+from chartloom.schemas import CAREER, PLACE
 from chartloom.sources import responses
 from chartloom.storage.workspace import materialize
 
 # Leaving a piece unexplained is worse than any number of extra cuts.
 _UNMATCHED_COST = 1 << 32
 
+# What decides between artists of one name when the market's own charts do not.
+_STANDING = ("mentions", "followers", "artist_id")
+
 _SPAN = "struct<start int, size int, spelling string>"
 
 
@@ -67,7 +70,8 @@ def _best_cut(pieces: Column, spans: Column) -> Column:
 
         alone = F.struct(end - 1, F.lit(1), F.lit(None)).cast(_SPAN)
         ending_here = F.filter(spans, lambda span: span["start"] + span["size"] == end)
-        return F.array_append(best, F.array_min(F.transform(F.array_append(ending_here, alone), cover)))
+        covers = F.transform(F.array_append(ending_here, alone), cover)
+        return F.array_append(best, F.array_min(covers))
 
     nothing = F.array(F.struct(F.lit(0), F.array()))
     start = nothing.cast(f"array<struct<cost bigint, spans array<{_SPAN}>>>")
@@ -101,6 +105,19 @@ def _split_names(texts: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _local_favorites(known: DataFrame, credits: DataFrame, rows: DataFrame) -> DataFrame:
+    """For each shared `spelling` and market, the artist with the most tracks in its charts."""
+    shared = known.groupBy("spelling").count().where("count > 1").drop("count")
+    namesakes = lookup_join(known, shared, "spelling", "inner")
+    their_tracks = lookup_join(credits.drop("name").distinct(), namesakes, "artist_id", "inner")
+    presence = (
+        lookup_join(rows.select(*CAREER).distinct(), their_tracks, "track_id", "inner")
+        .groupBy("market", *known.columns)
+        .count()
+    )
+    return latest_per(presence, ("market", "spelling"), "count", *_STANDING)
+
+
 def match_artist_names(
     chart_rows: DataFrame, track_responses: DataFrame, artist_responses: DataFrame
 ) -> DataFrame:
@@ -118,34 +135,19 @@ def match_artist_names(
 
     rows = with_track_id(chart_rows)
     orphans = lookup_join(rows, tracks.select("track_id"), "track_id", "left_anti")
-    unresolved = materialize(
-        distinct_rows(orphans, "track_id", "artist_names").where(non_empty(stripped("artist_names")))
-    )
-    names = _split_names(unresolved.select("artist_names").distinct(), known)
+    distinct = distinct_rows(orphans, "track_id", "artist_names")
+    unresolved = materialize(distinct).where(non_empty(stripped("artist_names")))
 
-    standing = ("mentions", "followers", "artist_id")
     choice = F.struct("artist_id", "artist_name")
-    overall = latest_per(known, "spelling", *standing, candidates=F.count("*"))
-    contested = overall.where(F.col("candidates") > 1).select("spelling")
-    namesakes = lookup_join(known, contested, "spelling", "inner")
-    their_tracks = lookup_join(credits.drop("name").distinct(), namesakes, "artist_id", "inner")
-    presence = (
-        lookup_join(rows.select("market", "track_id").distinct(), their_tracks, "track_id", "inner")
-        .groupBy("market", *known.columns)
-        .count()
-    )
-    local = latest_per(presence, ("market", "spelling"), "count", *standing)
-
-    named_overall = lookup_join(
-        names, overall.select("spelling", "candidates", choice.alias("overall")), "spelling"
-    )
-    matched = lookup_join(
-        lookup_join(unresolved, named_overall, "artist_names"),
-        local.select("market", "spelling", choice.alias("local")),
-        ("market", "spelling"),
-    )
+    best_known = latest_per(known, "spelling", *_STANDING, candidates=F.count("*"))
+    overall = best_known.select("spelling", "candidates", choice.alias("overall"))
+    favorites = _local_favorites(known, credits, rows)
+    local = favorites.select("market", "spelling", choice.alias("local"))
+    names = _split_names(unresolved.select("artist_names").distinct(), known)
+    row_names = lookup_join(unresolved, lookup_join(names, overall, "spelling"), "artist_names")
+    matched = lookup_join(row_names, local, ("market", "spelling"))
     return matched.withColumn("artist", F.coalesce("local", "overall")).select(
-        *(*PLACE, "track_id", "artist_names", "name_pos", "display_name", "artist.*"),
+        *PLACE, "track_id", "artist_names", "name_pos", "display_name", "artist.*",
         F.coalesce(F.substring_index("spelling", ":", 1), F.lit("unmatched")).alias("match"),
         or_zero("candidates").alias("candidates"),
     )

@@ -20,26 +20,33 @@ from chartloom.storage.workspace import materialize
 _MIN_TASK_ROWS = 4_096
 _MAX_TASK_ROWS = 1_000_000
 
-# A position on a curve is this many 60-bit words, so outliers cannot squeeze the rest together.
-_WORDS = 3
+# A place on a curve is three words, each with two six-bit digits of every coordinate. That grid
+# is fine enough for an outlier not to squeeze all other points into one cell.
+_WORDS, _DIGIT_BITS = 3, 6
 
 _CANDIDATES = "id string, candidates array<struct<distance double, neighbor_id string>>"
 
 
-def _curve_position(dimensions: int, low: float, width: float, shift: float) -> list[str]:
-    """SQL for a point's place on the Z-order curve over a shifted grid, coarsest word first."""
-    bits = 60 // dimensions
+def _on_curve(points: DataFrame, axes: int, origin: float, width: float) -> DataFrame:
+    """The points after their place on the Z-order curve through a cube, coarsest word first."""
+    cells = 2 ** (2 * _WORDS * _DIGIT_BITS)
+    grid = [
+        f"bigint((point[{axis}] - {origin!r}D) / {width!r}D * {cells}) AS x{axis}"
+        for axis in range(axes)
+    ]
+    # Reading a digit's bits in base 2**axes moves them apart, ready to be interleaved.
+    spread = F.lit(np.array([int(f"{digit:b}", 2**axes) for digit in range(2**_DIGIT_BITS)]))
 
-    def digits(word: int, axis: int) -> str:
-        unit = f"((point[{axis}] - {low!r}D) / {width!r}D + {shift!r}D) / 2"
-        cell = f"bigint({unit} * {2 ** (bits * word)} % 1 * {2**bits})"
-        # Reading binary digits in base 2**dimensions spreads them out for interleaving.
-        return f"shiftleft(bigint(conv(bin({cell}), {2**dimensions}, 10)), {axis})"
+    def interleaved(digit: int) -> str:
+        of_axis = f"(x%d >> {digit * _DIGIT_BITS}) & {2**_DIGIT_BITS - 1}"
+        return " + ".join(f"(spread[int({of_axis % axis})] << {axis})" for axis in range(axes))
 
-    return [
-        " + ".join(digits(word, axis) for axis in range(dimensions)) + f" AS word_{word}"
-        for word in range(_WORDS)
+    words = [
+        f"(({interleaved(2 * at + 1)}) << {axes * _DIGIT_BITS}) + {interleaved(2 * at)} AS word{at}"
+        for at in reversed(range(_WORDS))
     ]
+    in_cells = points.selectExpr("*", *grid).withColumn("spread", spread)
+    return in_cells.selectExpr(*words, "point", "id")
 
 
 def _search_along_curve(count: int, reach: int) -> Callable:
@@ -98,14 +105,13 @@ def nearest_neighbors(
         F.min(F.array_min("point")),
         F.max(F.array_max("point")),
     ).first()
-    low, high = low or 0.0, high or 0.0
+    low, width = (low, high - low or 1.0) if size else (0.0, 1.0)
     slots = math.ceil(points.sparkSession.sparkContext.defaultParallelism / curves)
     tasks = max(min(size // _MIN_TASK_ROWS, slots), size // _MAX_TASK_ROWS, 1)
     search = _search_along_curve(count, max(reach, count))
 
     def candidates(curve: int) -> DataFrame:
-        position = _curve_position(dimensions or 2, low, high - low or 1.0, curve / curves)
-        placed = points.selectExpr(*position, "point", "id")
+        placed = _on_curve(points, dimensions or 2, low - width * curve / curves, 2 * width)
         in_order = placed.repartitionByRange(tasks, *placed.columns)
         along_curve = in_order.sortWithinPartitions(*placed.columns).select("id", "point")
         return along_curve.mapInArrow(search, _CANDIDATES)

@@ -57,7 +57,7 @@ def _is_good() -> Column:
 def _reachable_attempts(
     searches: DataFrame, responses: DataFrame, attempts: int, item_type: str
 ) -> DataFrame:
-    """The attempts of a client that never has enough, with `page_no` and the items `held` before."""
+    """The attempts of a client that never has enough, with `page_no` and the items `held`."""
     first_attempts = top_per(responses, ("search_id", "page_offset"), ["seq"], attempts, "attempt")
     sized = searches.withColumn("page_size", clamp("batch_size", 1, MAX_PAGE_SIZE))
     offset, page_size = F.col("page_offset"), F.col("page_size")

@@ -29,9 +29,9 @@ def clean_chart(chart_rows: DataFrame) -> DataFrame:
     entries = earliest_per(track_rows(chart_rows), ENTRY, "rank", copies=F.count("*"))
     streams_above = F.lag("streams").over(Window.partitionBy(*CHART).orderBy("rank"))
     return entries.select(
-        *(*ENTRY, "rank", "artist_names", "track_name", "source", "peak_rank"),
+        *ENTRY, "rank", "artist_names", "track_name", "source", "peak_rank",
         F.nullif("previous_rank", F.lit(ABSENT_LAST_WEEK)).alias("previous_rank"),
-        *("weeks_on_chart", "streams", "copies"),
+        "weeks_on_chart", "streams", "copies",
         *named(
             bad_peak=~or_false(F.col("peak_rank").between(1, F.col("rank"))),
             bad_weeks=~or_false(F.col("weeks_on_chart") >= 1),
@@ -41,20 +41,24 @@ def clean_chart(chart_rows: DataFrame) -> DataFrame:
     )
 
 
-def dropped_rows(chart_rows: DataFrame) -> DataFrame:
-    """The distinct rows that cleaning drops, with the `reason` and the number of copies dropped."""
-    counted = with_track_id(chart_rows.groupBy(*chart_rows.columns).count())
-    best_rank = F.min("rank").over(Window.partitionBy(*ENTRY))
-    reason = (
-        F.when(~non_empty("track_id"), "no_track_id")
-        .when(F.col("rank") > best_rank, "listed_twice")
-        .otherwise("loaded_twice")
-    )
-    kept_copies = (F.col("reason") == "loaded_twice").cast("int")
+def dropped_rows(chart_rows: DataFrame, clean: DataFrame) -> DataFrame:
+    """The distinct rows that did not reach `clean`, with the `reason` and the copies `dropped`."""
+    contested = clean.where("copies > 1").select(*ENTRY, F.col("rank").alias("kept_rank"))
     return (
-        counted.withColumn("reason", reason)
-        .select(*chart_rows.columns, "reason", (F.col("count") - kept_copies).alias("dropped"))
-        .where(F.col("dropped") > 0)
+        lookup_join(with_track_id(chart_rows), contested, ENTRY)
+        .where(F.col("kept_rank").isNotNull() | ~non_empty("track_id"))
+        .groupBy(*chart_rows.columns, "kept_rank")
+        .count()
+        .selectExpr(
+            *chart_rows.columns,
+            """CASE
+                WHEN kept_rank IS NULL THEN 'no_track_id'
+                WHEN kept_rank < rank THEN 'listed_twice'
+                ELSE 'loaded_twice'
+            END AS reason""",
+            "count - int(kept_rank <=> rank) AS dropped",
+        )
+        .where("dropped > 0")
     )
 
 
@@ -90,7 +94,7 @@ def history_conflicts(chart_rows: DataFrame) -> DataFrame:
     followers = chart_calendar(chart_rows).withColumn("chart_date", F.date_add("chart_date", 7))
     previous_differs = F.col("previous_rank") != F.col("seen_previous")
     return flag_matches(seen, followers, CHART, "has_previous_chart").select(
-        *(*ENTRY, "rank", "seen_peak", "seen_weeks", "seen_previous"),
+        *ENTRY, "rank", "seen_peak", "seen_weeks", "seen_previous",
         *named(
             peak_conflict=or_false(F.col("peak_rank") > F.col("seen_peak")),
             weeks_conflict=or_false(F.col("weeks_on_chart") < F.col("seen_weeks")),

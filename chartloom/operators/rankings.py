@@ -62,7 +62,7 @@ def combine_markets(entries: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     last_week = F.coalesce(days_earlier("global_rank", 7, "track_id"), F.lit(ABSENT_LAST_WEEK))
     ranked = top_per(totals, "chart_date", [F.desc("streams"), "track_id"], size, "global_rank")
     return ranked.select(
-        *("chart_date", "track_id", "global_rank", "streams", "markets", "number_ones"),
+        "chart_date", "track_id", "global_rank", "streams", "markets", "number_ones",
         *named(top_market="top_market", previous_global_rank=last_week),
     )
 

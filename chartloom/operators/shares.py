@@ -17,6 +17,11 @@ def _standing() -> list[Column]:
     return named(tracks=F.count("*"), best_rank=F.min("rank"), streams=total("streams"))
 
 
+def _by_chart(entries: DataFrame) -> DataFrame:
+    """One shuffle that serves both an aggregate within each chart and the windows over it."""
+    return entries.repartition(*CHART)
+
+
 def _chart_total(value: Column | str) -> Column:
     return F.sum(value).over(Window.partitionBy(*CHART))
 
@@ -31,7 +36,7 @@ def artist_shares(entries: DataFrame, tracks: DataFrame) -> DataFrame:
 
     Every credited artist gets a track's full streams, while the chart's total counts them once.
     """
-    credits = lookup_join(entries, tracks, "track_id").select(
+    credits = _by_chart(lookup_join(entries, tracks, "track_id")).select(
         *CHART, "rank", "streams", F.posexplode_outer("artist_ids").alias("position", "artist_id")
     )
     by_streams = Window.partitionBy(*CHART).orderBy(F.desc("streams"))
@@ -48,14 +53,15 @@ def artist_shares(entries: DataFrame, tracks: DataFrame) -> DataFrame:
 def label_shares(entries: DataFrame) -> DataFrame:
     """Each label's share of a chart, and the chart's concentration (the Herfindahl index)."""
     return (
-        entries.groupBy(*CHART, category_key("source").alias("label"))
+        _by_chart(entries)
+        .groupBy(*CHART, category_key("source").alias("label"))
         .agg(*_standing())
         .withColumn("share", F.try_divide("streams", _chart_total("streams")))
         .withColumn("concentration", _chart_total(F.col("share") * F.col("share")))
         .withColumn("previous_share", days_earlier("share", 7, "market", "label"))
         .select(
-            *(*CHART, "label", "tracks", "best_rank", "streams"),
-            *("share", "previous_share", "concentration"),
+            *CHART, "label", "tracks", "best_rank", "streams",
+            "share", "previous_share", "concentration",
         )
     )
 
@@ -118,10 +124,10 @@ def release_age_shares(entries: DataFrame, tracks: DataFrame) -> DataFrame:
 def label_rollup(entries: DataFrame) -> DataFrame:
     """Entries, tracks and streams by month, label and market, with subtotals marked by '*'."""
     levels = ("month", "label", "market")
+    groups = named(month=iso_month("chart_date"), label=category_key("source"), market="market")
+    sums = named(entries=F.count("*"), top10_entries=F.count_if(is_hit()), streams=total("streams"))
     # Reducing to tracks first keeps the rollup from copying every entry once per level.
-    tracks = entries.groupBy(
-        *named(month=iso_month("chart_date"), label=category_key("source")), "market", "track_id"
-    ).agg(*named(entries=F.count("*"), top10_entries=F.count_if(is_hit()), streams=total("streams")))
+    tracks = entries.groupBy(*groups, "track_id").agg(*sums)
     figures = dict(
         entries=F.sum("entries"),
         top10_entries=F.sum("top10_entries"),

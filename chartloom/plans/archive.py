@@ -62,11 +62,8 @@ def chart_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Store one flagged row per market, week and track, and quarantine the rows this drops."""
     rows = Landing(spark, data_dir)["chart_rows"]
     out = output_folder(spark, out_dir)
-    clean, _ = concurrently(
-        spark,
-        lambda: save_by_date(quality.clean_chart(rows), out / "chart_clean", covered=rows),
-        lambda: out.save("chart_clean_quarantine", quality.dropped_rows(rows)),
-    )
+    clean = save_by_date(quality.clean_chart(rows), out / "chart_clean", covered=rows)
+    out.save("chart_clean_quarantine", quality.dropped_rows(rows, clean))
     return clean
 
 
@@ -76,7 +73,7 @@ def chart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute peak, previous rank and weeks on chart, and flag published figures that conflict."""
+    """Recompute peak, previous rank and weeks on chart, and flag conflicting published ones."""
     return quality.history_conflicts(Landing(spark, data_dir)["chart_rows"])
 
 

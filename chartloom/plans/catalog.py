@@ -77,7 +77,7 @@ def audio_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine failed track and artist lookups with their bodies, and say which were made up for."""
+    """Quarantine failed track and artist lookups, and say which a later attempt made up for."""
     data = Landing(spark, data_dir)
     rejects = catalog.by_kind(
         track=catalog.failed_lookups(data["track_responses"]),
@@ -88,7 +88,7 @@ def lookup_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def lookup_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the track and artist ids that the charts need, and write those to fetch as a work list."""
+    """List the track and artist ids that the charts need, and write out those still to fetch."""
     data, out = Landing(spark, data_dir), output_folder(spark, out_dir)
     needed = catalog.needed_lookups(
         data["chart_rows"], data["track_responses"], data["artist_responses"]

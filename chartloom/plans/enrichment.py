@@ -13,6 +13,7 @@ from chartloom.operators import enrichment
 from chartloom.operators.archive import chart_entries, recent_weeks
 from chartloom.operators.name_matching import match_artist_names
 from chartloom.schemas import ENTRY
+from chartloom.sources.chart_files import newest_file_lines
 from chartloom.sources.landing import Landing
 from chartloom.sources.responses import credited_tracks
 from chartloom.storage.dated_table import DatedTable, save_by_date
@@ -42,13 +43,22 @@ def chart_artists_export(
     """Write every chart row with its credited artists' documents, as JSON Lines per chart date.
 
     The files embed each whole artist document but for its images. The returned rows are read
-    back from them and show the document's main figures instead.
+    back from them without it.
     """
     data = Landing(spark, data_dir)
     charts = recent_weeks(data["chart_rows"], as_of, weeks)
     rows = enrichment.chart_artists(charts, data["track_responses"], data["artist_responses"])
     folder = output_folder(spark, out_dir) / "chart_artists"
-    return enrichment.summarize_artist(save_by_date(rows, folder, charts, "json"))
+    return save_by_date(rows, folder, charts, "json").drop("artist")
+
+
+def latest_snapshot_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit the artists of each market's last download, without waiting for it to be archived."""
+    data = Landing(spark, data_dir)
+    lines = newest_file_lines(data["chart_files"])
+    credits = enrichment.credits_with_artists(data["track_responses"], data["artist_responses"])
+    credited = enrichment.attach_credits(lines, credits)
+    return credited.select(*lines.columns, *enrichment.CREDIT, *enrichment.CREDITED_ARTIST)
 
 
 def track_info_export(
@@ -135,6 +145,15 @@ def feature_id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.feature_requests(Landing(spark, data_dir)["chart_rows"])
 
 
+def missing_feature_batches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the audio-feature requests still to make, top tracks first in case the quota ends."""
+    data = Landing(spark, data_dir)
+    batches = enrichment.missing_feature_requests(data["chart_rows"], data["feature_responses"])
+    return output_folder(spark, out_dir).save("feature_work_list", batches)
+
+
 def track_week_mart(
     spark: SparkSession,
     data_dir: str,

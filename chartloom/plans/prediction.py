@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.models import clustering, debuts, forecast, hits
+from chartloom.models import attribution, clustering, debuts, forecast, hits
 from chartloom.models.fitting import coefficients
 from chartloom.operators.archive import chart_entries
 from chartloom.operators.neighbors import nearest_neighbors
@@ -111,7 +111,7 @@ def hit_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which chart, artist and audio features make a hit likely, overall and per track."""
     data = Landing(spark, data_dir)
     tracks = responses.credited_tracks(data["track_responses"])
-    return hits.explain(data["chart_rows"], _sound(data), tracks, data["artist_responses"])
+    return attribution.explain(data["chart_rows"], _sound(data), tracks, data["artist_responses"])
 
 
 def debut_hit_prediction(
@@ -154,9 +154,10 @@ def sound_clusters(
 ) -> DataFrame:
     """Sort the analyzed tracks into sound profiles, and store each profile's centre and size."""
     points = clustering.sound_points(_sound(Landing(spark, data_dir)))
-    members, profiles = clustering.sound_profiles(points, clusters)
-    output_folder(spark, out_dir).save("sound_profiles", profiles)
-    return members
+    clustered = clustering.with_sound_cluster(points, clusters)
+    out = output_folder(spark, out_dir)
+    profiles = out.save("sound_profiles", clustering.sound_profiles(clustered))
+    return clustering.distances_from_centres(clustered, profiles)
 
 
 def similar_tracks(spark: SparkSession, data_dir: str, neighbors: int = 10) -> DataFrame:

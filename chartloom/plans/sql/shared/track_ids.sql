@@ -1,7 +1,7 @@
--- uses: usable_lines
+-- uses: file_lines
 WITH uris AS (
     SELECT uri, regexp_replace(uri, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS bare
-    FROM (SELECT uri FROM chart_rows UNION SELECT uri FROM usable_lines)
+    FROM (SELECT uri FROM chart_rows UNION SELECT uri FROM file_lines)
     WHERE uri IS NOT NULL
 )
 SELECT

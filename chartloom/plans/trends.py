@@ -12,7 +12,7 @@ from chartloom.schemas import CHART
 from chartloom.session import concurrently
 from chartloom.sources import chart_files
 from chartloom.sources.landing import Landing
-from chartloom.storage.dated_table import DatedTable, save_by_date
+from chartloom.storage.dated_table import DatedTable
 from chartloom.storage.progress import Progress
 from chartloom.storage.workspace import materialize, output_folder
 
@@ -74,7 +74,7 @@ def chart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def viral_spikes(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
-    """Spot entries whose streams jump on their last four weeks, and count the markets that share it."""
+    """Spot entries whose streams jump on their last four weeks, and tell how widely they do."""
     return trends.stream_spikes(chart_entries(_archive(spark, data_dir)), factor)
 
 

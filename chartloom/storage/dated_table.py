@@ -23,14 +23,9 @@ def chart_dates(rows: DataFrame) -> set[date]:
     return {row.chart_date for row in rows.select("chart_date").distinct().collect()}
 
 
-def _dates_named_in(folder: Folder) -> set[date]:
-    names = (name for name in folder.names() if name.startswith(_PARTITION))
-    return {date.fromisoformat(name.removeprefix(_PARTITION)) for name in names}
-
-
 @dataclass(frozen=True)
 class DatedTable:
-    """A plain Parquet or JSON Lines table partitioned by `chart_date`, with one writer at a time."""
+    """A plain Parquet or JSON Lines table partitioned by `chart_date`, for a single writer."""
 
     folder: Folder
     schema: StructType
@@ -38,7 +33,8 @@ class DatedTable:
 
     def dates(self) -> set[date]:
         """The chart dates that have a folder."""
-        return _dates_named_in(self.folder)
+        names = (name for name in self.folder.names() if name.startswith(_PARTITION))
+        return {date.fromisoformat(name.removeprefix(_PARTITION)) for name in names}
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The stored rows. Given `dates`, the files of other dates are never opened."""
@@ -79,17 +75,15 @@ class DatedTable:
         """
         self._finish_interrupted_rewrites()
         stored = self.dates()
-        rewritten = stored and stored & chart_dates(charts)
+        rewritten = stored & chart_dates(charts) if stored else set()
         if not rewritten:
             self._overwrite(rows, set())
             return
         kept = lookup_join(self.read(rewritten), charts.select(*CHART), CHART, "left_anti")
         stage = self._rewrites / uuid.uuid4().hex
         kept.unionByName(rows).write.parquet((stage / "rows").path)
-        for day in rewritten - chart_dates((stage / "rows").read(self.schema)):
-            stage.mark(f"{_PARTITION}{day}")
         stage.mark("staged")
-        self._publish(stage)
+        self._publish(stage, rewritten)
         file_system, staged_rows = (stage / "rows").hadoop()
         file_system.deleteOnExit(staged_rows)
 
@@ -100,15 +94,16 @@ class DatedTable:
     def _finish_interrupted_rewrites(self) -> None:
         for stage in (self._rewrites / name for name in self._rewrites.names()):
             if not stage.has("published") and stage.has("staged"):
-                self._publish(stage)
+                self._publish(stage, set())
 
-    def _publish(self, stage: Folder) -> None:
-        self._overwrite((stage / "rows").read(self.schema), _dates_named_in(stage))
+    def _publish(self, stage: Folder, outdated: set[date]) -> None:
+        self._overwrite((stage / "rows").read(self.schema), outdated)
         stage.mark("published")
 
     def _overwrite(self, rows: DataFrame, outdated: set[date]) -> None:
         rows = rows.select(*self.schema.names)
-        emptied = outdated and outdated - chart_dates(rows)
+        folders = [self.folder / f"{_PARTITION}{day}" for day in outdated]
+        old_files = {folder: folder.any_data_file() for folder in folders}
         # Rebalancing gives a small date one file and splits a large one over many tasks.
         (
             self._writer(rows.hint("rebalance", "chart_date"))
@@ -117,9 +112,10 @@ class DatedTable:
             .partitionBy("chart_date")
             .save(self.folder.path)
         )
-        for day in emptied:
-            nothing = self._writer(rows.drop("chart_date").limit(0))
-            nothing.mode("overwrite").save((self.folder / f"{_PARTITION}{day}").path)
+        # Spark leaves a date alone if it has no rows for it, which shows in its old files.
+        for folder, old_file in old_files.items():
+            if old_file and folder.has(old_file):
+                self._writer(rows.drop("chart_date").limit(0)).mode("overwrite").save(folder.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**_OPTIONS[self.file_format])

@@ -1,5 +1,6 @@
 """Listing and marker files on any Hadoop-compatible file system."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +33,18 @@ class Folder:
         file_system.mkdirs(path)
         return self
 
+    def _listing(self) -> Iterator[str]:
+        file_system, path = self.hadoop()
+        if file_system.exists(path):
+            yield from (status.getPath().getName() for status in file_system.listStatus(path))
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
-        file_system, path = self.hadoop()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(self._listing())
+
+    def any_data_file(self) -> str | None:
+        """The name of one of the files that Spark wrote here, if there are any."""
+        return next((name for name in self._listing() if name.startswith("part-")), None)
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from chartloom.storage.folder import Folder
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_COMMITS = "_commits"
 
 
 def _kind(version: str) -> str:
@@ -29,8 +30,8 @@ class KeyedTable:
     """A table with one row per key, kept current by named batches from one writer at a time.
 
     `combine` folds rows of the table's schema into one row per key, and must give the same result
-    however they are ordered or grouped. Each batch is one new folder, which counts only once
-    Spark has committed it, so nothing is ever changed in place. Most batches store just their
+    however they are ordered or grouped. Each batch is one new folder, which counts only once it
+    is marked as committed, so nothing is ever changed in place. Most batches store just their
     own keys and cost no more than their size; after `max_changes` of those the next one folds
     everything into a full snapshot, which keeps reads cheap.
     """
@@ -64,10 +65,12 @@ class KeyedTable:
         kind = _SNAPSHOT if snapshot or not 0 < len(live) <= self.max_changes else _CHANGES
         if kind == _SNAPSHOT and live:
             rows = self.combine(rows.unionByName(self._scan(live)))
-        self.folder.save(f"{len(versions):09d}_{kind}_{batch}", rows)
+        version = f"{len(versions):09d}_{kind}_{batch}"
+        self.folder.save(version, rows)
+        (self.folder / _COMMITS).mark(version)
 
     def _versions(self) -> list[str]:
-        return [name for name in self.folder.names() if (self.folder / name).has("_SUCCESS")]
+        return (self.folder / _COMMITS).names()
 
     def _scan(self, versions: list[str]) -> DataFrame:
         paths = [(self.folder / version).path for version in versions]

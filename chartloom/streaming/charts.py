@@ -16,8 +16,8 @@ from chartloom.storage.workspace import materialize, output_folder
 from chartloom.streaming.runner import drain, upsert_stream
 
 _INGESTED = (
-    *("file_id", "line_no", "credit_pos", *CHART, "source_file", "rank", "track_id", "track_name"),
-    *("streams", "artist_id", "artist_name_from_track", "track_found", "artist_found"),
+    "file_id", "line_no", "credit_pos", *CHART, "source_file", "rank", "track_id", "track_name",
+    "streams", "artist_id", "artist_name_from_track", "track_found", "artist_found",
     "artist_followers",
 )
 
@@ -30,13 +30,14 @@ def stream_chart_ingest(
 ) -> DataFrame:
     """Enrich each newly downloaded chart file with its artists, once, and quarantine bad input.
 
-    Every micro-batch has its own output folder, which a repeat of that batch replaces.
+    Unfinished downloads are ignored. Every micro-batch has its own output folder, which a repeat
+    of that batch replaces.
     """
     data = Landing(spark, data_dir)
     job = output_folder(spark, out_dir) / "chart_ingest"
     known = enrichment.credits_with_artists(data["track_responses"], data["artist_responses"])
     # Decoded once here, or every micro-batch would parse both logs again.
-    credits = materialize(enrichment.summarize_artist(known))
+    credits = materialize(known.drop("artist"))
 
     def enriched(files: DataFrame) -> DataFrame:
         lines = chart_files.good_lines(chart_files.usable_files(files))
@@ -49,7 +50,8 @@ def stream_chart_ingest(
             lambda: (job / "quarantine").save(f"batch={number}", chart_files.rejected_input(files)),
         )
 
-    downloads = data.stream("chart_files", files_per_batch)
+    finished = F.col("file_name").endswith(".csv")
+    downloads = data.stream("chart_files", files_per_batch).where(finished)
     drain(downloads, job, store)
     return (job / "rows").create().read(enriched(downloads).schema).select(*_INGESTED)
 

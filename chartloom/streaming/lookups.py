@@ -43,8 +43,8 @@ def stream_feature_upsert(
     return table.select("track_id", "seq", *AUDIO_FEATURES, "source", "records")
 
 
-def _first_sightings(sightings: DataFrame) -> DataFrame:
-    return earliest_per(sightings, _DATASET_ITEM, "first_seq", "index", sightings=F.sum("sightings"))
+def _first_sightings(items: DataFrame) -> DataFrame:
+    return earliest_per(items, _DATASET_ITEM, "first_seq", "index", sightings=F.sum("sightings"))
 
 
 def stream_search_dedup(
@@ -59,7 +59,7 @@ def stream_search_dedup(
     def batch_sightings(batch: DataFrame) -> DataFrame:
         pages = paging.decode_pages(data["search_requests"], batch, paging.ITEM_KEYS)
         items = pages.select("*", F.posexplode("items").alias("index", "item")).select(
-            *("collection_id", "search_type", "search_id", "index"),
+            "collection_id", "search_type", "search_id", "index",
             *named(item_id="item.id", item_name="item.name", first_seq="seq", sightings=F.lit(1)),
         )
         return _first_sightings(items.where(non_empty("item_id")))

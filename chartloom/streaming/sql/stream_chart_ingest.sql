@@ -1,4 +1,4 @@
--- uses: track_ids, credits, artists
+-- uses: usable_lines, track_ids, credits, artists
 SELECT
     file_id, line_no, coalesce(credit_pos, -1) AS credit_pos, market, chart_date, source_file,
     rank, track_id, l.track_name, streams,

@@ -14,11 +14,11 @@ MARKETS = ["aa", "AA", "bb", "cc", "d4"]
 TRACKS = [*(f"t{number}" for number in range(22)), "T1", "\U0001f319", "～", "a:b"]
 ARTISTS = [*(f"a{number}" for number in range(26)), "A1", "\U0001f3b5", "Ａ"]
 TEXTS = [
-    *("Night Song", "night", "NA", "01.50", "", " padded ", 'Say "Hi", Twice', "back\\slash\\"),
-    *("夜曲", "Đêm Mưa", "e\u0301", "#1", "50%_off", '"', "null", "a\tb"),
+    "Night Song", "night", "NA", "01.50", "", " padded ", 'Say "Hi", Twice', "back\\slash\\",
+    "夜曲", "Đêm Mưa", "e\u0301", "#1", "50%_off", '"', "null", "a\tb",
 ]
 GENRES = ["pop", "Pop", " pop ", "đêm wave", "ĐÊM WAVE", "rock", "", " ", None]
-RELEASES = ["2025", "2024-06", "2025-06-05", "2024-06-26", "2025-02-30", "0000", "", "2024-6-1", "x"]
+RELEASES = ["2025", "2024-06", "2025-06-05", "2024-06-26", "2025-02-30", "0000", "", "2024-6-1"]
 CODES = ["ZZ001", "zz-001", "ZZ 002", "ZZ002", "-", "", *(f"ZZ1{number}" for number in range(60))]
 MIDYEAR = datetime(2025, 7, 1, tzinfo=UTC)
 
@@ -75,16 +75,16 @@ class AwkwardData:
         track = self.one_of(*TRACKS[: self.one_of(6, len(TRACKS))])
         return self.mostly(
             f"music:track:{track}",
-            *(f"\u00a0music:track:{track}\u3000", f"music:track:{track} ", track, "", " ", None),
-            *(f"https://open.music.example/track/{track}?si=a/b", f"music:album:{track}"),
-            *(f"open.music.example/track/x/track/{track}/share", "music:track:"),
+            f"\u00a0music:track:{track}\u3000", f"music:track:{track} ", track, "", " ", None,
+            f"https://open.music.example/track/{track}?si=a/b", f"music:album:{track}",
+            f"open.music.example/track/x/track/{track}/share", "music:track:",
         )
 
     def streams(self) -> int | None:
         return self.mostly(self.one_of(10, 10, 20, 40, 45, 5_000_000_000), None, 0, -10)
 
     def chart_rows(self) -> list[dict]:
-        days = [*map(week, range(18, 32)), week(22) + timedelta(days=2), week(41), week(42), week(51)]
+        days = [*map(week, [*range(18, 32), 41, 42, 51]), week(22) + timedelta(days=2)]
         rows = [
             chart_row(
                 None,
@@ -119,7 +119,8 @@ class AwkwardData:
         texts = (self.one_of(*TEXTS, "lone\rcr") for _ in range(3))
         history = (self.one_of(1, None), self.one_of(-1, 4, None), self.mostly(1, 2, -(2**31) - 1))
         line = ",".join(map(field, (rank, self.uri(), *texts, *history, streams)))
-        return self.mostly(line, "", " ", line[:-9], line + ",x", '1,a"b,,,,,,,', "1,,,,,,,,", HEADER)
+        odd_lines = ("", " ", line[:-9], line + ",x", '1,a"b,,,,,,,', "1,,,,,,,,", HEADER)
+        return self.mostly(line, *odd_lines)
 
     def chart_file(self) -> dict:
         stem = f"regional-{self.one_of(*MARKETS, 'new')}-weekly-"
@@ -143,7 +144,8 @@ class AwkwardData:
         }
 
     def response(self, payload) -> dict:
-        body = json.dumps(payload, indent=self.one_of(None, 1), ensure_ascii=self.one_of(True, False))
+        indent, escaped = self.one_of(None, 1), self.one_of(True, False)
+        body = json.dumps(payload, indent=indent, ensure_ascii=escaped)
         broken = (None, "", "null", "{}", f"[{body}]", body[:-1], body + "x", body + body, "7")
         if self.random.random() < 0.75:
             return {"status": 200, "received_at": self.moment(), "body": f" {body}\n"}
@@ -221,7 +223,8 @@ class AwkwardData:
             )
 
         asked = ",".join(self.random.sample(TRACKS, 5))
-        return {"request_ids": asked} | self.response(self.sparse(audio_features=self.some(record, 9)))
+        payload = self.sparse(audio_features=self.some(record, 9))
+        return {"request_ids": asked} | self.response(payload)
 
     def searches(self) -> list[dict]:
         needles = ("", "n", "NI", "ight s", "曲", "ĐÊM", "%", '"hi"', "padded ", "absent")

@@ -56,5 +56,6 @@ def assert_meets_definition(job, result: DataFrame, data_dir: str) -> None:
 def values(rows: DataFrame, *columns) -> list:
     """The rows as sorted tuples, nulls first. A single column gives plain values."""
     selected = rows.select(*columns) if columns else rows
-    tuples = sorted(map(tuple, selected.collect()), key=lambda row: [(v is not None, v) for v in row])
+    tuples = [tuple(row) for row in selected.collect()]
+    tuples.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in tuples] if len(selected.columns) == 1 else tuples

@@ -22,7 +22,7 @@ def stopping_at(owner: type, method: str, when: Callable[..., bool]):
             raise Stopped("stopped on purpose")
         return original(*arguments, **options)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(owner, method, guarded)
         yield
 

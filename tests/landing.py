@@ -1,4 +1,4 @@
-"""Building small landing folders. All ids, names and addresses in them are made up for the tests."""
+"""Small landing folders. All ids, names and addresses in them are made up for the tests."""
 
 import itertools
 import json

@@ -31,16 +31,19 @@ def test_running_totals_carry_across_blocks(spark, draw):
     rows = [(draw.choice("aaab"), at * 10**15, draw.randint(-3, 9)) for at in range(-40, 80)]
     frame = spark.createDataFrame(rows, "key string, at bigint, n int")
     totals = running_total(frame, "key", "at", "n", "total", blocks=13)
-    expected = [(key, at, sum(n for k, a, n in rows if k == key and a <= at)) for key, at, _ in rows]
-    assert values(totals, "key", "at", "total") == sorted(expected)
+    assert values(totals, "key", "at", "total") == sorted(
+        (key, at, sum(n for other, before, n in rows if other == key and before <= at))
+        for key, at, _ in rows
+    )
 
 
 def test_runs_continue_across_blocks(spark, draw):
-    states = {"a": [1] * 50 + [draw.choice((None, None, 1, 2)) for _ in range(70)], "b": [None] * 30}
+    changing = [draw.choice((None, None, 1, 2)) for _ in range(70)]
+    states = {"a": [1] * 50 + changing, "b": [None] * 30}
     rows = [(key, at, state) for key in states for at, state in enumerate(states[key])]
     frame = spark.createDataFrame(rows, "key string, at int, state int")
-    numbered = values(number_runs(frame, "key", "at", "state", "run", blocks=17), "key", "at", "run")
-    assert [run for _, _, run in numbered] == [
+    numbered = number_runs(frame, "key", "at", "state", "run", blocks=17)
+    assert [run for _, _, run in values(numbered, "key", "at", "run")] == [
         run
         for key in states
         for run, (_, stretch) in enumerate(itertools.groupby(states[key]), 1)
@@ -58,7 +61,8 @@ def test_components_of_chains_hubs_and_loners(spark, draw):
         (5000, 5000),
     ]
     found = connected_components(spark.createDataFrame(edges, "a int, b int"))
-    assert values(found) == sorted((n, min(nodes), len(nodes)) for nodes in components for n in nodes)
+    expected = [(node, min(nodes), len(nodes)) for nodes in components for node in nodes]
+    assert values(found) == sorted(expected)
 
 
 def test_partners_are_counted_without_pairing_up_a_huge_group(spark, draw):
@@ -69,7 +73,8 @@ def test_partners_are_counted_without_pairing_up_a_huge_group(spark, draw):
         for node in group:
             met[node].update(group)
     expected = dict.fromkeys(huge, len(huge) - 1) | {
-        node: len(others.union(huge) if node in huge else others) - 1 for node, others in met.items()
+        node: len(others.union(huge) if node in huge else others) - 1
+        for node, others in met.items()
     }
     assert dict(partner_counts(memberships(spark, [*small, huge])).collect()) == expected
 

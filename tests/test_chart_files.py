@@ -8,11 +8,12 @@ from datetime import timedelta
 from chartloom.plans import downloads
 from chartloom.streaming.charts import stream_chart_ingest
 from tests.compare import values
-from tests.landing import HEADER, NOON, chart_file, chart_line, chart_row, week
+from tests.landing import NOON, chart_file, chart_line, chart_row, week
 
 
 def test_awkward_titles_survive_as_written(spark, landing):
-    titles = ['NHÓM "A", B', 'Bài "Một"', "One, Two", "01.50", "夜曲", "NA", " a\\", '"', 'x"' * 40_000]
+    titles = ['NHÓM "A", B', 'Bài "Một"', "One, Two", "01.50", "夜曲", "NA", " a\\", '"']
+    titles.append('x"' * 40_000)
     buffer = io.StringIO()
     csv.writer(buffer).writerows(
         (rank, "u", "a", title, "", 1, -1, 1, 2**40) for rank, title in enumerate(titles, 1)
@@ -37,7 +38,7 @@ def test_bad_lines_and_files_are_quarantined_without_harming_the_rest(spark, lan
         assert values(downloads.chart_file_load(spark, landing.path, out), "line_no") == [3, 7]
     assert values(spark.read.parquet(str(out / "chart_file_quarantine")), "line_no", "reason") == [
         *((None, reason) for reason in ("bad_header", "no_rows", "not_chart", "undated")),
-        *((2, "malformed_line"), (5, "malformed_line"), (6, "bad_number")),
+        (2, "malformed_line"), (5, "malformed_line"), (6, "bad_number"),
     ]
 
 

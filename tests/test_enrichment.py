@@ -20,8 +20,14 @@ def test_each_kind_of_miss_has_its_own_outcome(spark, landing):
         chart_row(None, 6),
         chart_row("moved", 7),
     )
-    tracks = (track("t1", "a1", "a2"), track("t2", "a3"), track("uncredited"), track("t5", None, "a1"))
-    landing.add("track_responses", *map(answer, tracks), answer(track("t9", "a1"), request_id="moved"))
+    landing.add(
+        "track_responses",
+        answer(track("t1", "a1", "a2")),
+        answer(track("t2", "a3")),
+        answer(track("uncredited")),
+        answer(track("t5", None, "a1")),
+        answer(track("t9", "a1"), request_id="moved"),
+    )
     landing.add("artist_responses", answer({"id": "a1"}), answer({"id": "a2"}))
     rows = enrichment.chart_artists_export(spark, landing.path)
     assert values(rows, "rank", "credit_pos", "artist_id", "track_found", "artist_found") == [
@@ -83,7 +89,8 @@ def test_features_are_appended_once_and_keep_unknown_fields(spark, landing, out)
     first_files = data_files(out)
     assert [line["other_features"] for line in json_lines(out)] == [{"time_signature": 4}] * 2
 
-    landing.add("feature_responses", feature_batch({"id": "t1", "tempo": 1}, {"id": "t2", "tempo": 2}))
+    newer = feature_batch({"id": "t1", "tempo": 1}, {"id": "t2", "tempo": 2})
+    landing.add("feature_responses", newer)
     rows = enrichment.chart_features_export(spark, landing.path, out)
     assert values(rows, "track_id", "feature_pos", "tempo", "source_x", "source_y") == [
         ("t1", 0, 100.0, "Label", "analyzer"),
@@ -104,11 +111,13 @@ def test_saved_track_info_is_never_refreshed_or_doubled(spark, landing, out):
     )
     for _ in range(2):
         saved = enrichment.track_info_resume(spark, landing.path, out)
-        assert values(saved, "request_id", "saved_in_run", "duration_ms") == [("t1", 1, 1), ("t2", 2, 3)]
+        rows = values(saved, "request_id", "saved_in_run", "duration_ms")
+        assert rows == [("t1", 1, 1), ("t2", 2, 3)]
 
 
 def test_the_mart_never_multiplies_streams(spark, landing):
-    landing.add("chart_rows", chart_row("t1", 1, streams=10), chart_row("t1", 2), chart_row("t2", 3, streams=5))
+    listed_twice = (chart_row("t1", 1, streams=10), chart_row("t1", 2))
+    landing.add("chart_rows", *listed_twice, chart_row("t2", 3, streams=5))
     landing.add("track_responses", *[answer(track("t1", "b", "a", "b"))] * 3)
     landing.add("artist_responses", *[answer({"id": "a", "followers": {"total": 7}})] * 3)
     mart = enrichment.track_week_mart(spark, landing.path)

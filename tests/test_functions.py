@@ -88,7 +88,8 @@ def test_folded_name_ignores_case_accents_and_spacing(spark):
 
 
 def test_defaults_fill_absent_fields_but_not_null_ones(spark):
-    expected = {'{"a":{"n":3}}': 3, '{"a":{"n":null}}': None, '{"a":{}}': 0, '{"a":null}': 0, "{}": 0}
+    absent = ('{"a":{}}', '{"a":null}', "{}")
+    expected = {'{"a":{"n":3}}': 3, '{"a":{"n":null}}': None} | dict.fromkeys(absent, 0)
 
     def field(name):
         return field_or_default(f"parse_json({name})", "a.n", "int")

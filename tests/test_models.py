@@ -58,14 +58,16 @@ def test_later_charts_change_no_prediction(spark, sample, tmp_path):
         return rows.iloc[:, -1].to_numpy()
 
     for job in (prediction.hit_prediction, prediction.next_week_forecast):
-        before, after = concurrently(spark, *(partial(predicted, job, f) for f in (sample, changed)))
+        runs = (partial(predicted, job, folder) for folder in (sample, changed))
+        before, after = concurrently(spark, *runs)
         assert len(before) > 1000
         np.testing.assert_allclose(after, before, rtol=1e-5)
 
 
 def test_the_backtest_can_be_recomputed_from_what_it_wrote(spark, sample, out):
     report = prediction.hit_model_backtest(spark, sample, out).toPandas().set_index("cutoff")
-    examples, scores = (stored(spark, out / name) for name in ("hit_training_set", "hit_backtest_scores"))
+    examples = stored(spark, out / "hit_training_set")
+    scores = stored(spark, out / "hit_backtest_scores")
     assert sorted(report.index) == [date(2025, month, 1) for month in range(7, 12)]
     for cutoff, month in scores.groupby("cutoff"):
         row = report.loc[cutoff]
@@ -91,7 +93,8 @@ def test_the_watch_list_comes_from_the_saved_model_and_is_replaced(spark, sample
     prediction.hit_weekly_scoring(spark, sample, out)
     listed = prediction.hit_watch_list(spark, sample, out).toPandas()
     data = Landing(spark, sample)
-    archive, sound = data["chart_rows"], current_features(data["feature_responses"], *SOUND_FEATURES)
+    archive = data["chart_rows"]
+    sound = current_features(data["feature_responses"], *SOUND_FEATURES)
     fresh = hits.train(spark.read.parquet(str(out / "hit_training_set")))
     from_all_weeks = hits.contenders(hits.entry_features(archive, sound), archive)
     both = listed.merge(hits.watch_list(fresh, from_all_weeks).toPandas(), "outer", list(ENTRY))
@@ -99,8 +102,8 @@ def test_the_watch_list_comes_from_the_saved_model_and_is_replaced(spark, sample
     assert not listed.duplicated(["market", "track_id"]).any() and listed["rank"].min() > 10
     for _, market in listed.sort_values("watch_rank").groupby("market"):
         assert market.probability.is_monotonic_decreasing
-    near, far = (listed.probability[side].mean() for side in (listed["rank"] <= 20, listed["rank"] > 50))
-    assert near > far
+    near, far = listed[listed["rank"] <= 20], listed[listed["rank"] > 50]
+    assert near.probability.mean() > far.probability.mean()
 
 
 def test_contributions_add_up_to_each_prediction(spark, sample):
@@ -127,7 +130,7 @@ def test_the_debut_model_finds_a_planted_signal(spark, landing, out):
         for rank, later in ((99, 0), (1, 8 if hit else 9))
     ]
     landing.add("chart_rows", *rows, chart_row("silent", 5, 35))
-    records = ({"id": name, **dict(zip(SOUND_FEATURES, sound))} for name, sound in zip(debuts, sounds))
+    records = (dict(zip(SOUND_FEATURES, sound), id=name) for name, sound in zip(debuts, sounds))
     landing.add("feature_responses", feature_batch(*records, {"id": "silent"}))
     landing.add("track_responses", answer(track("t35", None, album=None)))
     scored = prediction.debut_hit_prediction(spark, landing.path, out).toPandas()
@@ -142,7 +145,8 @@ def test_the_debut_model_finds_a_planted_signal(spark, landing, out):
 def test_the_forecast_beats_repeating_this_week(spark, sample, out):
     rows = prediction.next_week_forecast(spark, sample, out).toPandas()
     assert np.isfinite(np.log(rows.forecast)).all() and rows.actual_next.isna().any()
-    model, repeat = (np.log(rows[name] / rows.actual_next).abs().mean() for name in ("forecast", "streams"))
+    model = np.log(rows.forecast / rows.actual_next).abs().mean()
+    repeat = np.log(rows.streams / rows.actual_next).abs().mean()
     assert model < 0.95 * repeat
     reported = stored(spark, out / "stream_forecast_accuracy").iloc[0]
     assert (reported.model_error, reported.repeat_error) == pytest.approx((model, repeat))
@@ -172,7 +176,8 @@ def test_sound_clusters_recover_planted_groups_the_same_way_twice(spark, landing
 def test_similar_tracks_weigh_tempo_like_the_other_features(spark, landing):
     base = dict.fromkeys(SOUND_FEATURES, 0.5) | {"tempo": 100}
     tracks = {"a": {}, "faster": {"tempo": 120}, "louder": {"energy": 0.8}, "mute": {"tempo": None}}
-    landing.add("feature_responses", feature_batch(*(base | tracks[key] | {"id": key} for key in tracks)))
+    records = (base | changes | {"id": name} for name, changes in tracks.items())
+    landing.add("feature_responses", feature_batch(*records))
     nearest = prediction.similar_tracks(spark, landing.path).where("track_id = 'a'")
     assert values(nearest, "place", "neighbor_id", "distance") == [
         (1, "faster", pytest.approx(0.1)),
@@ -208,8 +213,9 @@ def test_jobs_without_a_definition_cope_with_any_tables(spark, landing, tables):
         AwkwardData(seed=3).fill(landing)
     parts_of_weekly_scoring = (prediction.hit_model_training, prediction.hit_watch_list)
     jobs = [j for j in JOBS.values() if not sql_definition(j) and j not in parts_of_weekly_scoring]
-    results = concurrently(spark, *(lambda job=job: job(spark, landing.path).toPandas() for job in jobs))
-    for job, rows in zip(jobs, results):
+    results = concurrently(spark, *(partial(job, spark, landing.path) for job in jobs))
+    for job, result in zip(jobs, results):
+        rows = result.toPandas()
         if "probability" in rows and job is not prediction.hit_drivers:
             assert rows.probability.between(0, 1).all()
         assert tables == "awkward" or rows.empty or job is prediction.hit_model_backtest

@@ -22,7 +22,8 @@ def test_commas_spellings_namesakes_and_strangers(spark, landing):
     followers = {"famous": {"total": 1000}}
     artists = ({"id": key, "name": names[key], "followers": followers.get(key)} for key in names)
     landing.add("artist_responses", *map(answer, artists))
-    landing.add("track_responses", answer(track("t1", "local", "guest")), answer(track("t2", "famous")))
+    tracks = (track("t1", "local", "guest"), track("t2", "famous"))
+    landing.add("track_responses", *map(answer, tracks))
     landing.add(
         "chart_rows",
         chart_row("t1", 1, artist_names="Salt"),
@@ -49,7 +50,8 @@ def test_held_out_credits_are_recovered(spark, sample):
     data = Landing(spark, sample)
     lookups = data["track_responses"]
     held_out = F.crc32("request_id") % 4 == 0
-    matched = match_artist_names(data["chart_rows"], lookups.where(~held_out), data["artist_responses"])
+    remaining = lookups.where(~held_out)
+    matched = match_artist_names(data["chart_rows"], remaining, data["artist_responses"])
     guesses = set(values(matched, "track_id", "artist_id"))
     truth = set(values(track_credits(lookups.where(held_out))))
     judged = {key for key, _ in guesses} & {key for key, _ in truth}

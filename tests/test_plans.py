@@ -58,7 +58,8 @@ def test_reports_need_no_python_cross_join_forced_broadcast_or_single_task(
         for job in JOBS.values()
         if sql_definition(job) and "out_dir" not in inspect.signature(job).parameters
     ]
-    results = concurrently(spark, *(partial(job, spark, sample_root / "sf0.001") for job in reports))
+    smallest = sample_root / "sf0.001"
+    results = concurrently(spark, *(partial(job, spark, smallest) for job in reports))
     for job, rows in zip(reports, results):
         unwanted = re.findall("Python|Cartesian|Broadcast|SinglePartition", plan(rows))
         assert not unwanted, f"{job.__name__}: {unwanted}"

@@ -5,9 +5,9 @@ from tests.compare import values
 from tests.landing import answer, chart_row, track
 
 UNREADABLE = [
-    *('{"id":"a"', '{"id":"a","artists":[', '{"id":"a"} x', '{"id":"a"}{"id":"b"}', '{"id":"a"}]'),
-    *('{"id":"a"},{"id":"b"}', "{'id':'a'}", '{"id":"a",}', '{"id":"a","x":NaN}', '[{"id":"a"}]'),
-    *("null", '"id"', "", None),
+    '{"id":"a"', '{"id":"a","artists":[', '{"id":"a"} x', '{"id":"a"}{"id":"b"}', '{"id":"a"}]',
+    '{"id":"a"},{"id":"b"}', "{'id':'a'}", '{"id":"a",}', '{"id":"a","x":NaN}', '[{"id":"a"}]',
+    "null", '"id"', "", None,
 ]
 
 
@@ -15,7 +15,8 @@ def test_only_one_whole_json_object_is_a_document(spark, landing, out):
     landing.add("track_responses", *({"request_id": "a", "body": body} for body in UNREADABLE))
     rejects = lookup_rejects(spark, landing.path, out)
     assert values(rejects, "reason", "recovered") == [("unreadable", False)] * len(UNREADABLE)
-    assert set(values(spark.read.parquet(str(out / "lookup_quarantine")), "body")) == set(UNREADABLE)
+    quarantine = spark.read.parquet(str(out / "lookup_quarantine"))
+    assert set(values(quarantine, "body")) == set(UNREADABLE)
 
 
 def test_a_field_of_the_wrong_type_does_not_cost_the_document(spark, landing):

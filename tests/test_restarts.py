@@ -39,7 +39,8 @@ def stocked(landing):
     )
     months = [datetime(2025, month, 1, tzinfo=UTC) for month in (9, 3, 3, 6)]
     for number, moment in enumerate(months):
-        landing.add("track_responses", answer(track("t1", "a1", popularity=number), received_at=moment))
+        document = track("t1", "a1", popularity=number)
+        landing.add("track_responses", answer(document, received_at=moment))
         artist = {"id": f"a{number % 2}", "popularity": number, "images": []}
         landing.add("artist_responses", answer(artist, received_at=moment))
     landing.add("feature_responses", feature_batch({"id": "t1"}, None))
@@ -80,7 +81,8 @@ def test_the_weekly_run_redoes_only_unfinished_stages(spark, stocked, out):
     finished = {name: data_files(out / "weekly" / name) for name in ("charts", "track_info")}
     record = weekly_extract_run(spark, stocked.path, out)
     assert_meets_definition(weekly_extract_run, record, stocked.path)
-    assert all(files and files == data_files(out / "weekly" / name) for name, files in finished.items())
+    for name, files in finished.items():
+        assert files and files == data_files(out / "weekly" / name)
 
 
 def test_the_weekly_run_starts_anew_when_a_correction_lands(spark, stocked, out):
@@ -125,7 +127,8 @@ def test_artist_upserts_store_no_images_and_repeat_without_writing(spark, stocke
 def test_a_second_warehouse_load_changes_nothing(spark, stocked, out):
     warehouse_load(spark, stocked.path, out)
     assert_meets_definition(warehouse_load, warehouse_load(spark, stocked.path, out), stocked.path)
-    assert values(spark.read.parquet(str(out / "rejected" / "feature")), "reason") == ["null_element"]
+    rejected = spark.read.parquet(str(out / "rejected" / "feature"))
+    assert values(rejected, "reason") == ["null_element"]
 
 
 def test_cleaning_accounts_for_every_row(spark, landing, out):
@@ -151,9 +154,10 @@ def test_a_keyed_table_counts_each_batch_once_across_snapshots(spark, out):
         table.upsert(batch, ones)
     assert values(table.read()) == [(0, 4), (1, 4)]
     assert values(table.read(after_batch="b")) == [(0, 2), (1, 2)]
-    assert [name.name.split("_")[1] for name in sorted(out.iterdir())] == ["snapshot", "changes"] * 2
+    commits = sorted((out / "_commits").glob("0*"))
+    assert [commit.name.split("_")[1] for commit in commits] == ["snapshot", "changes"] * 2
 
-    (max(out.iterdir()) / "_SUCCESS").unlink()
+    commits[-1].unlink()
     assert table.batches() == ["a", "b", "c"]
     table.upsert("d", ones)
     assert values(table.read()) == [(0, 4), (1, 4)]

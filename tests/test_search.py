@@ -84,7 +84,8 @@ def test_csv_exports_open_in_other_tools(spark, landing, out):
 
 def test_each_collection_gets_a_dataset_of_first_sightings(spark, landing, out):
     landing.add("search_requests", search(1), search(2), search(3, collection_id=2))
-    landing.add("search_responses", *(page(n, 0, [track("t1", name=f"from {n}")]) for n in (3, 2, 1)))
+    pages = (page(number, 0, [track("t1", name=f"from {number}")]) for number in (3, 2, 1))
+    landing.add("search_responses", *pages)
     datasets = jobs.search_dataset_export(spark, landing.path, out, RUN_TIME)
     assert values(datasets, "collection_id", "track_name") == [(1, "from 1"), (2, "from 3")]
     text = written_text(out / "datasets_20260110_083005" / "collection_id=2")
@@ -103,11 +104,12 @@ def test_the_raw_export_keeps_documents_whole(spark, landing, out):
 
 
 def test_the_catalog_matches_anywhere_in_a_long_name_but_not_scattered_letters(spark, landing):
-    landing.add("chart_rows", chart_row("t1", 1), chart_row("t2", 2), chart_row("t3", 1, market="bb"))
+    elsewhere = chart_row("t3", 1, market="bb")
+    landing.add("chart_rows", chart_row("t1", 1), chart_row("t2", 2), elsewhere)
     names = {"t1": "x" * 3000 + " ABCD", "t2": "abc bcd", "t3": "abcd"}
     landing.add("track_responses", *(answer(track(key, name=name)) for key, name in names.items()))
     landing.add("search_requests", search(1, track="abcd"), search(2, track="Abcd"), search(3))
     assert values(jobs.catalog_filter(spark, landing.path), "search_id", "item_id") == [
-        *((1, "t1"), (2, "t1")),
-        *((3, "t1"), (3, "t2")),
+        (1, "t1"), (2, "t1"),
+        (3, "t1"), (3, "t2"),
     ]

@@ -1,6 +1,6 @@
 """Streams give the batch answer whatever the arrival order, batch size and restarts."""
 
-import pytest
+from functools import partial
 
 from chartloom.session import concurrently
 from chartloom.storage.folder import Folder
@@ -32,7 +32,7 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, landing, out):
         assert_meets_definition(job, job(spark, landing.path, folder), landing.path)
         assert list(folder.glob("*/checkpoint/commits/1"))
 
-    concurrently(spark, *(lambda job=job: check(job) for job in STREAMS))
+    concurrently(spark, *(partial(check, job) for job in STREAMS))
 
 
 def test_a_report_resent_in_a_later_run_is_dropped(spark, landing, out):
