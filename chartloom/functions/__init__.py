@@ -1,5 +1,7 @@
 """Column expressions. All of them are built from Spark's own functions and run in the JVM."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,12 @@ def as_column(value: ColumnOrName) -> Column:
 def named(**columns: ColumnOrName) -> list[Column]:
     """The given columns under their keyword names, for `select` and `agg`."""
     return [as_column(column).alias(name) for name, column in columns.items()]
+
+
+def finest_first(keys: Sequence[ColumnOrName]) -> list[ColumnOrName]:
+    """Keys that are listed from coarse to fine, in the order that Spark sorts fastest.
+
+    Spark compares a short prefix of the first key before it looks at whole rows, and a track id
+    settles far more comparisons that way than a market does.
+    """
+    return list(reversed(keys))

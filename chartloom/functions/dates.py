@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chartloom.functions import ColumnOrName, as_column
+from chartloom.functions import ColumnOrName, as_column, finest_first
 
 _THURSDAY = 3
 _SECONDS_PER_DAY = 86_400
@@ -63,7 +63,7 @@ def timeline(*keys: ColumnOrName) -> WindowSpec:
 
     Use it on rows that are unique per key and date, so that the calendar bounds each partition.
     """
-    return Window.partitionBy(*keys).orderBy(F.unix_date("chart_date"))
+    return Window.partitionBy(*finest_first(keys)).orderBy(F.unix_date("chart_date"))
 
 
 def days_earlier(value: ColumnOrName, days: int, *keys: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.functions import named
+from chartloom.functions import finest_first, named
 from chartloom.functions.dates import iso_month, timeline
 from chartloom.functions.measures import is_debut, total
 from chartloom.operators.joins import lookup_join
@@ -42,16 +42,18 @@ def unbroken_runs(entries: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def lifecycles(entries: DataFrame) -> DataFrame:
     """One row per market and track: the time to its peak, its half-life and its rate of decline."""
-    top_first = Window.partitionBy(*CAREER).orderBy(F.desc("streams"), "chart_date")
+    career = Window.partitionBy(*finest_first(CAREER))
     streamed = entries.withColumn("streams", F.when(F.col("streams") > 0, F.col("streams")))
+    most_first = F.when(F.isnotnull("streams"), F.struct(-F.col("streams"), "chart_date"))
     top = {
-        "top_streams": F.first("streams").over(top_first),
-        "top_date": F.first(F.when(F.col("streams") > 0, F.col("chart_date"))).over(top_first),
+        "best_rank": F.min("rank").over(career),
+        "top_streams": F.max("streams").over(career),
+        "top_date": F.min_by("chart_date", most_first).over(career),
     }
     since_top = F.datediff("chart_date", "top_date")
     halved = (since_top > 0) & (F.col("streams") <= F.col("top_streams") - F.col("streams"))
     decline = F.when(since_top >= 0, F.log("streams"))
-    best_date = F.min_by("chart_date", F.struct("rank", "chart_date"))
+    best_date = F.min(F.when(F.col("rank") == F.col("best_rank"), F.col("chart_date")))
     figures = named(
         first_date=F.min("chart_date"),
         last_date=F.max("chart_date"),

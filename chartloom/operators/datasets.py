@@ -21,7 +21,8 @@ _SIGHTING = ("search_id", "position")
 
 def _items_of(searches: DataFrame, responses: DataFrame, kind: str, item_type: str) -> DataFrame:
     of_kind = searches.where(F.col("search_type") == kind)
-    return collected_items(followed_attempts(of_kind, responses, item_type=item_type))
+    attempts = followed_attempts(of_kind, responses, item_type=item_type, kinds=(kind,))
+    return collected_items(attempts)
 
 
 def flat_items(searches: DataFrame, responses: DataFrame, kind: str) -> DataFrame:

@@ -291,11 +291,11 @@ def with_lead_artist_as_of(
         "artist_id", "received_at", "seq",
         *named(chart_date=utc_date("received_at"), figures=F.struct(*figures)),
     )
-    led = lookup_join(entries, leads, "track_id")
-    asked = led.where(F.col("artist_id").isNotNull()).select(*day, F.lit(True).alias("asked"))
+    charted = entries.select("track_id", "chart_date").distinct()
+    asked = lookup_join(charted, leads, "track_id").select(*day, F.lit(True).alias("asked"))
     arrival = F.when(F.col("figures").isNotNull(), F.struct("received_at", "seq"))
     days = (
-        lookups.unionByName(asked.distinct(), allowMissingColumns=True)
+        lookups.unionByName(asked, allowMissingColumns=True)
         .groupBy(*day)
         .agg(*named(figures=F.max_by("figures", arrival), asked=F.bool_or("asked")))
     )
@@ -309,4 +309,4 @@ def with_lead_artist_as_of(
         .where("asked")
         .select(*day, "now.*", F.col("before.followers").alias("followers_4w_ago"))
     )
-    return lookup_join(led, answers, day)
+    return lookup_join(lookup_join(entries, leads, "track_id"), answers, day)

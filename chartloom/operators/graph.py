@@ -16,7 +16,7 @@ def _parents(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("parent"))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _tighten(links: DataFrame) -> DataFrame:
     """Move the larger and then the smaller neighbours of each node to its smallest neighbour."""
     lifted = lookup_join(links, _parents(links, "low"), "low").select(
         "high", F.coalesce("parent", "low").alias("low")
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     given = materialize(oriented.distinct())
     links = given.where(F.col("high") != F.col("low"))
     while not _is_star_forest(links):
-        links = materialize(_contract(links))
+        links = materialize(_tighten(links))
     nodes = given.select(F.explode(F.array("high", "low")).alias("node"))
     members = (
         nodes.withColumn("component", F.col("node"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.functions import ColumnOrName, named
+from chartloom.functions import ColumnOrName, finest_first, named
 from chartloom.operators import Keys, key_list
 
 
@@ -15,7 +15,8 @@ def _pick(
     others = [name for name in rows.columns if name not in keys and name not in totals]
     # One aggregate per column lets the optimizer drop those that nothing reads.
     picked = [F.expr(f"{by}(`{name}`, {position}) AS `{name}`") for name in others]
-    return rows.groupBy(*keys).agg(*picked, *named(**totals))
+    grouped = rows.groupBy(*finest_first(keys)).agg(*picked, *named(**totals))
+    return grouped.select(*keys, *others, *totals)
 
 
 def latest_per(rows: DataFrame, keys: Keys, *order: str, **totals: Column) -> DataFrame:

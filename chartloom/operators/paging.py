@@ -4,7 +4,8 @@ A client asks for offset 0 and then for each next multiple of its page size. It
 that fails, after a page without a `next` link, or once it has enough. Whether it reaches a page
 therefore depends only on running sums over the pages before it, and these replace its loop.
 
-Each page is cut to the attempts that count before anything is shuffled, however often it landed.
+Before anything is shuffled, bodies are reduced to the fields that are needed and each page to the
+attempts that count, however often it landed. The sums then run over the pages of one search.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,26 +29,39 @@ ITEM_KEYS = "struct<id string, name string>"
 WHOLE_ITEM = "variant"
 
 
-def decode_pages(searches: DataFrame, responses: DataFrame, item_type: str) -> DataFrame:
+def _decode(responses: DataFrame, item_type: str, kinds: tuple[str, ...]) -> DataFrame:
+    """Replace each body by the `items` and the `facts` of its pages, both by type of search."""
+    page_type = f"struct<items array<{item_type}>, next string, total bigint>"
+    envelope = ", ".join(f"{kind}s {page_type}" for kind in kinds)
+    facts = """if({0}.items IS NULL, NULL, struct(
+        size({0}.items) AS item_count,
+        {0}.next IS NOT NULL AS has_next,
+        coalesce({0}.total, 0) AS total
+    ))"""
+
+    def by_type(template: str) -> str:
+        pairs = (f"'{kind}', " + template.format(f"payload.{kind}s") for kind in kinds)
+        return f"map({', '.join(pairs)})"
+
+    return with_payload(responses, f"struct<{envelope}>").selectExpr(
+        "* EXCEPT (body, payload)", by_type("{0}.items") + " AS items", by_type(facts) + " AS facts"
+    )
+
+
+def _own_page(decoded: DataFrame) -> DataFrame:
+    """Of the pages in a response, keep the one for its search's type."""
+    chosen = {name: F.col(name)[F.col("search_type")] for name in ("items", "facts")}
+    return decoded.withColumns(chosen).select("*", "facts.*").drop("facts")
+
+
+def decode_pages(searches: DataFrame, responses: DataFrame) -> DataFrame:
     """Each response of a known search with that search's columns and the page that it holds.
 
     `items`, `item_count`, `has_next` and `total` are null unless the attempt was good: a complete
     body, sent OK, with an array of items under the key of the search's type.
     """
-    page_type = f"struct<items array<{item_type}>, next string, total int>"
-    envelope = ", ".join(f"{kind}s {page_type}" for kind in SEARCH_TYPES)
-    page = F.coalesce(
-        *(F.when(F.col("search_type") == kind, F.col(f"payload.{kind}s")) for kind in SEARCH_TYPES)
-    )
-    known = lookup_join(responses, searches, "search_id", "inner")
-    good = page["items"].isNotNull()
-    contents = {
-        "items": page["items"],
-        "item_count": F.array_size(page["items"]),
-        "has_next": F.when(good, page["next"].isNotNull()),
-        "total": F.when(good, or_zero(page["total"]).cast("bigint")),
-    }
-    return with_payload(known, f"struct<{envelope}>").withColumns(contents).drop("body", "payload")
+    decoded = _decode(responses, ITEM_KEYS, SEARCH_TYPES)
+    return _own_page(lookup_join(decoded, searches, "search_id", "inner"))
 
 
 def _is_good() -> Column:
@@ -55,10 +69,11 @@ def _is_good() -> Column:
 
 
 def _reachable_attempts(
-    searches: DataFrame, responses: DataFrame, attempts: int, item_type: str
+    searches: DataFrame, responses: DataFrame, attempts: int, item_type: str, kinds: tuple[str, ...]
 ) -> DataFrame:
     """The attempts of a client that never has enough, with `page_no` and the items `held`."""
-    first_attempts = top_per(responses, ("search_id", "page_offset"), ["seq"], attempts, "attempt")
+    decoded = _decode(responses, item_type, kinds)
+    first_attempts = top_per(decoded, ("search_id", "page_offset"), ["seq"], attempts, "attempt")
     sized = searches.withColumn("page_size", clamp("batch_size", 1, MAX_PAGE_SIZE))
     offset, page_size = F.col("page_offset"), F.col("page_size")
     in_order = Window.partitionBy("search_id").orderBy("page_offset")
@@ -69,7 +84,7 @@ def _reachable_attempts(
         "held": or_zero(F.sum("item_count").over(earlier_pages)),
     }
     return (
-        decode_pages(sized, first_attempts, item_type)
+        _own_page(first_attempts.join(sized, "search_id"))
         .where((offset >= 0) & (offset % page_size == 0))
         .withColumn("last_attempt", F.coalesce(first_good, F.lit(attempts)))
         .where(F.col("attempt") <= F.col("last_attempt"))
@@ -83,9 +98,13 @@ def followed_attempts(
     responses: DataFrame,
     attempts: int = PATIENT_ATTEMPTS,
     item_type: str = ITEM_KEYS,
+    kinds: tuple[str, ...] = SEARCH_TYPES,
 ) -> DataFrame:
-    """The attempts of a client that follows links while it holds fewer than `max_items` items."""
-    reachable = _reachable_attempts(searches, responses, attempts, item_type)
+    """The attempts of a client that follows links while it holds fewer than `max_items` items.
+
+    The columns are those of `decode_pages`. Only pages of the given `kinds` are decoded.
+    """
+    reachable = _reachable_attempts(searches, responses, attempts, item_type, kinds)
     return reachable.where(F.col("held") < F.col("max_items"))
 
 
@@ -102,7 +121,7 @@ def items_by_offset(searches: DataFrame, responses: DataFrame) -> DataFrame:
     """The items of a client that steps the offset, never retries and cuts exactly at its cap."""
     within_limit = responses.where(F.col("page_offset") < MAX_OFFSET)
     return (
-        _reachable_attempts(searches, within_limit, 1, ITEM_KEYS)
+        _reachable_attempts(searches, within_limit, 1, ITEM_KEYS, SEARCH_TYPES)
         .select("*", F.posexplode(F.slice("items", 1, "page_size")).alias("index", "item"))
         .withColumn("position", F.col("page_offset") + F.col("index"))
         .where(F.col("position") < F.col("max_items"))

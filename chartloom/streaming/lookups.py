@@ -57,7 +57,7 @@ def stream_search_dedup(
     data = Landing(spark, data_dir)
 
     def batch_sightings(batch: DataFrame) -> DataFrame:
-        pages = paging.decode_pages(data["search_requests"], batch, paging.ITEM_KEYS)
+        pages = paging.decode_pages(data["search_requests"], batch)
         items = pages.select("*", F.posexplode("items").alias("index", "item")).select(
             "collection_id", "search_type", "search_id", "index",
             *named(item_id="item.id", item_name="item.name", first_seq="seq", sightings=F.lit(1)),

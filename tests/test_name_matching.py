@@ -54,8 +54,8 @@ def test_held_out_credits_are_recovered(spark, sample):
     matched = match_artist_names(data["chart_rows"], remaining, data["artist_responses"])
     guesses = set(values(matched, "track_id", "artist_id"))
     truth = set(values(track_credits(lookups.where(held_out))))
-    judged = {key for key, _ in guesses} & {key for key, _ in truth}
-    guesses = {(key, artist) for key, artist in guesses if key in judged and artist}
-    truth = {(key, artist) for key, artist in truth if key in judged}
-    assert len(judged) > 100
+    compared = {key for key, _ in guesses} & {key for key, _ in truth}
+    guesses = {(key, artist) for key, artist in guesses if key in compared and artist}
+    truth = {(key, artist) for key, artist in truth if key in compared}
+    assert len(compared) > 100
     assert len(guesses & truth) >= 0.93 * max(len(guesses), len(truth))
