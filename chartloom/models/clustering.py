@@ -16,7 +16,6 @@ from chartloom.storage.workspace import materialize
 # Dividing beats per minute by this brings tempo to the 0-to-1 scale of the other features.
 TEMPO_SCALE = 200
 
-_POINTS_PER_TASK = 500_000
 _SEED = 7
 
 # Dividing log weeks by this brings lengths of time to about the 0-to-1 scale of shares.
@@ -26,16 +25,17 @@ _LOG_WEEKS_SCALE = 3
 def cluster_centres(points: DataFrame, count: int) -> list[list[float]]:
     """Up to `count` k-means centres of the arrays in the column `point`, in sorted order.
 
-    Equal points are fitted as one weighted point. They are laid out by their values alone, so the
-    seeded search finds the same centres on every run.
+    Equal points are fitted as one weighted point. They are laid out by their values and number
+    alone, so the seeded search finds the same centres on every run and on any cluster.
     """
     size = points.count()
     if not size:
         return []
+    tasks = math.isqrt(size // 2_000) + 1
     weighted = (
         points.groupBy("point")
         .count()
-        .repartition(size // _POINTS_PER_TASK + 1, "point")
+        .repartition(tasks, "point")
         .sortWithinPartitions("point")
         .select(array_to_vector("point").alias("features"), "count")
     )

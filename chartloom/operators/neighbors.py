@@ -20,33 +20,35 @@ from chartloom.storage.workspace import materialize
 _MIN_TASK_ROWS = 4_096
 _MAX_TASK_ROWS = 1_000_000
 
-# A place on a curve is three words, each with two six-bit digits of every coordinate. That grid
-# is fine enough for an outlier not to squeeze all other points into one cell.
-_WORDS, _DIGIT_BITS = 3, 6
+# A place on a curve is three words, each with twelve bits of every coordinate. That grid is fine
+# enough for an outlier not to squeeze all other points into one cell.
+_WORDS, _BITS = 3, 12
 
 _CANDIDATES = "id string, candidates array<struct<distance double, neighbor_id string>>"
 
 
 def _on_curve(points: DataFrame, axes: int, origin: float, width: float) -> DataFrame:
     """The points after their place on the Z-order curve through a cube, coarsest word first."""
-    cells = 2 ** (2 * _WORDS * _DIGIT_BITS)
-    grid = [
-        f"bigint((point[{axis}] - {origin!r}D) / {width!r}D * {cells}) AS x{axis}"
+    scale = 2 ** (_WORDS * _BITS) / width
+    parts = {
+        f"part_{word}_{axis}": F.expr(
+            f"(coalesce(floor((point[{axis}] - {origin!r}D) * {scale!r}D), 0) >> {word * _BITS})"
+            f" & {2**_BITS - 1}"
+        )
+        for word in range(_WORDS)
         for axis in range(axes)
-    ]
-    # Reading a digit's bits in base 2**axes moves them apart, ready to be interleaved.
-    spread = F.lit(np.array([int(f"{digit:b}", 2**axes) for digit in range(2**_DIGIT_BITS)]))
-
-    def interleaved(digit: int) -> str:
-        of_axis = f"(x%d >> {digit * _DIGIT_BITS}) & {2**_DIGIT_BITS - 1}"
-        return " + ".join(f"(spread[int({of_axis % axis})] << {axis})" for axis in range(axes))
-
+    }
+    spread = points.withColumns(parts)
+    # Ever shorter runs of bits are moved apart, until single bits lie `axes` places apart.
+    for run in (8, 4, 2, 1):
+        mask = sum(1 << (bit // run * run * axes + bit % run) for bit in range(_BITS))
+        shift = run * (axes - 1)
+        spread = spread.withColumns({x: F.expr(f"({x} | {x} << {shift}) & {mask}") for x in parts})
     words = [
-        f"(({interleaved(2 * at + 1)}) << {axes * _DIGIT_BITS}) + {interleaved(2 * at)} AS word{at}"
-        for at in reversed(range(_WORDS))
+        " | ".join(f"part_{word}_{axis} << {axis}" for axis in range(axes)) + f" AS word_{word}"
+        for word in reversed(range(_WORDS))
     ]
-    in_cells = points.selectExpr("*", *grid).withColumn("spread", spread)
-    return in_cells.selectExpr(*words, "point", "id")
+    return spread.selectExpr(*words, "point", "id")
 
 
 def _search_along_curve(count: int, reach: int) -> Callable:
@@ -91,7 +93,7 @@ def _search_along_curve(count: int, reach: int) -> Callable:
 
 
 def nearest_neighbors(
-    points: DataFrame, count: int = 10, curves: int = 5, reach: int = 256
+    points: DataFrame, count: int = 10, curves: int = 4, reach: int = 192
 ) -> DataFrame:
     """For each `id`, its `count` nearest others by the Euclidean distance of their `point` arrays.
 
@@ -111,7 +113,9 @@ def nearest_neighbors(
     search = _search_along_curve(count, max(reach, count))
 
     def candidates(curve: int) -> DataFrame:
-        placed = _on_curve(points, dimensions or 2, low - width * curve / curves, 2 * width)
+        # Shifts by fractions with an odd denominator never line up with each other's cell borders.
+        origin = low - width * curve / (curves | 1)
+        placed = _on_curve(points, dimensions or 2, origin, 2 * width)
         in_order = placed.repartitionByRange(tasks, *placed.columns)
         along_curve = in_order.sortWithinPartitions(*placed.columns).select("id", "point")
         return along_curve.mapInArrow(search, _CANDIDATES)

@@ -2,20 +2,26 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.dates import iso_month, utc_date
-from chartloom.functions.measures import or_false
 from chartloom.operators import catalog
 from chartloom.sources import responses
 from chartloom.sources.landing import Landing
 from chartloom.storage.keyed_table import KeyedTable
 from chartloom.storage.workspace import materialize, output_folder
 
+_FIRST_LOAD = "first_load"
 _THROUGH = "_through_"
 
 
+def _applied_through(table: KeyedTable) -> dict[str, int]:
+    """For each series of batches named `<series>_through_<seq>`, the last seq that was applied."""
+    names = (batch.split(_THROUGH) for batch in table.batches() if _THROUGH in batch)
+    return {series: int(last_seq) for series, last_seq in names}
+
+
 def track_catalog_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -31,8 +37,8 @@ def track_catalog_upsert(
     table = KeyedTable(folder, schema, catalog.merge_track_versions)
 
     month = iso_month(utc_date("received_at"))
-    for applied, last_seq in dict(batch.split(_THROUGH) for batch in table.batches()).items():
-        lookups = lookups.where(~or_false((month == applied) & (F.col("seq") <= int(last_seq))))
+    for applied, last_seq in _applied_through(table).items():
+        lookups = lookups.where((month != applied) | (F.col("seq") > last_seq))
     versions = catalog.track_versions(lookups).withColumn("month", month).drop("received_at")
     # One pass over the log prepares all batches, and each upsert then reads only its own files.
     monthly = materialize(catalog.merge_track_versions(versions, "month"), divided_by="month")
@@ -51,18 +57,25 @@ def artist_catalog_upsert(
 ) -> DataFrame:
     """Load the artist table as of `first_load_at`, then merge all later lookups into it.
 
-    Returns the merged table and how each artist differs from the first load.
+    Returns the merged table and how each artist differs from the first load. A rerun decodes only
+    the responses that arrived since the last merge.
     """
     lookups = Landing(spark, data_dir)["artist_responses"]
+
+    def artists(wanted: Column) -> DataFrame:
+        return catalog.merge_artist_versions(catalog.artist_versions(lookups.where(wanted)))
+
     early = F.col("received_at") < first_load_at
-    first_load = catalog.merge_artist_versions(catalog.artist_versions(lookups.where(early)))
+    first_load = artists(early)
     folder = output_folder(spark, out_dir) / "artist_catalog"
     table = KeyedTable(folder, first_load.schema, catalog.merge_artist_versions)
-    table.upsert("first_load", first_load)
-    count, last_seq = lookups.agg(F.count("*"), F.max("seq")).first()
-    later = catalog.merge_artist_versions(catalog.artist_versions(lookups.where(~early)))
-    table.upsert(f"{count}_lookups{_THROUGH}{last_seq}", later, snapshot=True)
-    return catalog.artist_changes(table.read(after_batch="first_load"), table.read())
+    table.upsert(_FIRST_LOAD, first_load)
+    last_seq = lookups.agg(F.max("seq")).first()[0]
+    if last_seq is not None:
+        merged = _applied_through(table).get("merge")
+        pending = ~early if merged is None else F.col("seq") > merged
+        table.upsert(f"merge{_THROUGH}{last_seq}", artists(pending), snapshot=True)
+    return catalog.artist_changes(table.read(after_batch=_FIRST_LOAD), table.read())
 
 
 def artist_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

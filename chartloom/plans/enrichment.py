@@ -17,7 +17,7 @@ from chartloom.sources.chart_files import newest_file_lines
 from chartloom.sources.landing import Landing
 from chartloom.sources.responses import credited_tracks
 from chartloom.storage.dated_table import DatedTable, save_by_date
-from chartloom.storage.folder import Folder
+from chartloom.storage.folder import Folder, appending
 from chartloom.storage.workspace import output_folder
 
 _SAVED_TRACK_INFO = (
@@ -113,7 +113,7 @@ def save_missing_track_info(
     run = _finished_runs(table) + 1
     missing = enrichment.unsaved_track_info(chart_rows, track_responses, saved)
     numbered = missing.withColumn("saved_in_run", F.lit(run)).select(*saved.columns)
-    numbered.write.mode("append").parquet(table.path)
+    appending(numbered.write).parquet(table.path)
     (table / "_runs").mark(str(run))
 
 

@@ -34,7 +34,8 @@ class Landing:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A landed table as a stream that picks up each of its files once."""
-        reader = self.spark.readStream
+        # By default Spark would skip a new file whose time lies a week behind the newest one's.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._has_plain_files(name):

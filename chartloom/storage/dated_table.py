@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from chartloom.operators.joins import lookup_join
 from chartloom.schemas import CHART
 from chartloom.storage.exports import JSON_OPTIONS
-from chartloom.storage.folder import Folder
+from chartloom.storage.folder import Folder, appending
 
 _PARTITION = "chart_date="
 _OPTIONS = {"parquet": {}, "json": JSON_OPTIONS}
@@ -64,7 +64,7 @@ class DatedTable:
             rows = lookup_join(rows, self.read().select(*key), key, "left_anti")
         within_date = [name for name in key if name != "chart_date"]
         arranged = rows.select(*self.schema.names).repartitionByRange("chart_date", *within_date)
-        self._writer(arranged).mode("append").partitionBy("chart_date").save(self.folder.path)
+        appending(self._writer(arranged)).partitionBy("chart_date").save(self.folder.path)
 
     def replace_charts(self, rows: DataFrame, charts: DataFrame) -> None:
         """Store `rows` in place of the market weeks in `charts`; other markets keep their rows.

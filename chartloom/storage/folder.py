@@ -1,12 +1,23 @@
 """Listing and marker files on any Hadoop-compatible file system."""
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """The writer in append mode, with a pending folder of its own.
+
+    Hadoop's committer publishes all that it finds in the pending folder of its attempt number. By
+    default that number is always 0, so the files of a killed run would appear with the next one.
+    """
+    attempt = random.SystemRandom().randrange(1, 2**31)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on the cluster's shared storage."""

@@ -72,7 +72,9 @@ def test_a_folder_of_plain_files_works_in_batch_and_as_a_stream(spark, landing,
     assert values(stream_chart_ingest(spark, landing.path, out), "track_id") == ["first"]
 
     download("regional-aa-weekly-2025-01-02 (1).csv", "sửa", 2)
-    assert values(stream_chart_ingest(spark, landing.path, out), "track_id") == ["first", "sửa"]
+    download("regional-aa-weekly-2025-01-02 (2).csv", "restored", -1_000_000)
+    ingested = stream_chart_ingest(spark, landing.path, out)
+    assert values(ingested, "track_id") == ["first", "restored", "sửa"]
     assert values(downloads.chart_file_load(spark, landing.path), "source_file", "uri") == [
         ("regional-aa-weekly-2025-01-02 (1).csv", "music:track:sửa")
     ]

@@ -1,5 +1,6 @@
 """Jobs that keep tables end in the same state however often they are stopped or repeated."""
 
+import shutil
 from datetime import UTC, datetime
 
 import pytest
@@ -9,6 +10,7 @@ from chartloom.operators.archive import chart_entries
 from chartloom.operators.trends import entry_trends
 from chartloom.plans.archive import chart_archive_merge, chart_clean
 from chartloom.plans.catalog import artist_catalog_upsert, track_catalog_upsert
+from chartloom.plans.enrichment import chart_features_export, track_info_resume
 from chartloom.plans.trends import trend_mart_refresh
 from chartloom.plans.warehouse import warehouse_load
 from chartloom.plans.weekly import NoUsableChartFile, weekly_extract_run
@@ -123,6 +125,14 @@ def test_artist_upserts_store_no_images_and_repeat_without_writing(spark, stocke
     documents = values(spark.read.parquet(*map(str, files)), "document")
     assert documents and not any("images" in document for document in documents)
 
+    stocked.add("artist_responses", answer({"id": "a0", "popularity": 9}), answer({"id": "a2"}))
+    table = artist_catalog_upsert(spark, stocked.path, out)
+    assert values(table, "artist_id", "change") == [
+        ("a0", "updated"),
+        ("a1", "unchanged"),
+        ("a2", "inserted"),
+    ]
+
 
 def test_a_second_warehouse_load_changes_nothing(spark, stocked, out):
     warehouse_load(spark, stocked.path, out)
@@ -161,3 +171,15 @@ def test_a_keyed_table_counts_each_batch_once_across_snapshots(spark, out):
     assert table.batches() == ["a", "b", "c"]
     table.upsert("d", ones)
     assert values(table.read()) == [(0, 4), (1, 4)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(chart_features_export, "chart_features"), (track_info_resume, "saved_track_info")],
+)
+def test_an_append_does_not_adopt_the_files_of_a_killed_run(spark, stocked, out, job, table):
+    job(spark, stocked.path, out / "finished")
+    # A run that is killed before its commit leaves its finished tasks' files here.
+    leftovers = out / "killed" / table / "_temporary" / "0" / "task_0_0001_m_000000"
+    shutil.copytree(out / "finished" / table, leftovers, ignore=shutil.ignore_patterns("_*"))
+    assert_meets_definition(job, job(spark, stocked.path, out / "killed"), stocked.path)
