@@ -30,7 +30,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         doc = inspect.getdoc(job)
-        command = commands.add_parser(name, help=doc.splitlines()[0], description=doc)
+        command = commands.add_parser(
+            name,
+            help=doc.splitlines()[0],
+            description=doc,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("data_dir", help="the landing folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             required = parameter.default is parameter.empty

@@ -59,7 +59,11 @@ def chart_week_scan(
 
 
 def chart_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one flagged row per market, week and track, and quarantine the rows this drops."""
+    """Store one flagged row per market, week and track, and quarantine the rows this drops.
+
+    A track listed twice keeps its better rank, and ranks are not renumbered. Implausible figures
+    are flagged and left as published, so that each analysis can decide what to leave out.
+    """
     rows = Landing(spark, data_dir)["chart_rows"]
     out = output_folder(spark, out_dir)
     clean = save_by_date(quality.clean_chart(rows), out / "chart_clean", covered=rows)
@@ -68,15 +72,27 @@ def chart_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def chart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each archived chart for repeated loads, gaps, missing values and late arrival."""
+    """Check each archived chart for repeated loads, gaps, missing values and late arrival.
+
+    One row per market and week. `passed` covers the chart's own rows; how late it landed and the
+    gap before it are reported but do not fail it.
+    """
     return quality.quality_report(Landing(spark, data_dir)["chart_rows"])
 
 
 def chart_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute peak, previous rank and weeks on chart, and flag conflicting published ones."""
+    """Recompute peak, previous rank and weeks on chart, and flag conflicting published ones.
+
+    One row per entry. The publisher also counts weeks that the archive lacks, so a figure is
+    flagged only if no missing week could explain it.
+    """
     return quality.history_conflicts(Landing(spark, data_dir)["chart_rows"])
 
 
 def normalize_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the id that each chart uri gives under the lookups' rule and under the reports' rule."""
+    """Show the id that each chart uri gives under the lookups' rule and under the reports' rule.
+
+    Track and feature lookups ask for the text after the last ':', while reports also strip white
+    space and read share links. Where the two differ, a lookup is bound to miss.
+    """
     return quality.uri_report(Landing(spark, data_dir)["chart_rows"])

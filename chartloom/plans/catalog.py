@@ -79,18 +79,30 @@ def artist_catalog_upsert(
 
 
 def artist_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one row per period in which an artist's name, figures and genres stayed the same."""
+    """Store one row per period in which an artist's name, figures and genres stayed the same.
+
+    Versions follow the order in which lookups arrived, and a return to earlier figures is a new
+    version. Failed lookups neither start nor end one.
+    """
     periods = catalog.artist_periods(Landing(spark, data_dir)["artist_responses"])
     return output_folder(spark, out_dir).save("artist_history", periods)
 
 
 def audio_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the batched audio-feature responses into one flat table."""
+    """Unpack the batched audio-feature responses into one flat table.
+
+    Nothing is deduplicated, and `was_requested` shows where the service answered with an id that
+    nobody asked for.
+    """
     return catalog.flat_features(Landing(spark, data_dir)["feature_responses"])
 
 
 def lookup_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine failed track and artist lookups, and say which a later attempt made up for."""
+    """Quarantine failed track and artist lookups, and say which a later attempt made up for.
+
+    The quarantine table keeps the raw bodies. The reason is 'no_answer', 'not_found',
+    'rate_limited', 'http_error', 'unreadable' or 'no_id'.
+    """
     data = Landing(spark, data_dir)
     rejects = catalog.by_kind(
         track=catalog.failed_lookups(data["track_responses"]),
@@ -101,7 +113,11 @@ def lookup_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def lookup_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the track and artist ids that the charts need, and write out those still to fetch."""
+    """List the track and artist ids that the charts need, and write out those still to fetch.
+
+    An id is 'resolved', 'not_found', 'relinked' to another id, or 'to_fetch'. Only the last kind
+    is worth a request from a rate-limited client.
+    """
     data, out = Landing(spark, data_dir), output_folder(spark, out_dir)
     needed = catalog.needed_lookups(
         data["chart_rows"], data["track_responses"], data["artist_responses"]
@@ -112,7 +128,11 @@ def lookup_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def response_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fields that the services really send, to notice when one appears or vanishes."""
+    """Count the fields that the services really send, to notice when one appears or vanishes.
+
+    One row per kind of document and top-level field, declared or not, with how often it is
+    present, null and absent, and when it was first and last seen.
+    """
     data = Landing(spark, data_dir)
     objects = catalog.by_kind(
         track=responses.open_documents(data["track_responses"]),

@@ -36,18 +36,30 @@ def chart_download_run(
 
 
 def week_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each download run how many of its weeks are archived and which are not."""
+    """Tell each download run how many of its weeks are archived and which are not.
+
+    One row per run. The missing dates are listed newest first, which is the order to backfill them
+    in. Unknown markets and future dates count as missing.
+    """
     data = Landing(spark, data_dir)
     return downloads.archive_coverage(data["chart_requests"], data["chart_rows"])
 
 
 def chart_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every downloaded file whether it would be loaded, and count its bad lines."""
+    """Say for every downloaded file whether it would be loaded, and count its bad lines.
+
+    The status is 'current' or 'superseded' for a usable file, and otherwise its first defect:
+    'not_chart', 'undated', 'bad_header' or 'no_rows'. Run it to learn why a week did not load.
+    """
     return chart_files.audit_files(Landing(spark, data_dir)["chart_files"])
 
 
 def chart_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the current chart files into a typed table, and quarantine what cannot be read."""
+    """Load the current chart files into a typed table, and quarantine what cannot be read.
+
+    The table has one row per good line, repeats included. A file replaces its own market week and
+    leaves the others as they are, so loading a folder twice changes nothing.
+    """
     files = Landing(spark, data_dir)["chart_files"]
     out = output_folder(spark, out_dir)
     current = chart_files.current_files(files)
@@ -62,18 +74,30 @@ def chart_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the chart file that each market downloaded last, whichever week it is for."""
+    """Read the chart file that each market downloaded last, whichever week it is for.
+
+    The pick goes by modification time and name, never by content. If that file is broken its
+    market has no rows, so that stale data is not taken for the latest.
+    """
     return chart_files.newest_file_lines(Landing(spark, data_dir)["chart_files"])
 
 
 def new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the downloaded chart files whose names the archive has not seen."""
+    """Read the downloaded chart files whose names the archive has not seen.
+
+    Only the name counts: a copy under a new name is new, and a correction under a loaded name is
+    not. Use `chart_revision_diff` to find corrections.
+    """
     data = Landing(spark, data_dir)
     return chart_files.unloaded_file_lines(data["chart_files"], data["chart_rows"])
 
 
 def chart_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview what the current files would change in weeks that are already archived."""
+    """Preview what the current files would change in weeks that are already archived.
+
+    One row per track that would be 'added', 'removed' or 'changed' in rank or streams. A file that
+    merely repeats the archive gives no rows.
+    """
     data = Landing(spark, data_dir)
     lines = chart_files.good_lines(chart_files.current_files(data["chart_files"]))
     return quality.revision_changes(data["chart_rows"], lines)

@@ -68,7 +68,11 @@ def track_info_export(
     as_of: date | None = None,
     weeks: int = 1,
 ) -> DataFrame:
-    """Write the metadata of each chart's tracks, as JSON Lines per chart date."""
+    """Write the metadata of each chart's tracks, as JSON Lines per chart date.
+
+    One row per chart and distinct uri whose lookup was ever answered. The answer is found by the
+    id that was asked for, so a relinked track appears under its new id.
+    """
     data = Landing(spark, data_dir)
     charts = recent_weeks(data["chart_rows"], as_of, weeks)
     rows = enrichment.chart_track_info(charts, data["track_responses"])
@@ -141,7 +145,11 @@ def track_info_resume(
 
 
 def feature_id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each chart's track ids into the batches of five that the audio-feature service takes."""
+    """Cut each chart's track ids into the batches of five that the audio-feature service takes.
+
+    The ids stay in order of rank and are not deduplicated, so a chart's batches put together give
+    back its whole list.
+    """
     return enrichment.feature_requests(Landing(spark, data_dir)["chart_rows"])
 
 
@@ -161,7 +169,11 @@ def track_week_mart(
     as_of: date | None = None,
     weeks: int = 1,
 ) -> DataFrame:
-    """Store one wide row per market, week and track with its metadata, artists and sound."""
+    """Store one wide row per market, week and track with its metadata, artists and sound.
+
+    This is the table to start an analysis from. Artists are summed up per track before the join,
+    so streams add up exactly as they do in the charts.
+    """
     data = Landing(spark, data_dir)
     charts = recent_weeks(data["chart_rows"], as_of, weeks)
     mart = enrichment.track_weeks(chart_entries(charts), _profiles(data))
@@ -169,14 +181,22 @@ def track_week_mart(
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each chart has its track, artist and audio data."""
+    """Measure how much of each chart has its track, artist and audio data.
+
+    One row per chart. `complete_share` weighs by streams, because one missing hit distorts a
+    report more than many missing tracks from the bottom of the chart.
+    """
     data = Landing(spark, data_dir)
     entries = chart_entries(data["chart_rows"])
     return enrichment.coverage(entries, _profiles(data), data["track_responses"])
 
 
 def artist_followers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each chart entry its lead artist's figures as they were known in that week."""
+    """Give each chart entry its lead artist's figures as they were known in that week.
+
+    Today's follower count already reflects a hit's success. Using only lookups received by the
+    chart date keeps that hindsight out of analyses and models.
+    """
     data = Landing(spark, data_dir)
     entries = enrichment.with_lead_artist_as_of(
         chart_entries(data["chart_rows"]),
@@ -188,6 +208,10 @@ def artist_followers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identify the artists of chart rows that have no track document, from their display text."""
+    """Identify the artists of chart rows that have no track document, from their display text.
+
+    One row per such chart row and name, with the artist's id where the name is known, how it
+    matched, and how many artists bear it.
+    """
     data = Landing(spark, data_dir)
     return match_artist_names(data["chart_rows"], data["track_responses"], data["artist_responses"])

@@ -9,24 +9,39 @@ from chartloom.sources.responses import credited_tracks, track_documents
 
 
 def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs of artists who charted together, and how their joint tracks did."""
+    """List the pairs of artists who charted together, and how their joint tracks did.
+
+    A track with three artists counts in full for each of its three pairs.
+    """
     data = Landing(spark, data_dir)
     tracks = credited_tracks(data["track_responses"])
     return network.collaborations(chart_entries(data["chart_rows"]), tracks)
 
 
 def artist_circles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the artists who are connected by joint credits, over any number of steps."""
+    """Group the artists who are connected by joint credits, over any number of steps.
+
+    A circle is named after its smallest artist id. An artist who only records alone is a circle of
+    one.
+    """
     return network.circles(credited_tracks(Landing(spark, data_dir)["track_responses"]))
 
 
 def artist_influence(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Score how central each artist is among joint credits, by weighted PageRank."""
+    """Score how central each artist is among joint credits, by weighted PageRank.
+
+    Two artists are linked as strongly as the number of tracks that credit both. The scores add up
+    to 1.
+    """
     tracks = credited_tracks(Landing(spark, data_dir)["track_responses"])
     return network.influence(tracks, iterations)
 
 
 def recording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the track ids under which one recording was released or looked up."""
+    """Group the track ids under which one recording was released or looked up.
+
+    Ids are linked by a shared recording code or by a lookup for one that returned the other. Use
+    `group_id` to count a re-release together with its original.
+    """
     lookups = Landing(spark, data_dir)["track_responses"]
     return network.same_recordings(track_documents(lookups, "external_ids"))

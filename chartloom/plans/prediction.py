@@ -34,7 +34,11 @@ def _report(out: Folder, name: str, accuracy: DataFrame) -> None:
 
 
 def hit_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store what was known of each entry in its week, and whether a top ten followed in four."""
+    """Store what was known of each entry in its week, and whether a top ten followed in four.
+
+    Entries are left out unless their market has all four following charts, so that a gap in the
+    archive is never learned as a miss.
+    """
     data = Landing(spark, data_dir)
     examples = hits.training_examples(data["chart_rows"], _sound(data))
     return output_folder(spark, out_dir).save("hit_training_set", examples)
@@ -67,7 +71,11 @@ def hit_model_backtest(
     first_month: date = date(2025, 7, 1),
     months: int = 5,
 ) -> DataFrame:
-    """Replay monthly retraining of the hit model, comparing it with trusting the current rank."""
+    """Replay monthly retraining of the hit model, comparing it with trusting the current rank.
+
+    One row per month with both areas under the ROC curve. Each model sees only examples whose
+    outcome was known when its month began, and all scored rows are stored.
+    """
     out = output_folder(spark, out_dir)
     start = first_month.year * 12 + first_month.month - 1
     cutoffs = [date(month // 12, month % 12 + 1, 1) for month in range(start, start + months)]
@@ -108,7 +116,11 @@ def hit_weekly_scoring(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def hit_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which chart, artist and audio features make a hit likely, overall and per track."""
+    """Show which chart, artist and audio features make a hit likely, overall and per track.
+
+    Rows of scope 'overall' rank the inputs by their mean effect. Rows of scope 'track' break each
+    current contender's log odds down into one contribution per input.
+    """
     data = Landing(spark, data_dir)
     tracks = responses.credited_tracks(data["track_responses"])
     return attribution.explain(data["chart_rows"], _sound(data), tracks, data["artist_responses"])
@@ -161,13 +173,21 @@ def sound_clusters(
 
 
 def similar_tracks(spark: SparkSession, data_dir: str, neighbors: int = 10) -> DataFrame:
-    """Find for each analyzed track the ones that sound most like it."""
+    """Find for each analyzed track the ones that sound most like it.
+
+    Distances are exact. The choice of neighbours is approximate, and typically finds more than 98%
+    of the true ones.
+    """
     points = clustering.sound_points(_sound(Landing(spark, data_dir)))
     nearest = nearest_neighbors(points.withColumnRenamed("track_id", "id"), neighbors)
     return nearest.withColumnRenamed("id", "track_id")
 
 
 def trajectory_types(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
-    """Learn the typical shapes of chart careers, and name the one that each track follows."""
+    """Learn the typical shapes of chart careers, and name the one that each track follows.
+
+    One row per track. The names are 'instant hit', 'quick climber', 'slow burner', 'evergreen' and
+    'brief visit', given to each cluster by its length and by how strongly it opens.
+    """
     entries = chart_entries(Landing(spark, data_dir)["chart_rows"])
     return clustering.career_types(clustering.career_shapes(entries), clusters)

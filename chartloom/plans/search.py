@@ -40,29 +40,49 @@ def _export_flat(
 
 
 def search_offset_paging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect each search's items by offset, cut exactly at its cap and at the offset limit."""
+    """Collect each search's items by offset, cut exactly at its cap and at the offset limit.
+
+    Only a page's first attempt counts. A page that is missing or bad ends the search and keeps the
+    items before it.
+    """
     return _item_list(paging.items_by_offset(*_search_log(spark, data_dir)))
 
 
 def search_link_paging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect each search's items by following its links, in whole pages and without retries."""
+    """Collect each search's items by following its links, in whole pages and without retries.
+
+    The offset limit does not apply, and the last page is not cut, so a search for 120 items in
+    pages of 50 yields 150.
+    """
     attempts = paging.followed_attempts(*_search_log(spark, data_dir), attempts=1)
     return _item_list(paging.collected_items(attempts))
 
 
 def search_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare, per query and type of result, the items collected with the total on offer."""
+    """Compare, per query and type of result, the items collected with the total on offer.
+
+    A large gap shows that a query should be split or given a higher cap. If a collection repeats a
+    query, its last search counts.
+    """
     return paging.totals_by_type(*_search_log(spark, data_dir))
 
 
 def search_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each search's run record from its responses: times, pages, retries and errors."""
+    """Rebuild each search's run record from its responses: times, pages, retries and errors.
+
+    A page is tried up to four times. `retries` counts the rate-limited attempts, and `errors`
+    lists unexpected statuses as '<page>:HTTP <status>'.
+    """
     searches, responses = _search_log(spark, data_dir)
     return paging.run_records(searches, paging.followed_attempts(searches, responses))
 
 
 def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each search had got after each of its pages."""
+    """Show how far each search had got after each of its pages.
+
+    The target is the smaller of the search's cap and the total on offer. Pages are kept whole, so
+    the percentage can pass 100.
+    """
     return paging.page_progress(paging.followed_attempts(*_search_log(spark, data_dir)))
 
 
@@ -115,24 +135,39 @@ def search_albums_export(
 def search_dataset_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Export one CSV dataset per collection of searches, with every track in it once."""
+    """Export one CSV dataset per collection of searches, with every track in it once.
+
+    Several searches are the way around the limit on one search's results. A track's first
+    sighting, by search and then by position, supplies its whole row.
+    """
     rows = datasets.track_datasets(_flat_tracks(spark, data_dir))
     folder = output_folder(spark, out_dir) / stamped("datasets", run_time)
     return export_csv(rows, folder, divided_by="collection_id")
 
 
 def search_dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the new and the repeated items of each search, and its dataset's size after it."""
+    """Count the new and the repeated items of each search, and its dataset's size after it.
+
+    Few new items mean that a search overlaps the earlier ones of its collection. Items without an
+    id count as repeats.
+    """
     return datasets.growth_by_search(*_search_log(spark, data_dir))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the size, popularity and mean duration of each collection's tracks."""
+    """Give the size, popularity and mean duration of each collection's tracks.
+
+    Each track counts once. An absent figure counts as 0, as it does in the exports, while an
+    explicit null is skipped.
+    """
     return datasets.summarize(datasets.track_datasets(_flat_tracks(spark, data_dir)))
 
 
 def dataset_top_tracks(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """List the most popular tracks of each collection."""
+    """List the most popular tracks of each collection.
+
+    Ties go to the track that was seen first, so there are never more than `places` rows.
+    """
     return datasets.most_popular(datasets.track_datasets(_flat_tracks(spark, data_dir)), places)
 
 
@@ -142,7 +177,11 @@ def search_preview(spark: SparkSession, data_dir: str, places: int = 10) -> Data
 
 
 def uncharted_finds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find searched tracks that have yet to chart in a market where one of their artists has."""
+    """Find searched tracks that have yet to chart in a market where one of their artists has.
+
+    These are candidates for a hit. `best_artist_rank` tells how high their artists have been in
+    that market, and `searches` how often they turned up.
+    """
     data = Landing(spark, data_dir)
     return datasets.uncharted_tracks(
         *_search_log(spark, data_dir), data["chart_rows"], track_credits(data["track_responses"])
@@ -150,7 +189,11 @@ def uncharted_finds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every search's field filters from the landed catalog instead of the service."""
+    """Answer every search's field filters from the landed catalog instead of the service.
+
+    A search sees the tracks that ever charted in its market. Track, album and artist match as
+    substrings, genre and recording code exactly, all regardless of case; years are a range.
+    """
     data = Landing(spark, data_dir)
     tracks = catalog_search.searchable_tracks(data["track_responses"], data["artist_responses"])
     return catalog_search.answer_searches(data["search_requests"], tracks, data["chart_rows"])

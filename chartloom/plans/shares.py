@@ -11,25 +11,41 @@ from chartloom.storage.workspace import output_folder
 
 
 def artist_stream_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the artists of each chart by the streams of the tracks that credit them."""
+    """Rank the artists of each chart by the streams of the tracks that credit them.
+
+    Every credited artist gets a track's full streams, so the shares of a chart can add up to more
+    than 1.
+    """
     data = Landing(spark, data_dir)
     tracks = responses.credited_tracks(data["track_responses"])
     return shares.artist_shares(chart_entries(data["chart_rows"]), tracks)
 
 
 def label_stream_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each record label's share of each chart, and how concentrated that chart is."""
+    """Give each record label's share of each chart, and how concentrated that chart is.
+
+    Labels are merged regardless of case and padding. `concentration` is the sum of the squared
+    shares, which is 1 if a single label holds the whole chart.
+    """
     return shares.label_shares(chart_entries(Landing(spark, data_dir)["chart_rows"]))
 
 
 def label_month_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the reporting mart of streams by month, label and market, with all subtotals."""
+    """Store the reporting mart of streams by month, label and market, with all subtotals.
+
+    `level` counts the columns that a row is grouped by, and the others hold '*'. Distinct tracks
+    are counted anew on each level, because they do not add up.
+    """
     rollup = shares.label_rollup(chart_entries(Landing(spark, data_dir)["chart_rows"]))
     return output_folder(spark, out_dir).save("label_month_rollup", rollup)
 
 
 def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each genre's worldwide share of streams, beside its share four weeks before."""
+    """Follow each genre's worldwide share of streams, beside its share four weeks before.
+
+    A track has the genres of all its credited artists and counts in full for each. Tracks without
+    any are reported under ''.
+    """
     data = Landing(spark, data_dir)
     genres = shares.track_genres(
         responses.track_credits(data["track_responses"]),
@@ -39,7 +55,11 @@ def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_age_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide each chart's streams between new releases, recent ones and the back catalog."""
+    """Divide each chart's streams between new releases, recent ones and the back catalog.
+
+    A release is 'new' for four weeks and 'recent' for a year. Tracks that chart before their
+    release are 'unreleased', and those without a real date 'unknown'.
+    """
     data = Landing(spark, data_dir)
     tracks = responses.current_tracks(data["track_responses"], "album")
     return shares.release_age_shares(chart_entries(data["chart_rows"]), tracks)
@@ -53,24 +73,39 @@ def audio_feature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_stream_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure in each market how strongly each audio feature goes with a track's streams."""
+    """Measure in each market how strongly each audio feature goes with a track's streams.
+
+    Each track counts once, by the logarithm of its total there, so that a few huge hits do not
+    decide the result.
+    """
     data = Landing(spark, data_dir)
     features = responses.current_features(data["feature_responses"], *AUDIO_FEATURES)
     return shares.sound_correlations(chart_entries(data["chart_rows"]), features)
 
 
 def approx_label_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store weekly sketches per label, and estimate from them its distinct tracks per quarter."""
+    """Store weekly sketches per label, and estimate from them its distinct tracks per quarter.
+
+    Distinct counts cannot be added up from week to week, but sketches can be merged. The standard
+    error is below 1%.
+    """
     weekly = sketches.weekly_label_sketches(Landing(spark, data_dir)["chart_rows"])
     stored = output_folder(spark, out_dir).save("label_week_sketches", weekly)
     return sketches.quarterly_label_reach(stored)
 
 
 def approx_stream_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the streams it takes to be in each market's top 10, its top 50 and the rest."""
+    """Estimate the streams it takes to be in each market's top 10, its top 50 and the rest.
+
+    Each quantile is a value that occurs, within a thousandth of the group's rows of the true one.
+    Counts and extremes are exact.
+    """
     return sketches.stream_quantiles(Landing(spark, data_dir)["chart_rows"])
 
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
-    """Find the tracks that hold at least `min_share` of a week's plays worldwide."""
+    """Find the tracks that hold at least `min_share` of a week's plays worldwide.
+
+    Callers may treat `approx_plays` as an estimate, though at present it is exact.
+    """
     return rankings.dominant_tracks(Landing(spark, data_dir)["play_reports"], min_share)

@@ -24,7 +24,11 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_from_plays(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = rankings.CHART_SIZE
 ) -> DataFrame:
-    """Compile and store each market's weekly chart from the raw play reports."""
+    """Compile and store each market's weekly chart from the raw play reports.
+
+    Resent reports count once, and late ones in the week of their plays. Ties go to the smaller
+    track id. Peak, previous rank and weeks on chart follow from the compiled charts themselves.
+    """
     charts = rankings.compile_charts(Landing(spark, data_dir)["play_reports"], size)
     table = DatedTable(output_folder(spark, out_dir) / "compiled_charts", charts.schema)
     table.replace_dates(charts, covered=table.read())
@@ -32,12 +36,20 @@ def chart_from_plays(
 
 
 def global_chart(spark: SparkSession, data_dir: str, size: int = rankings.CHART_SIZE) -> DataFrame:
-    """Rank each week's tracks by their streams in all markets together."""
+    """Rank each week's tracks by their streams in all markets together.
+
+    A track counts only where it charted, and a market whose chart is missing adds nothing that
+    week.
+    """
     return rankings.combine_markets(chart_entries(_archive(spark, data_dir)), size)
 
 
 def chart_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each chart entry its movement, rank change, stream growth and four-week mean."""
+    """Give each chart entry its movement, rank change, stream growth and four-week mean.
+
+    Movement follows the published previous rank. Growth needs the entry of exactly a week before,
+    and weeks off the chart are left out of the mean rather than taken as zero.
+    """
     return trends.entry_trends(chart_entries(_archive(spark, data_dir)))
 
 
@@ -64,45 +76,75 @@ def trend_mart_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def weekly_movers(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
-    """Pick each chart's biggest climbers, biggest fallers and highest debuts."""
+    """Pick each chart's biggest climbers, biggest fallers and highest debuts.
+
+    Equal moves are ordered by rank. Re-entries are in none of the three lists.
+    """
     return trends.biggest_movers(chart_entries(_archive(spark, data_dir)), places)
 
 
 def chart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the tracks that entered, left and stayed in each chart since the week before."""
+    """Count the tracks that entered, left and stayed in each chart since the week before.
+
+    The two archived charts are compared directly, so a week that follows a gap has no row.
+    """
     return trends.weekly_turnover(_archive(spark, data_dir))
 
 
 def viral_spikes(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
-    """Spot entries whose streams jump on their last four weeks, and tell how widely they do."""
+    """Spot entries whose streams jump on their last four weeks, and tell how widely they do.
+
+    A spike is `factor` times the mean of at least three earlier weeks. `spiking_markets` tells a
+    local event from a worldwide one.
+    """
     return trends.stream_spikes(chart_entries(_archive(spark, data_dir)), factor)
 
 
 def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each track's time in a market into its first run and its re-entries."""
+    """Cut each track's time in a market into its first run and its re-entries.
+
+    A chart without the track ends a run; a week that is missing from the archive does not. A run
+    `is_open` if it reaches the market's newest chart.
+    """
     rows = _archive(spark, data_dir)
     return careers.unbroken_runs(chart_entries(rows), chart_calendar(rows))
 
 
 def track_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how fast each track rose in a market, and how fast it faded."""
+    """Measure how fast each track rose in a market, and how fast it faded.
+
+    The half-life runs from the best week to the first with half its streams. `weekly_decay` is the
+    slope of log streams from the best week on, so -0.1 is a loss of about 10% a week.
+    """
     return careers.lifecycles(chart_entries(_archive(spark, data_dir)))
 
 
 def debut_retention(spark: SparkSession, data_dir: str, weeks: int = 12) -> DataFrame:
-    """Follow each month's debuts, giving the share still charting in each of the next `weeks`."""
+    """Follow each month's debuts, giving the share still charting in each of the next `weeks`.
+
+    A track debuts separately in each market, and counts as retained in a week even if it was away
+    in between.
+    """
     rows = _archive(spark, data_dir)
     return careers.retention_by_cohort(chart_entries(rows), chart_calendar(rows), weeks)
 
 
 def cross_market_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each track from the market where it broke to all those it reached."""
+    """Trace each track from the market where it broke to all those it reached.
+
+    One row per track, with the median number of days that it took to arrive abroad and the week in
+    which it charted most widely.
+    """
     return careers.market_spread(chart_entries(_archive(spark, data_dir)))
 
 
 def market_similarity(
     spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(3, 10)
 ) -> DataFrame:
-    """Find all pairs of markets whose sets of charted tracks overlap by `threshold` or more."""
+    """Find all pairs of markets whose sets of charted tracks overlap by `threshold` or more.
+
+    The measure is the Jaccard similarity over all weeks: shared tracks divided by the tracks of
+    either. The result is exact.
+    """
     pairs = similar_sets(track_rows(_archive(spark, data_dir)), "market", "track_id", threshold)
     return pairs.toDF("market_a", "market_b", "tracks_a", "tracks_b", "shared", "similarity")

@@ -32,7 +32,11 @@ def stream_feature_upsert(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each track's latest audio features current. A late, older response changes nothing."""
+    """Keep each track's latest audio features current. A late, older response changes nothing.
+
+    The record with the highest seq supplies the whole row, and `records` counts all that were
+    seen.
+    """
 
     def batch_features(batch: DataFrame) -> DataFrame:
         return _last_features(responses.feature_records(batch).withColumn("records", F.lit(1)))
@@ -53,7 +57,11 @@ def stream_search_dedup(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each collection's distinct items, with their first sighting, as result pages arrive."""
+    """Keep each collection's distinct items, with their first sighting, as result pages arrive.
+
+    Every good attempt counts, whatever the search's cap. First means the lowest seq, so a page
+    that is delivered late can still become the first sighting.
+    """
     data = Landing(spark, data_dir)
 
     def batch_sightings(batch: DataFrame) -> DataFrame:
