@@ -26,6 +26,16 @@ def total(value: ColumnOrName) -> Column:
     return or_zero(F.sum(value))
 
 
+def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """Aggregate: Pearson's correlation of values that are null only together.
+
+    It is null for fewer than three pairs and if a side is constant, where `corr` would fail.
+    """
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when((F.count(x) >= 3) & both_vary, pearson)
+
+
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """A non-null value held within `low` and `high`."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -14,7 +14,7 @@ from chartloom.operators.archive import track_rows
 from chartloom.operators.enrichment import without_images
 from chartloom.operators.grouping import latest_per
 from chartloom.operators.joins import lookup_join
-from chartloom.operators.ordering import number_runs
+from chartloom.operators.ordering import number_runs, running_total
 from chartloom.schemas import FEATURE_FIELDS
 from chartloom.sources import responses
 
@@ -131,6 +131,29 @@ def failed_lookups(lookups: DataFrame) -> DataFrame:
     )
 
 
+def retry_profile(outcomes: DataFrame) -> DataFrame:
+    """Per `kind`, how many lookups took how many attempts, how they ended and how long they took.
+
+    A lookup is a run of attempts for one id up to a document or a 404. It is 'open' without one.
+    """
+    reason = F.col("reason")
+    ending = F.when(reason.isNull(), "answered").when(reason == "not_found", reason)
+    attempts = outcomes.select(
+        "kind", "request_id", "seq", "received_at",
+        *named(ending=ending, ends=ending.isNotNull().cast("int")),
+    )
+    span = F.unix_micros(F.max("received_at")) - F.unix_micros(F.min("received_at"))
+    outcome = F.coalesce(F.max("ending"), F.lit("open"))
+    figures = named(lookups=F.count("*"), mean_wait_s=F.avg("wait_s"), max_wait_s=F.max("wait_s"))
+    return (
+        running_total(attempts, ("kind", "request_id"), "seq", "ends", "ended")
+        .groupBy("kind", "request_id", F.col("ended") - F.col("ends"))
+        .agg(*named(outcome=outcome, attempts=F.count("*"), wait_s=span / 1e6))
+        .groupBy("kind", "outcome", "attempts")
+        .agg(*figures)
+    )
+
+
 def _lookup_states(wanted: DataFrame, lookups: DataFrame) -> DataFrame:
     """What a log says about each `id` in `wanted`.
 

@@ -1,11 +1,11 @@
-"""Compiling charts: from raw play reports, and from the charts of all markets."""
+"""Compiling charts: from raw play reports, from the charts of all markets, and by recording."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
 from chartloom.functions.dates import chart_date_of, days_earlier, timeline
-from chartloom.functions.measures import or_zero, total
+from chartloom.functions.measures import HIT_RANK, correlation, or_zero, total
 from chartloom.operators.grouping import top_per
 from chartloom.operators.joins import lookup_join
 from chartloom.schemas import ABSENT_LAST_WEEK, CAREER, CHART, ENTRY
@@ -48,6 +48,35 @@ def compile_charts(reports: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     )
 
 
+def chart_agreement(published: DataFrame, compiled: DataFrame) -> DataFrame:
+    """For each market and week that both sets of entries have, how far the two charts agree."""
+    ranks = published.select(*ENTRY, F.col("rank").alias("published")).join(
+        compiled.select(*ENTRY, F.col("rank").alias("compiled")), list(ENTRY), "full"
+    )
+    in_both = F.isnotnull("published") & F.isnotnull("compiled")
+    pair = [F.when(in_both, F.col(side)) for side in ("published", "compiled")]
+    figures = named(
+        published_tracks=F.count("published"),
+        compiled_tracks=F.count("compiled"),
+        shared=F.count_if(in_both),
+        shared_top10=F.count_if(F.greatest(*pair) <= HIT_RANK),
+        rank_correlation=correlation(*pair),
+    )
+    return ranks.groupBy(*CHART).agg(*figures).where("published_tracks > 0 AND compiled_tracks > 0")
+
+
+def rank_recordings(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each chart ranked anew, with the track ids that share a `group_id` counted together."""
+    figures = named(tracks=F.count("*"), best_rank=F.min("rank"), streams=total("streams"))
+    by_streams = Window.partitionBy(*CHART).orderBy(F.desc("streams"), "best_rank")
+    return (
+        lookup_join(entries, groups.where("group_size > 1"), "track_id")
+        .groupBy(*CHART, F.coalesce("group_id", "track_id").alias("group_id"))
+        .agg(*figures)
+        .withColumn("recording_rank", F.row_number().over(by_streams))
+    )
+
+
 def combine_markets(entries: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     """One weekly top `size` by streams over all markets."""
     most_streams_first = F.struct(F.col("streams").isNull(), -or_zero("streams"), "market")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions import named
 from chartloom.functions.dates import days_earlier, iso_month, release_day
-from chartloom.functions.measures import is_hit, or_zero, total
+from chartloom.functions.measures import correlation, is_hit, or_zero, total
 from chartloom.functions.text import category_key
 from chartloom.operators.joins import lookup_join
 from chartloom.schemas import AUDIO_FEATURES, CAREER, CHART, SOUND_FEATURES
@@ -17,11 +17,6 @@ def _standing() -> list[Column]:
     return named(tracks=F.count("*"), best_rank=F.min("rank"), streams=total("streams"))
 
 
-def _by_chart(entries: DataFrame) -> DataFrame:
-    """One shuffle that serves both an aggregate within each chart and the windows over it."""
-    return entries.repartition(*CHART)
-
-
 def _chart_total(value: Column | str) -> Column:
     return F.sum(value).over(Window.partitionBy(*CHART))
 
@@ -36,7 +31,7 @@ def artist_shares(entries: DataFrame, tracks: DataFrame) -> DataFrame:
 
     Every credited artist gets a track's full streams, while the chart's total counts them once.
     """
-    credits = _by_chart(lookup_join(entries, tracks, "track_id")).select(
+    credits = lookup_join(entries, tracks, "track_id").select(
         *CHART, "rank", "streams", F.posexplode_outer("artist_ids").alias("position", "artist_id")
     )
     by_streams = Window.partitionBy(*CHART).orderBy(F.desc("streams"))
@@ -53,8 +48,7 @@ def artist_shares(entries: DataFrame, tracks: DataFrame) -> DataFrame:
 def label_shares(entries: DataFrame) -> DataFrame:
     """Each label's share of a chart, and the chart's concentration (the Herfindahl index)."""
     return (
-        _by_chart(entries)
-        .groupBy(*CHART, category_key("source").alias("label"))
+        entries.groupBy(*CHART, category_key("source").alias("label"))
         .agg(*_standing())
         .withColumn("share", F.try_divide("streams", _chart_total("streams")))
         .withColumn("concentration", _chart_total(F.col("share") * F.col("share")))
@@ -165,13 +159,6 @@ def sound_correlations(entries: DataFrame, features: DataFrame) -> DataFrame:
         .unpivot(["market", "log_total"], list(AUDIO_FEATURES), "feature", "value")
         .dropna(subset="value")
     )
-    both_vary = (F.min("value") < F.max("value")) & (F.min("log_total") < F.max("log_total"))
-    spread = F.stddev_pop("value") * F.stddev_pop("log_total")
-    pearson = F.try_divide(F.covar_pop("value", "log_total"), spread)
-    return values.groupBy("market", "feature").agg(
-        *named(
-            tracks=F.count("*"),
-            mean_value=F.avg("value"),
-            correlation=F.when((F.count("*") >= 3) & both_vary, pearson),
-        )
-    )
+    pearson = correlation("value", "log_total")
+    figures = named(tracks=F.count("*"), mean_value=F.avg("value"), correlation=pearson)
+    return values.groupBy("market", "feature").agg(*figures)

@@ -112,6 +112,19 @@ def lookup_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return quarantined.drop("received_at", "body")
 
 
+def lookup_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how many attempts track and artist lookups needed, and how long they waited.
+
+    This shows what a client would lose by giving up sooner, and what it spends by trying longer.
+    """
+    data = Landing(spark, data_dir)
+    outcomes = catalog.by_kind(
+        track=responses.lookup_outcomes(data["track_responses"]),
+        artist=responses.lookup_outcomes(data["artist_responses"]),
+    )
+    return catalog.retry_profile(outcomes)
+
+
 def lookup_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the track and artist ids that the charts need, and write out those still to fetch.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.operators import network
 from chartloom.operators.archive import chart_entries
+from chartloom.operators.rankings import rank_recordings
 from chartloom.sources.landing import Landing
 from chartloom.sources.responses import credited_tracks, track_documents
 
@@ -45,3 +46,12 @@ def recording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lookups = Landing(spark, data_dir)["track_responses"]
     return network.same_recordings(track_documents(lookups, "external_ids"))
+
+
+def recording_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each chart by recording, so that a song split over several releases gets its full due.
+
+    `best_rank` is the best published rank among its track ids, and also breaks ties in streams.
+    """
+    entries = chart_entries(Landing(spark, data_dir)["chart_rows"])
+    return rank_recordings(entries, recording_groups(spark, data_dir))

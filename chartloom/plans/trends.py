@@ -35,6 +35,16 @@ def chart_from_plays(
     return table.read()
 
 
+def play_chart_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each published chart with the one that the play reports give for its week.
+
+    The two sources count different listeners, so only tracks and ranks are compared. A week that
+    agrees far less than its neighbours points to missing reports or to a wrongly dated file.
+    """
+    compiled = rankings.compile_charts(Landing(spark, data_dir)["play_reports"])
+    return rankings.chart_agreement(chart_entries(_archive(spark, data_dir)), compiled)
+
+
 def global_chart(spark: SparkSession, data_dir: str, size: int = rankings.CHART_SIZE) -> DataFrame:
     """Rank each week's tracks by their streams in all markets together.
 

@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import logging
 import tempfile
 import uuid
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.storage.folder import Folder
 
+log = logging.getLogger(__name__)
+
 
 def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
@@ -25,7 +28,11 @@ def _new_folder(spark: SparkSession, purpose: str) -> Folder:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     """The folder a job writes to: `out_dir`, or a new one in the shared working space."""
-    return Folder(spark, str(out_dir)) if out_dir else _new_folder(spark, "output")
+    if out_dir:
+        return Folder(spark, str(out_dir))
+    folder = _new_folder(spark, "output")
+    log.info("No output folder was given; writing to %s", folder.path)
+    return folder
 
 
 def materialize(rows: DataFrame, divided_by: str | None = None) -> DataFrame:
