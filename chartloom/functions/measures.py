@@ -46,6 +46,11 @@ def is_hit() -> Column:
     return F.col("rank") <= HIT_RANK
 
 
+def rank_band() -> Column:
+    """The part of its chart that a row is in: 'top10', 'top50' for ranks 11 to 50, or 'rest'."""
+    return F.when(is_hit(), "top10").when(F.col("rank") <= 50, "top50").otherwise("rest")
+
+
 def is_debut() -> Column:
     """Whether the publisher lists a chart row as the track's first week ever."""
     return (F.col("previous_rank") == ABSENT_LAST_WEEK) & (F.col("weeks_on_chart") == 1)

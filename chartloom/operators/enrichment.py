@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartloom.functions import named
 from chartloom.functions.dates import iso_date, timeline, utc_date
 from chartloom.functions.ids import uri_tail
-from chartloom.functions.measures import or_false, or_zero, total
+from chartloom.functions.measures import or_false, or_zero, rank_band, total
 from chartloom.functions.text import joined, joined_in_order, non_empty
 from chartloom.functions.variants import typed
 from chartloom.operators.archive import distinct_rows, track_rows, with_track_id
@@ -185,19 +185,20 @@ def missing_feature_requests(
 ) -> DataFrame:
     """The charted tracks without a feature record in batches of `size`, the best-ranked first.
 
-    Each track is asked for once, however many charts it is in.
+    Each track is asked for once, however many charts it is in. Batches are numbered within the
+    `band` of their tracks' best ranks.
     """
     charted = track_rows(chart_rows).groupBy("track_id").agg(F.min("rank").alias("rank"))
     analyzed = responses.current_features(feature_responses)
     missing = (
         flag_matches(charted, analyzed, "track_id", "analyzed")
         .where("NOT analyzed")
-        .select("track_id", "rank", *named(priority=F.struct("rank", "track_id"), one=F.lit(1)))
+        .select("*", *named(band=rank_band(), priority=F.struct("rank", "track_id"), one=F.lit(1)))
     )
     ids = joined_in_order(F.col("track_id"), ",", "place")
     return (
-        running_total(missing, (), "priority", "one", "place")
-        .groupBy(F.expr(f"(place - 1) div {size}").alias("batch_no"))
+        running_total(missing, "band", "priority", "one", "place")
+        .groupBy("band", F.expr(f"(place - 1) div {size}").alias("batch_no"))
         .agg(*named(ids=ids, id_count=F.count("*").cast("int"), best_rank=F.min("rank")))
     )
 

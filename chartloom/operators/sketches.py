@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
-from chartloom.functions.measures import is_hit
+from chartloom.functions.measures import rank_band
 from chartloom.functions.text import category_key
 from chartloom.operators.archive import distinct_rows, track_rows
 from chartloom.operators.shares import ALL
@@ -38,7 +38,6 @@ def quarterly_label_reach(sketches: DataFrame) -> DataFrame:
 
 def stream_quantiles(chart_rows: DataFrame) -> DataFrame:
     """The spread of streams in each band of ranks, per market and for all markets ('*')."""
-    band = F.when(is_hit(), "top10").when(F.col("rank") <= 50, "top50").otherwise("rest")
     figures = named(
         row_count=F.count("*"),
         min_streams=F.min("streams"),
@@ -47,7 +46,7 @@ def stream_quantiles(chart_rows: DataFrame) -> DataFrame:
     )
     return (
         distinct_rows(chart_rows.where(F.col("streams") > 0), "streams")
-        .withColumn("band", band)
+        .withColumn("band", rank_band())
         .groupingSets([("market", "band"), ("band",)], "market", "band")
         .agg(*figures)
         .fillna(ALL, "market")

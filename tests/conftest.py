@@ -20,7 +20,12 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and not a whole hour off, to expose any reliance on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # The rest makes thousands of tiny stages start faster.
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("chartloom tests", settings)
     session.sparkContext.setLogLevel("ERROR")
