@@ -35,10 +35,11 @@ def track_id(uri: str) -> Column:
     """The id in the named column's track URI or share link. Other text is only stripped."""
     text = f"btrim({uri}, '{WHITE_SPACE}')"
     link_path = f"substring_index(substring_index({text}, '/track/', -1), '?', 1)"
+    ends_visibly = f"substr(binary({uri}), -1) BETWEEN binary('!') AND binary('~')"
     # Nearly every row takes the first branch, which spares it the cost of trimming.
     return F.expr(f"""
         CASE
-            WHEN startswith({uri}, '{TRACK_URI_PREFIX}') AND right({uri}, 1) BETWEEN '!' AND '~'
+            WHEN startswith({uri}, '{TRACK_URI_PREFIX}') AND {ends_visibly}
                 THEN substring_index({uri}, ':', -1)
             WHEN startswith({text}, '{TRACK_URI_PREFIX}') THEN substring_index({text}, ':', -1)
             WHEN contains({text}, '{TRACK_LINK}') THEN substring_index({link_path}, '/', 1)

@@ -15,7 +15,9 @@ from chartloom.functions.dates import recent_chart_dates
 from chartloom.functions.ids import track_id
 from chartloom.operators.grouping import earliest_per
 from chartloom.operators.joins import lookup_join
-from chartloom.schemas import CHART, ENTRY, PLACE
+from chartloom.schemas import CHART, CHART_FIELDS, ENTRY, PLACE
+
+_FIGURES = [name for name, kind in CHART_FIELDS.items() if kind != "string"]
 
 
 def distinct_rows(chart_rows: DataFrame, *columns: str) -> DataFrame:
@@ -30,15 +32,15 @@ def with_track_id(chart_rows: DataFrame) -> DataFrame:
 
 def track_rows(chart_rows: DataFrame) -> DataFrame:
     """The rows that name a track, with its `track_id`. Repeats are still there."""
-    # An id that cannot be null gets no null checks from later joins, each of which would parse
-    # the uri again and keep two uses of these rows from sharing a shuffle.
-    never_null = F.coalesce(track_id("uri"), F.lit(""))
-    return chart_rows.withColumn("track_id", never_null).where("track_id != ''")
+    # The id is generated and never null. Otherwise each filter on it, and each null check that a
+    # later join adds, would parse the uri again.
+    parsed_once = F.explode(F.array(F.coalesce(track_id("uri"), F.lit(""))))
+    return chart_rows.withColumn("track_id", parsed_once).where("track_id != ''")
 
 
-def chart_entries(chart_rows: DataFrame) -> DataFrame:
-    """One row per market, date and track: the best-ranked one."""
-    return earliest_per(track_rows(chart_rows), ENTRY, "rank")
+def chart_entries(chart_rows: DataFrame, *texts: str) -> DataFrame:
+    """The best-ranked row of each market, date and track: its figures, and the named `texts`."""
+    return earliest_per(track_rows(chart_rows).select(*ENTRY, *_FIGURES, *texts), ENTRY, "rank")
 
 
 def chart_calendar(chart_rows: DataFrame) -> DataFrame:

@@ -6,39 +6,48 @@ from pyspark.sql import functions as F
 from chartloom.functions import ColumnOrName, finest_first, named
 from chartloom.operators import Keys, key_list
 
+_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp"}
+
+
+def top_per(
+    rows: DataFrame, keys: Keys, order: list[ColumnOrName], limit: int, place: str = "place"
+) -> DataFrame:
+    """The first `limit` rows of each key, numbered from 1 in the column `place`.
+
+    Spark plans this as a group limit, which lets at most `limit` rows per key and task into the
+    shuffle. That holds up to `spark.sql.optimizer.windowGroupLimitThreshold` (1,000 by default).
+    """
+    window = Window.partitionBy(*finest_first(key_list(keys))).orderBy(*order)
+    return rows.withColumn(place, F.row_number().over(window)).where(f"{place} <= {limit}")
+
 
 def _pick(
-    rows: DataFrame, keys: Keys, by: str, order: tuple[str, ...], totals: dict[str, Column]
+    rows: DataFrame, keys: list[str], order: tuple[str, ...], last: bool, totals: dict[str, Column]
 ) -> DataFrame:
-    keys = key_list(keys)
-    position = f"struct({', '.join(order)})" if len(order) > 1 else order[0]
-    others = [name for name in rows.columns if name not in keys and name not in totals]
-    # One aggregate per column lets the optimizer drop those that nothing reads.
-    picked = [F.expr(f"{by}(`{name}`, {position}) AS `{name}`") for name in others]
-    grouped = rows.groupBy(*finest_first(keys)).agg(*picked, *named(**totals))
-    return grouped.select(*keys, *others, *totals)
+    """One row per key, by the cheapest of three plans that all reduce before they shuffle."""
+    kinds = {name: kind for name, kind in rows.dtypes if name not in keys and name not in totals}
+    groups = rows.groupBy(*finest_first(keys))
+    by = "max_by" if last else "min_by"
+    if len(order) == 1 and _FIXED_WIDTH.issuperset(kinds.values()):
+        # Only fixed-width values can be aggregated in a hash table, without any sorting.
+        picks = (F.expr(f"{by}({name}, {order[0]}) AS {name}") for name in kinds)
+        picked = groups.agg(*picks, *named(**totals))
+    elif totals:
+        row = F.expr(f"{by}(struct({', '.join(kinds)}), struct({', '.join(order)})) AS _row")
+        picked = groups.agg(row, *named(**totals)).select("*", "_row.*")
+    else:
+        picked = top_per(rows, keys, [F.desc(name) if last else name for name in order], 1, "_nth")
+    return picked.select(*keys, *kinds, *totals)
 
 
 def latest_per(rows: DataFrame, keys: Keys, *order: str, **totals: Column) -> DataFrame:
     """The row of each key that is greatest in `order`, plus any aggregates over the whole key.
 
-    Rows of one key that tie in `order` must be copies of each other.
+    The `order` columns are never null, and rows of one key that tie in them are copies.
     """
-    return _pick(rows, keys, "max_by", order, totals)
+    return _pick(rows, key_list(keys), order, True, totals)
 
 
 def earliest_per(rows: DataFrame, keys: Keys, *order: str, **totals: Column) -> DataFrame:
     """Like `latest_per`, for the row that is smallest in `order`."""
-    return _pick(rows, keys, "min_by", order, totals)
-
-
-def top_per(
-    rows: DataFrame, keys: Keys, order: list[ColumnOrName], limit: int, place: str = "place"
-) -> DataFrame:
-    """The first `limit` rows of each key, numbered from 1 in the column `place`.
-
-    Spark plans this as a group limit that cuts each task's rows before the shuffle, for limits up
-    to `spark.sql.optimizer.windowGroupLimitThreshold` (1,000 by default).
-    """
-    window = Window.partitionBy(*key_list(keys)).orderBy(*order)
-    return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= limit)
+    return _pick(rows, key_list(keys), order, False, totals)

@@ -1,4 +1,7 @@
-"""Who and what a chart's streams go to: artists, labels, genres, release ages and sounds."""
+"""Who and what a chart's streams go to: artists, labels, genres, release ages and sounds.
+
+The input is chart entries, which for the label reports must carry their `source`.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

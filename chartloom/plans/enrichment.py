@@ -176,7 +176,7 @@ def track_week_mart(
     """
     data = Landing(spark, data_dir)
     charts = recent_weeks(data["chart_rows"], as_of, weeks)
-    mart = enrichment.track_weeks(chart_entries(charts), _profiles(data))
+    mart = enrichment.track_weeks(chart_entries(charts, "track_name", "source"), _profiles(data))
     return save_by_date(mart, output_folder(spark, out_dir) / "track_week_mart", charts)
 
 

@@ -104,7 +104,7 @@ def hit_watch_list(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     # An entry's features need no charts but those of its own week and of the one before.
     needed = newest | {day - timedelta(weeks=1) for day in newest}
     recent = archive.where(F.col("chart_date").isin(sorted(needed)))
-    entries = hits.contenders(hits.entry_features(recent, _sound(data)), recent)
+    entries = hits.contenders(hits.entry_features(recent, _sound(data), "track_name"), recent)
     return out.save("hit_watch_list", hits.watch_list(model, entries))
 
 

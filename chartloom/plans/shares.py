@@ -27,7 +27,7 @@ def label_stream_share(spark: SparkSession, data_dir: str) -> DataFrame:
     Labels are merged regardless of case and padding. `concentration` is the sum of the squared
     shares, which is 1 if a single label holds the whole chart.
     """
-    return shares.label_shares(chart_entries(Landing(spark, data_dir)["chart_rows"]))
+    return shares.label_shares(chart_entries(Landing(spark, data_dir)["chart_rows"], "source"))
 
 
 def label_month_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def label_month_rollup(spark: SparkSession, data_dir: str, out_dir: str | None =
     `level` counts the columns that a row is grouped by, and the others hold '*'. Distinct tracks
     are counted anew on each level, because they do not add up.
     """
-    rollup = shares.label_rollup(chart_entries(Landing(spark, data_dir)["chart_rows"]))
+    rollup = shares.label_rollup(chart_entries(Landing(spark, data_dir)["chart_rows"], "source"))
     return output_folder(spark, out_dir).save("label_month_rollup", rollup)
 
 

@@ -90,7 +90,7 @@ def weekly_movers(spark: SparkSession, data_dir: str, places: int = 5) -> DataFr
 
     Equal moves are ordered by rank. Re-entries are in none of the three lists.
     """
-    return trends.biggest_movers(chart_entries(_archive(spark, data_dir)), places)
+    return trends.biggest_movers(chart_entries(_archive(spark, data_dir), "track_name"), places)
 
 
 def chart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

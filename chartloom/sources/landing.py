@@ -20,7 +20,8 @@ class Landing:
     """A folder with one `<name>.parquet` file or folder per landed table.
 
     Downloads may also lie in it as they came, as files in a folder `chart_files`. They are then
-    read in the shape of the table of that name, so jobs work the same way on both.
+    read in the shape of the table of that name, so jobs work the same way on both, except that
+    Spark does not list files of length 0.
     """
 
     spark: SparkSession

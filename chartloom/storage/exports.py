@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from chartloom.storage.folder import Folder
 
+# What starts an exported CSV file, and how the time of a run is spelled in an export's name.
 BYTE_ORDER_MARK = "\ufeff"
 RUN_TIME_FORMAT = "%Y%m%d_%H%M%S"
 
@@ -15,6 +16,7 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": _TIMESTAMP_FORMA
 
 _CSV_OPTIONS = {
     "header": "true",
+    "maxRecordsPerFile": "1000000",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -36,7 +38,8 @@ def export_csv(rows: DataFrame, folder: Folder, divided_by: str | None = None) -
     """Write CSV for spreadsheets and read it back.
 
     Every file has a header, doubled quotes and the byte order mark that tells a spreadsheet it is
-    UTF-8. With `divided_by`, each value of that column gets a folder of its own.
+    UTF-8, and no more rows than one can open. With `divided_by`, each value of that column gets a
+    folder of its own.
     """
     divisions = [divided_by] if divided_by else []
     first = next(name for name in rows.columns if name != divided_by)

@@ -96,7 +96,7 @@ def test_the_watch_list_comes_from_the_saved_model_and_is_replaced(spark, sample
     archive = data["chart_rows"]
     sound = current_features(data["feature_responses"], *SOUND_FEATURES)
     fresh = hits.train(spark.read.parquet(str(out / "hit_training_set")))
-    from_all_weeks = hits.contenders(hits.entry_features(archive, sound), archive)
+    from_all_weeks = hits.contenders(hits.entry_features(archive, sound, "track_name"), archive)
     both = listed.merge(hits.watch_list(fresh, from_all_weeks).toPandas(), "outer", list(ENTRY))
     np.testing.assert_allclose(both.probability_x, both.probability_y, rtol=1e-5, equal_nan=False)
     assert not listed.duplicated(["market", "track_id"]).any() and listed["rank"].min() > 10

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chartloom.definitions import sql_definition
 from chartloom.jobs import JOBS
+from chartloom.operators.grouping import latest_per
 from chartloom.operators.joins import lookup_join
 from chartloom.session import concurrently
 from chartloom.storage.workspace import materialize, output_folder
@@ -103,3 +104,35 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         output_folder(SimpleNamespace(conf={}, sparkContext=context), None)
+
+
+def shuffled_rows(node) -> int:
+    """How many rows the shuffles under an executed plan node wrote."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(node.plan())
+    written = node.metrics().get("shuffleRecordsWritten")
+    children = (node.children().apply(at) for at in range(node.children().size()))
+    return (written.get().value() if written.isDefined() else 0) + sum(map(shuffled_rows, children))
+
+
+@pytest.mark.parametrize("value", ["id", "hex(id)"])
+@pytest.mark.parametrize("counted", [False, True])
+def test_a_hot_key_enters_the_shuffle_once_per_task(spark, value, counted):
+    rows = spark.range(0, 60_000, 3, 4).selectExpr("id % 3 AS key", "id AS seq", f"{value} AS v")
+    latest = latest_per(rows, "key", "seq", **({"copies": F.count("*")} if counted else {}))
+    assert [row.seq for row in latest.collect()] == [59_997]
+    assert shuffled_rows(latest._jdf.queryExecution().executedPlan()) == 4
+
+
+@pytest.mark.parametrize("name", ["search_dedup_stats", "recording_groups"])
+def test_jobs_survive_losing_everything_that_executors_hold(spark, sample, name):
+    result = JOBS[name](spark, sample)
+    before = values(result)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().removeRdd(cached)
+    assert before and values(result) == before
