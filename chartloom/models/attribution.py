@@ -18,8 +18,8 @@ from chartloom.models.fitting import (
     intercept,
     with_probability,
 )
-from chartloom.operators.enrichment import with_lead_artist_as_of
 from chartloom.operators.joins import flag_matches
+from chartloom.operators.marts import with_lead_artist_as_of
 from chartloom.schemas import CHART, ENTRY
 from chartloom.storage.workspace import materialize
 

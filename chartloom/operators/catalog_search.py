@@ -64,22 +64,24 @@ def _term(field: str, value: Column) -> Column:
 
 
 def _grams(field: str, text: Column, size: Column) -> Column:
-    last = F.length(text) - size + 1
-    starts = F.when((size > 0) & (last > 0), F.sequence(F.lit(1), last)).otherwise(F.array())
-    return F.transform(starts, lambda start: _term(field, F.substring(text, start, size)))
+    """The terms of all runs of `size` characters in the text."""
+    overlapping = F.format_string("(?s)(?=(.{%d})).", F.greatest(size, F.lit(1)))
+    return F.transform(F.regexp_extract_all(text, overlapping, 1), lambda gram: _term(field, gram))
 
 
 def _gram_size(needle: str) -> Column:
-    return F.least(F.length(needle), F.lit(_GRAM))
+    return F.when(F.length(needle) > _GRAM, _GRAM).otherwise(F.length(needle))
 
 
 def _terms(single: list[Column], lists: list[Column]) -> Column:
+    """The distinct terms that are given, and one that every track and every search has."""
     anything = _term("any", F.lit(""))
     every_list = F.array_compact(F.array(F.array_compact(F.array(anything, *single)), *lists))
     return F.array_distinct(F.flatten(every_list))
 
 
 def _required_terms() -> Column:
+    """The terms without which a track cannot pass a search's filters."""
     one_year = F.when(F.col("year_from") == F.col("year_to"), F.col("year_from"))
     return _terms(
         [_term("isrc", F.col("isrc")), _term("genre", F.col("genre")), _term("year", one_year)],
@@ -88,6 +90,8 @@ def _required_terms() -> Column:
 
 
 def _offered_terms(gram_sizes: dict[str, list[int]]) -> Column:
+    """A track's terms, with character runs of just the sizes that some search needs."""
+
     def name_grams(field: str, size: int) -> Column:
         names = _SUBSTRING_FILTERS[field]
         return F.flatten(F.transform(names, lambda name: _grams(field, name, F.lit(size))))
@@ -115,18 +119,21 @@ def _passes_filters() -> Column:
     return reduce(and_, (F.col(field).isNull() | holds for field, holds in checks.items()))
 
 
+def _with_terms_of(index: DataFrame, searches: DataFrame) -> DataFrame:
+    return lookup_join(index, searches.select("term").distinct(), "term", "left_semi")
+
+
 def _matches(filters: DataFrame, tracks: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per distinct set of filters and track of its market that passes them."""
     sizes_in_use = (F.collect_set(_gram_size(field)).alias(field) for field in _SUBSTRING_FILTERS)
     gram_sizes = filters.agg(*sizes_in_use).first().asDict()
     required = filters.select("filter_id", "market", F.explode(_required_terms()).alias("term"))
     offered = tracks.select("track_id", F.explode(_offered_terms(gram_sizes)).alias("term"))
-    index = materialize(lookup_join(offered, required.select("term").distinct(), "term", "inner"))
+    index = materialize(_with_terms_of(offered, required))
 
     counted = lookup_join(required, index.groupBy("term").count(), "term").fillna(0, "count")
     probes = materialize(earliest_per(counted, "filter_id", "count", "term").drop("count"))
-    postings = lookup_join(index, probes.select("term").distinct(), "term", "inner")
-    listed = lookup_join(listings, postings, "track_id", "inner")
+    listed = lookup_join(listings, _with_terms_of(index, probes), "track_id", "inner")
     candidates = lookup_join(listed, probes, ("market", "term"), "inner")
     described = lookup_join(candidates.select("filter_id", "track_id"), tracks, "track_id")
     return lookup_join(described, filters, "filter_id").where(_passes_filters())

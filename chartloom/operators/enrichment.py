@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
-from chartloom.functions.dates import iso_date, timeline, utc_date
+from chartloom.functions.dates import iso_date
 from chartloom.functions.ids import uri_tail
-from chartloom.functions.measures import or_false, or_zero, rank_band, total
-from chartloom.functions.text import joined, joined_in_order, non_empty
+from chartloom.functions.measures import rank_band
+from chartloom.functions.text import joined_in_order, non_empty
 from chartloom.functions.variants import typed
 from chartloom.operators.archive import distinct_rows, track_rows, with_track_id
 from chartloom.operators.grouping import latest_per
 from chartloom.operators.joins import flag_matches, lookup_join
 from chartloom.operators.ordering import running_total
-from chartloom.schemas import CHART, CHART_FIELDS, ENTRY, FEATURE_FIELDS, SOUND_FEATURES
+from chartloom.schemas import CHART, CHART_FIELDS, FEATURE_FIELDS
 from chartloom.sources import responses
 
 # The columns that `attach_credits` adds besides the embedded document.
@@ -201,113 +201,3 @@ def missing_feature_requests(
         .groupBy("band", F.expr(f"(place - 1) div {size}").alias("batch_no"))
         .agg(*named(ids=ids, id_count=F.count("*").cast("int"), best_rank=F.min("rank")))
     )
-
-
-def track_profiles(
-    track_responses: DataFrame, artist_responses: DataFrame, feature_responses: DataFrame
-) -> DataFrame:
-    """One row per track id with a document or a feature record, its artists already summed up."""
-    tracks = responses.credited_tracks(track_responses, "duration_ms", "explicit", "album")
-    facts = named(
-        duration_ms="duration_ms",
-        explicit="explicit",
-        album_type="album.album_type",
-        release_date="album.release_date",
-        lead_artist_id=F.get("artist_ids", 0),
-        artist_ids=joined("artist_ids"),
-    )
-    # Only a track's first credit carries its facts, so they are shuffled once per track.
-    credits = tracks.select("*", F.posexplode_outer("artist_ids").alias("pos", "artist_id")).select(
-        "track_id", "artist_id", F.when(or_zero("pos") == 0, F.struct(*facts)).alias("facts")
-    )
-    artists = responses.current_artists(artist_responses, "followers")
-    credited = (
-        lookup_join(credits, artists.withColumn("known", F.lit(True)), "artist_id")
-        .groupBy("track_id")
-        .agg(
-            *named(
-                facts=F.max("facts"),
-                artist_count=F.count("artist_id").cast("int"),
-                known_artists=F.count("known"),
-                max_followers=F.max("followers.total"),
-            )
-        )
-        .select("*", "facts.*", F.lit(True).alias("track_found"))
-        .drop("facts")
-    )
-    features = responses.current_features(feature_responses, *SOUND_FEATURES)
-    return credited.join(features.withColumn("analyzed", F.lit(True)), "track_id", "full")
-
-
-def track_weeks(entries: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each entry with its track's profile. No entry is dropped or multiplied."""
-    defaults = {"track_found": False, "artist_count": 0, "artist_ids": ""}
-    return (
-        lookup_join(entries, profiles, "track_id")
-        .fillna(defaults)
-        .select(
-            *ENTRY, "rank", "streams", "track_name", "source",
-            "track_found", "duration_ms", "explicit", "album_type", "release_date",
-            "artist_count", "lead_artist_id", "artist_ids", "max_followers", *SOUND_FEATURES,
-        )
-    )
-
-
-def coverage(entries: DataFrame, profiles: DataFrame, track_responses: DataFrame) -> DataFrame:
-    """Per chart, how many entries have their track, all their artists and their audio features."""
-    redirected = (
-        responses.track_documents(track_responses)
-        .where(F.col("request_id") != F.col("track_id"))
-        .select(*named(track_id="request_id", redirected=F.lit(True)))
-        .distinct()
-    )
-    known = profiles.join(redirected, "track_id", "full")
-    has_artists = (F.col("artist_count") > 0) & (F.col("known_artists") == F.col("artist_count"))
-    complete = has_artists & F.col("analyzed")
-    figures = named(
-        entries=F.count("*"),
-        with_track=F.count("track_found"),
-        relinked=F.count_if(F.col("redirected") & ~or_false("track_found")),
-        with_artists=F.count_if(has_artists),
-        with_features=F.count("analyzed"),
-        complete=F.count_if(complete),
-        complete_share=F.try_divide(total(F.when(complete, F.col("streams"))), F.sum("streams")),
-    )
-    return lookup_join(entries, known, "track_id").groupBy(*CHART).agg(*figures)
-
-
-def with_lead_artist_as_of(
-    entries: DataFrame, tracks: DataFrame, artist_responses: DataFrame
-) -> DataFrame:
-    """Add the lead `artist_id` and what had been received about that artist by the chart date.
-
-    `tracks` has `artist_ids`. The added figures are `known_at`, `followers`, `popularity` and
-    `followers_4w_ago`. Lookups and entries are both reduced to one row per artist and day and
-    merged along the calendar, so a famous artist's entries never meet all of their lookups.
-    """
-    leads = tracks.select("track_id", F.get("artist_ids", 0).alias("artist_id"))
-    day = ("artist_id", "chart_date")
-    figures = named(known_at="received_at", followers="followers.total", popularity="popularity")
-    lookups = responses.artist_documents(artist_responses, "followers", "popularity").select(
-        "artist_id", "received_at", "seq",
-        *named(chart_date=utc_date("received_at"), figures=F.struct(*figures)),
-    )
-    charted = entries.select("track_id", "chart_date").distinct()
-    asked = lookup_join(charted, leads, "track_id").select(*day, F.lit(True).alias("asked"))
-    arrival = F.when(F.col("figures").isNotNull(), F.struct("received_at", "seq"))
-    days = (
-        lookups.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*day)
-        .agg(*named(figures=F.max_by("figures", arrival), asked=F.bool_or("asked")))
-    )
-
-    def known(days_ago: int) -> Column:
-        until_then = timeline("artist_id").rangeBetween(Window.unboundedPreceding, -days_ago)
-        return F.last("figures", ignorenulls=True).over(until_then)
-
-    answers = (
-        days.withColumns({"now": known(0), "before": known(28)})
-        .where("asked")
-        .select(*day, "now.*", F.col("before.followers").alias("followers_4w_ago"))
-    )
-    return lookup_join(lookup_join(entries, leads, "track_id"), answers, day)

@@ -92,7 +92,7 @@ def _split_names(texts: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("spelling", F.explode(_spellings(stretch)))
     )
     spans = (
-        lookup_join(stretches, known.select("spelling").distinct(), "spelling", "inner")
+        lookup_join(stretches, known.select("spelling").distinct(), "spelling", "left_semi")
         .groupBy("artist_names")
         .agg(F.collect_list(F.struct("start", "size", "spelling")).alias("spans"))
     )

@@ -80,7 +80,7 @@ def rank_recordings(entries: DataFrame, groups: DataFrame) -> DataFrame:
 def combine_markets(entries: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     """One weekly top `size` by streams over all markets."""
     most_streams_first = F.struct(F.col("streams").isNull(), -or_zero("streams"), "market")
-    totals = entries.groupBy("chart_date", "track_id").agg(
+    totals = entries.groupBy("track_id", "chart_date").agg(
         *named(
             streams=total("streams"),
             markets=F.count("*"),

@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.operators import enrichment
+from chartloom.operators import enrichment, marts
 from chartloom.operators.archive import chart_entries, recent_weeks
 from chartloom.operators.name_matching import match_artist_names
 from chartloom.schemas import ENTRY
@@ -28,7 +28,7 @@ _SAVED_TRACK_INFO = (
 
 
 def _profiles(data: Landing) -> DataFrame:
-    return enrichment.track_profiles(
+    return marts.track_profiles(
         data["track_responses"], data["artist_responses"], data["feature_responses"]
     )
 
@@ -176,7 +176,7 @@ def track_week_mart(
     """
     data = Landing(spark, data_dir)
     charts = recent_weeks(data["chart_rows"], as_of, weeks)
-    mart = enrichment.track_weeks(chart_entries(charts, "track_name", "source"), _profiles(data))
+    mart = marts.track_weeks(chart_entries(charts, "track_name", "source"), _profiles(data))
     return save_by_date(mart, output_folder(spark, out_dir) / "track_week_mart", charts)
 
 
@@ -188,7 +188,7 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Landing(spark, data_dir)
     entries = chart_entries(data["chart_rows"])
-    return enrichment.coverage(entries, _profiles(data), data["track_responses"])
+    return marts.coverage(entries, _profiles(data), data["track_responses"])
 
 
 def artist_followers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def artist_followers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     chart date keeps that hindsight out of analyses and models.
     """
     data = Landing(spark, data_dir)
-    entries = enrichment.with_lead_artist_as_of(
+    entries = marts.with_lead_artist_as_of(
         chart_entries(data["chart_rows"]),
         credited_tracks(data["track_responses"]),
         data["artist_responses"],

@@ -15,7 +15,7 @@ TRACKS = [*(f"t{number}" for number in range(22)), "T1", "\U0001f319", "～", "a
 ARTISTS = [*(f"a{number}" for number in range(26)), "A1", "\U0001f3b5", "Ａ"]
 TEXTS = [
     "Night Song", "night", "NA", "01.50", "", " padded ", 'Say "Hi", Twice', "back\\slash\\",
-    "夜曲", "Đêm Mưa", "e\u0301", "#1", "50%_off", '"', "null", "a\tb",
+    "夜曲", "Đêm Mưa", "e\u0301", "#1", "50%_off", '"', "null", "a\tb", "a🌙b🎵c",
 ]
 GENRES = ["pop", "Pop", " pop ", "đêm wave", "ĐÊM WAVE", "rock", "", " ", None]
 RELEASES = ["2025", "2024-06", "2025-06-05", "2024-06-26", "2025-02-30", "0000", "", "2024-6-1"]
@@ -227,7 +227,7 @@ class AwkwardData:
         return {"request_ids": asked} | self.response(payload)
 
     def searches(self) -> list[dict]:
-        needles = ("", "n", "NI", "ight s", "曲", "ĐÊM", "%", '"hi"', "padded ", "absent")
+        needles = ("", "n", "NI", "ight s", "曲", "ĐÊM", "%", '"hi"', "padded ", "absent", "🌙b🎵")
         filters = {
             **dict.fromkeys(("track", "artist", "album"), needles),
             "genre": GENRES,

@@ -106,7 +106,7 @@ def test_the_raw_export_keeps_documents_whole(spark, landing, out):
 def test_the_catalog_matches_anywhere_in_a_long_name_but_not_scattered_letters(spark, landing):
     elsewhere = chart_row("t3", 1, market="bb")
     landing.add("chart_rows", chart_row("t1", 1), chart_row("t2", 2), elsewhere)
-    names = {"t1": "x" * 3000 + " ABCD", "t2": "abc bcd", "t3": "abcd"}
+    names = {"t1": "é" * 200_000 + " ABCD", "t2": "abc bcd", "t3": "abcd"}
     landing.add("track_responses", *(answer(track(key, name=name)) for key, name in names.items()))
     landing.add("search_requests", search(1, track="abcd"), search(2, track="Abcd"), search(3))
     assert values(jobs.catalog_filter(spark, landing.path), "search_id", "item_id") == [
