@@ -2,9 +2,9 @@
 
 Comparing every search with every track of its market would grow with their product. Instead,
 tracks and searches are both described by *terms*: the recording code, genres, year and short
-character sequences of the names. A track can match a search only if it has all of its terms, so
-each search meets just the tracks that have its rarest one, and the full filters are then checked
-on those. The result is exact.
+character sequences of the names. Each filter demands a term, or one of several for a range of
+years. A search meets only the tracks that satisfy its rarest demand, and its full filters are then
+checked on those. The result is exact.
 """
 
 from functools import reduce
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
+from chartloom.functions.measures import total
 from chartloom.functions.text import non_empty
 from chartloom.operators.archive import track_rows
 from chartloom.operators.grouping import earliest_per
@@ -73,20 +74,26 @@ def _gram_size(needle: str) -> Column:
     return F.when(F.length(needle) > _GRAM, _GRAM).otherwise(F.length(needle))
 
 
-def _terms(single: list[Column], lists: list[Column]) -> Column:
-    """The distinct terms that are given, and one that every track and every search has."""
+def _all_of(single: list[Column], lists: list[Column]) -> Column:
+    """The distinct terms that are given, and one that every track has."""
     anything = _term("any", F.lit(""))
     every_list = F.array_compact(F.array(F.array_compact(F.array(anything, *single)), *lists))
     return F.array_distinct(F.flatten(every_list))
 
 
-def _required_terms() -> Column:
-    """The terms without which a track cannot pass a search's filters."""
-    one_year = F.when(F.col("year_from") == F.col("year_to"), F.col("year_from"))
-    return _terms(
-        [_term("isrc", F.col("isrc")), _term("genre", F.col("genre")), _term("year", one_year)],
+def _demands(years: list[int]) -> Column:
+    """A search's demands. Each is a list of terms, of which a matching track has exactly one."""
+    terms = _all_of(
+        [_term("isrc", F.col("isrc")), _term("genre", F.col("genre"))],
         [_grams(field, F.col(field), _gram_size(field)) for field in _SUBSTRING_FILTERS],
     )
+    in_range = F.expr(f"""filter(
+        cast(array({", ".join(map(str, years))}) AS array<int>),
+        year -> year BETWEEN coalesce(year_from, year) AND coalesce(year_to, year)
+    )""")
+    has_range = F.coalesce("year_from", "year_to").isNotNull()
+    some_year = F.when(has_range, F.transform(in_range, lambda year: _term("year", year)))
+    return F.array_compact(F.array_append(F.transform(terms, lambda t: F.array(t)), some_year))
 
 
 def _offered_terms(gram_sizes: dict[str, list[int]]) -> Column:
@@ -96,7 +103,7 @@ def _offered_terms(gram_sizes: dict[str, list[int]]) -> Column:
         names = _SUBSTRING_FILTERS[field]
         return F.flatten(F.transform(names, lambda name: _grams(field, name, F.lit(size))))
 
-    return _terms(
+    return _all_of(
         [_term("isrc", F.col("track_isrc")), _term("year", F.col("year"))],
         [
             F.transform("genres", lambda genre: _term("genre", genre)),
@@ -127,12 +134,20 @@ def _matches(filters: DataFrame, tracks: DataFrame, listings: DataFrame) -> Data
     """One row per distinct set of filters and track of its market that passes them."""
     sizes_in_use = (F.collect_set(_gram_size(field)).alias(field) for field in _SUBSTRING_FILTERS)
     gram_sizes = filters.agg(*sizes_in_use).first().asDict()
-    required = filters.select("filter_id", "market", F.explode(_required_terms()).alias("term"))
+    # Years have four digits, which bounds this list.
+    years = tracks.agg(F.collect_set("year")).first()[0]
+    demands = filters.select("filter_id", "market", F.explode(_demands(years)).alias("demand"))
+    demanded = demands.withColumn("term", F.explode_outer("demand"))
     offered = tracks.select("track_id", F.explode(_offered_terms(gram_sizes)).alias("term"))
-    index = materialize(_with_terms_of(offered, required))
+    index = materialize(_with_terms_of(offered, demanded))
 
-    counted = lookup_join(required, index.groupBy("term").count(), "term").fillna(0, "count")
-    probes = materialize(earliest_per(counted, "filter_id", "count", "term").drop("count"))
+    supply = (
+        lookup_join(demanded, index.groupBy("term").count(), "term")
+        .groupBy(*demands.columns)
+        .agg(total("count").alias("tracks"))
+    )
+    rarest = earliest_per(supply, "filter_id", "tracks", "demand")
+    probes = materialize(rarest.select("filter_id", "market", F.explode("demand").alias("term")))
     listed = lookup_join(listings, _with_terms_of(index, probes), "track_id", "inner")
     candidates = lookup_join(listed, probes, ("market", "term"), "inner")
     described = lookup_join(candidates.select("filter_id", "track_id"), tracks, "track_id")

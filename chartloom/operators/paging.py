@@ -5,7 +5,7 @@ that fails, after a page without a `next` link, or once it has enough. Whether i
 therefore depends only on running sums over the pages before it, and these replace its loop.
 
 Before anything is shuffled, bodies are reduced to the fields that are needed and each page to the
-attempts that count, however often it landed. The sums then run over the pages of one search.
+attempts that count, however often it landed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,7 @@ from chartloom.functions.measures import clamp, or_zero, total
 from chartloom.functions.text import joined_in_order
 from chartloom.operators.grouping import latest_per, top_per
 from chartloom.operators.joins import lookup_join
+from chartloom.operators.ordering import running_total
 from chartloom.schemas import SEARCH_TYPES
 from chartloom.sources.responses import OK, RATE_LIMITED, UNAUTHORIZED, with_payload
 
@@ -24,6 +25,9 @@ MAX_PAGE_SIZE = 50
 MAX_OFFSET = 1000
 PATIENT_ATTEMPTS = 4
 
+# Up to this offset a search's pages fit one task with ease. Longer ones are summed in ranges.
+_LONG_SEARCH_OFFSET = 20_000
+
 # How much of each item to decode.
 ITEM_KEYS = "struct<id string, name string>"
 WHOLE_ITEM = "variant"
@@ -68,28 +72,42 @@ def _is_good() -> Column:
     return F.col("item_count").isNotNull()
 
 
+def _with_totals_before(attempts: DataFrame, any_long: bool, **values: Column) -> DataFrame:
+    """Add the sum of each named value over the search's earlier attempts."""
+    if not any_long:
+        in_order = Window.partitionBy("search_id").orderBy("page_offset", "attempt")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        sums = {name: or_zero(F.sum(value).over(earlier)) for name, value in values.items()}
+        return attempts.withColumns(sums)
+    attempts = attempts.withColumn("_place", F.struct("page_offset", "attempt"))
+    for name, value in values.items():
+        own = attempts.withColumn("_own", or_zero(value))
+        inclusive = running_total(own, "search_id", "_place", "_own", name)
+        attempts = inclusive.withColumn(name, F.col(name) - F.col("_own"))
+    return attempts.drop("_place", "_own")
+
+
 def _reachable_attempts(
     searches: DataFrame, responses: DataFrame, attempts: int, item_type: str, kinds: tuple[str, ...]
 ) -> DataFrame:
     """The attempts of a client that never has enough, with `page_no` and the items `held`."""
-    decoded = _decode(responses, item_type, kinds)
-    first_attempts = top_per(decoded, ("search_id", "page_offset"), ["seq"], attempts, "attempt")
+    page = ("search_id", "page_offset")
+    allowed = top_per(_decode(responses, item_type, kinds), page, ["seq"], attempts, "attempt")
     sized = searches.withColumn("page_size", clamp("batch_size", 1, MAX_PAGE_SIZE))
-    offset, page_size = F.col("page_offset"), F.col("page_size")
-    in_order = Window.partitionBy("search_id").orderBy("page_offset")
-    first_good = F.min(F.when(_is_good(), F.col("attempt"))).over(in_order.rangeBetween(0, 0))
-    earlier_pages = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    progress = {
-        "page_no": F.count_if("has_next").over(earlier_pages) + 1,
-        "held": or_zero(F.sum("item_count").over(earlier_pages)),
-    }
+    first_good = F.min(F.when(_is_good(), F.col("attempt"))).over(Window.partitionBy(*page))
+    made = (
+        _own_page(allowed.join(sized, "search_id"))
+        .where("page_offset >= 0 AND page_offset % page_size = 0")
+        .withColumn("first_good", first_good)
+        .where("first_good IS NULL OR attempt <= first_good")
+    )
+    any_long = not responses.where(F.col("page_offset") > _LONG_SEARCH_OFFSET).isEmpty()
+    links = F.col("has_next").cast("int")
+    # A page is reached if every page before it was good and linked onwards.
     return (
-        _own_page(first_attempts.join(sized, "search_id"))
-        .where((offset >= 0) & (offset % page_size == 0))
-        .withColumn("last_attempt", F.coalesce(first_good, F.lit(attempts)))
-        .where(F.col("attempt") <= F.col("last_attempt"))
-        .withColumns(progress)
-        .where(offset == (F.col("page_no") - 1) * page_size)
+        _with_totals_before(made, any_long, links=links, held=F.col("item_count"))
+        .where("page_offset = links * page_size")
+        .withColumn("page_no", F.col("links") + 1)
     )
 
 

@@ -91,6 +91,7 @@ def genre_shares(entries: DataFrame, genres: DataFrame) -> DataFrame:
             _streams_once(),
         )
     )
+    # By now a date has one row per genre, however many entries it had.
     week_total = F.sum("streams_once").over(Window.partitionBy("chart_date"))
     return (
         weekly.withColumn("share", F.try_divide("streams", week_total))

@@ -1,5 +1,7 @@
 """Streams of chart files and of chart rows."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ _INGESTED = (
 )
 
 
+def _credited_lines(files: DataFrame, credits: DataFrame) -> DataFrame:
+    lines = chart_files.good_lines(chart_files.usable_files(files))
+    return enrichment.attach_credits(lines, credits).select(*_INGESTED)
+
+
 def stream_chart_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -36,24 +43,21 @@ def stream_chart_ingest(
     data = Landing(spark, data_dir)
     job = output_folder(spark, out_dir) / "chart_ingest"
     known = enrichment.credits_with_artists(data["track_responses"], data["artist_responses"])
-    # Decoded once here, or every micro-batch would parse both logs again.
-    credits = materialize(known.drop("artist"))
-
-    def enriched(files: DataFrame) -> DataFrame:
-        lines = chart_files.good_lines(chart_files.usable_files(files))
-        return enrichment.attach_credits(lines, credits).select(*_INGESTED)
+    # Decoded when the first micro-batch needs it, and then shared by all the others.
+    credits = cache(lambda: materialize(known.drop("artist")))
 
     def store(files: DataFrame, number: int) -> None:
         concurrently(
             spark,
-            lambda: (job / "rows").save(f"batch={number}", enriched(files)),
+            lambda: (job / "rows").save(f"batch={number}", _credited_lines(files, credits())),
             lambda: (job / "quarantine").save(f"batch={number}", chart_files.rejected_input(files)),
         )
 
     finished = F.col("file_name").endswith(".csv")
     downloads = data.stream("chart_files", files_per_batch).where(finished)
     drain(downloads, job, store)
-    return (job / "rows").create().read(enriched(downloads).schema).select(*_INGESTED)
+    schema = _credited_lines(downloads, known).schema
+    return (job / "rows").create().read(schema).select(*_INGESTED)
 
 
 def _standings(weeks: DataFrame) -> DataFrame:

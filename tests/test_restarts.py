@@ -89,10 +89,12 @@ def test_the_weekly_run_redoes_only_unfinished_stages(spark, stocked, out):
 
 def test_the_weekly_run_starts_anew_when_a_correction_lands(spark, stocked, out):
     weekly_extract_run(spark, stocked.path, out)
-    stocked.add("chart_files", chart_file(chart_line("t7", 1), week_no=2, market="bb"))
+    stocked.add("chart_files", chart_file(chart_line("t7", 1), "junk", week_no=2, market="bb"))
     record = weekly_extract_run(spark, stocked.path, out)
     assert_meets_definition(weekly_extract_run, record, stocked.path)
     assert json_lines(out / "weekly" / "chart_features" / f"chart_date={week(2)}") == []
+    quarantine = spark.read.parquet(*map(str, data_files(out / "weekly" / "quarantine")))
+    assert values(quarantine, "text") == ["junk"]
 
 
 def test_the_weekly_run_fails_without_a_usable_file(spark, landing):

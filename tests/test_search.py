@@ -113,3 +113,18 @@ def test_the_catalog_matches_anywhere_in_a_long_name_but_not_scattered_letters(s
         (1, "t1"), (2, "t1"),
         (3, "t1"), (3, "t2"),
     ]
+
+
+def test_a_very_long_search_is_paged_like_any_other(spark, landing):
+    landing.add("search_requests", search(1, max_items=10**6), search(2, max_items=60))
+    retried = page(1, 21_000, [], status=429)
+    landing.add("search_responses", retried, *full_pages(1, 30_000, 50, failing=25_000))
+    landing.add("search_responses", *full_pages(2, 500, 50))
+    exported = jobs.search_raw_export(spark, landing.path)
+    assert values(exported, "search_id", "position", "item_id") == [
+        (search_id, position, f"i{position}")
+        for search_id, count in ((1, 25_000), (2, 100))
+        for position in range(count)
+    ]
+    audit = jobs.search_run_audit(spark, landing.path)
+    assert values(audit, "batches", "retries", "errors") == [(2, 0, ""), (500, 1, "501:HTTP 500")]
