@@ -67,14 +67,16 @@ def search_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.totals_by_type(*_search_log(spark, data_dir))
 
 
-def search_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_run_audit(
+    spark: SparkSession, data_dir: str, attempts: int = paging.PATIENT_ATTEMPTS
+) -> DataFrame:
     """Rebuild each search's run record from its responses: times, pages, retries and errors.
 
-    A page is tried up to four times. `retries` counts the rate-limited attempts, and `errors`
-    lists unexpected statuses as '<page>:HTTP <status>'.
+    A page is tried up to `attempts` times. `retries` counts the rate-limited attempts, and
+    `errors` lists unexpected statuses as '<page>:HTTP <status>'.
     """
     searches, responses = _search_log(spark, data_dir)
-    return paging.run_records(searches, paging.followed_attempts(searches, responses))
+    return paging.run_records(searches, paging.followed_attempts(searches, responses, attempts))
 
 
 def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,4 +89,5 @@ FEATURE_FIELDS = {"id": "string", **dict.fromkeys(AUDIO_FEATURES, "double"), "so
 # A JSON object with whatever fields it came with, for outputs that must keep undeclared ones.
 OPEN_OBJECT = "map<string, variant>"
 
-SEARCH_TYPES = ("track", "artist", "album")
+# What the service can be searched for. Results come under the type's name with an 's' added.
+SEARCH_TYPES = ("track", "artist", "album", "playlist", "show", "episode", "audiobook")

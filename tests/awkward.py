@@ -240,7 +240,7 @@ class AwkwardData:
                 number * 3,
                 collection_id=self.one_of(1, 1, 2, -3),
                 query_text=self.one_of("one", "One", "two"),
-                search_type=self.one_of("track", "track", "artist", "album"),
+                search_type=self.one_of("track", "track", "track", "artist", "album", "playlist"),
                 market=self.one_of("AA", "aa", "Bb", "D4", "zz"),
                 batch_size=self.one_of(-1, 0, 2, 3, 3, 50, 80),
                 max_items=self.one_of(0, -1, 1, 5, 6, 120, 120, 2000),
@@ -257,7 +257,7 @@ class AwkwardData:
 
         def attempt(offset: int) -> dict:
             ids = (*TRACKS[:9], "new1", "new2", "new3", "")
-            items = self.some(lambda: getattr(self, kind)(self.one_of(*ids)), 5)
+            items = self.some(lambda: getattr(self, kind, self.album)(self.one_of(*ids)), 5)
             contents = self.sparse(items=items, next="", total=self.one_of(0, 4, 300))
             key = self.mostly(kind, kind, kind, "playlist") + "s"
             place = {"search_id": request["search_id"], "page_offset": offset}
