@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,24 @@ def stored(spark, folder) -> pd.DataFrame:
     return spark.read.parquet(str(folder)).toPandas()
 
 
-def test_hit_probabilities_rank_and_calibrate_well(spark, sample, out):
-    scored = prediction.hit_prediction(spark, sample, out).toPandas()
+@pytest.fixture(scope="module")
+def on_sample(spark, sample, tmp_path_factory):
+    """The result and output folder of each model job on the sample, all trained side by side."""
+
+    def run(name: str, out: Path) -> tuple[pd.DataFrame, Path]:
+        options = {} if name == "hit_drivers" else {"out_dir": out}
+        return JOBS[name](spark, sample, **options).toPandas(), out
+
+    names = (
+        "hit_prediction", "hit_model_backtest", "hit_weekly_scoring", "hit_drivers",
+        "next_week_forecast",
+    )
+    runs = [partial(run, name, tmp_path_factory.mktemp(name)) for name in names]
+    return dict(zip(names, concurrently(spark, *runs)))
+
+
+def test_hit_probabilities_rank_and_calibrate_well(spark, on_sample):
+    scored, out = on_sample["hit_prediction"]
     examples = stored(spark, out / "hit_training_set")
     assert len(scored) == (examples.chart_date >= date(2025, 9, 1)).sum()
     area = area_under_roc(scored.label, scored.probability)
@@ -42,7 +59,7 @@ def test_hit_probabilities_rank_and_calibrate_well(spark, sample, out):
     assert PipelineModel.load(str(out / "hit_model_2025-09-01")).stages
 
 
-def test_later_charts_change_no_prediction(spark, sample, tmp_path):
+def test_later_charts_change_no_prediction(spark, sample, on_sample, tmp_path):
     last_kept = date(2025, 10, 16)
     data, changed = Landing(spark, sample), tmp_path / "changed"
     later = F.col("chart_date") > last_kept
@@ -53,19 +70,20 @@ def test_later_charts_change_no_prediction(spark, sample, tmp_path):
     data["chart_rows"].withColumns(upended).write.parquet(str(changed / "chart_rows.parquet"))
     data["feature_responses"].write.parquet(str(changed / "feature_responses.parquet"))
 
-    def predicted(job, folder) -> np.ndarray:
-        rows = job(spark, str(folder)).where(~later).orderBy(*ENTRY).toPandas()
-        return rows.iloc[:, -1].to_numpy()
+    def predicted(rows: pd.DataFrame) -> np.ndarray:
+        return rows[rows.chart_date <= last_kept].sort_values(list(ENTRY)).iloc[:, -1].to_numpy()
 
-    for job in (prediction.hit_prediction, prediction.next_week_forecast):
-        runs = (partial(predicted, job, folder) for folder in (sample, changed))
-        before, after = concurrently(spark, *runs)
+    names = ("hit_prediction", "next_week_forecast")
+    reruns = concurrently(spark, *(partial(JOBS[name], spark, str(changed)) for name in names))
+    for name, rerun in zip(names, reruns):
+        before, after = predicted(on_sample[name][0]), predicted(rerun.toPandas())
         assert len(before) > 1000
         np.testing.assert_allclose(after, before, rtol=1e-5)
 
 
-def test_the_backtest_can_be_recomputed_from_what_it_wrote(spark, sample, out):
-    report = prediction.hit_model_backtest(spark, sample, out).toPandas().set_index("cutoff")
+def test_the_backtest_can_be_recomputed_from_what_it_wrote(spark, on_sample):
+    report, out = on_sample["hit_model_backtest"]
+    report = report.set_index("cutoff")
     examples = stored(spark, out / "hit_training_set")
     scores = stored(spark, out / "hit_backtest_scores")
     assert sorted(report.index) == [date(2025, month, 1) for month in range(7, 12)]
@@ -89,8 +107,8 @@ def test_a_backtest_month_has_no_model_score_unless_training_had_both_labels(spa
     ]
 
 
-def test_the_watch_list_comes_from_the_saved_model_and_is_replaced(spark, sample, out):
-    prediction.hit_weekly_scoring(spark, sample, out)
+def test_the_watch_list_comes_from_the_saved_model_and_is_replaced(spark, sample, on_sample):
+    _, out = on_sample["hit_weekly_scoring"]
     listed = prediction.hit_watch_list(spark, sample, out).toPandas()
     data = Landing(spark, sample)
     archive = data["chart_rows"]
@@ -106,8 +124,8 @@ def test_the_watch_list_comes_from_the_saved_model_and_is_replaced(spark, sample
     assert near.probability.mean() > far.probability.mean()
 
 
-def test_contributions_add_up_to_each_prediction(spark, sample):
-    explained = prediction.hit_drivers(spark, sample).toPandas()
+def test_contributions_add_up_to_each_prediction(on_sample):
+    explained, _ = on_sample["hit_drivers"]
     overall, tracks = (explained[explained.scope == scope] for scope in ("overall", "track"))
     assert set(overall.feature_group) == {"chart", "artist", "audio"}
     strongest = overall.set_index("importance").loc[1]
@@ -142,8 +160,8 @@ def test_the_debut_model_finds_a_planted_signal(spark, landing, out):
     assert stored(spark, out / "debut_prediction_accuracy").model_auc[0] == pytest.approx(area)
 
 
-def test_the_forecast_beats_repeating_this_week(spark, sample, out):
-    rows = prediction.next_week_forecast(spark, sample, out).toPandas()
+def test_the_forecast_beats_repeating_this_week(spark, on_sample):
+    rows, out = on_sample["next_week_forecast"]
     assert np.isfinite(np.log(rows.forecast)).all() and rows.actual_next.isna().any()
     model = np.log(rows.forecast / rows.actual_next).abs().mean()
     repeat = np.log(rows.streams / rows.actual_next).abs().mean()
