@@ -1,6 +1,6 @@
 """Graph algorithms as joins and aggregations. No step gathers the neighbours of a node."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
@@ -85,32 +85,35 @@ def partner_counts(memberships: DataFrame) -> DataFrame:
 
 
 def group_pagerank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """PageRank where the weight between two nodes is the number of groups that hold both.
+    """PageRank where two nodes are linked by the summed `strength` of the groups that hold both.
 
-    `memberships` is as in `partner_counts`. Returns each `node` with its total `weight` and its
-    `score`. Scores flow through the groups instead of along pairs: every member pays into its
-    group and receives what the others paid, which is linear in the memberships. Nodes without
-    partners spread their score over all nodes; they all have the same score, so a formula
-    follows it from one iteration to the next without a pass over the data.
+    `memberships` is as in `partner_counts`, with each group's `strength`. Returns each `node` with
+    its total `weight` and its `score`.
+
+    Scores flow through the groups instead of along pairs: every member pays into its group and
+    receives what the others paid, which is linear in the memberships. Nodes without partners
+    spread their score over all nodes. They all have the same score, so a formula follows it from
+    one iteration to the next without a pass over the data.
     """
-    nodes = materialize(memberships.groupBy("node").agg(F.sum(F.col("size") - 1).alias("weight")))
+    weight = F.sum((F.col("size") - 1) * F.col("strength"))
+    nodes = materialize(memberships.groupBy("node").agg(weight.alias("weight")))
     count, loners = nodes.agg(F.count("*"), F.count_if(F.col("weight") == 0)).first()
     count = max(count, 1)
-    shared = memberships.where(F.col("size") > 1).select("group", "node")
+    shared = memberships.where(F.col("size") > 1).select("group", "strength", "node")
     members = materialize(lookup_join(shared, nodes, "node"))
 
     base = 1 / count
     scores = nodes.where(F.col("weight") > 0).withColumn("score", F.lit(base))
-    from_others = F.sum("paid").over(Window.partitionBy("group")) - F.col("paid")
+    received = F.expr("strength * (sum(paid) OVER (PARTITION BY group) - paid)")
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
         base = (1 - damping + damping * loners * base) / count
-        payments = scores.select("node", (F.col("score") / F.col("weight")).alias("paid"))
+        payments = scores.selectExpr("node", "score / weight AS paid")
         scores = (
             lookup_join(members, payments, "node", "inner")
-            .withColumn("received", from_others)
+            .withColumn("received", received)
             .groupBy("node", "weight")
             .agg((base + damping * F.sum("received")).alias("score"))
         )
-    return nodes.join(scores, ["node", "weight"], "left").fillna(base, "score")
+    return scores.unionByName(nodes.where(F.col("weight") == 0).withColumn("score", F.lit(base)))

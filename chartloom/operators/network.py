@@ -12,9 +12,15 @@ from chartloom.schemas import CAREER
 from chartloom.storage.workspace import materialize
 
 
-def _memberships(groups: DataFrame) -> DataFrame:
-    sized = groups.withColumn("size", F.array_size("artist_ids"))
-    return materialize(sized.select("group", "size", F.explode("artist_ids").alias("node")))
+def _memberships(tracks: DataFrame) -> DataFrame:
+    """One row per artist and distinct line-up, however many tracks that line-up recorded."""
+    line_ups = tracks.groupBy(F.sort_array("artist_ids").alias("line_up")).agg(
+        *named(group=F.min("track_id"), strength=F.count("*"))
+    )
+    members = named(size=F.array_size("line_up"), anchor=F.get("line_up", 0))
+    return materialize(
+        line_ups.select("group", "strength", *members, F.explode("line_up").alias("node"))
+    )
 
 
 def collaborations(entries: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -52,11 +58,9 @@ def collaborations(entries: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def circles(tracks: DataFrame) -> DataFrame:
     """Each credited artist's circle of direct and indirect partners. `tracks` has `artist_ids`."""
-    line_ups = tracks.groupBy(F.sort_array("artist_ids").alias("artist_ids"))
-    memberships = _memberships(line_ups.agg(F.min("track_id").alias("group")))
+    memberships = _memberships(tracks)
     # Linking each member to one member of the line-up connects it as well as all its pairs would.
-    anchors = memberships.groupBy("group").agg(F.min("node").alias("anchor"))
-    edges = lookup_join(memberships, anchors, "group").select("node", "anchor")
+    edges = memberships.select("node", "anchor")
     artists = connected_components(edges).join(partner_counts(memberships), "node")
     return artists.select(
         *named(artist_id="node", circle_id="component", circle_size="size"), "partners"
@@ -65,8 +69,7 @@ def circles(tracks: DataFrame) -> DataFrame:
 
 def influence(tracks: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each credited artist's PageRank, weighted by joint tracks. `tracks` has `artist_ids`."""
-    memberships = _memberships(tracks.withColumnRenamed("track_id", "group"))
-    scores = group_pagerank(memberships, iterations, damping)
+    scores = group_pagerank(_memberships(tracks), iterations, damping)
     return scores.select(*named(artist_id="node", joint_credits="weight", influence="score"))
 
 

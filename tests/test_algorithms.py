@@ -23,8 +23,13 @@ def draw():
 
 
 def memberships(spark, groups):
-    rows = [(number, len(group), node) for number, group in enumerate(groups) for node in group]
-    return spark.createDataFrame(rows, "group int, size int, node int")
+    distinct = Counter(map(frozenset, groups))
+    rows = [
+        (number, len(group), distinct[group], node)
+        for number, group in enumerate(distinct)
+        for node in group
+    ]
+    return spark.createDataFrame(rows, "group int, size int, strength int, node int")
 
 
 def test_running_totals_carry_across_blocks(spark, draw):
@@ -81,6 +86,7 @@ def test_partners_are_counted_without_pairing_up_a_huge_group(spark, draw):
 
 def test_pagerank_through_groups_equals_the_matrix_form(spark, draw):
     groups = [*(draw.sample(range(15), draw.randint(2, 5)) for _ in range(12)), *zip(range(20))]
+    groups += groups[:3] * 2
     weights = np.zeros((20, 20))
     for a, b in (pair for group in groups for pair in itertools.permutations(group, 2)):
         weights[a, b] += 1
