@@ -18,7 +18,16 @@ from chartloom.storage.folder import Folder
 from chartloom.storage.keyed_table import KeyedTable
 from tests.compare import assert_meets_definition, assert_same_table, values
 from tests.faults import data_files, json_lines, stopping_at
-from tests.landing import answer, chart_file, chart_line, chart_row, feature_batch, track, week
+from tests.landing import (
+    LandingFolder,
+    answer,
+    chart_file,
+    chart_line,
+    chart_row,
+    feature_batch,
+    track,
+    week,
+)
 
 
 @pytest.fixture
@@ -97,6 +106,31 @@ def test_the_weekly_run_starts_anew_when_a_correction_lands(spark, stocked, out)
     assert values(quarantine, "text") == ["junk"]
 
 
+def test_a_later_run_for_another_market_leaves_written_lines_as_they_are(spark, tmp_path, out):
+    artist = {"id": "a1", "name": "Sơn", "followers": None, "tour": {"stops": [1, 2.5, None]}}
+    record = {"id": "t1", "tempo": 0.1 + 0.2, "time_signature": None}
+
+    def lines_after_run_for(market: str) -> list[dict]:
+        landing = LandingFolder(tmp_path / market)
+        landing.add("chart_files", chart_file(chart_line("t1", 1), market=market))
+        landing.add("track_responses", answer(track("t1", "a1")))
+        landing.add("artist_responses", answer(artist))
+        landing.add("feature_responses", feature_batch(record))
+        assert values(weekly_extract_run(spark, landing.path, out), "market") == [market]
+        outputs = ("track_info", "chart_features", "chart_artists")
+        return [line for name in outputs for line in json_lines(out / "weekly" / name)]
+
+    first, second = lines_after_run_for("aa"), lines_after_run_for("bb")
+    assert len(second) == 6 and [line for line in second if line["market"] == "aa"] == first
+
+
+def test_a_correction_without_any_track_empties_its_week_of_trends(spark, landing, out):
+    landing.add("chart_rows", chart_row("t1", 1, 0), chart_row("t1", 1, 1))
+    landing.add("chart_files", chart_file("1,,,,,,,,"))
+    refreshed = trend_mart_refresh(spark, landing.path, out)
+    assert values(refreshed, "chart_date", "stream_growth", "from_file") == [(week(1), None, False)]
+
+
 def test_the_weekly_run_fails_without_a_usable_file(spark, landing):
     landing.add("chart_files", chart_file())
     with pytest.raises(NoUsableChartFile):
