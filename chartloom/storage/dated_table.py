@@ -69,6 +69,8 @@ class DatedTable:
     def replace_charts(self, rows: DataFrame, charts: DataFrame) -> None:
         """Store `rows` in place of the market weeks in `charts`; other markets keep their rows.
 
+        All `rows` must belong to those weeks.
+
         Swapping a date's folder is not atomic, and that folder holds the only copy of the other
         markets. The new content is therefore staged first, and the next write to the table
         publishes it again if this one stops half way.
@@ -89,7 +91,9 @@ class DatedTable:
 
     @property
     def _rewrites(self) -> Folder:
-        return self.folder / "_rewrites"
+        """Beside the table, where no reader of the table's own folder comes across it."""
+        parent, _, name = self.folder.path.rstrip("/").rpartition("/")
+        return Folder(self.folder.spark, parent or ".") / "_rewrites" / name
 
     def _finish_interrupted_rewrites(self) -> None:
         for stage in (self._rewrites / name for name in self._rewrites.names()):
