@@ -93,6 +93,24 @@ def _originals(suspected: DataFrame) -> DataFrame:
     )
 
 
+def _without_copies(docs: DataFrame, window: int, min_lines: int) -> DataFrame:
+    """The enclosed documents with their `n_lines`, the chunks that are `copies` and the new `text`."""
+    suspected = (
+        enclose(docs, key=document_key())
+        .join(_suspects(line_chunks(docs, window, min_lines)), "key", "left")
+        # A generator's output is computed once, where a plain column would be inlined per chunk.
+        .select("*", F.explode(F.array(_lines("row.text"))).alias("lines"))
+    )
+    copies = F.array_except(F.coalesce("suspects", F.array()), F.coalesce("originals", F.array()))
+    marked = suspected.join(_originals(suspected), "key", "left").withColumns(
+        {"copies": F.sort_array(copies), "n_lines": F.coalesce(F.array_size("lines"), F.lit(0))}
+    )
+    starts, ends = F.array_prepend("copies.end", 0), F.array_append("copies.start", F.col("n_lines"))
+    shortened = F.concat_ws("\n", F.flatten(F.zip_with(starts, ends, _lines_between)))
+    text = F.when(F.size("copies") > 0, shortened).otherwise(F.col("row.text"))
+    return marked.withColumn("text", text)
+
+
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
     """Remove from `text` every multi-line chunk whose exact bytes occur earlier in the corpus.
 
@@ -104,26 +122,17 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
     recur. A null text stays null and has no lines; a text that loses all its lines becomes empty.
     The rows of a document listed twice are treated alike, and do not count as copies of each other.
     """
-    suspected = (
-        enclose(docs, key=document_key())
-        .join(_suspects(line_chunks(docs, window, min_lines)), "key", "left")
-        # A generator's output is computed once, where a plain column would be inlined per chunk.
-        .select("*", F.explode(F.array(_lines("row.text"))).alias("lines"))
-    )
-    copies = F.array_except(F.coalesce("suspects", F.array()), F.coalesce("originals", F.array()))
-    marked = suspected.join(_originals(suspected), "key", "left").withColumn(
-        "copies", F.sort_array(copies)
-    )
-    n_lines = F.coalesce(F.array_size("lines"), F.lit(0))
-    kept = F.zip_with(
-        F.array_prepend("copies.end", 0), F.array_append("copies.start", n_lines), _lines_between
-    )
-    shortened = F.concat_ws("\n", F.flatten(kept))
     removed = F.aggregate("copies", F.lit(0), lambda n, chunk: n + chunk["end"] - chunk["start"])
     return disclose(
-        marked,
-        text=F.when(F.size("copies") > 0, shortened).otherwise(F.col("row.text")),
-        n_lines=n_lines.cast("long"),
+        _without_copies(docs, window, min_lines),
+        text="text",
+        n_lines=F.col("n_lines").cast("long"),
         removed_lines=removed.cast("long"),
         removed_chunks=F.size("copies").cast("long"),
     )
+
+
+def drop_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
+    """Like `remove_repeated_chunks`, but without counts and without the documents it leaves blank."""
+    cleaned = _without_copies(docs, window, min_lines)
+    return disclose(cleaned.where((F.size("copies") == 0) | F.col("text").rlike(r"\S")), text="text")

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from chartloom.functions import named
 from chartloom.llm.decontamination import find_contamination
+from chartloom.llm.language import LanguageNetwork, identify_language, train_language_network
 from chartloom.llm.line_dedup import remove_repeated_chunks
+from chartloom.llm.near_dedup import near_duplicate_classes
+from chartloom.llm.neighbors import nearest_neighbors
 from chartloom.llm.packing import pack_pieces
+from chartloom.llm.pii import find_personal_data, label_by_rules, train_span_tagger
+from chartloom.llm.pii_rules import KINDS
+from chartloom.llm.ppm import score_texts
 from chartloom.llm.sharding import assign_shards
 from chartloom.llm.tokens import token_pieces
+from chartloom.llm.toxicity import score_toxicity, train_on_flags
 from chartloom.storage.workspace import materialize
 
 
@@ -25,6 +32,24 @@ def _digest(parts: Column | str) -> Column:
     return F.sha2(F.concat_ws(",", parts), 256)
 
 
+def _held_out(folds: int) -> Column:
+    """Whether a document is in the fold that no model learns from, by the checksum of its id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
+
+
+def corpus_language_network(docs: DataFrame) -> LanguageNetwork:
+    """The network learned from the labelled documents, a quarter of them held out."""
+    return train_language_network(docs.where(~_held_out(4)))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. Those `held_out` of training show how well that works."""
+    docs = read_table(spark, data_dir, "documents")
+    return identify_language(docs.select("doc_id", "text"), corpus_language_network(docs)).select(
+        "doc_id", _held_out(4).alias("held_out"), "lang_pred", "score"
+    )
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into 16 shards of equal row counts, each with the corpus's mix of sources.
 
@@ -66,6 +91,38 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its expected severity, from 0 (harmless) over 1 (mild) to 2 (severe)."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_on_flags(docs, read_table(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's e-mail and IP addresses and card and phone numbers as kind:start:end.
+
+    The counts and `base_sha256` cover what the strict rules find; `spans` adds what the network
+    finds besides.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    tagger = train_span_tagger(label_by_rules(docs))
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end))")
+
+    counts = (f"bigint(size(filter(rule_spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS)
+    return find_personal_data(docs, tagger).select(
+        "doc_id",
+        *map(F.expr, counts),
+        *named(base_sha256=_digest(listed("rule_spans")), spans=F.concat_ws(",", listed("spans"))),
+    )
+
+
+def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 vectors of largest inner product for every twentieth vector."""
+    return nearest_neighbors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents goes in sequences of 1,024 tokens."""
     return pack_pieces(token_pieces(docs, keep_ids=False))
@@ -74,3 +131,14 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 1,024 tokens as minimum bin slack finds."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
+def partial_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a byte model and by a unigram baseline, a seventh of them held out."""
+    scored = score_texts(read_table(spark, data_dir, "documents"), ~_held_out(7))
+    return scored.withColumn("trains", ~F.col("trains")).withColumnRenamed("trains", "held_out")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of those whose five-word shingles align with it by 0.8 or more."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))

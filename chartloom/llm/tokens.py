@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 import zlib
 from pathlib import Path
 
@@ -17,75 +18,82 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ID = np.dtype("<u4")
 _SLICE_BYTES = 4 << 20
-_MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 150
+_MEMO_BYTES = 32 << 20
+_WORDS_PER_CALL = 4096
 
 # The bytes with which a Unicode white space character can begin.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_CUT_BEFORE, _CUT_BETWEEN = 1, 2
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether the tokenizer starts afresh at each space before a word, as byte-level ones do."""
-    splitter = definition["pre_tokenizer"] or {}
-    plain_tokens = not any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"]
-        for token in definition["added_tokens"]
-    )
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and plain_tokens
-    )
+def safe_cuts(definition: dict) -> np.ndarray:
+    """For each pair of bytes, whether a text can be cut before or between them with no effect.
 
-
-def word_openers(definition: str) -> np.ndarray:
-    """For each byte, whether cutting a text before a space followed by it leaves the ids alone."""
-    parsed = json.loads(definition)
-    openers = np.full(256, _splits_at_spaces(parsed))
-    openers[_SPACE_LEADS + [token["content"].encode()[0] for token in parsed["added_tokens"]]] = False
-    return openers
+    A byte-level tokenizer starts afresh at the white space before a word, after that white space
+    unless it is a blank, and after a word's last letter. For other tokenizers no cut is known safe.
+    """
+    cuts = np.zeros((256, 256), np.uint8)
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    specials = [token["content"].encode() for token in added]
+    if (
+        definition["normalizer"]
+        or splitter.get("type") != "ByteLevel"
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(special.split() != [special] for special in specials)
+    ):
+        return cuts
+    openers = np.setdiff1d(range(256), _SPACE_LEADS + [special[0] for special in specials])
+    letters = list(string.ascii_letters.encode())
+    cuts[ord(" "), openers] = _CUT_BEFORE
+    cuts[ord("\n"), openers] = _CUT_BEFORE | _CUT_BETWEEN
+    cuts[np.ix_(letters, np.setdiff1d(range(128), letters))] = _CUT_BETWEEN
+    for special in specials:
+        cuts[list(special[:-1]), list(special[1:])] = 0
+    return cuts
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids, but asks it only once for each distinct word."""
+    """Gives exactly the tokenizer's ids, but remembers words instead of asking for them again."""
 
-    def __init__(self, definition: str, openers: np.ndarray):
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._openers = openers
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, words))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            word = words[place]
-            (encoding,) = self._tokenizer.encode_batch_fast([word], add_special_tokens=False)
-            found[place] = self._memo[word] = np.array(encoding.ids, _ID).tobytes()
-            self._memo_bytes += _MEMO_ENTRY_BYTES + len(word) + len(found[place])
-        return found
+        self._cuts = safe_cuts(json.loads(definition)).ravel()
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in the memo, which learns those it lacks."""
+        known = len(self._words)
+        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            # Common words are met early, so the later half is the one to forget.
+            known //= 2
+            self._words, self._ids = self._words[:known], self._ids[:known]
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words, learned = numbered.dictionary, []
+        for first in range(known, len(self._words), _WORDS_PER_CALL):
+            unknown = self._words[first : first + _WORDS_PER_CALL].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
+            learned.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        return numbered.indices.to_numpy()[known:]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids."""
         data, bounds = utf8(texts)
+        allowed = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[self._openers[data[spaces + 1]]]] = True
+        is_cut[:-2] = allowed & _CUT_BEFORE
+        is_cut[1:-1] |= allowed >= _CUT_BETWEEN
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        ).dictionary_encode()
-        packed, known = utf8(pa.array(self._ids_of(words.dictionary.to_pylist()), pa.binary()))
-        known, uses = known // _ID.itemsize, words.indices.to_numpy()
-        counts = np.diff(known)[uses]
-        ids = packed.view(_ID)[ranges(known[uses], counts)]
-        return ids, bounds_of(counts)[np.searchsorted(cuts, bounds)]
+        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+        places = self._look_up(pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers))
+        found = self._ids.take(places)
+        return found.values.to_numpy(), found.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
 
 def _pieces(ids: np.ndarray, bounds: np.ndarray, capacity: int, keep_ids: bool) -> pa.Array:
@@ -126,15 +134,17 @@ def token_pieces(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = path.read_text("utf-8")
-    openers = word_openers(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
 
     def make_kernel():
-        encoder = Encoder(definition, openers)
+        # A worker keeps its copy of a broadcast value, so its tasks share one encoder's memo.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
 
         def cut(texts: pa.Array) -> pa.Array:
             ids, bounds = encoder.encode(texts)
-            ended = np.insert(ids, bounds[1:], end_id)
+            ended = np.insert(ids, bounds[1:], end_id).astype(_ID, copy=False)
             return _pieces(ended, bounds + np.arange(len(bounds)), capacity, keep_ids)
 
         return cut
