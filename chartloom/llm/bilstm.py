@@ -13,6 +13,7 @@ import numpy as np
 from chartloom.llm.crf import crf_gradients
 from chartloom.llm.learning import Weights
 
+_FLOORS = np.array([0, 0, 0, -1], np.float32)[:, None, None, None]
 # Training pretends that a saturated gate keeps this slope, so that it can come back into play.
 _LEAK = 0.05
 
@@ -41,15 +42,16 @@ def _steps(weights: Weights, symbols: np.ndarray) -> Iterator[tuple[np.ndarray,
     units = weights["input"].shape[-1]
     tables = weights["input"].reshape(4, -1, units)
     cell = hidden = np.zeros((2, symbols.shape[1], units), tables.dtype)
+    # NumPy compares with whole arrays much faster than with single numbers.
+    ceiling = np.ones((4, *cell.shape), cell.dtype)
+    floor = ceiling * _FLOORS
     for rows in _input_rows(weights, symbols):
         gates = hidden @ weights["recurrent"]
         gates += tables.take(rows, axis=1)
-        np.minimum(gates, 1, out=gates)
-        np.maximum(gates[:3], 0, out=gates[:3])
-        np.maximum(gates[3], -1, out=gates[3])
+        np.maximum(np.minimum(gates, ceiling, out=gates), floor, out=gates)
         cell = gates[1] * cell
         cell += gates[0] * gates[3]
-        np.maximum(np.minimum(cell, 1, out=cell), -1, out=cell)
+        np.maximum(np.minimum(cell, ceiling[3], out=cell), floor[3], out=cell)
         hidden = gates[2] * cell
         yield gates, cell, hidden
 
@@ -73,8 +75,7 @@ def gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray, leak=_LEA
     step_error = np.stack([error, error[::-1]], axis=1)
     from_scores = step_error @ weights["output"].mT
 
-    floors = np.array([0, 0, 0, -1])[:, None, None, None]
-    gate_error = np.where((gates > floors) & (gates < 1), 1, leak).astype(gates.dtype)
+    gate_error = np.where((gates > _FLOORS) & (gates < 1), 1, leak).astype(gates.dtype)
     cell_slope = np.where(np.abs(cells) < 1, 1, leak).astype(gates.dtype)
     earlier_cells = np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
     gate_error *= np.stack([gates[:, 3], earlier_cells, cells, gates[:, 0]], axis=1)

@@ -1,8 +1,10 @@
 """A linear-chain conditional random field over batches of equally long windows.
 
-Emission scores are position x window x tag, and tag 0 means outside any span.
+Emission scores are position x window x tag.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 from chartloom.llm.learning import softmax
@@ -30,28 +32,12 @@ def crf_gradients(
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best path of tags through each window, as position x window."""
-    best = emissions.copy()
-    for position in range(1, len(best)):
-        best[position] += (best[position - 1].T[:, :, None] + transitions[:, None]).max(axis=0)
-    tags = np.empty(best.shape[:2], np.uint8)
-    tags[-1] = best[-1].argmax(axis=-1)
-    for position in range(len(best) - 2, -1, -1):
-        tags[position] = (best[position] + transitions.T[tags[position + 1]]).argmax(axis=-1)
-    return tags
-
-
-def decode(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The result of `viterbi`, without a search where no span can beat staying outside.
-
-    A span gains at most `bonus` a position from its transitions, so in a window where every other
-    tag trails tag 0 by more than that everywhere, the best path has no span.
-    """
-    gains = transitions - transitions[0, 0]
-    enter, leave = max(gains[0, 1:].max(), 0), max(gains[1:, 0].max(), 0)
-    bonus = max(gains[1:, 1:].max(), enter + leave)
-    leads = [(emissions[..., tag] - emissions[..., 0]).max(axis=0) for tag in range(1, len(gains))]
-    open_windows = np.flatnonzero(np.max(leads, axis=0) + bonus >= 0)
-    tags = np.zeros(emissions.shape[:2], np.uint8)
-    if len(open_windows):
-        tags[:, open_windows] = viterbi(emissions[:, open_windows], transitions)
+    best = emissions.transpose(0, 2, 1).copy()
+    for before, here in pairwise(best):
+        here += (before[:, None] + transitions[:, :, None]).max(axis=0)
+    tags = np.empty(emissions.shape[:2], np.uint8)
+    tags[-1] = best[-1].argmax(axis=0)
+    for position in reversed(range(len(best) - 1)):
+        onward = transitions.take(tags[position + 1], axis=1)
+        tags[position] = (best[position] + onward).argmax(axis=0)
     return tags

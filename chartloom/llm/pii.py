@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from chartloom.llm import bilstm
 from chartloom.llm.batches import bounds_of, map_texts, text_or_empty, utf8, windows
-from chartloom.llm.crf import decode
+from chartloom.llm.crf import viterbi
 from chartloom.llm.learning import Weights, adam
-from chartloom.llm.pii_rules import KINDS, Span, rule_spans
+from chartloom.llm.pii_rules import KINDS, Span, is_possible, rule_spans
 from chartloom.llm.rows import uniform, with_fields
 
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -74,7 +74,7 @@ class SpanTagger:
     def _tags(self, rows: np.ndarray) -> np.ndarray:
         batches = np.split(rows, range(_WINDOWS_PER_BATCH, len(rows), _WINDOWS_PER_BATCH))
         scores = np.hstack([bilstm.emissions(self.weights, batch.T) for batch in batches])
-        return decode(scores, self.weights["transitions"]).T
+        return viterbi(scores, self.weights["transitions"]).T
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each whole text.
@@ -175,26 +175,27 @@ def train_span_tagger(
     return SpanTagger(weights)
 
 
-def _with_further(certain: list[Span], tagged: list[Span]) -> list[Span]:
-    """The certain spans and the tagged ones that overlap none of them, by kind and start."""
+def _findings(text: str, tagged: list[Span]) -> tuple[list[Span], list[Span]]:
+    """The rules' spans, and those with the possible tagged ones that overlap none of them."""
+    certain = rule_spans(text)
     if not tagged:
-        return certain
-    taken = np.zeros(tagged[-1].end, bool)
+        return certain, certain
+    taken = np.zeros(len(text), bool)
     for span in certain:
         taken[span.start : span.end] = True
-    further = [span for span in tagged if not taken[span.start : span.end].any()]
-    return sorted(certain + further, key=lambda span: (KINDS.index(span.kind), span.start))
+    further = [s for s in tagged if not taken[s.start : s.end].any() and is_possible(s, text)]
+    return certain, sorted(certain + further, key=lambda span: (KINDS.index(span.kind), span.start))
 
 
 def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     """Add the `rule_spans` of each whole text, and as `spans` those together with the tagger's.
 
+    A tagged span is dropped if it cannot be real, such as a card number with a wrong check digit.
     Spans are in code points and ordered by kind, then start. Null and empty texts have none.
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        both = zip(map(rule_spans, texts.to_pylist()), tagger.find(texts))
-        return pa.array([(rules, _with_further(rules, tagged)) for rules, tagged in both], _FINDINGS)
+        return pa.array(list(map(_findings, texts.to_pylist(), tagger.find(texts))), _FINDINGS)
 
     return with_fields(docs, map_texts(lambda: find, f"rule_spans {_SPANS}, spans {_SPANS}"))
 
@@ -216,7 +217,7 @@ def mask_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
     def mask(texts: pa.Array) -> pa.Array:
         both = zip(texts.to_pylist(), tagger.find(texts))
-        return pa.array([_masked(text, rule_spans(text) + tagged) for text, tagged in both])
+        return pa.array([_masked(text, _findings(text, tagged)[1]) for text, tagged in both])
 
     masked = F.when(F.col("text").isNotNull(), map_texts(lambda: mask, "string"))
     return with_fields(docs, F.struct(masked.alias("text")))

@@ -13,6 +13,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_SPELLED_EMAIL = re.compile(r"\w ?(?:@|[\[(]at[\])]) ?[\w-]++\.\w", re.IGNORECASE)
 _DIGIT = re.compile("[0-9]")
 
 
@@ -39,10 +40,10 @@ def _is_ip(found: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
-def _is_card(found: str) -> bool:
+def _is_card(found: str, fewest_digits: int = 16) -> bool:
     digits = [int(digit) for digit in reversed(_DIGIT.findall(found))]
     luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
+    return fewest_digits <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
 def _is_phone(found: str) -> bool:
@@ -63,3 +64,20 @@ def rule_spans(text: str) -> list[Span]:
         for kind, pattern, passes in _NUMBERS:
             spans += [Span(kind, *found.span()) for found in pattern.finditer(text) if passes(found[0])]
     return spans
+
+
+def is_possible(span: Span, text: str) -> bool:
+    """Whether a span that was found by its looks could be real: checks a network cannot learn."""
+    found = text[span.start : span.end]
+    neighbours = text[max(span.start - 1, 0) : span.start] + text[span.end : span.end + 1]
+    if any(map(str.isalnum, neighbours)):
+        return False
+    match span.kind:
+        case "email":
+            return _SPELLED_EMAIL.search(found) is not None
+        case "ip":
+            parts = re.findall("[0-9]+", found)
+            return len(parts) == 4 and found.count(".") == 3 and _is_ip(".".join(parts))
+        case "card":
+            return _is_card(found, fewest_digits=13)
+    return _is_phone(found)

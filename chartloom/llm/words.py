@@ -36,13 +36,9 @@ class Words:
     def _read(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return self._eight_bytes[starts] & _FIRST_BYTES[np.minimum(counts, 8)]
 
-    def stem_hashes(self, size: int) -> np.ndarray:
-        """A hash of each word's first `size` bytes, up to 8. A shorter word keeps its own hash."""
-        return mix(self._read(self._starts, np.minimum(self._lengths, size)))
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""
-        hashes = self.stem_hashes(8)
+        hashes = mix(self._read(self._starts, self._lengths))
         long = np.flatnonzero(self._lengths > 8)
         counts = (self._lengths[long] - 1) // 8
         owners, offsets = np.repeat(long, counts), 8 * ranges(np.ones_like(counts), counts)
