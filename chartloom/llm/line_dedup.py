@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.rows import disclose, document_key, enclose
+from chartloom.operators.joins import lookup_join
 
 _HASH_MODULUS = (1 << 31) - 1
 _HASH_BASE = 1_000_003
@@ -73,7 +74,7 @@ def _suspects(chunks: DataFrame) -> DataFrame:
     )
     repeated = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
     return (
-        fingerprints.join(repeated.hint("rebalance"), "fingerprint", "left_semi")
+        lookup_join(fingerprints, repeated, "fingerprint", "left_semi")
         .groupBy("key")
         .agg(F.collect_set("chunk").alias("suspects"))
     )
@@ -101,9 +102,15 @@ def _without_copies(docs: DataFrame, window: int, min_lines: int) -> DataFrame:
         # A generator's output is computed once, where a plain column would be inlined per chunk.
         .select("*", F.explode(F.array(_lines("row.text"))).alias("lines"))
     )
-    copies = F.array_except(F.coalesce("suspects", F.array()), F.coalesce("originals", F.array()))
+
+    def copied(edge: str) -> Column:
+        # Spark subtracts arrays of numbers by hashing, but arrays of structs in quadratic time.
+        edges = (F.coalesce(F.col(name)[edge], F.array()) for name in ("suspects", "originals"))
+        return F.sort_array(F.array_except(*edges)).alias(edge)
+
+    copies = F.arrays_zip(copied("start"), copied("end"))
     marked = suspected.join(_originals(suspected), "key", "left").withColumns(
-        {"copies": F.sort_array(copies), "n_lines": F.coalesce(F.array_size("lines"), F.lit(0))}
+        {"copies": copies, "n_lines": F.coalesce(F.array_size("lines"), F.lit(0))}
     )
     starts, ends = F.array_prepend("copies.end", 0), F.array_append("copies.start", F.col("n_lines"))
     shortened = F.concat_ws("\n", F.flatten(F.zip_with(starts, ends, _lines_between)))
