@@ -86,9 +86,11 @@ class Encoder:
         data, bounds = utf8(texts)
         allowed = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = allowed & _CUT_BEFORE
-        is_cut[1:-1] |= allowed >= _CUT_BETWEEN
         is_cut[bounds] = True
+        # The last byte of one text and the first of the next are no pair.
+        allowed[is_cut[1:-1]] = 0
+        is_cut[:-2] |= allowed & _CUT_BEFORE > 0
+        is_cut[1:-1] |= allowed & _CUT_BETWEEN > 0
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         places = self._look_up(pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers))
