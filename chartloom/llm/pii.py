@@ -2,7 +2,9 @@
 
 import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm import bilstm
-from chartloom.llm.batches import bounds_of, map_texts, text_or_empty, utf8, windows
+from chartloom.llm.batches import map_texts, text_or_empty, utf8, windows
 from chartloom.llm.crf import viterbi
 from chartloom.llm.learning import Weights, adam
 from chartloom.llm.pii_rules import KINDS, Span, is_possible, rule_spans
@@ -26,7 +28,7 @@ _CLASSES = (string.whitespace, string.ascii_letters, string.digits, *"@.-+_()[]"
 _STRIDE, _MARGIN = 256, 24
 _WINDOWS_PER_BATCH = 384
 _UNITS = 8
-_EXCERPT_CHARS, _LESSON_CHARS, _LESSONS_PER_STEP = 160, 64, 48
+_EXCERPT_CHARS, _LESSON_CHARS, _LESSONS_PER_STEP = 120, 96, 40
 
 # Other common ways to write each kind, as edits of a labelled span.
 _RESPELLINGS = {
@@ -110,7 +112,7 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
 def _excerpts(labelled: DataFrame, max_examples: int, seed: int) -> list[tuple[str, list[Span]]]:
     """From each of at most `max_examples` texts, the stretch around one random span."""
     pick = (uniform(seed, "text") * F.size("spans")).cast("int")
-    origin = F.greatest(F.get("spans", pick)["start"] - _LESSON_CHARS, F.lit(0))
+    origin = F.greatest(F.get("spans", pick)["start"] - _MARGIN, F.lit(0))
     rows = (
         labelled.where(F.size("spans") > 0)
         .select(text_or_empty().alias("text"), "spans", origin.alias("origin"))
@@ -125,30 +127,36 @@ def _excerpts(labelled: DataFrame, max_examples: int, seed: int) -> list[tuple[s
         .limit(max_examples)
         .collect()
     )
-    return [(text, [Span(*span) for span in spans if span.kind in KINDS]) for text, spans in rows]
+    known = ((text, [Span(*span) for span in spans if span.kind in KINDS]) for text, spans in rows)
+    return [(text, sorted(spans, key=lambda span: span.start)) for text, spans in known if spans]
 
 
-def _lesson(text: str, spans: list[Span], random: np.random.Generator) -> tuple[str, np.ndarray]:
-    """A random window of an excerpt and its tags, with spans respelled or swapped at random."""
-    parts, tags, done = [], [], 0
-    for kind, start, end in sorted(spans, key=lambda span: span.start):
+def _varied(text: str, spans: list[Span], random: Random) -> Iterator[tuple[str, int]]:
+    """An excerpt as tagged parts, with less context and its spans respelled or swapped at random."""
+    done = max(spans[0].start - random.randrange(_MARGIN), 0)
+    for kind, start, end in spans:
         written, tag, draw = text[max(start, done) : end], KINDS.index(kind) + 1, random.random()
         if draw < 0.35:
-            written, tag = _HARMLESS_NUMBERS[random.integers(len(_HARMLESS_NUMBERS))], 0
+            written, tag = random.choice(_HARMLESS_NUMBERS), 0
         elif draw < 0.7:
-            written = re.sub(*_RESPELLINGS[kind][random.integers(len(_RESPELLINGS[kind]))], written)
-        parts += [text[done:start], written, _CLOSERS[random.integers(len(_CLOSERS))]]
-        tags += [0, tag, 0]
+            written = re.sub(*random.choice(_RESPELLINGS[kind]), written)
+        yield from ((text[done:start], 0), (written, tag), (random.choice(_CLOSERS), 0))
         done = max(done, end)
-    parts.append(text[done:].ljust(_LESSON_CHARS))
-    lengths = [len(part) for part in parts]
-    first = max(bounds_of(lengths)[1] - random.integers(_LESSON_CHARS // 2), 0)
-    window = slice(first, first + _LESSON_CHARS)
-    return "".join(parts)[window], np.repeat([*tags, 0], lengths)[window]
+    yield text[done : done + random.randrange(2, _MARGIN)] + " ", 0
+
+
+def _lesson(excerpts: list[tuple[str, list[Span]]], random: Random) -> tuple[str, list[int]]:
+    """One training window and its tags. It strings excerpts together, so that spans stand close."""
+    text, tags = "", []
+    while len(text) < _LESSON_CHARS:
+        for part, tag in _varied(*random.choice(excerpts), random):
+            text += part
+            tags += [tag] * len(part)
+    return text[:_LESSON_CHARS], tags[:_LESSON_CHARS]
 
 
 def train_span_tagger(
-    labelled: DataFrame, max_examples: int = 4000, steps: int = 500, seed: int = 0
+    labelled: DataFrame, max_examples: int = 4000, steps: int = 600, seed: int = 0
 ) -> SpanTagger:
     """Learn the `spans` (kind, start, end) of `text` from at most `max_examples` excerpts.
 
@@ -156,15 +164,14 @@ def train_span_tagger(
     the network finds more than its labels did. Rows without spans and spans of unknown kinds are
     left out. With nothing to learn from, the tagger finds nothing.
     """
-    random = np.random.default_rng(seed)
-    weights = bilstm.initial_weights(len(_CLASSES), _UNITS, len(KINDS) + 1, random)
-    excerpts = [(text, spans) for text, spans in _excerpts(labelled, max_examples, seed) if spans]
+    excerpts, random = _excerpts(labelled, max_examples, seed), Random(seed)
+    sizes = len(_CLASSES), _UNITS, len(KINDS) + 1
+    weights = bilstm.initial_weights(*sizes, np.random.default_rng(seed))
 
     def batch_gradients() -> Weights:
-        chosen = random.integers(len(excerpts), size=_LESSONS_PER_STEP)
-        texts, tags = zip(*(_lesson(*excerpts[number], random) for number in chosen))
+        texts, tags = zip(*(_lesson(excerpts, random) for _ in range(_LESSONS_PER_STEP)))
         symbols = _classes(pa.array(texts))[0].reshape(len(texts), -1)
-        found = bilstm.gradients(weights, symbols.T, np.stack(tags).T)
+        found = bilstm.gradients(weights, symbols.T, np.transpose(tags))
         size = np.sqrt(sum((gradient**2).sum() for gradient in found.values()))
         return {name: gradient / max(size, 1) for name, gradient in found.items()}
 

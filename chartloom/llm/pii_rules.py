@@ -13,7 +13,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SPELLED_EMAIL = re.compile(r"\w ?(?:@|[\[(]at[\])]) ?[\w-]++\.\w", re.IGNORECASE)
+_SPELLED_EMAIL = re.compile(r"[\w.%+-]++ ?(?:@|[\[(]at[\])]) ?[\w-]++(?:\.[\w-]+)++", re.IGNORECASE)
 _DIGIT = re.compile("[0-9]")
 
 
@@ -74,7 +74,7 @@ def is_possible(span: Span, text: str) -> bool:
         return False
     match span.kind:
         case "email":
-            return _SPELLED_EMAIL.search(found) is not None
+            return _SPELLED_EMAIL.fullmatch(found) is not None
         case "ip":
             parts = re.findall("[0-9]+", found)
             return len(parts) == 4 and found.count(".") == 3 and _is_ip(".".join(parts))
