@@ -15,7 +15,7 @@ from chartloom.llm.rows import uniform, with_fields
 from chartloom.llm.words import Words
 from chartloom.storage.workspace import materialize
 
-# A word is a feature if its documents' mean grade lies this many standard errors above the rest.
+# A word is a feature if its documents are worse than the average by this many standard errors.
 _MIN_EVIDENCE = 4.0
 # A word marks toxic text if this share of the documents that use it are flagged.
 _MARKER_SHARE = 0.8
@@ -74,15 +74,19 @@ def _examples(docs: DataFrame, labels: DataFrame, grade: Column, limit: int, see
 
 
 def _vocabulary(examples: DataFrame, max_words: int) -> DataFrame:
-    """The at most `max_words` words that go most clearly with higher grades."""
-    mean, spread = examples.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-    excess = (F.avg("grade") - F.lit(mean)) * F.sqrt(F.count("*"))
+    """The at most `max_words` words that go most clearly with being toxic or with higher grades."""
+
+    def evidence(value: Column) -> Column:
+        mean, spread = examples.agg(F.avg(value), F.round(F.stddev_pop(value), 9)).first()
+        return F.try_divide((F.avg(value) - F.lit(mean)) * F.sqrt(F.count("*")), F.lit(spread))
+
+    strongest = F.greatest(evidence(F.col("grade")), evidence(F.sign("grade")))
     return materialize(
         examples.select("grade", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(excess.alias("excess"))
-        .where(F.col("excess") > _MIN_EVIDENCE * round(spread or 0, 9))
-        .orderBy(F.desc("excess"), "word")
+        .agg(strongest.alias("evidence"))
+        .where(F.col("evidence") > _MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "word")
         .limit(max_words)
         .select("word")
     )
