@@ -1,8 +1,9 @@
 """Scoring texts by prediction by partial matching over bytes, beside a unigram baseline.
 
-The model is never gathered in one place, so it may be of any size. Documents are dealt into blocks;
-each block lists the distinct byte n-grams and words it uses; Spark adds up their counts and prices
-them; and each block gets back the prices of just those that it listed.
+The model is never gathered in one place, so it may be of any size, and the texts are never
+shuffled. A first scan counts byte n-grams and words, and Spark turns the counts into prices. A
+second scan adds up the prices of the commonest ones, of which a bounded number are broadcast, and
+lists each text's others, which get theirs by a join.
 
 An n-gram is one integer: its context's bytes, oldest first, and then the predicted byte. The trie
 is a table per depth, in which a node's parent is the node without its oldest byte.
@@ -10,6 +11,7 @@ is a table per depth, in which a node's parent is the node without its oldest by
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
-from chartloom.llm.batches import slices, text_or_empty, utf8
-from chartloom.operators.joins import lookup_join
+from chartloom.functions.measures import or_false, or_zero, total
+from chartloom.llm.batches import lists, map_texts, slices, structs, text_or_empty, utf8
 from chartloom.storage.workspace import materialize
 
 # UTF-8 uses neither byte, so they can stand for the time before a text and for its end.
@@ -29,66 +31,75 @@ ALPHABET = 256
 END_WORD = " "
 
 _MAX_ORDER = 6
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 3 << 20
+_COUNTS_PER_MERGE = 1_000_000
 _COUNTS = pa.schema({"gram": pa.int64(), "word": pa.string(), "count": pa.int64()})
 
 
 def byte_grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
-    """The n-gram that ends at each byte and at each text's end, and where each text's begin."""
+    """The n-gram that ends at each byte and at each text's end, and the bounds of each text's."""
     data, bounds = utf8(texts)
     ended = np.insert(data, bounds[1:], END)
-    firsts = bounds[:-1] + np.arange(len(texts))
+    gram_bounds = bounds + np.arange(len(bounds))
     padded = np.concatenate([np.zeros(7, np.uint8), ended])
     grams = np.ndarray(len(ended), ">i8", padded, strides=(1,)) & (ALPHABET ** (order + 1) - 1)
     for depth in range(order):
-        early = firsts[np.diff(bounds) >= depth] + depth
+        early = gram_bounds[:-1][np.diff(bounds) >= depth] + depth
         own = ALPHABET ** (depth + 1)
         grams[early] = grams[early] % own + int.from_bytes([START] * (order - depth)) * own
-    return pa.array(grams), firsts
+    return pa.array(grams), gram_bounds
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts' words with some empty strings among them, and where each text's begin."""
+    """The texts' words, and the bounds of each text's."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    return split.values, split.offsets.to_numpy()[:-1]
+    real = pc.indices_nonzero(pc.binary_length(split.values))
+    return split.values.take(real), np.searchsorted(real.to_numpy(), split.offsets.to_numpy())
 
 
-def _slices(texts: pa.ChunkedArray) -> Iterator[pa.Array]:
-    for chunk in texts.chunks:
-        yield from slices(chunk, _SLICE_BYTES)
+def _count_slice(texts: pa.Array, weight: int, order: int) -> Iterator[pa.Table]:
+    for key, (units, _) in (("gram", byte_grams(texts, order)), ("word", _words(texts))):
+        values, counts = pc.value_counts(units).flatten()
+        yield pa.table({key: values, "count": pc.multiply(counts, weight)})
+    yield pa.table({"word": [END_WORD], "count": [weight * len(texts)]})
 
 
-def _tally(docs: pa.Table, key: str, units) -> pa.Table:
-    """The distinct `units` of a block's texts, with how often its training texts use each."""
-    tally = _COUNTS.empty_table().select([key, "count"])
-    for trains in (False, True):
-        for texts in _slices(docs["text"].filter(pc.equal(docs["trains"], trains))):
-            values, counts = pc.value_counts(units(texts)[0]).flatten()
-            found = pa.table([values, pc.multiply(counts, int(trains))], schema=tally.schema)
-            merged = pa.concat_tables([tally, found]).group_by(key, use_threads=False)
-            tally = merged.aggregate([("count", "sum")]).rename_columns([key, "count"])
-    return tally
+def _merged(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+    together = pa.concat_tables([_COUNTS.empty_table(), *counts], promote_options="default")
+    summed = together.group_by(["gram", "word"], use_threads=False).aggregate([("count", "sum")])
+    return summed.rename_columns(_COUNTS.names).to_batches()
 
 
-def _block_counts(docs: pa.Table, order: int) -> pa.Table:
-    grams = _tally(docs, "gram", lambda texts: byte_grams(texts, order))
-    words = _tally(docs, "word", _words).filter(pc.field("word") != "")
-    ends = pa.table({"word": [END_WORD], "count": [pc.sum(docs["trains"]).as_py()]})
-    counts = pa.concat_tables([grams, words, ends], promote_options="default")
-    return counts.append_column("block", pa.repeat(docs["block"][0], counts.num_rows))
+def _unit_counts(docs: DataFrame, order: int) -> DataFrame:
+    """Every `gram` and every `word` of all documents, with its `count` in those that train."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in batches:
+            for trains in (False, True):
+                chosen = batch["text"].filter(pc.equal(batch["trains"], trains))
+                for texts in slices(chosen, _SLICE_BYTES):
+                    pending += _count_slice(texts, int(trains), order)
+                    if sum(map(len, pending)) > _COUNTS_PER_MERGE:
+                        yield from _merged(pending)
+                        pending = []
+        yield from _merged(pending)
 
-def _escaping(count: Column, total: Column, kinds: Column, after_escape: Column) -> Column:
-    """The log10 probability of a symbol in a context, where escapes count once per kind of symbol."""
+    counted = docs.select("text", "trains").mapInArrow(count, "gram long, word string, count long")
+    return counted.groupBy("gram", "word").agg(F.sum("count").alias("count"))
+
+
+def _escaping(count: Column, seen: Column, kinds: Column, after_escape: Column) -> Column:
+    """A symbol's log10 probability in a context, where escapes count once per kind of symbol."""
     return (
-        F.when(count > 0, F.log10(count / (total + kinds)))
-        .when(kinds > 0, F.log10(kinds / (total + kinds)) + after_escape)
+        F.when(count > 0, F.log10(count / (seen + kinds)))
+        .when(kinds > 0, F.log10(kinds / (seen + kinds)) + after_escape)
         .otherwise(after_escape)
     )
 
 
 def gram_prices(counts: DataFrame, order: int) -> DataFrame:
-    """The log10 probability `price` of each `gram`, given its `count` in training, which may be 0.
+    """Add to each `gram` and its `count` in training, even 0, its log10 probability `price`.
 
     This is method C with exclusion: after an escape, the shorter context leaves out the symbols
     that the longer one would have predicted. A node has at most 256 symbols and 256 children,
@@ -119,52 +130,67 @@ def gram_prices(counts: DataFrame, order: int) -> DataFrame:
             .drop("parent", "excluded")
         )
     price = _escaping(count, F.col("total"), F.col("kinds"), F.col("after_escape"))
-    return priced.select("gram", price.alias("price"))
-
-
-def _block_scores(docs: pa.Table, prices: pa.Table, order: int) -> pa.Table:
-    grams, words = (prices.filter(pc.field(key).is_valid()) for key in ("gram", "word"))
-    gram_price = grams["price"].to_numpy()
-    # Columns: one token, whether training knows it, and the log10 of its count plus one. The extra
-    # last row is for the empty strings that splitting leaves.
-    weight = np.append(words["price"].to_numpy(), 0)
-    word_values = np.stack([np.arange(len(weight)) < words.num_rows, weight > 0, weight])
-    end_values = word_values[:, [pc.index(words["word"], END_WORD).as_py()]]
-    parts = []
-    for texts in _slices(docs["text"]):
-        units, firsts = byte_grams(texts, order)
-        score = np.add.reduceat(gram_price[pc.index_in(units, grams["gram"]).to_numpy()], firsts)
-        units, firsts = _words(texts)
-        places = pc.index_in(units, words["word"]).fill_null(words.num_rows).to_numpy()
-        sums = np.add.reduceat(word_values[:, places], firsts, axis=1) + end_values
-        parts.append(np.vstack([sums, score]))
-    n_tokens, n_known, weights, score = np.hstack(parts)
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"],
-            "trains": docs["trains"],
-            "n_bytes": pc.binary_length(docs["text"]).cast(pa.int64()),
-            "n_tokens": n_tokens.astype(np.int64),
-            "n_known": n_known.astype(np.int64),
-            "weights": weights,
-            "score": score,
-        }
+    return priced.select("gram", "count", price.alias("price"))
+
+
+def _commonest(prices: DataFrame, limit: int) -> pa.Table:
+    """The `unit` and `price` of at most `limit` units, cut off at a power of two of their count."""
+    magnitude = F.floor(F.log2(F.col("count") + 1))
+    sizes = sorted(prices.groupBy(magnitude).count().collect(), reverse=True)
+    so_far = accumulate(size for _, size in sizes)
+    fitting = [level for (level, _), units in zip(sizes, so_far) if units <= limit]
+    return prices.where(magnitude.isin(fitting)).select("unit", "price").toArrow().combine_chunks()
+
+
+def _price_common(units: pa.Array, bounds: np.ndarray, common: pa.Table) -> pa.Array:
+    """Per text: its number of units, the totals of those that are `common`, and the `rare` rest."""
+    places = pc.index_in(units, common["unit"]).fill_null(len(common)).to_numpy()
+    prices = np.append(common["price"].to_numpy(), 0)[np.append(places, len(common))]
+    rare, sizes = np.flatnonzero(places == len(common)), np.diff(bounds)
+    return structs(
+        size=sizes,
+        price=np.add.reduceat(prices, bounds[:-1]) * (sizes > 0),
+        positive=np.diff(np.searchsorted(np.flatnonzero(prices > 0), bounds)),
+        rare=lists(np.searchsorted(rare, bounds), units.take(rare)),
+    )
+
+
+def _priced_texts(
+    docs: DataFrame, grams: DataFrame, words: DataFrame, order: int, max_common: int
+) -> DataFrame:
+    """Per document, the `size`, total `price` and `positive` prices of its `grams` and `words`."""
+    spark = docs.sparkSession
+    common = spark.sparkContext.broadcast(
+        [_commonest(units, max_common) for units in (grams, words)]
     )
 
+    def price(texts: pa.Array) -> pa.Array:
+        return structs(
+            grams=_price_common(*byte_grams(texts, order), common.value[0]),
+            words=_price_common(*_words(texts), common.value[1]),
+        )
 
-def _in_blocks(docs: DataFrame, trains: Column, block_bytes: int) -> DataFrame:
-    """The documents with a `block` each, which decides only where their work is done."""
-    total = docs.agg(F.sum(F.octet_length(text_or_empty()).cast("long") + 16)).first()[0] or 0
-    blocks = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    # Dealing in turn spreads even identical rows. Storing the outcome makes it the same for both
-    # passes and for any task that is run again.
-    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
-    columns = named(text=text_or_empty(), trains=F.coalesce(trains, F.lit(False)))
-    return materialize(docs.select("doc_id", *columns, F.pmod(turn, blocks).alias("block")))
+    part = "struct<size:long,price:double,positive:long,rare:array<%s>>"
+    parts = map_texts(
+        lambda: price, f"grams {part % 'long'}, words {part % 'string'}", _SLICE_BYTES
+    )
+    numbered = docs.select(
+        "doc_id", "trains", *named(row=F.monotonically_increasing_id(), parts=parts)
+    )
+    priced = stored = materialize(numbered.select("doc_id", "trains", "row", "parts.*"))
+    for kind, prices in (("grams", grams), ("words", words)):
+        rare = stored.select("row", F.explode(f"{kind}.rare").alias("unit")).join(prices, "unit")
+        rest = rare.groupBy("row").agg(
+            *named(price=F.sum("price"), positive=F.expr("count_if(price > 0)"))
+        )
+        sums = {name: F.col(kind)[name] + or_zero(name) for name in ("price", "positive")}
+        whole = F.struct(f"{kind}.size", *named(**sums))
+        priced = priced.join(rest, "row", "left").withColumn(kind, whole).drop(*sums)
+    return priced
 
 
 def score_texts(
-    docs: DataFrame, trains: Column, order: int = 4, block_bytes: int = 24 << 20
+    docs: DataFrame, trains: Column, order: int = 4, max_common: int = 500_000
 ) -> DataFrame:
     """Score every whole text under models of all the documents for which `trains` is true.
 
@@ -178,41 +204,29 @@ def score_texts(
       one more entry for all unknown words.
 
     A null text is empty, a null `trains` is false, and repeated rows each count and each get a
-    result. With nothing to train on, all 256 bytes are equally likely.
+    result. With nothing to train on, all 256 bytes are equally likely. `max_common` bounds the
+    n-grams and the words that are broadcast, and does not change the scores.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be from 0 to {_MAX_ORDER}")
-    blocks = _in_blocks(docs, trains, block_bytes).groupBy("block")
-    listed = materialize(
-        blocks.applyInArrow(
-            lambda block: _block_counts(block, order), "gram long, count long, word string, block long"
-        )
-    )
-    counts = materialize(listed.groupBy("gram", "word").agg(F.sum("count").alias("count")))
+    texts = docs.select("doc_id", *named(text=text_or_empty(), trains=or_false(trains)))
+    counts = materialize(_unit_counts(texts, order))
     gram_counts, word_counts = (counts.select(key, "count").dropna() for key in ("gram", "word"))
-    tokens, kinds = word_counts.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
-
-    def for_blocks(prices: DataFrame, key: str) -> DataFrame:
-        return lookup_join(listed.select("block", key), prices, key, "inner")
-
-    word_weights = word_counts.select("word", F.log10(F.col("count") + 1).alias("price"))
-    prices = for_blocks(gram_prices(gram_counts, order), "gram").unionByName(
-        for_blocks(word_weights, "word"), allowMissingColumns=True
-    )
-    scored = blocks.cogroup(prices.groupBy("block")).applyInArrow(
-        lambda block, known: _block_scores(block, known, order),
-        f"doc_id {dict(docs.dtypes)['doc_id']}, trains boolean, n_bytes long, n_tokens long,"
-        " n_known long, weights double, score double",
-    )
-    return scored.select(
+    count = F.col("count")
+    totals = total(count), F.count_if(count > 0), total(F.when(F.col("word") == END_WORD, count))
+    tokens, kinds, ends = word_counts.agg(*totals).first()
+    grams = materialize(gram_prices(gram_counts, order).withColumnRenamed("gram", "unit"))
+    words = word_counts.selectExpr("word AS unit", "count", "log10(count + 1) AS price")
+    n_tokens, weight = F.col("words.size") + 1, F.col("words.price") + math.log10(ends + 1)
+    return _priced_texts(texts, grams, words, order, max_common).select(
         "doc_id",
         "trains",
-        "n_tokens",
-        "n_known",
         *named(
+            n_tokens=n_tokens,
+            n_known=F.col("words.positive") + int(ends > 0),
             train_tokens=F.lit(tokens).cast("long"),
-            base_score=F.col("weights") - F.col("n_tokens") * math.log10((tokens or 0) + kinds + 1),
-            score="score",
-            bits_per_byte=-F.col("score") / math.log10(2) / (F.col("n_bytes") + 1),
+            base_score=weight - n_tokens * math.log10(tokens + kinds + 1),
+            score="grams.price",
+            bits_per_byte=-F.col("grams.price") / math.log10(2) / F.col("grams.size"),
         ),
     )
