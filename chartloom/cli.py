@@ -3,13 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import UTC, date, datetime
-from typing import get_args
+from typing import get_args, get_origin
 
 from chartloom.jobs import JOBS
-from chartloom.plans.weekly import NoUsableChartFile
+from chartloom.service import SETTING_PREFIX, Spelling
 from chartloom.session import build_session
+from chartloom.sources.landing import MissingInput
 
 log = logging.getLogger("chartloom")
 
@@ -19,9 +21,12 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _converter(annotation: type) -> Callable[[str], object]:
+def _conversion(annotation: type) -> dict:
+    """How the parser turns an option's text into a parameter of this type."""
     kind = (get_args(annotation) or (annotation,))[0]
-    return {date: date.fromisoformat, datetime: _moment}.get(kind, kind)
+    if get_origin(kind) is list:
+        return {"nargs": "+"}
+    return {"type": {date: date.fromisoformat, datetime: _moment}.get(kind, kind)}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -41,13 +46,17 @@ def build_parser() -> argparse.ArgumentParser:
             required = parameter.default is parameter.empty
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
-                type=_converter(parameter.annotation),
+                **_conversion(parameter.annotation),
                 default=parameter.default,
                 required=required,
                 help=None if required or parameter.default is None else "default: %(default)s",
             )
         command.add_argument("--save", metavar="NEW_DIR", help="write the result there as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
+        service = command.add_argument_group("the service's spelling")
+        for setting, default in asdict(Spelling()).items():
+            shown = default.replace("%", "%%")
+            service.add_argument("--" + setting.replace("_", "-"), help=f"default: {shown}")
     return parser
 
 
@@ -58,9 +67,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(f"chartloom {name}")
+    for setting in asdict(Spelling()):
+        if (value := options.pop(setting)) is not None:
+            spark.conf.set(SETTING_PREFIX + setting, value)
     try:
         result = JOBS[name](spark, **options)
-    except NoUsableChartFile as error:
+    except MissingInput as error:
         log.error("%s", error)
         return 1
     if save:

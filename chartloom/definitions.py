@@ -7,6 +7,7 @@ common terms from `plans/sql/shared`.
 
 import re
 from collections.abc import Callable
+from functools import partial
 from importlib.resources import files
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
@@ -22,7 +23,8 @@ def _add_terms(sql: str, terms: dict[str, str]) -> None:
 
 def sql_definition(job: Callable) -> str | None:
     """One query over the landed tables that gives the job's result; None if it has none."""
-    path = files(job.__module__.rpartition(".")[0]).joinpath(f"sql/{job.__name__}.sql")
+    job = job.func if isinstance(job, partial) else job
+    path = files(job.__module__).joinpath(f"sql/{job.__name__}.sql")
     if not path.is_file():
         return None
     sql = path.read_text("utf-8")

@@ -3,7 +3,7 @@
 Nothing here depends on the session's time zone.
 """
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ _THURSDAY = 3
 _SECONDS_PER_DAY = 86_400
 
 
+def today() -> date:
+    """The present date in UTC."""
+    return datetime.now(UTC).date()
+
+
 def latest_chart_date(day: ColumnOrName) -> Column:
     """The newest chart that exists on `day`: the latest Thursday on or before it."""
     return F.date_sub(F.next_day(day, "THU"), 7)

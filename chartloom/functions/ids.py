@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from chartloom.functions import ColumnOrName
 from chartloom.functions.dates import iso_date
-from chartloom.functions.text import WHITE_SPACE, stripped
+from chartloom.functions.text import WHITE_SPACE, sql_text, stripped
+from chartloom.service import spelling
 
-# How the music service spells track URIs and links, chart pages, chart files and lookups.
-TRACK_URI_PREFIX = "music:track:"
-TRACK_LINK = "open.music.example/track/"
-CHART_URL = "https://charts.music.example/view/regional-%s-weekly/%s"
+# How downloaded chart files are named.
 CHART_FILE_NAME = "regional-%s-weekly-%s.csv"
 CHART_FILE_PATTERN = r"(?s)\Aregional-([a-z0-9]+)-weekly-.*\.csv\z"
-LOOKUP_URL = "https://api.music.example/v1/%ss/%s"
 
 
 def uri_tail(uri: ColumnOrName) -> Column:
@@ -23,26 +20,28 @@ def uri_tail(uri: ColumnOrName) -> Column:
 
 def uri_form(uri: ColumnOrName) -> Column:
     """How a chart refers to a track: 'uri', 'link' or 'other'."""
-    text = stripped(uri)
+    text, service = stripped(uri), spelling()
     return (
-        F.when(text.startswith(TRACK_URI_PREFIX), "uri")
-        .when(text.contains(TRACK_LINK), "link")
+        F.when(text.startswith(service.uri_prefix), "uri")
+        .when(text.contains(f"{service.link_host}/track/"), "link")
         .otherwise("other")
     )
 
 
 def track_id(uri: str) -> Column:
     """The id in the named column's track URI or share link. Other text is only stripped."""
+    service = spelling()
+    prefix, link = sql_text(service.uri_prefix), sql_text(f"{service.link_host}/track/")
     text = f"btrim({uri}, '{WHITE_SPACE}')"
     link_path = f"substring_index(substring_index({text}, '/track/', -1), '?', 1)"
     ends_visibly = f"substr(binary({uri}), -1) BETWEEN binary('!') AND binary('~')"
     # Nearly every row takes the first branch, which spares it the cost of trimming.
     return F.expr(f"""
         CASE
-            WHEN startswith({uri}, '{TRACK_URI_PREFIX}') AND {ends_visibly}
+            WHEN startswith({uri}, {prefix}) AND {ends_visibly}
                 THEN substring_index({uri}, ':', -1)
-            WHEN startswith({text}, '{TRACK_URI_PREFIX}') THEN substring_index({text}, ':', -1)
-            WHEN contains({text}, '{TRACK_LINK}') THEN substring_index({link_path}, '/', 1)
+            WHEN startswith({text}, {prefix}) THEN substring_index({text}, ':', -1)
+            WHEN contains({text}, {link}) THEN substring_index({link_path}, '/', 1)
             ELSE {text}
         END
     """)
@@ -55,7 +54,7 @@ def recording_code(isrc: ColumnOrName) -> Column:
 
 def chart_url(market: ColumnOrName, chart_date: ColumnOrName) -> Column:
     """The page that a market's weekly chart is downloaded from."""
-    return F.format_string(CHART_URL, market, iso_date(chart_date))
+    return F.format_string(spelling().chart_url, market, iso_date(chart_date))
 
 
 def chart_file_name(market: ColumnOrName, chart_date: ColumnOrName) -> Column:
@@ -75,4 +74,4 @@ def file_date_text(file_name: ColumnOrName) -> Column:
 
 def lookup_url(kind: ColumnOrName, entity_id: ColumnOrName) -> Column:
     """The address of a 'track' or 'artist' document."""
-    return F.format_string(LOOKUP_URL, kind, entity_id)
+    return F.format_string(spelling().lookup_url, kind, entity_id)

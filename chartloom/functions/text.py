@@ -23,6 +23,11 @@ _BASE_LETTERS = {
 }
 
 
+def sql_text(text: str) -> str:
+    """The text as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def non_empty(text: ColumnOrName) -> Column:
     """Whether the text is neither null nor empty. The answer itself is never null."""
     return F.coalesce(F.octet_length(text), F.lit(0)) > 0

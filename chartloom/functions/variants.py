@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chartloom.functions import ColumnOrName, as_column
+from chartloom.functions.text import sql_text
 
 _DEFAULTS = {"string": "''", "int": "0", "bigint": "0", "boolean": "false"}
 
@@ -20,5 +21,7 @@ def typed(value: ColumnOrName, data_type: str, path: str = "") -> Column:
 
 def field_or_default(column: str, path: str, data_type: str = "string") -> Column:
     """The field at `path`, or '', 0 or false if it is absent. An explicit null stays null."""
-    field = f"try_variant_get({column}, '$.{path}', '%s')"
-    return F.expr(f"if({field % 'variant'} IS NULL, {_DEFAULTS[data_type]}, {field % data_type})")
+    field = f"try_variant_get({column}, {sql_text('$.' + path)}"
+    return F.expr(
+        f"if({field}, 'variant') IS NULL, {_DEFAULTS[data_type]}, {field}, '{data_type}'))"
+    )

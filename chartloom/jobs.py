@@ -10,6 +10,7 @@ from chartloom.plans import (
     catalog,
     downloads,
     enrichment,
+    files,
     network,
     prediction,
     search,
@@ -21,7 +22,7 @@ from chartloom.plans import (
 from chartloom.streaming import charts, lookups, plays
 
 _MODULES = (
-    weekly, downloads, archive, enrichment, warehouse, catalog, search,
+    weekly, downloads, archive, enrichment, files, warehouse, catalog, search,
     trends, shares, network, prediction, charts, plays, lookups,
 )
 

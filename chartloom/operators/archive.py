@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.dates import recent_chart_dates
+from chartloom.functions.dates import recent_chart_dates, today
 from chartloom.functions.ids import track_id
 from chartloom.operators.grouping import earliest_per
 from chartloom.operators.joins import lookup_join
@@ -48,11 +48,15 @@ def chart_calendar(chart_rows: DataFrame) -> DataFrame:
     return chart_rows.select(*CHART).distinct()
 
 
-def recent_weeks(chart_rows: DataFrame, as_of: date | None, weeks: int) -> DataFrame:
-    """The rows of the `weeks` newest chart dates up to `as_of`; all rows if that is None."""
-    if as_of is None:
+def recent_weeks(chart_rows: DataFrame, as_of: date | None, weeks: int | None) -> DataFrame:
+    """The rows of the `weeks` newest chart dates up to `as_of`; all rows if neither is given.
+
+    On its own, `as_of` means one week and `weeks` counts back from today.
+    """
+    if as_of is None and weeks is None:
         return chart_rows
-    return chart_rows.where(F.col("chart_date").isin(recent_chart_dates(as_of, weeks)))
+    dates = recent_chart_dates(as_of or today(), 1 if weeks is None else weeks)
+    return chart_rows.where(F.col("chart_date").isin(dates))
 
 
 def overlay_charts(chart_rows: DataFrame, newer: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def by_kind(**frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
-def track_versions(track_responses: DataFrame) -> DataFrame:
-    """Every track document as a row of the track table, with its `received_at`."""
+def track_versions(track_responses: DataFrame, *kept: str) -> DataFrame:
+    """Every track document as a row of the track table, with the `kept` columns of its response."""
     fields = ("name", "duration_ms", "popularity", "explicit", "external_ids", "album", "artists")
     return responses.track_documents(track_responses, *fields).select(
         "track_id", "seq", F.col("name").alias("track_name"),
@@ -41,7 +41,7 @@ def track_versions(track_responses: DataFrame) -> DataFrame:
             credit_count=or_zero(F.array_size("artists")),
             versions=F.lit(1).cast("bigint"),
         ),
-        "received_at",
+        *kept,
     )
 
 
@@ -50,7 +50,7 @@ def merge_track_versions(versions: DataFrame, *within: str) -> DataFrame:
     return latest_per(versions, (*within, "track_id"), "seq", versions=F.sum("versions"))
 
 
-def artist_versions(artist_responses: DataFrame) -> DataFrame:
+def artist_versions(artist_responses: DataFrame, *kept: str) -> DataFrame:
     """Every artist document as a row of the artist table, which keeps it as JSON without images."""
     document = F.col("document")
     return responses.open_documents(artist_responses).select(
@@ -62,13 +62,14 @@ def artist_versions(artist_responses: DataFrame) -> DataFrame:
             popularity=typed(document["popularity"], "int"),
             genres=joined(typed(document["genres"], "array<string>")),
             document=F.to_json(without_images(document)),
-        )
+        ),
+        *kept,
     )
 
 
-def merge_artist_versions(versions: DataFrame) -> DataFrame:
+def merge_artist_versions(versions: DataFrame, *within: str) -> DataFrame:
     """The last version of each artist."""
-    return latest_per(versions, "artist_id", "seq")
+    return latest_per(versions, (*within, "artist_id"), "seq")
 
 
 def artist_changes(before: DataFrame, after: DataFrame) -> DataFrame:

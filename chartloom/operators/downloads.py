@@ -10,7 +10,7 @@ from chartloom.functions.dates import iso_date, latest_chart_date
 from chartloom.functions.ids import chart_file_name, chart_url
 from chartloom.functions.text import joined_in_order
 from chartloom.operators.archive import chart_calendar
-from chartloom.operators.joins import flag_matches
+from chartloom.operators.joins import flag_matches, lookup_join
 from chartloom.schemas import CHART
 
 
@@ -50,6 +50,17 @@ def download_manifest(runs: DataFrame, chart_rows: DataFrame, files: DataFrame)
     )
 
 
+def backfill_plan(runs: DataFrame, chart_rows: DataFrame, current_files: DataFrame) -> DataFrame:
+    """One row per requested week: how many `runs` want it, its `outcome` and the file to load."""
+    wanted = _requested_weeks(runs, chart_rows).dropna(subset="week_index")
+    weeks = wanted.groupBy(*CHART, "archived").agg(F.count("*").alias("runs"))
+    unarchived = F.when(F.isnotnull("file_id"), "loaded").otherwise("fetch")
+    outcome = F.when(F.col("archived"), "kept").otherwise(unarchived)
+    to_load = F.when(~F.col("archived"), F.col("file_id"))
+    located = lookup_join(weeks, current_files.select(*CHART, "file_id"), CHART)
+    return located.select(*CHART, "runs", *named(outcome=outcome, file_id=to_load))
+
+
 def fetch_list(manifest: DataFrame) -> DataFrame:
     """The charts still to download, once each however many runs ask for them."""
     return manifest.where(F.col("state") == "missing").select(*CHART, "url", "file_name").distinct()

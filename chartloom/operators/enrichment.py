@@ -4,12 +4,15 @@ The catalog side is always reduced and joined together first, so the far larger
 through a single join on the track.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
 from chartloom.functions.dates import iso_date
-from chartloom.functions.ids import uri_tail
+from chartloom.functions.ids import track_id, uri_tail
 from chartloom.functions.measures import rank_band
 from chartloom.functions.text import joined_in_order, non_empty
 from chartloom.functions.variants import typed
@@ -37,6 +40,27 @@ _PLACEHOLDER = {"credit_pos": -1, "artist_id": "", "track_found": False, "artist
 FEATURE_BATCH_SIZE = 5
 
 
+@dataclass(frozen=True)
+class Enrichment:
+    """A `lookup` table, the keys by which chart rows refer to it, and how its rows are attached."""
+
+    lookup: DataFrame
+    lookup_key: str
+    chart_key: Column
+    attach: Callable[[DataFrame, DataFrame, tuple[str, ...]], DataFrame]
+
+    def apply(self, chart_rows: DataFrame, per: tuple[str, ...] = CHART) -> DataFrame:
+        """The enriched rows, with the columns `per` that say which chart or line each is from."""
+        return self.attach(chart_rows, self.lookup, per)
+
+
+def _stamped(chart_rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct rows in these columns with their `fetched_at`, by default the chart date."""
+    if "fetched_at" in chart_rows.columns:
+        return chart_rows.select(*columns, "fetched_at").distinct()
+    return chart_rows.select(*columns).distinct().withColumn("fetched_at", iso_date("chart_date"))
+
+
 def without_images(document: Column | str) -> Column:
     """An artist document without its pictures, and with every other field it came with."""
     return F.map_filter(document, lambda name, _: name != "images")
@@ -90,14 +114,16 @@ def attach_credits(chart_rows: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
-def chart_artists(
-    chart_rows: DataFrame, track_responses: DataFrame, artist_responses: DataFrame
-) -> DataFrame:
+def _with_artists(chart_rows: DataFrame, credits: DataFrame, per: tuple[str, ...]) -> DataFrame:
+    credited = attach_credits(_stamped(chart_rows, *per, *CHART_FIELDS, "source_file"), credits)
+    lineage = ("source_file", "fetched_at")
+    return credited.select(*per, *CHART_FIELDS, *CREDIT, *lineage, *CREDITED_ARTIST, "artist")
+
+
+def artist_enrichment(track_responses: DataFrame, artist_responses: DataFrame) -> Enrichment:
     """Every distinct chart row with each of its credited artists and that artist's document."""
-    rows = distinct_rows(chart_rows, *CHART_FIELDS, "source_file")
-    credited = attach_credits(rows, credits_with_artists(track_responses, artist_responses))
-    lineage = named(source_file="source_file", fetched_at=iso_date("chart_date"))
-    return credited.select(*CHART, *CHART_FIELDS, *CREDIT, *lineage, *CREDITED_ARTIST, "artist")
+    credits = credits_with_artists(track_responses, artist_responses)
+    return Enrichment(credits, "track_id", track_id("uri"), _with_artists)
 
 
 def track_answers(track_responses: DataFrame) -> DataFrame:
@@ -115,20 +141,21 @@ def track_answers(track_responses: DataFrame) -> DataFrame:
     return latest_per(answers, "request_id", "seq")
 
 
-def chart_track_info(chart_rows: DataFrame, track_responses: DataFrame) -> DataFrame:
-    """One row per chart and distinct uri whose lookup was answered, with the answer's metadata."""
-    wanted = (
-        chart_rows.select(*CHART, F.col("uri").alias("chart_uri"))
-        .distinct()
-        .withColumn("request_id", uri_tail("chart_uri"))
-    )
-    return lookup_join(wanted, track_answers(track_responses), "request_id", "inner").select(
-        *CHART, "chart_uri", "uri", "track_id", "duration_ms", "explicit", "isrc",
-        "album_type", "album_release_date", "album_name",
-        iso_date("chart_date").alias("fetched_at"),
+def _with_answers(chart_rows: DataFrame, answers: DataFrame, per: tuple[str, ...]) -> DataFrame:
+    wanted = _stamped(chart_rows, *per, "uri").withColumnRenamed("uri", "chart_uri")
+    asked = wanted.withColumn("request_id", uri_tail("chart_uri"))
+    return lookup_join(asked, answers, "request_id", "inner").select(
+        *per, "chart_uri", "uri", "track_id", "duration_ms", "explicit", "isrc",
+        "album_type", "album_release_date", "album_name", "fetched_at",
     )
 
 
+def track_enrichment(track_responses: DataFrame) -> Enrichment:
+    """One row per chart and distinct uri whose lookup was answered, with the answer's metadata."""
+    answers = track_answers(track_responses).drop("seq")
+    return Enrichment(answers, "request_id", uri_tail("uri"), _with_answers)
+
+
 def unsaved_track_info(
     chart_rows: DataFrame, track_responses: DataFrame, saved: DataFrame
 ) -> DataFrame:
@@ -152,22 +179,38 @@ def _latest_feature_records(feature_responses: DataFrame) -> DataFrame:
     )
 
 
-def chart_features(chart_rows: DataFrame, feature_responses: DataFrame) -> DataFrame:
-    """Every distinct chart row with its audio features; rows without any are dropped.
-
-    Both sides have a `source`: the chart's becomes `source_x` and the analyzer's `source_y`.
-    Feature fields that no schema names are kept in `other_features`.
-    """
+def _with_features(chart_rows: DataFrame, records: DataFrame, per: tuple[str, ...]) -> DataFrame:
     rows = (
-        distinct_rows(chart_rows, *CHART_FIELDS)
+        chart_rows.select(*per, *CHART_FIELDS)
+        .distinct()
         .withColumn("uri", uri_tail("uri"))
         .withColumnsRenamed({"uri": "track_id", "source": "source_x"})
     )
-    records = _latest_feature_records(feature_responses).withColumnRenamed("source", "source_y")
     matched = lookup_join(rows, records.withColumn("track_id", F.col("id")), "track_id", "inner")
     return matched.select(*rows.columns, *records.columns)
 
 
+def feature_enrichment(feature_responses: DataFrame) -> Enrichment:
+    """Every distinct chart row with its audio features; rows without any are dropped.
+
+    Both sides have a `source`: the chart's becomes `source_x` and the analyzer's `source_y`.
+    Feature fields that no schema names are kept in `other_features`.
+    """
+    records = _latest_feature_records(feature_responses).withColumnRenamed("source", "source_y")
+    return Enrichment(records, "id", uri_tail("uri"), _with_features)
+
+
+def enrichments(
+    track_responses: DataFrame, artist_responses: DataFrame, feature_responses: DataFrame
+) -> dict[str, Enrichment]:
+    """All three enrichments, by the names of their outputs."""
+    return {
+        "track_info": track_enrichment(track_responses),
+        "chart_features": feature_enrichment(feature_responses),
+        "chart_artists": artist_enrichment(track_responses, artist_responses),
+    }
+
+
 def feature_requests(chart_rows: DataFrame, size: int = FEATURE_BATCH_SIZE) -> DataFrame:
     """Each chart's ids in order of rank, cut into comma-joined batches of `size`."""
     place = F.row_number().over(Window.partitionBy(*CHART).orderBy("rank"))

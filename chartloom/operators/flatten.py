@@ -12,6 +12,11 @@ from chartloom.functions import named
 from chartloom.functions.measures import duration_seconds
 from chartloom.functions.text import joined
 from chartloom.functions.variants import field_or_default, typed
+from chartloom.service import spelling
+
+
+def _link_path() -> str:
+    return f'external_urls["{spelling().link_key}"]'
 
 
 def _credited(document: str, field: str) -> Column:
@@ -37,7 +42,7 @@ def track_columns(document: str) -> list[Column]:
         track_number=field("track_number", "int"),
         disc_number=field("disc_number", "int"),
         isrc=field("external_ids.isrc"),
-        web_url=field("external_urls.web"),
+        web_url=field(_link_path()),
         preview_url=field("preview_url"),
         uri=field("uri"),
     )
@@ -52,7 +57,7 @@ def artist_columns(document: str) -> list[Column]:
         genres=joined(typed(document, "array<string>", "genres")),
         followers=field("followers.total", "bigint"),
         popularity=field("popularity", "int"),
-        web_url=field("external_urls.web"),
+        web_url=field(_link_path()),
         image_url=field("images[0].url"),
         uri=field("uri"),
     )
@@ -68,7 +73,7 @@ def album_columns(document: str) -> list[Column]:
         artists=_credited(document, "name"),
         release_date=field("release_date"),
         total_tracks=field("total_tracks", "int"),
-        web_url=field("external_urls.web"),
+        web_url=field(_link_path()),
         image_url=field("images[0].url"),
         uri=field("uri"),
     )

@@ -5,25 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.dates import latest_chart_date, recent_chart_dates
+from chartloom.functions.dates import latest_chart_date, recent_chart_dates, today
 from chartloom.operators import quality
-from chartloom.operators.archive import chart_calendar
+from chartloom.plans.tables import MergedCharts
 from chartloom.schemas import CHART, CHART_FIELDS
-from chartloom.session import concurrently
-from chartloom.sources import chart_files
 from chartloom.sources.landing import Landing
 from chartloom.storage.dated_table import DatedTable, save_by_date
-from chartloom.storage.folder import Folder
-from chartloom.storage.progress import Progress
-from chartloom.storage.workspace import materialize, output_folder
-
-
-def _stored_archive(data: Landing, out: Folder) -> DatedTable:
-    """The archive table in `out`, which is filled from the landed chart rows on first use."""
-    rows = data["chart_rows"].distinct().withColumn("origin", F.lit("archive"))
-    table = DatedTable(out / "chart_archive", rows.schema)
-    Progress(out, "chart_archive").once("first_load", lambda: table.replace_dates(rows))
-    return table
+from chartloom.storage.refresh import landed_signatures, refresh
+from chartloom.storage.workspace import output_folder
 
 
 def chart_archive_merge(
@@ -31,28 +20,29 @@ def chart_archive_merge(
 ) -> DataFrame:
     """Merge new, backfilled and corrected chart files into the stored archive.
 
-    A file replaces its whole market week. Chart dates without a file are not written at all.
+    A file replaces its whole market week, and newly landed chart rows are taken in as well. Chart
+    dates on which nothing has changed are not written at all.
     """
-    data = Landing(spark, data_dir)
-    archive, downloaded = concurrently(
-        spark,
-        lambda: _stored_archive(data, output_folder(spark, out_dir)),
-        lambda: materialize(chart_files.downloaded_charts(data["chart_files"])),
-    )
-    rows = downloaded.withColumn("origin", F.lit("file"))
-    archive.replace_charts(rows, chart_calendar(downloaded))
-    return archive.read()
+    merged = MergedCharts(Landing(spark, data_dir), output_folder(spark, out_dir))
+    merged.refresh_archive()
+    return merged.archive.read()
 
 
 def chart_week_scan(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: date = date(2025, 12, 27),
+    as_of: date | None = None,
     weeks: int = 10,
 ) -> DataFrame:
-    """Read the `weeks` newest charts up to `as_of` from the stored archive, and no other files."""
-    archive = _stored_archive(Landing(spark, data_dir), output_folder(spark, out_dir))
+    """Read the `weeks` newest charts up to `as_of` from the stored archive, and no other files.
+
+    Weeks that have landed since the last run are stored first. `as_of` is today by default.
+    """
+    landed, out = Landing(spark, data_dir)["chart_rows"], output_folder(spark, out_dir)
+    archive = DatedTable(out / "landed_charts", landed.schema)
+    refresh(archive, landed_signatures(landed, out), lambda new: new.of(landed).distinct())
+    as_of = as_of or today()
     week_index = (F.datediff(latest_chart_date(F.lit(as_of)), "chart_date") / 7).cast("int")
     rows = archive.read(recent_chart_dates(as_of, weeks))
     return rows.select(*CHART, week_index.alias("week_index"), *CHART_FIELDS)

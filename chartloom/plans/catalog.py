@@ -1,25 +1,53 @@
 """Jobs that keep the track and artist tables, and that look after the lookup logs."""
 
-from datetime import UTC, datetime
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.dates import iso_month, utc_date
 from chartloom.operators import catalog
+from chartloom.session import concurrently
 from chartloom.sources import responses
 from chartloom.sources.landing import Landing
+from chartloom.storage.exports import stamped
+from chartloom.storage.folder import Folder
 from chartloom.storage.keyed_table import KeyedTable
 from chartloom.storage.workspace import materialize, output_folder
 
-_FIRST_LOAD = "first_load"
-_THROUGH = "_through_"
 
+def _upsert_new(
+    lookups: DataFrame,
+    folder: Folder,
+    period: Column,
+    decode: Callable[..., DataFrame],
+    combine: Callable[..., DataFrame],
+) -> DataFrame:
+    """Apply the lookups that the table in `folder` has not seen, one batch per `period`.
 
-def _applied_through(table: KeyedTable) -> dict[str, int]:
-    """For each series of batches named `<series>_through_<seq>`, the last seq that was applied."""
-    names = (batch.split(_THROUGH) for batch in table.batches() if _THROUGH in batch)
-    return {series: int(last_seq) for series, last_seq in names}
+    A ledger notes the batch of every response before the batches are applied. A response counts as
+    seen once its batch is committed, so it is applied exactly once however late it is delivered.
+    """
+    table, ledger = KeyedTable(folder, decode(lookups).schema, combine), folder / "responses"
+    last = table.last_batch()
+    if last >= 0:
+        seen = ledger.read("seq bigint, batch int").where(F.col("batch") <= last)
+        lookups = materialize(lookups.join(seen, "seq", "left_anti"))
+    periods = sorted(name for (name,) in lookups.select(period).distinct().collect())
+    if periods:
+        numbered = lookups.withColumn("batch", last + F.array_position(F.lit(periods), period))
+        noted = numbered.select("seq", "batch").write.option("partitionOverwriteMode", "dynamic")
+        # One pass over the log prepares all batches, and each upsert then reads only its own files.
+        batches, _ = concurrently(
+            folder.spark,
+            lambda: materialize(combine(decode(numbered, "batch"), "batch"), divided_by="batch"),
+            lambda: noted.parquet(ledger.path, "overwrite", partitionBy="batch"),
+        )
+        for number in range(last + 1, last + 1 + len(periods)):
+            table.upsert(number, batches.where(F.col("batch") == number).drop("batch"))
+    return table.read()
 
 
 def track_catalog_upsert(
@@ -27,55 +55,37 @@ def track_catalog_upsert(
 ) -> DataFrame:
     """Upsert the track lookups into the stored track table, one batch per month.
 
-    The document that arrived last supplies a track's whole row. A batch is named after its month
-    and last response, so a restart takes up the first unfinished month, and a month that has
-    grown since contributes just its new responses.
+    The document with the highest seq supplies a track's whole row. A restart takes up the first
+    unfinished month, and a rerun decodes only the responses that it has not seen.
     """
-    lookups = Landing(spark, data_dir)["track_responses"]
-    schema = catalog.track_versions(lookups).drop("received_at").schema
-    folder = output_folder(spark, out_dir) / "track_catalog"
-    table = KeyedTable(folder, schema, catalog.merge_track_versions)
-
-    month = iso_month(utc_date("received_at"))
-    for applied, last_seq in _applied_through(table).items():
-        lookups = lookups.where((month != applied) | (F.col("seq") > last_seq))
-    versions = catalog.track_versions(lookups).withColumn("month", month).drop("received_at")
-    # One pass over the log prepares all batches, and each upsert then reads only its own files.
-    monthly = materialize(catalog.merge_track_versions(versions, "month"), divided_by="month")
-    batches = sorted(monthly.groupBy("month").agg(F.max("seq")).collect())
-    for pending, last_seq in batches:
-        rows = monthly.where(F.col("month") == pending).drop("month")
-        table.upsert(f"{pending}{_THROUGH}{last_seq}", rows, snapshot=pending == batches[-1].month)
-    return table.read()
+    return _upsert_new(
+        Landing(spark, data_dir)["track_responses"],
+        output_folder(spark, out_dir) / "track_catalog",
+        iso_month(utc_date("received_at")),
+        catalog.track_versions,
+        catalog.merge_track_versions,
+    )
 
 
 def artist_catalog_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    first_load_at: datetime = datetime(2025, 7, 1, tzinfo=UTC),
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, first_load_at: datetime
 ) -> DataFrame:
     """Load the artist table as of `first_load_at`, then merge all later lookups into it.
 
-    Returns the merged table and how each artist differs from the first load. A rerun decodes only
-    the responses that arrived since the last merge.
+    Returns the merged table and how each artist differs from the first load, which is kept as a
+    table of its own. A rerun decodes only the responses that it has not seen.
     """
-    lookups = Landing(spark, data_dir)["artist_responses"]
-
-    def artists(wanted: Column) -> DataFrame:
-        return catalog.merge_artist_versions(catalog.artist_versions(lookups.where(wanted)))
-
-    early = F.col("received_at") < first_load_at
-    first_load = artists(early)
-    folder = output_folder(spark, out_dir) / "artist_catalog"
-    table = KeyedTable(folder, first_load.schema, catalog.merge_artist_versions)
-    table.upsert(_FIRST_LOAD, first_load)
-    last_seq = lookups.agg(F.max("seq")).first()[0]
-    if last_seq is not None:
-        merged = _applied_through(table).get("merge")
-        pending = ~early if merged is None else F.col("seq") > merged
-        table.upsert(f"merge{_THROUGH}{last_seq}", artists(pending), snapshot=True)
-    return catalog.artist_changes(table.read(after_batch=_FIRST_LOAD), table.read())
+    lookups, out = Landing(spark, data_dir)["artist_responses"], output_folder(spark, out_dir)
+    later = F.col("received_at") >= first_load_at
+    rules = later, catalog.artist_versions, catalog.merge_artist_versions
+    first_load, merged = concurrently(
+        spark,
+        partial(
+            _upsert_new, lookups.where(~later), out / stamped("first_load", first_load_at), *rules
+        ),
+        partial(_upsert_new, lookups, out / "artist_catalog", *rules),
+    )
+    return catalog.artist_changes(first_load, merged)
 
 
 def artist_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

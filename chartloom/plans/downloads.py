@@ -1,16 +1,33 @@
 """Jobs on chart downloads: what to fetch, and what the download folder holds."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartloom.functions import named
+from chartloom.functions.dates import today
+from chartloom.functions.ids import chart_file_name, chart_url
 from chartloom.operators import downloads, quality
 from chartloom.schemas import CHART, CHART_FIELDS
 from chartloom.session import concurrently
 from chartloom.sources import chart_files
 from chartloom.sources.landing import Landing
-from chartloom.storage.dated_table import DatedTable
-from chartloom.storage.workspace import output_folder
+from chartloom.storage.dated_table import DatedTable, chart_dates
+from chartloom.storage.refresh import landed_signatures, refresh, signatures
+from chartloom.storage.workspace import materialize, output_folder
+
+log = logging.getLogger(__name__)
+
+
+def _runs(data: Landing, as_of: date | None, weeks: int | None, market: str | None) -> DataFrame:
+    """The landed download runs, or those that the options describe if any is given."""
+    if as_of is None and weeks is None and market is None:
+        return data["chart_requests"]
+    named_market = data.spark.range(1).select(F.lit(market).alias("market"))
+    markets = named_market if market else data["chart_rows"]
+    return downloads.runs_for_markets(markets, as_of or today(), 1 if weeks is None else weeks)
 
 
 def chart_download_run(
@@ -18,23 +35,65 @@ def chart_download_run(
     data_dir: str,
     out_dir: str | None = None,
     as_of: date | None = None,
-    weeks: int = 1,
+    weeks: int | None = None,
+    market: str | None = None,
 ) -> DataFrame:
     """Resolve download runs to their chart weeks, and write the missing ones as a fetch list.
 
-    The runs are those in `chart_requests`. Given `as_of`, there is instead one run for every
-    archived market, asking for the `weeks` newest charts up to that day.
+    The runs are those in `chart_requests`. If an option is given, they instead ask for the `weeks`
+    newest charts (by default one) up to `as_of` (today) in `market` (every archived one).
     """
     data = Landing(spark, data_dir)
-    archive = data["chart_rows"]
-    runs = downloads.runs_for_markets(archive, as_of, weeks) if as_of else data["chart_requests"]
-    manifest = downloads.download_manifest(runs, archive, data["chart_files"])
+    runs = _runs(data, as_of, weeks, market)
+    manifest = downloads.download_manifest(runs, data["chart_rows"], data["chart_files"])
     out = output_folder(spark, out_dir)
     manifest = out.save("download_manifest", manifest)
     out.save("fetch_list", downloads.fetch_list(manifest))
     return manifest
 
 
+def market_backfill_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date | None = None,
+    weeks: int | None = None,
+    market: str | None = None,
+) -> DataFrame:
+    """Fill the archive's gaps in the requested weeks from downloads, and list the rest to fetch.
+
+    The weeks are chosen as in `chart_download_run`, and the market may be a new one. Each is 'kept'
+    if it has landed chart rows, 'loaded' if it has a usable file, and otherwise left to 'fetch'.
+    Each market's weeks obtained out of those requested are stored as `coverage`.
+    """
+    data, out = Landing(spark, data_dir), output_folder(spark, out_dir) / "backfill"
+    landed = data["chart_rows"]
+    archived, files = concurrently(
+        spark,
+        lambda: landed_signatures(landed, out),
+        lambda: materialize(chart_files.current_files(data["chart_files"])),
+    )
+    plan = out.save(
+        "plan", downloads.backfill_plan(_runs(data, as_of, weeks, market), archived, files)
+    )
+    loaded = materialize(chart_files.downloaded_charts(files.join(plan, "file_id", "left_semi")))
+    archive, rows = DatedTable(out / "chart_archive", landed.schema), landed.unionByName(loaded)
+    current = archived.unionByName(signatures(loaded))
+    obtained = F.col("outcome") != "fetch"
+    addresses = named(url=chart_url(*CHART), file_name=chart_file_name(*CHART))
+    counts = named(obtained=F.count_if(obtained), requested=F.count("*"))
+    concurrently(
+        spark,
+        lambda: refresh(archive, current, lambda new: new.of(rows).distinct()),
+        lambda: out.save("fetch_list", plan.where(~obtained).select(*CHART, *addresses)),
+        lambda: out.save("coverage", plan.groupBy("market").agg(*counts)),
+        lambda: log.info("Obtained %d of %d requested weeks", *plan.agg(*counts).first()),
+    )
+    stored = archive.read(chart_dates(plan.where(obtained))).groupBy(*CHART)
+    totals = stored.agg(*named(stored_rows=F.count("*"), streams=F.sum("streams")))
+    return plan.join(totals, list(CHART), "left").fillna(0, ["stored_rows", "streams"])
+
+
 def week_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each download run how many of its weeks are archived and which are not.
 

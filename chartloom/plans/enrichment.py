@@ -1,10 +1,10 @@
 """Jobs that join the charts to track, artist and audio-feature lookups.
 
-The exports and the mart cover the whole archive, or with `as_of` only its `weeks` newest chart
-dates up to that day. They return their whole stored output.
+The exports and the mart cover the whole archive, or only the `weeks` newest chart dates (by default
+one) up to `as_of` (by default today) if either is given. They return their whole stored output.
 """
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from chartloom.operators import enrichment, marts
 from chartloom.operators.archive import chart_entries, recent_weeks
 from chartloom.operators.name_matching import match_artist_names
-from chartloom.schemas import ENTRY
-from chartloom.sources.chart_files import newest_file_lines
+from chartloom.schemas import ENTRY, OTHER_FEATURES
 from chartloom.sources.landing import Landing
 from chartloom.sources.responses import credited_tracks
 from chartloom.storage.dated_table import DatedTable, save_by_date
@@ -38,7 +37,7 @@ def chart_artists_export(
     data_dir: str,
     out_dir: str | None = None,
     as_of: date | None = None,
-    weeks: int = 1,
+    weeks: int | None = None,
 ) -> DataFrame:
     """Write every chart row with its credited artists' documents, as JSON Lines per chart date.
 
@@ -47,18 +46,9 @@ def chart_artists_export(
     """
     data = Landing(spark, data_dir)
     charts = recent_weeks(data["chart_rows"], as_of, weeks)
-    rows = enrichment.chart_artists(charts, data["track_responses"], data["artist_responses"])
+    credits = enrichment.artist_enrichment(data["track_responses"], data["artist_responses"])
     folder = output_folder(spark, out_dir) / "chart_artists"
-    return save_by_date(rows, folder, charts, "json").drop("artist")
-
-
-def latest_snapshot_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit the artists of each market's last download, without waiting for it to be archived."""
-    data = Landing(spark, data_dir)
-    lines = newest_file_lines(data["chart_files"])
-    credits = enrichment.credits_with_artists(data["track_responses"], data["artist_responses"])
-    credited = enrichment.attach_credits(lines, credits)
-    return credited.select(*lines.columns, *enrichment.CREDIT, *enrichment.CREDITED_ARTIST)
+    return save_by_date(credits.apply(charts), folder, charts, "json").drop("artist")
 
 
 def track_info_export(
@@ -66,7 +56,7 @@ def track_info_export(
     data_dir: str,
     out_dir: str | None = None,
     as_of: date | None = None,
-    weeks: int = 1,
+    weeks: int | None = None,
 ) -> DataFrame:
     """Write the metadata of each chart's tracks, as JSON Lines per chart date.
 
@@ -75,7 +65,7 @@ def track_info_export(
     """
     data = Landing(spark, data_dir)
     charts = recent_weeks(data["chart_rows"], as_of, weeks)
-    rows = enrichment.chart_track_info(charts, data["track_responses"])
+    rows = enrichment.track_enrichment(data["track_responses"]).apply(charts)
     return save_by_date(rows, output_folder(spark, out_dir) / "track_info", charts, "json")
 
 
@@ -84,22 +74,23 @@ def chart_features_export(
     data_dir: str,
     out_dir: str | None = None,
     as_of: date | None = None,
-    weeks: int = 1,
-    passes: int = 2,
+    weeks: int | None = None,
+    passes: int = 1,
 ) -> DataFrame:
     """Append chart rows with their audio features to each chart date's JSON Lines output.
 
-    A market, week and track that is already written is skipped. Each of the `passes` reads the
-    landing folder anew, so a later one adds only what landed while the earlier one ran.
+    A market, week and track that is already written is skipped. Feature fields that no schema names
+    are written like the others, but left out of the result. Further `passes` read the landing
+    folder anew, and add only what landed while the earlier ones ran.
     """
     data = Landing(spark, data_dir)
     folder = output_folder(spark, out_dir) / "chart_features"
     for _ in range(max(passes, 1)):
         charts = recent_weeks(data["chart_rows"], as_of, weeks)
-        rows = enrichment.chart_features(charts, data["feature_responses"])
+        rows = enrichment.feature_enrichment(data["feature_responses"]).apply(charts)
         table = DatedTable(folder, rows.schema, "json")
         table.append_new(rows, ENTRY)
-    return table.read().drop("other_features")
+    return table.read().drop(OTHER_FEATURES)
 
 
 def _finished_runs(table: Folder) -> int:
@@ -125,16 +116,16 @@ def track_info_resume(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    first_run_at: datetime = datetime(2025, 7, 1, tzinfo=UTC),
+    first_run_at: datetime | None = None,
 ) -> DataFrame:
     """Fill the saved track metadata in runs that each look up only the ids not saved yet.
 
-    The first run sees what had landed before `first_run_at`, and every later one everything.
+    With `first_run_at`, a new table starts with a run on what had landed before that time.
     """
     data = Landing(spark, data_dir)
     charts, lookups = data["chart_rows"], data["track_responses"]
     table = output_folder(spark, out_dir) / "saved_track_info"
-    if not _finished_runs(table):
+    if first_run_at and not _finished_runs(table):
         save_missing_track_info(
             charts.where(F.col("landed_at") < first_run_at),
             lookups.where(F.col("received_at") < first_run_at),
@@ -167,7 +158,7 @@ def track_week_mart(
     data_dir: str,
     out_dir: str | None = None,
     as_of: date | None = None,
-    weeks: int = 1,
+    weeks: int | None = None,
 ) -> DataFrame:
     """Store one wide row per market, week and track with its metadata, artists and sound.
 
@@ -176,7 +167,7 @@ def track_week_mart(
     """
     data = Landing(spark, data_dir)
     charts = recent_weeks(data["chart_rows"], as_of, weeks)
-    mart = marts.track_weeks(chart_entries(charts, "track_name", "source"), _profiles(data))
+    mart = marts.track_weeks(charts, _profiles(data))
     return save_by_date(mart, output_folder(spark, out_dir) / "track_week_mart", charts)
 
 

@@ -1,7 +1,7 @@
 """Jobs that train models on the charts and on audio features, and apply them."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,7 @@ def hit_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def hit_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2025, 9, 1)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: date
 ) -> DataFrame:
     """Train the hit model on what was known before `cutoff`, and score the entries from then on.
 
@@ -68,7 +68,8 @@ def hit_model_backtest(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    first_month: date = date(2025, 7, 1),
+    *,
+    first_month: date,
     months: int = 5,
 ) -> DataFrame:
     """Replay monthly retraining of the hit model, comparing it with trusting the current rank.
@@ -101,9 +102,7 @@ def hit_watch_list(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
         lambda: PipelineModel.load((out / _HIT_MODEL).path),
         lambda: chart_dates(hits.latest_charts(archive)),
     )
-    # An entry's features need no charts but those of its own week and of the one before.
-    needed = newest | {day - timedelta(weeks=1) for day in newest}
-    recent = archive.where(F.col("chart_date").isin(sorted(needed)))
+    recent = archive.where(F.col("chart_date").isin(sorted(hits.feature_dates(newest))))
     entries = hits.contenders(hits.entry_features(recent, _sound(data), "track_name"), recent)
     return out.save("hit_watch_list", hits.watch_list(model, entries))
 
@@ -130,9 +129,10 @@ def debut_hit_prediction(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    cutoff: date = date(2025, 8, 1),
-    first_debut: date = date(2025, 1, 9),
-    last_debut: date = date(2025, 10, 30),
+    *,
+    cutoff: date,
+    first_debut: date,
+    last_debut: date,
 ) -> DataFrame:
     """Predict from sound and release facts alone which new tracks reach a top ten in eight weeks.
 
@@ -151,7 +151,7 @@ def debut_hit_prediction(
 
 
 def next_week_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2025, 9, 1)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: date
 ) -> DataFrame:
     """Forecast next week's streams of each entry from `cutoff` on, and store the model's error."""
     out = output_folder(spark, out_dir)

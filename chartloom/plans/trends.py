@@ -5,16 +5,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.operators import careers, rankings, trends
-from chartloom.operators.archive import chart_calendar, chart_entries, overlay_charts, track_rows
+from chartloom.operators.archive import chart_calendar, chart_entries, track_rows
 from chartloom.operators.joins import lookup_join
 from chartloom.operators.set_similarity import similar_sets
+from chartloom.plans.tables import MergedCharts
 from chartloom.schemas import CHART
-from chartloom.session import concurrently
-from chartloom.sources import chart_files
 from chartloom.sources.landing import Landing
-from chartloom.storage.dated_table import DatedTable
-from chartloom.storage.progress import Progress
-from chartloom.storage.workspace import materialize, output_folder
+from chartloom.storage.dated_table import DatedTable, chart_dates
+from chartloom.storage.workspace import output_folder
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +36,9 @@ def chart_from_plays(
 def play_chart_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each published chart with the one that the play reports give for its week.
 
-    The two sources count different listeners, so only tracks and ranks are compared. A week that
-    agrees far less than its neighbours points to missing reports or to a wrongly dated file.
+    The two sources count different listeners, so only tracks and ranks are compared:
+    `rank_correlation` is Spearman's, over the shared tracks. A week that agrees far less than its
+    neighbours points to missing reports or to a wrongly dated file.
     """
     compiled = rankings.compile_charts(Landing(spark, data_dir)["play_reports"])
     return rankings.chart_agreement(chart_entries(_archive(spark, data_dir)), compiled)
@@ -64,25 +63,15 @@ def chart_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_mart_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the stored trend table up to date with the downloaded files, and return what changed.
+    """Bring the stored trend table up to date, and return the weeks that downloaded files bear on.
 
-    A file changes its own week and the three after it. Only those are recomputed and replaced.
+    A new file or newly landed week changes its own trends and those of the three weeks after it.
+    Only these are recomputed and replaced, from no more dates than they need.
     """
-    data, out = Landing(spark, data_dir), output_folder(spark, out_dir)
-    from_archive = chart_trends(spark, data_dir)
-    table = DatedTable(out / "trend_mart", from_archive.schema)
-    progress = Progress(out, "trend_mart")
-    downloaded, _ = concurrently(
-        spark,
-        lambda: materialize(chart_files.downloaded_charts(data["chart_files"])),
-        lambda: progress.once("first_load", lambda: table.replace_dates(from_archive)),
-    )
-    changed = chart_calendar(downloaded)
-    affected = trends.affected_charts(changed)
-    merged = overlay_charts(data["chart_rows"], downloaded)
-    table.replace_charts(trends.affected_trends(merged, changed), affected)
-    refreshed = lookup_join(table.read(), affected, CHART, "inner")
-    return refreshed.select(*from_archive.columns, "from_file")
+    merged = MergedCharts(Landing(spark, data_dir), output_folder(spark, out_dir))
+    merged.refresh_trends()
+    affected = trends.affected_charts(chart_calendar(merged.downloaded))
+    return lookup_join(merged.trends.read(chart_dates(affected)), affected, CHART, "inner")
 
 
 def weekly_movers(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:

@@ -1,16 +1,17 @@
-"""The load from the raw zone into the typed warehouse tables."""
+"""Jobs that load the typed warehouse tables, the star schema and the consolidated catalog."""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.operators import loading
+from chartloom.operators import consolidation, loading, star
+from chartloom.operators.archive import chart_entries
 from chartloom.session import concurrently
 from chartloom.sources.landing import Landing
-from chartloom.storage.dated_table import save_by_date
+from chartloom.storage.dated_table import DatedTable, save_by_date
 from chartloom.storage.exports import export_csv, export_json
 from chartloom.storage.folder import Folder
-from chartloom.storage.workspace import output_folder
+from chartloom.storage.workspace import materialize, output_folder
 
 # Each warehouse table with its landed table, its raw format and the rules that sort its records.
 _TARGETS = {
@@ -21,6 +22,10 @@ _TARGETS = {
 }
 
 
+class InvalidStar(RuntimeError):
+    """A written star schema has a repeated key or a reference that leads nowhere."""
+
+
 def _load(data: Landing, out: Folder, target: str) -> DataFrame:
     source, land, sort_records = _TARGETS[target]
     raw = land(data[source], out / "raw" / source)
@@ -43,3 +48,40 @@ def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     data, out = Landing(spark, data_dir), output_folder(spark, out_dir)
     accounts = concurrently(spark, *(partial(_load, data, out, target) for target in _TARGETS))
     return reduce(DataFrame.union, accounts)
+
+
+def warehouse_star_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the charts as a validated star schema, and total the facts of every dimension member.
+
+    The facts are the chart entries, and the dimensions hold what they refer to. A track or artist
+    without a document gets an inferred member, which a later build fills in. The build fails if a
+    written key repeats or a reference does not resolve.
+    """
+    data, out = Landing(spark, data_dir), output_folder(spark, out_dir) / "star"
+    entries = chart_entries(data["chart_rows"], "source")
+    facts = DatedTable(out / "chart_facts", entries.schema)
+    facts.replace_dates(entries, covered=facts.read())
+    charted = materialize(star.charted_documents(facts.read(), data["track_responses"]))
+    parts = star.dimensions(charted, data["artist_responses"])
+    written = concurrently(spark, *(partial(out.save, *part) for part in parts.items()))
+    tables = {"chart_facts": facts.read(), **dict(zip(parts, written))}
+    if broken := dict(star.violations(tables).collect()):
+        raise InvalidStar(f"The star schema in {out.path} breaks its rules: {broken}")
+    return star.member_totals(tables)
+
+
+def catalog_consolidation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store one catalog of tracks and artists, in which search results make up for failed lookups.
+
+    The current document wins, and otherwise the first sighting by search and position. The stored
+    table has each winner's whole document as JSON, with its gaps left as they are.
+    """
+    data = Landing(spark, data_dir)
+    sources = ("track_responses", "artist_responses", "search_requests", "search_responses")
+    winners = materialize(consolidation.winning_records(*(data[name] for name in sources)))
+    catalog = consolidation.consolidated_catalog(winners, data["chart_rows"])
+    return output_folder(spark, out_dir).save("consolidated_catalog", catalog).drop("document")

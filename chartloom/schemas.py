@@ -67,7 +67,7 @@ TRACK_FIELDS = {
     "artists": "array<struct<id string, name string>>",
     "album": "struct<id string, name string, album_type string, release_date string>",
     "external_ids": "struct<isrc string>",
-    "external_urls": "struct<web string>",
+    "external_urls": "map<string, string>",
 }
 
 ARTIST_FIELDS = {
@@ -78,7 +78,7 @@ ARTIST_FIELDS = {
     "genres": "array<string>",
     "followers": "struct<total bigint>",
     "images": "array<struct<url string>>",
-    "external_urls": "struct<web string>",
+    "external_urls": "map<string, string>",
 }
 
 # Every analyzer reports the sound features; loudness is missing from older responses.
@@ -88,6 +88,8 @@ FEATURE_FIELDS = {"id": "string", **dict.fromkeys(AUDIO_FEATURES, "double"), "so
 
 # A JSON object with whatever fields it came with, for outputs that must keep undeclared ones.
 OPEN_OBJECT = "map<string, variant>"
+# The column of that type with the feature fields that no schema names.
+OTHER_FEATURES = "other_features"
 
 # What the service can be searched for. Results come under the type's name with an 's' added.
 SEARCH_TYPES = ("track", "artist", "album", "playlist", "show", "episode", "audiobook")

@@ -27,6 +27,14 @@ def build_session(name: str = "chartloom", settings: dict[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in `repartition` keeps Spark from merging small partitions that stand for much work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one fills the slots another leaves idle.
 

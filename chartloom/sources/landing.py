@@ -1,6 +1,10 @@
 """The landing folder, where downloads and responses arrive."""
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +12,32 @@ from pyspark.sql.streaming import DataStreamReader
 
 from chartloom.functions import named
 from chartloom.schemas import LANDED_TABLES
-from chartloom.storage.folder import Folder
+from chartloom.storage.folder import Folder, file_version
 
 DOWNLOADS = "chart_files"
+LOOKUP_LOGS = ("track_responses", "artist_responses", "feature_responses")
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_CHARACTER = re.compile(r"[][*?{}]")
+
+
+class MissingInput(RuntimeError):
+    """A job lacks input that it cannot do without."""
+
+
+def _as_downloads(files: DataFrame) -> DataFrame:
+    return files.select(
+        *named(
+            file_id=F.xxhash64("path"),
+            file_name=F.substring_index("path", "/", -1),
+            modified_at="modificationTime",
+            content=F.make_valid_utf8(F.col("content").cast("string")),
+        )
+    )
+
+
+def _scan_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    return reader.format("binaryFile").schema(_FILE_SCHEMA).load(paths)
 
 
 @dataclass(frozen=True)
@@ -20,8 +45,8 @@ class Landing:
     """A folder with one `<name>.parquet` file or folder per landed table.
 
     Downloads may also lie in it as they came, as files in a folder `chart_files`. They are then
-    read in the shape of the table of that name, so jobs work the same way on both, except that
-    Spark does not list files of length 0.
+    read in the shape of the table of that name, so jobs work the same way on both. Streams leave
+    a file of length 0 for later, when it may have been filled.
     """
 
     spark: SparkSession
@@ -30,7 +55,7 @@ class Landing:
     def __getitem__(self, name: str) -> DataFrame:
         """A landed table, with its declared schema."""
         if self._has_plain_files(name):
-            return self._downloads(self.spark.read)
+            return self._plain_files([f"{self.root}/{DOWNLOADS}"])
         return self.spark.read.schema(LANDED_TABLES[name]).parquet(f"{self.root}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,20 +65,46 @@ class Landing:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._has_plain_files(name):
-            return self._downloads(reader.option("pathGlobFilter", "*.csv"))
+            finished = reader.option("pathGlobFilter", "*.csv")
+            return _as_downloads(_scan_files(finished, f"{self.root}/{DOWNLOADS}"))
         # A stream wants a folder or a pattern. This one matches a single file as well as a folder.
         return reader.schema(LANDED_TABLES[name]).parquet(f"{self.root}/{{{name}.parquet}}")
 
+    def named_files(self, files: Iterable[str]) -> DataFrame:
+        """Chart files by their paths, or by their names in the download folder. All must exist."""
+        files = set(map(str, files))
+        paths = {file for file in files if Folder(self.spark, file).exists()}
+        missing, parts = files - paths, []
+        if paths:
+            parts.append(self._plain_files([_GLOB_CHARACTER.sub(r"\\\g<0>", p) for p in paths]))
+        if names := {file for file in missing if "/" not in file}:
+            parts.append(self[DOWNLOADS].where(F.col("file_name").isin(names)))
+            missing -= {row.file_name for row in parts[-1].select("file_name").distinct().collect()}
+        if missing:
+            raise MissingInput(f"No such chart file: {', '.join(sorted(missing))}")
+        return reduce(DataFrame.union, parts).dropDuplicates(["file_id"])
+
+    def versions(self, *names: str) -> dict[str, str]:
+        """For each landed table, a fingerprint of its files that changes whenever they do."""
+
+        def listing(name: str) -> DataFrame:
+            plain = self._has_plain_files(name)
+            file = F.xxhash64("file_id", "modified_at", "content") if plain else file_version()
+            return self[name].select(*named(name=F.lit(name), file=file))
+
+        files = reduce(DataFrame.union, map(listing, names)).distinct()
+        found = files.groupBy("name").agg(F.hex(F.bit_xor("file"))).collect()
+        return dict.fromkeys(names, "empty") | dict(found)
+
     def _has_plain_files(self, name: str) -> bool:
         return name == DOWNLOADS and Folder(self.spark, str(self.root)).has(DOWNLOADS)
 
-    def _downloads(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(f"{self.root}/{DOWNLOADS}")
-        return files.select(
-            *named(
-                file_id=F.xxhash64("path"),
-                file_name=F.substring_index("path", "/", -1),
-                modified_at="modificationTime",
-                content=F.make_valid_utf8(F.col("content").cast("string")),
-            )
-        )
+    def _plain_files(self, paths: list[str]) -> DataFrame:
+        """Spark lists files of length 0 but gives them no row, so those are added."""
+        files = _scan_files(self.spark.read, paths)
+        listed = [(unquote(file).replace(":///", ":/", 1),) for file in files.inputFiles()]
+        skipped = self.spark.createDataFrame(listed, "path string").join(files, "path", "left_anti")
+        empty = [
+            (path, Folder(self.spark, path).modified_at(), 0, b"") for (path,) in skipped.collect()
+        ]
+        return _as_downloads(files.union(self.spark.createDataFrame(empty, _FILE_SCHEMA)))

@@ -4,7 +4,9 @@ A *document* is a body with status 200 that is one complete JSON object with an
 document of an id is the last to arrive that carries it, whichever id was asked for. A *feature
 record* is an element of a complete body's `audio_features` that has an id.
 
-Callers name the fields they need, and the parser skips the others.
+Callers name the fields they need, and the parser skips the others. Whether a body is good never
+depends on that choice: lists are parsed as variants and converted element by element, so an odd
+element becomes null and costs only itself.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,8 @@ def with_payload(responses: DataFrame, data_type: str) -> DataFrame:
     On its own, Spark's parser returns the first fields of a cut body and ignores whatever follows
     a complete one. Parsing `[<body>,null]` instead yields two values only for a whole body.
     """
+    # Typed parsing lets the last of two equal keys win. Variants have only this setting for it.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     framed = F.when(F.col("status") == OK, F.concat(F.lit("["), "body", F.lit(",null]")))
     parsed = F.from_json(framed, f"array<{data_type}>", _STRICT_JSON)
     whole = (F.size("_values") == 2) & F.get("_values", 1).isNull()
@@ -63,7 +67,7 @@ def _answered(responses: DataFrame) -> DataFrame:
 def _documents(responses: DataFrame, fields: str) -> DataFrame:
     decoded = with_payload(_answered(responses), f"struct<{fields}>")
     documents = decoded.where(F.col("payload.id").isNotNull())
-    return documents.select("seq", "request_id", "received_at", "payload.*")
+    return documents.selectExpr("* EXCEPT (status, body, payload)", "payload.*")
 
 
 def track_documents(responses: DataFrame, *fields: str) -> DataFrame:
@@ -81,7 +85,9 @@ def artist_documents(responses: DataFrame, *fields: str) -> DataFrame:
 def open_documents(responses: DataFrame) -> DataFrame:
     """All documents with every field they came with: `seq`, `received_at`, `id`, `document`."""
     decoded = with_payload(_answered(responses), OPEN_OBJECT)
-    return _with_id(decoded.select("seq", "received_at", F.col("payload").alias("document")))
+    return _with_id(
+        decoded.drop("request_id", "status", "body").withColumnRenamed("payload", "document")
+    )
 
 
 def _with_id(objects: DataFrame) -> DataFrame:
@@ -118,8 +124,9 @@ def feature_batches(
     responses: DataFrame, element_type: str = f"struct<{ddl(FEATURE_FIELDS)}>"
 ) -> DataFrame:
     """Every feature response with its `elements`, which are null if it holds no such array."""
-    decoded = with_payload(responses, f"struct<audio_features array<{element_type}>>")
-    return decoded.withColumn("elements", F.col("payload.audio_features")).drop("payload")
+    decoded = with_payload(responses, "struct<audio_features array<variant>>")
+    elements = F.col("payload.audio_features").try_cast(f"array<{element_type}>")
+    return decoded.withColumn("elements", elements).drop("payload")
 
 
 def feature_elements(responses: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartloom.operators import Keys, key_list
 from chartloom.operators.joins import lookup_join
-from chartloom.schemas import CHART
-from chartloom.storage.exports import JSON_OPTIONS
+from chartloom.schemas import CHART, OTHER_FEATURES
+from chartloom.session import shuffle_partitions
+from chartloom.storage.exports import JSON_OPTIONS, open_json_columns, open_json_line
 from chartloom.storage.folder import Folder, appending
 
 _PARTITION = "chart_date="
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _OPTIONS = {"parquet": {}, "json": JSON_OPTIONS}
 
 
@@ -25,23 +28,39 @@ def chart_dates(rows: DataFrame) -> set[date]:
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A plain Parquet or JSON Lines table partitioned by `chart_date`, for a single writer."""
+    """A plain Parquet or JSON Lines table partitioned by `chart_date`, for a single writer.
+
+    In JSON Lines, the entries of an `other_features` map are stored as ordinary fields.
+    """
 
     folder: Folder
     schema: StructType
     file_format: str = "parquet"
 
     def dates(self) -> set[date]:
-        """The chart dates that have a folder."""
+        """The chart dates that have a folder, with None for that of undated rows."""
         names = (name for name in self.folder.names() if name.startswith(_PARTITION))
-        return {date.fromisoformat(name.removeprefix(_PARTITION)) for name in names}
+        days = (name.removeprefix(_PARTITION) for name in names)
+        return {None if day == _UNDATED else date.fromisoformat(day) for day in days}
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The stored rows. Given `dates`, the files of other dates are never opened."""
-        rows = self.folder.spark.read.load(
-            self.folder.create().path, self.file_format, self.schema, **_OPTIONS[self.file_format]
-        ).select(*self.schema.names)
-        return rows if dates is None else rows.where(F.col("chart_date").isin(sorted(dates)))
+        reader, path = self.folder.spark.read, self.folder.create().path
+        if self._is_open and self.dates():
+            lines = reader.schema("value string, chart_date string").text(path)
+            fields = open_json_columns("value", self._declared, OTHER_FEATURES)
+            rows = lines.select(F.col("chart_date").cast("date"), *fields)
+        else:
+            rows = reader.load(path, self.file_format, self.schema, **_OPTIONS[self.file_format])
+        if dates is not None:
+            dates, day = set(dates), F.col("chart_date")
+            rows = rows.where(day.isin(sorted(dates - {None})) | (day.isNull() & (None in dates)))
+        return rows.select(*self.schema.names)
+
+    def beside(self, purpose: str) -> Folder:
+        """A folder for records about the table, where no reader of the table comes across it."""
+        parent, _, name = self.folder.path.rstrip("/").rpartition("/")
+        return Folder(self.folder.spark, parent or ".") / purpose / name
 
     def replace_dates(self, rows: DataFrame, covered: DataFrame | None = None) -> None:
         """Store `rows` in place of their chart dates and leave all other dates unwritten.
@@ -62,14 +81,14 @@ class DatedTable:
         self._finish_interrupted_rewrites()
         if self.dates():
             rows = lookup_join(rows, self.read().select(*key), key, "left_anti")
-        within_date = [name for name in key if name != "chart_date"]
-        arranged = rows.select(*self.schema.names).repartitionByRange("chart_date", *within_date)
+        bucket = F.pmod(F.xxhash64(*key), self._files_per_date())
+        arranged = rows.select(*self.schema.names).repartition("chart_date", bucket)
         appending(self._writer(arranged)).partitionBy("chart_date").save(self.folder.path)
 
-    def replace_charts(self, rows: DataFrame, charts: DataFrame) -> None:
+    def replace_charts(self, rows: DataFrame, charts: DataFrame, key: Keys = CHART) -> None:
         """Store `rows` in place of the market weeks in `charts`; other markets keep their rows.
 
-        All `rows` must belong to those weeks.
+        All `rows` must belong to those weeks. Another `key` may stand for a part of one date.
 
         Swapping a date's folder is not atomic, and that folder holds the only copy of the other
         markets. The new content is therefore staged first, and the next write to the table
@@ -81,7 +100,7 @@ class DatedTable:
         if not rewritten:
             self._overwrite(rows, set())
             return
-        kept = lookup_join(self.read(rewritten), charts.select(*CHART), CHART, "left_anti")
+        kept = lookup_join(self.read(rewritten), charts.select(*key_list(key)), key, "left_anti")
         stage = self._rewrites / uuid.uuid4().hex
         kept.unionByName(rows).write.parquet((stage / "rows").path)
         stage.mark("staged")
@@ -91,9 +110,19 @@ class DatedTable:
 
     @property
     def _rewrites(self) -> Folder:
-        """Beside the table, where no reader of the table's own folder comes across it."""
-        parent, _, name = self.folder.path.rstrip("/").rpartition("/")
-        return Folder(self.folder.spark, parent or ".") / "_rewrites" / name
+        return self.beside("_rewrites")
+
+    @property
+    def _is_open(self) -> bool:
+        return self.file_format == "json" and OTHER_FEATURES in self.schema.names
+
+    @property
+    def _declared(self) -> StructType:
+        return StructType([f for f in self.schema if f.name not in ("chart_date", OTHER_FEATURES)])
+
+    def _files_per_date(self) -> int:
+        """Enough that appending a few dates already keeps all of a shuffle's tasks busy."""
+        return max(shuffle_partitions(self.folder.spark) // 8, 1)
 
     def _finish_interrupted_rewrites(self) -> None:
         for stage in (self._rewrites / name for name in self._rewrites.names()):
@@ -106,7 +135,7 @@ class DatedTable:
 
     def _overwrite(self, rows: DataFrame, outdated: set[date]) -> None:
         rows = rows.select(*self.schema.names)
-        folders = [self.folder / f"{_PARTITION}{day}" for day in outdated]
+        folders = [self.folder / f"{_PARTITION}{day or _UNDATED}" for day in outdated]
         old_files = {folder: folder.any_data_file() for folder in folders}
         # Rebalancing gives a small date one file and splits a large one over many tasks.
         (
@@ -122,6 +151,9 @@ class DatedTable:
                 self._writer(rows.drop("chart_date").limit(0)).mode("overwrite").save(folder.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._is_open:
+            line = open_json_line(self._declared.names, OTHER_FEATURES).alias("value")
+            return rows.select(line, *{"chart_date"} & set(rows.columns)).write.format("text")
         return rows.write.format(self.file_format).options(**_OPTIONS[self.file_format])
 
 

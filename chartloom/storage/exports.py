@@ -2,8 +2,11 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from chartloom.schemas import OPEN_OBJECT
 from chartloom.storage.folder import Folder
 
 # What starts an exported CSV file, and how the time of a run is spelled in an export's name.
@@ -55,3 +58,30 @@ def export_json(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write JSON Lines with nulls and non-ASCII text kept, and read them back."""
     rows.write.mode("overwrite").options(**JSON_OPTIONS).json(folder.path)
     return rows.sparkSession.read.schema(rows.schema).options(**JSON_OPTIONS).json(folder.path)
+
+
+def open_json_line(declared: list[str], others: str) -> Column:
+    """A JSON object of the `declared` columns, with the entries of the map `others` beside them.
+
+    Each line has just the fields of its own record, so they never need to be gathered into a
+    schema. An entry that is named like a declared column gets the suffix `_y`.
+    """
+
+    def members(value: Column) -> Column:
+        return F.regexp_replace(F.to_json(value, JSON_OPTIONS), r"\A\{|\}\z", "")
+
+    def member(entry: Column) -> Column:
+        suffix = F.when(entry["key"].isin(*declared, "chart_date"), "_y").otherwise("")
+        return members(F.create_map(F.concat(entry["key"], suffix), entry["value"]))
+
+    listed = F.concat_ws(
+        ",", members(F.struct(*declared)), F.transform(F.map_entries(others), member)
+    )
+    return F.concat(F.lit("{"), listed, F.lit("}"))
+
+
+def open_json_columns(line: str, declared: StructType, others: str) -> list[Column]:
+    """The columns that `open_json_line` was made from."""
+    record = F.from_json(line, declared)
+    rest = F.map_filter(F.from_json(line, OPEN_OBJECT), lambda name, _: ~name.isin(declared.names))
+    return [*(record[name].alias(name) for name in declared.names), rest.alias(others)]

@@ -3,8 +3,10 @@
 import random
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -18,6 +20,12 @@ def appending(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
+def file_version() -> Column:
+    """A hash of the path, size and time of the file that a row is read from. It reads no column."""
+    facts = ("file_path", "file_size", "file_modification_time")
+    return F.xxhash64(*(f"_metadata.{fact}" for fact in facts))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on the cluster's shared storage."""
@@ -44,6 +52,23 @@ class Folder:
         file_system.mkdirs(path)
         return self
 
+    def size(self) -> int:
+        """The bytes stored under this path."""
+        file_system, path = self.hadoop()
+        return file_system.getContentSummary(path).getLength()
+
+    def modified_at(self) -> datetime:
+        """When the file or folder at this path was last changed."""
+        file_system, path = self.hadoop()
+        return datetime.fromtimestamp(
+            file_system.getFileStatus(path).getModificationTime() / 1000, UTC
+        )
+
+    def discard(self) -> None:
+        """Remove the folder. This is only for working folders that the present run made itself."""
+        file_system, path = self.hadoop()
+        file_system.delete(path, True)
+
     def _listing(self) -> Iterator[str]:
         file_system, path = self.hadoop()
         if file_system.exists(path):

@@ -1,77 +1,83 @@
 """Upserts into Parquet that are atomic and count every batch exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from chartloom.storage.folder import Folder
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
 _COMMITS = "_commits"
 
 
-def _kind(version: str) -> str:
-    return version.split("_", 2)[1]
-
-
-def _batch(version: str) -> str:
-    return version.split("_", 2)[2]
-
-
-def _since_last_snapshot(versions: list[str]) -> list[str]:
-    snapshots = [at for at, version in enumerate(versions) if _kind(version) == _SNAPSHOT]
-    return versions[max(snapshots, default=0) :]
-
-
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, kept current by named batches from one writer at a time.
+    """A table with one row per key, kept current by numbered batches from one writer at a time.
 
     `combine` folds rows of the table's schema into one row per key, and must give the same result
-    however they are ordered or grouped. Each batch is one new folder, which counts only once it
-    is marked as committed, so nothing is ever changed in place. Most batches store just their
-    own keys and cost no more than their size; after `max_changes` of those the next one folds
-    everything into a full snapshot, which keeps reads cheap.
+    however they are ordered or grouped. The table is at most `max_segments` folders, which the
+    newest commit marker names. A batch adds one with just its own keys. When there are too many,
+    the newest are folded together, but an older one only once those after it have grown to its
+    size, so small batches never rewrite a large table.
+
+    Folded segments that this writer made are removed at once. Those of earlier runs are written
+    over by the next batches, so the folders never pile up.
     """
 
     folder: Folder
     schema: StructType | str
     combine: Callable[[DataFrame], DataFrame]
-    max_changes: int = 8
-
-    def batches(self) -> list[str]:
-        """The names of the batches applied so far, oldest first."""
-        return [_batch(version) for version in self._versions()]
-
-    def read(self, after_batch: str | None = None) -> DataFrame:
-        """The table as it is now, or as it was right after the named batch."""
-        versions = self._versions()
-        if after_batch is not None:
-            versions = versions[: list(map(_batch, versions)).index(after_batch) + 1]
-        live = _since_last_snapshot(versions)
-        return self.combine(self._scan(live)) if len(live) > 1 else self._scan(live)
-
-    def upsert(self, batch: str, rows: DataFrame, snapshot: bool = False) -> None:
-        """Merge in `rows`, which are unique per key, unless `batch` was applied before.
-
-        With `snapshot`, the new folder holds the whole table, for readers that cannot combine.
-        """
-        versions = self._versions()
-        if batch in map(_batch, versions):
+    max_segments: int = 8
+    _made: set[Folder] = field(default_factory=set, init=False, repr=False)
+
+    def last_batch(self) -> int:
+        """The number of the last batch that was applied; -1 if there is none."""
+        return self._state()[0]
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        segments = self._state()[1]
+        return self.combine(self._scan(segments)) if len(segments) > 1 else self._scan(segments)
+
+    def upsert(self, batch: int, rows: DataFrame) -> None:
+        """Merge in `rows`, which are unique per key, unless `batch` was applied before."""
+        last_batch, segments = self._state()
+        if batch <= last_batch:
             return
-        live = _since_last_snapshot(versions)
-        kind = _SNAPSHOT if snapshot or not 0 < len(live) <= self.max_changes else _CHANGES
-        if kind == _SNAPSHOT and live:
-            rows = self.combine(rows.unionByName(self._scan(live)))
-        version = f"{len(versions):09d}_{kind}_{batch}"
-        self.folder.save(version, rows)
-        (self.folder / _COMMITS).mark(version)
-
-    def _versions(self) -> list[str]:
-        return (self.folder / _COMMITS).names()
-
-    def _scan(self, versions: list[str]) -> DataFrame:
-        paths = [(self.folder / version).path for version in versions]
+        segments.append(self._write(rows, segments))
+        if len(segments) > self.max_segments:
+            first = self._first_to_fold(segments)
+            segments[first:] = [self._write(self.combine(self._scan(segments[first:])), segments)]
+        commit = "_".join([f"{batch:012d}", *map(str, segments)])
+        (self.folder / _COMMITS).mark(commit)
+        for superseded in self._made - set(map(self._segment, segments)):
+            superseded.discard()
+            self._made.remove(superseded)
+        self._made.add(self.folder / _COMMITS / commit)
+
+    def _state(self) -> tuple[int, list[int]]:
+        newest = max((self.folder / _COMMITS).names(), default="-1")
+        batch, *segments = map(int, newest.split("_"))
+        return batch, segments
+
+    def _segment(self, number: int) -> Folder:
+        return self.folder / f"segment_{number}"
+
+    def _write(self, rows: DataFrame, in_use: list[int]) -> int:
+        free = next(number for number in count() if number not in in_use)
+        self.folder.save(f"segment_{free}", rows)
+        self._made.add(self._segment(free))
+        return free
+
+    def _first_to_fold(self, segments: list[int]) -> int:
+        sizes = [self._segment(number).size() for number in segments]
+        first = len(segments) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return first
+
+    def _scan(self, segments: list[int]) -> DataFrame:
+        paths = [self._segment(number).path for number in segments]
         return self.folder.spark.read.schema(self.schema).parquet(*paths)

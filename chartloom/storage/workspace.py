@@ -35,14 +35,32 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     return folder
 
 
+def _store(rows: DataFrame, divided_by: str | None = None) -> Folder:
+    table = _new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(table.path, partitionBy=divided_by)
+    file_system, path = table.hadoop()
+    file_system.deleteOnExit(path)
+    return table
+
+
 def materialize(rows: DataFrame, divided_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a shared scratch table and read that back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer
     the true size of the rows. The scratch table is removed when the application ends.
     """
-    table = _new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(table.path, partitionBy=divided_by)
-    file_system, path = table.hadoop()
-    file_system.deleteOnExit(path)
-    return table.read(rows.schema)
+    return _store(rows, divided_by).read(rows.schema)
+
+
+class Iteration:
+    """Scratch space for a loop in which each state is needed only to compute the next."""
+
+    def __init__(self):
+        self._state: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and then remove the state before."""
+        previous, self._state = self._state, _store(rows)
+        if previous:
+            previous.discard()
+        return self._state.read(rows.schema)

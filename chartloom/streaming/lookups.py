@@ -123,11 +123,11 @@ def stream_lookup_health(
     table = KeyedTable(job / "table", hours.schema, _fullest_hours)
 
     def store(changed: DataFrame, number: int) -> None:
-        if str(number) in table.batches():
+        if number <= table.last_batch():
             # A repeated batch must still be computed, or Spark could not commit its state.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(str(number), changed)
+            table.upsert(number, changed)
 
     drain(hours, job, store, "update")
     return table.read()

@@ -60,7 +60,7 @@ def stream_weekly_plays(
         page = ledger / f"batch={number}"
         by_week = reports.hint("rebalance", "chart_date").write.partitionBy("chart_date")
         by_week.mode("overwrite").parquet(page.path)
-        table.upsert(str(number), _weekly_totals(page.read(_LEDGER)))
+        table.upsert(number, _weekly_totals(page.read(_LEDGER)))
 
     drain(Landing(spark, data_dir).stream("play_reports", files_per_batch), job, store)
     return table.read()

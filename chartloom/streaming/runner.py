@@ -40,5 +40,5 @@ def upsert_stream(
     The table is the only state, so the stream holds nothing per key on the executors.
     """
     table = KeyedTable(job / "table", reduce_batch(stream).schema, combine)
-    drain(stream, job, lambda batch, number: table.upsert(str(number), reduce_batch(batch)))
+    drain(stream, job, lambda batch, number: table.upsert(number, reduce_batch(batch)))
     return table.read()
