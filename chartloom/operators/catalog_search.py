@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
-from chartloom.functions.measures import total
+from chartloom.functions.measures import or_zero, total
 from chartloom.functions.text import non_empty
 from chartloom.operators.archive import track_rows
 from chartloom.operators.grouping import earliest_per
@@ -34,29 +34,32 @@ def searchable_tracks(track_responses: DataFrame, artist_responses: DataFrame) -
     """One row per current track with everything that a search can filter on, in lower case."""
     fields = ("name", "artists", "album", "external_ids")
     credits = F.filter("artists", lambda credit: non_empty(credit["id"]))
-    tracks = materialize(
-        responses.current_tracks(track_responses, *fields).select(
-            "track_id",
-            *named(
-                album_id="album.id",
-                artist_ids=F.array_distinct(credits["id"]),
-                track_names=F.array_compact(F.array(F.lower("name"))),
-                album_names=F.array_compact(F.array(F.lower("album.name"))),
-                artist_names=F.transform(F.array_compact(credits["name"]), F.lower),
-                track_isrc=F.lower("external_ids.isrc"),
-                year=F.regexp_extract("album.release_date", r"\A\d{4}", 0).try_cast("int"),
-            ),
-        )
+    tracks = responses.current_tracks(track_responses, *fields).select(
+        "track_id",
+        *named(
+            album_id="album.id",
+            artist_ids=F.array_distinct(credits["id"]),
+            track_names=F.array_compact(F.array(F.lower("name"))),
+            album_names=F.array_compact(F.array(F.lower("album.name"))),
+            artist_names=F.transform(F.array_compact(credits["name"]), F.lower),
+            track_isrc=F.lower("external_ids.isrc"),
+            year=F.regexp_extract("album.release_date", r"\A\d{4}", 0).try_cast("int"),
+        ),
     )
     artists = responses.current_artists(artist_responses, "genres")
-    credited = tracks.select("track_id", F.explode("artist_ids").alias("artist_id"))
-    genres = (
-        lookup_join(credited, artists, "artist_id", "inner")
-        .withColumn("genre", F.explode("genres"))
+    # Only a track's first credit carries its row, so the log is decoded and shuffled once.
+    numbered = tracks.select("*", F.posexplode_outer("artist_ids").alias("pos", "artist_id"))
+    row_once = F.when(or_zero("pos") == 0, F.struct(*tracks.columns))
+    credited = numbered.select("track_id", "artist_id", row_once.alias("track"))
+    genres = F.array_distinct(
+        F.transform(F.array_compact(F.flatten(F.collect_set("genres"))), F.lower)
+    )
+    return (
+        lookup_join(credited, artists, "artist_id")
         .groupBy("track_id")
-        .agg(F.collect_set(F.lower("genre")).alias("genres"))
+        .agg(*named(track=F.first("track", ignorenulls=True), genres=genres))
+        .select("track.*", "genres")
     )
-    return tracks.join(genres, "track_id", "left")
 
 
 def _term(field: str, value: Column) -> Column:
@@ -132,10 +135,12 @@ def _with_terms_of(index: DataFrame, searches: DataFrame) -> DataFrame:
 
 def _matches(filters: DataFrame, tracks: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per distinct set of filters and track of its market that passes them."""
-    sizes_in_use = (F.collect_set(_gram_size(field)).alias(field) for field in _SUBSTRING_FILTERS)
-    gram_sizes = filters.agg(*sizes_in_use).first().asDict()
+    sizes = filters.select(*(_gram_size(field).alias(field) for field in _SUBSTRING_FILTERS))
+    in_use = sizes.unionByName(tracks.select("year"), allowMissingColumns=True)
+    distinct = named(**{name: F.collect_set(name) for name in in_use.columns})
+    gram_sizes = in_use.agg(*distinct).first().asDict()
     # Years have four digits, which bounds this list.
-    years = tracks.agg(F.collect_set("year")).first()[0]
+    years = gram_sizes.pop("year")
     demands = filters.select("filter_id", "market", F.explode(_demands(years)).alias("demand"))
     demanded = demands.withColumn("term", F.explode_outer("demand"))
     offered = tracks.select("track_id", F.explode(_offered_terms(gram_sizes)).alias("term"))

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from chartloom.functions import named
 from chartloom.functions.measures import or_zero
 from chartloom.operators.joins import lookup_join
-from chartloom.storage.workspace import materialize
+from chartloom.session import shuffle_partitions
+from chartloom.storage.workspace import Iteration, materialize
 
 # How many PageRank iterations run as one plan before the lineage is cut.
 _ITERATIONS_PER_PLAN = 4
 
+# Only the members of groups up to this size are ever listed in pairs.
+_SMALL_GROUP = 16
+_MEMBERS_PER_BLOCK = 256
+
 
 def _parents(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("parent"))
@@ -45,8 +50,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = edges.select(*named(high=F.greatest(*ends), low=F.least(*ends)))
     given = materialize(oriented.distinct())
     links = given.where(F.col("high") != F.col("low"))
+    iteration = Iteration()
     while not _is_star_forest(links):
-        links = materialize(_tighten(links))
+        links = iteration.advance(_tighten(links))
     nodes = given.select(F.explode(F.array("high", "low")).alias("node"))
     members = (
         nodes.withColumn("component", F.col("node"))
@@ -59,29 +65,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return sized.select("node", "component", (or_zero("count") + 1).alias("size"))
 
 
+def _meeting_kinds(large: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The pairs `kind`, `partner_kind` that share a large group, formed in blocks of that group."""
+    blocks = F.ceil(F.col("size") / _MEMBERS_PER_BLOCK)
+    present = lookup_join(large, kinds, "node").select("group", "size", "kind").distinct()
+    dealt = present.select("group", "kind", F.pmod(F.xxhash64("kind"), blocks).alias("block"))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    copied = present.select("group", *named(partner_kind="kind", block=every_block))
+    spread = dealt.repartition(shuffle_partitions(large.sparkSession), "group", "block")
+    pairs = spread.join(copied.hint("merge"), ["group", "block"])
+    return pairs.select("kind", "partner_kind").distinct()
+
+
 def partner_counts(memberships: DataFrame) -> DataFrame:
     """The number of distinct `partners` that each `node` shares a group with.
 
-    `memberships` has distinct rows of `group`, `node` and the group's `size`. A node's largest
-    group is counted by its size and only the others are listed, so one huge group is never
-    expanded into pairs.
+    `memberships` has distinct rows of `group`, `node` and group `size`. Large groups are never
+    expanded into pairs of nodes. Nodes that are in the same large groups are of one kind and meet
+    the same others there, so kinds are paired instead: two huge overlapping groups have three.
     """
-    largest = memberships.groupBy("node").agg(
-        *named(home=F.max_by("group", F.struct("size", "group")), home_size=F.max("size"))
+    large = memberships.where(F.col("size") > _SMALL_GROUP)
+    group_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)))
+    kinds = large.groupBy("node").agg(group_set.alias("kind"))
+    partner_kinds = kinds.toDF("partner", "partner_kind")
+    meeting = materialize(_meeting_kinds(large, kinds))
+    reach = (
+        lookup_join(meeting, partner_kinds.groupBy("partner_kind").count(), "partner_kind")
+        .groupBy("kind")
+        .agg((F.sum("count") - 1).alias("partners"))
     )
-    elsewhere = lookup_join(memberships.where(F.col("size") > 1), largest, "node").where(
-        F.col("group") != F.col("home")
+    small = memberships.where(F.col("size").between(2, _SMALL_GROUP)).select("group", "node")
+    pairs = small.join(small.toDF("group", "partner"), "group").where("node != partner")
+    met = lookup_join(pairs.select("node", "partner").distinct(), kinds, "node")
+    met = lookup_join(met, partner_kinds, "partner")
+    both_in_large = F.isnotnull("kind") & F.isnotnull("partner_kind")
+    further = met.where(~both_in_large).unionByName(
+        lookup_join(met.where(both_in_large), meeting, ("kind", "partner_kind"), "left_anti")
     )
-    members = memberships.select("group", F.col("node").alias("partner"))
-    met = elsewhere.join(members, "group").where(F.col("node") != F.col("partner"))
-    outside_home = lookup_join(
-        met.select("node", "partner", F.col("home").alias("group")).distinct(),
-        members,
-        ("group", "partner"),
-        "left_anti",
+    return (
+        lookup_join(kinds, reach, "kind")
+        .select("node", "partners")
+        .union(further.select("node", F.lit(1)))
+        .union(memberships.select("node", F.lit(0)))
+        .groupBy("node")
+        .agg(F.sum("partners").alias("partners"))
     )
-    counted = largest.join(outside_home.groupBy("node").count(), "node", "left")
-    return counted.select("node", (F.col("home_size") - 1 + or_zero("count")).alias("partners"))
 
 
 def group_pagerank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -102,12 +130,12 @@ def group_pagerank(memberships: DataFrame, iterations: int, damping: float) -> D
     shared = memberships.where(F.col("size") > 1).select("group", "strength", "node")
     members = materialize(lookup_join(shared, nodes, "node"))
 
-    base = 1 / count
+    base, iteration = 1 / count, Iteration()
     scores = nodes.where(F.col("weight") > 0).withColumn("score", F.lit(base))
     received = F.expr("strength * (sum(paid) OVER (PARTITION BY group) - paid)")
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
+            scores = iteration.advance(scores)
         base = (1 - damping + damping * loners * base) / count
         payments = scores.selectExpr("node", "score / weight AS paid")
         scores = (

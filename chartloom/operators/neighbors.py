@@ -3,11 +3,12 @@
 Points are sorted along several shifted Z-order curves, which keep near points near each other,
 and each is compared with the points around it on every curve (Zhang, Li and Jestes, "Efficient
 Parallel kNN Joins for Large Data in MapReduce", 2012). Sorting balances the work whatever the
-distribution: a dense region, or one point repeated many times, simply spans more tasks.
+distribution: a dense region, or one point repeated many times, just spans more tasks. Each curve is
+cut into blocks of fixed size that overlap at their borders, so the answer is that of one pass along
+the whole curve, on any cluster.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -15,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.operators.ordering import running_total
 from chartloom.storage.workspace import materialize
 
-_MIN_TASK_ROWS = 4_096
-_MAX_TASK_ROWS = 1_000_000
+_STRETCHES_PER_BLOCK = 32
 
 # A place on a curve is three words, each with twelve bits of every coordinate. That grid is fine
 # enough for an outlier not to squeeze all other points into one cell.
@@ -51,22 +52,27 @@ def _on_curve(points: DataFrame, axes: int, origin: float, width: float) -> Data
     return spread.selectExpr(*words, "point", "id")
 
 
-def _search_along_curve(count: int, reach: int) -> Callable:
-    """A task that finds each point's nearest among those up to about `reach` places from it.
+def _search_block(count: int, reach: int) -> Callable:
+    """A task that compares each stretch of `reach` points with itself and the two beside it.
 
     The task is self-contained, so executors need NumPy and Arrow but not this package.
     """
 
-    def nearest(rows: pa.RecordBatch, first: int, last: int) -> pa.RecordBatch:
-        points = rows["point"].flatten().to_numpy().reshape(len(rows), -1)
+    def search(block: pa.Table) -> pa.Table:
+        (rows,) = block.sort_by("position").combine_chunks().to_batches()
+        own = np.flatnonzero(rows["is_own"].to_numpy(zero_copy_only=False))
         wanted = min(count, len(rows) - 1)
+        if not len(own) or not wanted:
+            return pa.table({})
+        first, last = own[0], own[-1] + 1
+        points = rows["point"].flatten().to_numpy().reshape(len(rows), -1)
         chosen = []
         for start in range(first, last, reach):
             stop, left = min(start + reach, last), max(start - reach, 0)
-            block = points[start:stop] - points[start]
+            stretch = points[start:stop] - points[start]
             around = points[left : stop + reach] - points[start]
             # The squared distance, less a term that is the same for all of a point's candidates.
-            order = np.einsum("ij,jk->ik", block, -2 * around.T.copy()) + (around**2).sum(axis=1)
+            order = np.einsum("ij,jk->ik", stretch, -2 * around.T.copy()) + (around**2).sum(axis=1)
             order[np.arange(stop - start), np.arange(start, stop) - left] = np.inf
             chosen.append(np.argpartition(order, wanted - 1, axis=1)[:, :wanted] + left)
         found = np.concatenate(chosen)
@@ -76,22 +82,25 @@ def _search_along_curve(count: int, reach: int) -> Callable:
         )
         offsets = np.arange(len(found) + 1, dtype=np.int32) * wanted
         lists = pa.ListArray.from_arrays(offsets, candidates)
-        return pa.record_batch([rows["id"][first:last], lists], ["id", "candidates"])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, answered = None, 0
-        for batch in batches:
-            held = batch if held is None else pa.concat_batches([held, batch])
-            ready = len(held) - reach
-            if ready > reach:
-                yield nearest(held, answered, ready)
-                held, answered = held[ready - reach :], reach
-        if held is not None and len(held) > 1:
-            yield nearest(held, answered, len(held))
+        return pa.table([rows["id"][first:last], lists], ["id", "candidates"])
 
     return search
 
 
+def _in_blocks(placed: DataFrame, reach: int) -> DataFrame:
+    """Each point in its own `block` of its curve, and in the next if it lies at their border."""
+    numbered = running_total(
+        placed.withColumn("one", F.lit(1)), "curve", "place", "one", "position"
+    )
+    own, *beside = (
+        F.floor((F.col("position") - 1 + shift) / (reach * _STRETCHES_PER_BLOCK))
+        for shift in (0, -reach, reach)
+    )
+    copied = numbered.withColumn("block", F.explode(F.array_distinct(F.array(own, *beside))))
+    is_own = (F.col("block") == own).alias("is_own")
+    return copied.select("curve", "block", "position", is_own, "place.id", "place.point")
+
+
 def nearest_neighbors(
     points: DataFrame, count: int = 10, curves: int = 4, reach: int = 192
 ) -> DataFrame:
@@ -108,21 +117,19 @@ def nearest_neighbors(
         F.max(F.array_max("point")),
     ).first()
     low, width = (low, high - low or 1.0) if size else (0.0, 1.0)
-    slots = math.ceil(points.sparkSession.sparkContext.defaultParallelism / curves)
-    tasks = max(min(size // _MIN_TASK_ROWS, slots), size // _MAX_TASK_ROWS, 1)
-    search = _search_along_curve(count, max(reach, count))
 
-    def candidates(curve: int) -> DataFrame:
+    def placed(curve: int) -> DataFrame:
         # Shifts by fractions with an odd denominator never line up with each other's cell borders.
         origin = low - width * curve / (curves | 1)
-        placed = _on_curve(points, dimensions or 2, origin, 2 * width)
-        in_order = placed.repartitionByRange(tasks, *placed.columns)
-        along_curve = in_order.sortWithinPartitions(*placed.columns).select("id", "point")
-        return along_curve.mapInArrow(search, _CANDIDATES)
+        on_curve = _on_curve(points, dimensions or 2, origin, 2 * width)
+        return on_curve.select(F.lit(curve).alias("curve"), F.struct("*").alias("place"))
 
+    reach = max(reach, count)
     merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("candidates"))))
     return (
-        reduce(DataFrame.union, map(candidates, range(curves)))
+        _in_blocks(reduce(DataFrame.union, map(placed, range(curves))), reach)
+        .groupBy("curve", "block")
+        .applyInArrow(_search_block(count, reach), _CANDIDATES)
         .groupBy("id")
         .agg(F.slice(merged, 1, count).alias("nearest"))
         .select("id", F.posexplode("nearest").alias("index", "found"))

@@ -1,6 +1,6 @@
 """How artists are linked by joint credits, and track ids by being one recording."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
@@ -8,9 +8,13 @@ from chartloom.functions.ids import recording_code
 from chartloom.functions.measures import total
 from chartloom.operators.graph import connected_components, group_pagerank, partner_counts
 from chartloom.operators.joins import lookup_join
+from chartloom.operators.ordering import running_total
 from chartloom.schemas import CAREER
+from chartloom.session import shuffle_partitions
 from chartloom.storage.workspace import materialize
 
+_ARTISTS_PER_BLOCK = 64
+
 
 def _memberships(tracks: DataFrame) -> DataFrame:
     """One row per artist and distinct line-up, however many tracks that line-up recorded."""
@@ -23,36 +27,81 @@ def _memberships(tracks: DataFrame) -> DataFrame:
     )
 
 
-def collaborations(entries: DataFrame, tracks: DataFrame) -> DataFrame:
-    """One row per pair of artists with a joint chart entry. `tracks` has `artist_ids`.
+def _summed() -> list[Column]:
+    return named(
+        tracks=F.sum("tracks"),
+        entries=F.sum("entries"),
+        streams=total("streams"),
+        best_rank=F.min("best_rank"),
+        first_date=F.min("first_date"),
+    )
 
-    Entries are reduced to one row per market and track first. Pairs come only from the credits
-    of a single charted track, and every pair that is formed is part of the result.
-    """
-    careers = entries.groupBy(*CAREER).agg(
-        *named(
-            entries=F.count("*"),
-            streams=total("streams"),
-            best_rank=F.min("rank"),
-            first_date=F.min("chart_date"),
+
+def _line_up_totals(entries: DataFrame, tracks: DataFrame) -> DataFrame:
+    """How each distinct `line_up` did. Its `markets` are bits, in one row per `word` of 64."""
+    careers = materialize(
+        entries.groupBy(*CAREER).agg(
+            *named(
+                entries=F.count("*"),
+                streams=total("streams"),
+                best_rank=F.min("rank"),
+                first_date=F.min("chart_date"),
+            )
         )
     )
+    markets = careers.select("market", F.lit(1).alias("one")).distinct()
+    bits = running_total(markets, "one", "market", "one", "number").selectExpr(
+        "market", "number div 64 AS word", "1L << int(number % 64) AS markets", "0 AS tracks"
+    )
+    figures = *_summed(), F.bit_or("markets").alias("markets")
+    in_first_word = F.col("word") == F.min("word").over(Window.partitionBy("track_id"))
+    charted = (
+        lookup_join(careers, bits, "market")
+        .groupBy("track_id", "word")
+        .agg(*figures)
+        .withColumn("tracks", in_first_word.cast("int"))
+    )
     joint = tracks.where(F.array_size("artist_ids") > 1)
     line_ups = joint.select("track_id", F.sort_array("artist_ids").alias("line_up"))
-    pairs = (
-        lookup_join(careers, line_ups, "track_id", "inner")
-        .select("*", F.posexplode("line_up").alias("before", "artist_b"))
-        .withColumn("artist_a", F.explode(F.slice("line_up", 1, "before")))
+    return charted.join(line_ups, "track_id").groupBy("line_up", "word").agg(*figures)
+
+
+def artist_pairs(rows: DataFrame) -> DataFrame:
+    """Each row once per `artist_a` and later `artist_b` of its sorted `line_up`.
+
+    A line-up is cut into blocks, and its pairs of blocks are dealt out before they are expanded, so
+    a long one is spread over all tasks.
+    """
+    step = F.lit(_ARTISTS_PER_BLOCK)
+    blocks = (
+        rows.withColumn("later", F.explode(F.sequence(F.lit(1), F.size("line_up"), step)))
+        .withColumn("earlier", F.explode(F.sequence(F.lit(1), "later", step)))
+        .withColumns({side: F.slice("line_up", side, step) for side in ("earlier", "later")})
+        .drop("line_up")
     )
-    return pairs.groupBy("artist_a", "artist_b").agg(
-        *named(
-            tracks=F.count_distinct("track_id"),
-            markets=F.count_distinct("market"),
-            entries=F.sum("entries"),
-            streams=F.sum("streams"),
-            best_rank=F.min("best_rank"),
-            first_date=F.min("first_date"),
-        )
+    return (
+        blocks.repartition(shuffle_partitions(rows.sparkSession), "earlier", "later")
+        .withColumn("artist_a", F.explode("earlier"))
+        .withColumn("artist_b", F.explode("later"))
+        .where("artist_a < artist_b")
+        .drop("earlier", "later")
+    )
+
+
+def collaborations(entries: DataFrame, tracks: DataFrame) -> DataFrame:
+    """One row per pair of artists with a joint chart entry. `tracks` has `artist_ids`.
+
+    Entries are reduced to distinct line-ups first, so pairs are not formed again for each market
+    and track, and every pair that is formed is part of the result.
+    """
+    pair = ("artist_a", "artist_b")
+    return (
+        artist_pairs(_line_up_totals(entries, tracks))
+        .groupBy(*pair, "word")
+        .agg(*_summed(), F.bit_or("markets").alias("markets"))
+        .groupBy(*pair)
+        .agg(*_summed(), F.sum(F.bit_count("markets")).alias("markets"))
+        .select(*pair, "tracks", "markets", "entries", "streams", "best_rank", "first_date")
     )
 
 

@@ -8,7 +8,7 @@ Before anything is shuffled, bodies are reduced to the fields that are needed an
 attempts that count, however often it landed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
@@ -16,7 +16,6 @@ from chartloom.functions.measures import clamp, or_zero, total
 from chartloom.functions.text import joined_in_order
 from chartloom.operators.grouping import latest_per, top_per
 from chartloom.operators.joins import lookup_join
-from chartloom.operators.ordering import running_total
 from chartloom.schemas import SEARCH_TYPES
 from chartloom.sources.responses import OK, RATE_LIMITED, UNAUTHORIZED, with_payload
 
@@ -25,8 +24,8 @@ MAX_PAGE_SIZE = 50
 MAX_OFFSET = 1000
 PATIENT_ATTEMPTS = 4
 
-# Up to this offset a search's pages fit one task with ease. Longer ones are summed in ranges.
-_LONG_SEARCH_OFFSET = 20_000
+# A search is summed in stretches of this many offsets, so one of any length spans several tasks.
+_STRETCH = 20_000
 
 # How much of each item to decode.
 ITEM_KEYS = "struct<id string, name string>"
@@ -35,7 +34,7 @@ WHOLE_ITEM = "variant"
 
 def _decode(responses: DataFrame, item_type: str, kinds: tuple[str, ...]) -> DataFrame:
     """Replace each body by the `items` and the `facts` of its pages, both by type of search."""
-    page_type = f"struct<items array<{item_type}>, next string, total bigint>"
+    page_type = "struct<items array<variant>, next string, total bigint>"
     envelope = ", ".join(f"{kind}s {page_type}" for kind in kinds)
     facts = """if({0}.items IS NULL, NULL, struct(
         size({0}.items) AS item_count,
@@ -47,8 +46,9 @@ def _decode(responses: DataFrame, item_type: str, kinds: tuple[str, ...]) -> Dat
         pairs = (f"'{kind}', " + template.format(f"payload.{kind}s") for kind in kinds)
         return f"map({', '.join(pairs)})"
 
+    items = by_type(f"try_cast({{0}}.items AS array<{item_type}>)")
     return with_payload(responses, f"struct<{envelope}>").selectExpr(
-        "* EXCEPT (body, payload)", by_type("{0}.items") + " AS items", by_type(facts) + " AS facts"
+        "* EXCEPT (body, payload)", f"{items} AS items", f"{by_type(facts)} AS facts"
     )
 
 
@@ -72,43 +72,39 @@ def _is_good() -> Column:
     return F.col("item_count").isNotNull()
 
 
-def _with_totals_before(attempts: DataFrame, any_long: bool, **values: Column) -> DataFrame:
-    """Add the sum of each named value over the search's earlier attempts."""
-    if not any_long:
-        in_order = Window.partitionBy("search_id").orderBy("page_offset", "attempt")
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        sums = {name: or_zero(F.sum(value).over(earlier)) for name, value in values.items()}
-        return attempts.withColumns(sums)
-    attempts = attempts.withColumn("_place", F.struct("page_offset", "attempt"))
-    for name, value in values.items():
-        own = attempts.withColumn("_own", or_zero(value))
-        inclusive = running_total(own, "search_id", "_place", "_own", name)
-        attempts = inclusive.withColumn(name, F.col(name) - F.col("_own"))
-    return attempts.drop("_place", "_own")
-
-
-def _reachable_attempts(
+def _made_attempts(
     searches: DataFrame, responses: DataFrame, attempts: int, item_type: str, kinds: tuple[str, ...]
 ) -> DataFrame:
-    """The attempts of a client that never has enough, with `page_no` and the items `held`."""
+    """The attempts that a client would make at each page if it got there, with their `stretch`."""
     page = ("search_id", "page_offset")
     allowed = top_per(_decode(responses, item_type, kinds), page, ["seq"], attempts, "attempt")
     sized = searches.withColumn("page_size", clamp("batch_size", 1, MAX_PAGE_SIZE))
     first_good = F.min(F.when(_is_good(), F.col("attempt"))).over(Window.partitionBy(*page))
-    made = (
+    return (
         _own_page(allowed.join(sized, "search_id"))
         .where("page_offset >= 0 AND page_offset % page_size = 0")
-        .withColumn("first_good", first_good)
+        .withColumns({"first_good": first_good, "stretch": F.expr(f"page_offset div {_STRETCH}")})
         .where("first_good IS NULL OR attempt <= first_good")
     )
-    any_long = not responses.where(F.col("page_offset") > _LONG_SEARCH_OFFSET).isEmpty()
-    links = F.col("has_next").cast("int")
+
+
+def _before(value: Column, window: WindowSpec) -> Column:
+    return or_zero(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+
+def _reached(made: DataFrame, links: Column | int = 0, held: Column | int = 0) -> DataFrame:
+    """The attempts of a client that never has enough, with `page_no` and the items `held`.
+
+    `links` and `held` are the totals of the stretches before an attempt's own.
+    """
+    in_stretch = Window.partitionBy("search_id", "stretch").orderBy("page_offset", "attempt")
+    totals = {
+        "links": links + _before(F.col("has_next").cast("int"), in_stretch),
+        "held": held + _before(F.col("item_count"), in_stretch),
+    }
     # A page is reached if every page before it was good and linked onwards.
-    return (
-        _with_totals_before(made, any_long, links=links, held=F.col("item_count"))
-        .where("page_offset = links * page_size")
-        .withColumn("page_no", F.col("links") + 1)
-    )
+    reached = made.withColumns(totals).where("page_offset = links * page_size")
+    return reached.withColumn("page_no", F.col("links") + 1)
 
 
 def followed_attempts(
@@ -122,8 +118,19 @@ def followed_attempts(
 
     The columns are those of `decode_pages`. Only pages of the given `kinds` are decoded.
     """
-    reachable = _reachable_attempts(searches, responses, attempts, item_type, kinds)
-    return reachable.where(F.col("held") < F.col("max_items"))
+    # Only the rare search that passes its first stretch is decoded again, to carry its totals on.
+    long_searches = responses.where(F.col("page_offset") >= _STRETCH).select("search_id").distinct()
+    their_pages = responses.join(long_searches, "search_id", "left_semi")
+    by_stretch = Window.partitionBy("search_id").orderBy("stretch")
+    totals = {"links": F.count_if("has_next"), "held": F.sum("item_count")}
+    carried = (
+        _made_attempts(searches, their_pages, attempts, WHOLE_ITEM, kinds)
+        .groupBy("search_id", "stretch")
+        .agg(*(_before(value, by_stretch).alias(name) for name, value in totals.items()))
+    )
+    made = _made_attempts(searches, responses, attempts, item_type, kinds)
+    continued = made.join(carried, ["search_id", "stretch"], "left")
+    return _reached(continued, or_zero("links"), or_zero("held")).where("held < max_items")
 
 
 def collected_items(attempts: DataFrame) -> DataFrame:
@@ -139,7 +146,7 @@ def items_by_offset(searches: DataFrame, responses: DataFrame) -> DataFrame:
     """The items of a client that steps the offset, never retries and cuts exactly at its cap."""
     within_limit = responses.where(F.col("page_offset") < MAX_OFFSET)
     return (
-        _reachable_attempts(searches, within_limit, 1, ITEM_KEYS, SEARCH_TYPES)
+        _reached(_made_attempts(searches, within_limit, 1, ITEM_KEYS, SEARCH_TYPES))
         .select("*", F.posexplode(F.slice("items", 1, "page_size")).alias("index", "item"))
         .withColumn("position", F.col("page_offset") + F.col("index"))
         .where(F.col("position") < F.col("max_items"))

@@ -54,15 +54,21 @@ def chart_agreement(published: DataFrame, compiled: DataFrame) -> DataFrame:
         compiled.select(*ENTRY, F.col("rank").alias("compiled")), list(ENTRY), "full"
     )
     in_both = F.isnotnull("published") & F.isnotnull("compiled")
-    pair = [F.when(in_both, F.col(side)) for side in ("published", "compiled")]
+    among_shared = {
+        f"{side}_place": F.when(
+            in_both, F.count_if(in_both).over(Window.partitionBy(*CHART).orderBy(side))
+        )
+        for side in ("published", "compiled")
+    }
     figures = named(
         published_tracks=F.count("published"),
         compiled_tracks=F.count("compiled"),
         shared=F.count_if(in_both),
-        shared_top10=F.count_if(F.greatest(*pair) <= HIT_RANK),
-        rank_correlation=correlation(*pair),
+        shared_top10=F.count_if(in_both & (F.greatest("published", "compiled") <= HIT_RANK)),
+        rank_correlation=correlation(*among_shared),
     )
-    return ranks.groupBy(*CHART).agg(*figures).where("published_tracks > 0 AND compiled_tracks > 0")
+    charts = ranks.withColumns(among_shared).groupBy(*CHART).agg(*figures)
+    return charts.where("published_tracks > 0 AND compiled_tracks > 0")
 
 
 def rank_recordings(entries: DataFrame, groups: DataFrame) -> DataFrame:
