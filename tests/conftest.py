@@ -1,12 +1,21 @@
 """One local Spark session for all tests, and the folders of sample tables."""
 
 import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from chartloom.session import build_session
-from tests.landing import LandingFolder
+from tests.landing import (
+    LandingFolder,
+    answer,
+    chart_file,
+    chart_line,
+    chart_row,
+    feature_batch,
+    track,
+)
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +27,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         # Far from UTC and not a whole hour off, to expose any reliance on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         # The rest makes thousands of tiny stages start faster.
@@ -50,3 +60,31 @@ def landing(spark, tmp_path):
 @pytest.fixture
 def out(tmp_path):
     return tmp_path / "out"
+
+
+@pytest.fixture
+def stocked(landing):
+    """Two markets over eight weeks with a gap, one correction and one backfill."""
+    landing.add(
+        "chart_rows",
+        *(
+            chart_row(f"t{rank}", rank, week_no, market, streams=100 * week_no + rank)
+            for market in ("aa", "bb")
+            for week_no in range(8)
+            for rank in (1, 2, 3)
+            if (market, week_no) != ("bb", 2)
+        ),
+    )
+    landing.add(
+        "chart_files",
+        chart_file(chart_line("t2", 1), week_no=1),
+        chart_file(chart_line("t1", 1), chart_line("t9", 2), week_no=2, market="bb"),
+    )
+    months = [datetime(2025, month, 1, tzinfo=UTC) for month in (9, 3, 3, 6)]
+    for number, moment in enumerate(months):
+        document = track("t1", "a1", popularity=number)
+        landing.add("track_responses", answer(document, received_at=moment))
+        artist = {"id": f"a{number % 2}", "popularity": number, "images": []}
+        landing.add("artist_responses", answer(artist, received_at=moment))
+    landing.add("feature_responses", feature_batch({"id": "t1"}, None))
+    return landing

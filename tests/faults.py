@@ -1,11 +1,12 @@
 """Stopping jobs half way, and seeing which files a job wrote."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 
 class Stopped(Exception):
@@ -40,3 +41,30 @@ def written_text(folder: Path) -> str:
 def json_lines(folder: Path) -> list[dict]:
     """The records of all JSON Lines files under a folder."""
     return [json.loads(line) for line in written_text(folder).split("\n") if line]
+
+
+def rewritten(folder: Path, action: Callable[[], object]) -> set[str]:
+    """The table folders under `folder` whose data files the action changes, bookkeeping aside."""
+    before = data_files(folder)
+    action()
+    changed = {file.parent.relative_to(folder) for file in before ^ data_files(folder)}
+    return {str(path) for path in changed if not any(part.startswith("_") for part in path.parts)}
+
+
+def finishing(stage: str) -> Callable[..., bool]:
+    """For `stopping_at`: whether a marker is the one that records the stage as finished."""
+    return lambda folder, name: folder.path.endswith(stage) and "finished" in name
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of every DataFrame that is written inside the block."""
+    plans, original = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        original(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", recording)
+        yield plans

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.models.evaluation import areas_under_roc
+from chartloom.operators import neighbors
 from chartloom.operators.graph import connected_components, group_pagerank, partner_counts
-from chartloom.operators.neighbors import nearest_neighbors
+from chartloom.operators.network import artist_pairs
 from chartloom.operators.ordering import number_runs, running_total
 from chartloom.operators.set_similarity import similar_sets
 from tests.compare import values
@@ -84,6 +85,28 @@ def test_partners_are_counted_without_pairing_up_a_huge_group(spark, draw):
     assert dict(partner_counts(memberships(spark, [*small, huge])).collect()) == expected
 
 
+def test_partners_in_overlapping_groups_of_any_size(spark, draw):
+    groups = [draw.sample(range(400), size) for size in (2, 3, 16, 17, 40, 300, 300) * 2]
+    expected = {
+        node: len({other for group in groups if node in group for other in group}) - 1
+        for node in itertools.chain(*groups)
+    }
+    # Listing the pairs of these two would take billions of rows.
+    huge = range(1000, 61_000), range(21_000, 81_000)
+    for node in range(1000, 81_000):
+        expected[node] = 79_999 if all(node in group for group in huge) else 59_999
+    assert dict(partner_counts(memberships(spark, [*groups, *huge])).collect()) == expected
+
+
+def test_no_task_forms_all_pairs_of_a_long_line_up(spark):
+    line_ups = spark.range(0, 2000, 1000).select(
+        "id", F.sequence("id", F.col("id") + 2999).alias("line_up")
+    )
+    formed = values(artist_pairs(line_ups).groupBy("id", F.spark_partition_id()).count(), "count")
+    pairs = 3000 * 2999 // 2
+    assert sum(formed) == 2 * pairs and max(formed) < pairs / 4
+
+
 def test_pagerank_through_groups_equals_the_matrix_form(spark, draw):
     groups = [*(draw.sample(range(15), draw.randint(2, 5)) for _ in range(12)), *zip(range(20))]
     groups += groups[:3] * 2
@@ -116,7 +139,7 @@ def test_similar_sets_misses_no_pair(spark, draw, threshold):
 def neighbors_of(spark, points: np.ndarray):
     rows = [(str(number), point) for number, point in enumerate(points.tolist())]
     frame = spark.createDataFrame(rows, "id string, point array<double>")
-    return nearest_neighbors(frame).toPandas().astype({"id": int, "neighbor_id": int})
+    return neighbors.nearest_neighbors(frame).toPandas().astype({"id": int, "neighbor_id": int})
 
 
 def test_neighbors_hold_up_with_copies_a_dense_spot_and_an_outlier(spark):
@@ -134,6 +157,18 @@ def test_neighbors_hold_up_with_copies_a_dense_spot_and_an_outlier(spark):
         assert (probed.distance <= probed.id.map(tenth) + 1e-12).mean() >= 0.95
 
 
+def test_neighbors_do_not_depend_on_blocks_or_parallelism(spark, monkeypatch):
+    points = np.random.default_rng(4).random((9000, 5)).round(1)
+    frame = spark.createDataFrame(
+        [(str(number), point) for number, point in enumerate(points.tolist())], ["id", "point"]
+    )
+    answers = []
+    for stretches, partitions in ((1, 16), (10**6, 1)):
+        monkeypatch.setattr(neighbors, "_STRETCHES_PER_BLOCK", stretches)
+        answers.append(values(neighbors.nearest_neighbors(frame.repartition(partitions), reach=48)))
+    assert answers[0] == answers[1]
+
+
 @pytest.mark.parametrize("size", [1, 4])
 def test_few_points_are_all_each_others_neighbors(spark, size):
     found = neighbors_of(spark, np.ones((size, 5)))

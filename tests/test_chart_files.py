@@ -91,3 +91,17 @@ def test_a_dated_run_lists_only_the_missing_weeks_for_fetching(spark, landing, o
     assert values(spark.read.parquet(str(out / "fetch_list")), "url") == [
         "https://charts.music.example/view/regional-aa-weekly/2025-01-16"
     ]
+
+
+def test_a_download_of_no_bytes_is_listed_and_lets_no_older_file_stand_in(spark, landing):
+    folder = landing.root / "chart_files"
+    folder.mkdir()
+    older = folder / "regional-aa-weekly-2025-01-02 100% é+.csv"
+    older.write_bytes(chart_file(chart_line("t1", 1))["content"].encode())
+    os.utime(older, (NOON.timestamp(),) * 2)
+    (folder / "regional-aa-weekly-2025-01-09 (1).csv").touch()
+    assert values(downloads.chart_file_audit(spark, landing.path), "chart_date", "status") == [
+        (week(0), "current"),
+        (week(1), "bad_header"),
+    ]
+    assert downloads.latest_snapshot(spark, landing.path).isEmpty()

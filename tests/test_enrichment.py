@@ -6,6 +6,7 @@ from chartloom.plans import enrichment
 from tests.compare import values
 from tests.faults import data_files, json_lines, written_text
 from tests.landing import answer, chart_row, feature_batch, track, week
+from tests.options import MIDYEAR
 
 
 def test_each_kind_of_miss_has_its_own_outcome(spark, landing):
@@ -83,11 +84,13 @@ def test_track_info_follows_the_request_and_ignores_a_later_failure(spark, landi
 
 def test_features_are_appended_once_and_keep_unknown_fields(spark, landing, out):
     landing.add("chart_rows", chart_row("t1", 1), chart_row("t2", 2))
-    twice = {"id": "t1", "tempo": 100, "source": "analyzer", "time_signature": 4}
+    twice = {"id": "t1", "tempo": 100, "source": "analyzer", "time_signature": 4, "rank": "low"}
     landing.add("feature_responses", feature_batch(twice, None, twice))
     enrichment.chart_features_export(spark, landing.path, out)
     first_files = data_files(out)
-    assert [line["other_features"] for line in json_lines(out)] == [{"time_signature": 4}] * 2
+    assert [(line["time_signature"], line["rank"], line["rank_y"]) for line in json_lines(out)] == [
+        (4, 1, "low")
+    ] * 2
 
     newer = feature_batch({"id": "t1", "tempo": 1}, {"id": "t2", "tempo": 2})
     landing.add("feature_responses", newer)
@@ -110,7 +113,7 @@ def test_saved_track_info_is_never_refreshed_or_doubled(spark, landing, out):
         answer(track("t2", duration_ms=3), received_at=autumn),
     )
     for _ in range(2):
-        saved = enrichment.track_info_resume(spark, landing.path, out)
+        saved = enrichment.track_info_resume(spark, landing.path, out, MIDYEAR)
         rows = values(saved, "request_id", "saved_in_run", "duration_ms")
         assert rows == [("t1", 1, 1), ("t2", 2, 3)]
 

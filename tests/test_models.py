@@ -11,7 +11,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from chartloom.definitions import sql_definition
-from chartloom.jobs import JOBS
 from chartloom.models import hits
 from chartloom.plans import prediction
 from chartloom.schemas import ENTRY, SOUND_FEATURES
@@ -21,6 +20,7 @@ from chartloom.sources.responses import current_features
 from tests.awkward import AwkwardData
 from tests.compare import values
 from tests.landing import answer, chart_row, feature_batch, track, week
+from tests.options import DATED
 
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
@@ -38,7 +38,7 @@ def on_sample(spark, sample, tmp_path_factory):
 
     def run(name: str, out: Path) -> tuple[pd.DataFrame, Path]:
         options = {} if name == "hit_drivers" else {"out_dir": out}
-        return JOBS[name](spark, sample, **options).toPandas(), out
+        return DATED[name](spark, sample, **options).toPandas(), out
 
     names = (
         "hit_prediction", "hit_model_backtest", "hit_weekly_scoring", "hit_drivers",
@@ -74,7 +74,7 @@ def test_later_charts_change_no_prediction(spark, sample, on_sample, tmp_path):
         return rows[rows.chart_date <= last_kept].sort_values(list(ENTRY)).iloc[:, -1].to_numpy()
 
     names = ("hit_prediction", "next_week_forecast")
-    reruns = concurrently(spark, *(partial(JOBS[name], spark, str(changed)) for name in names))
+    reruns = concurrently(spark, *(partial(DATED[name], spark, str(changed)) for name in names))
     for name, rerun in zip(names, reruns):
         before, after = predicted(on_sample[name][0]), predicted(rerun.toPandas())
         assert len(before) > 1000
@@ -100,7 +100,7 @@ def test_the_backtest_can_be_recomputed_from_what_it_wrote(spark, on_sample):
 def test_a_backtest_month_has_no_model_score_unless_training_had_both_labels(spark, landing):
     always_first = [chart_row("t1", 1, week_no) for week_no in range(15, 35)]
     landing.add("chart_rows", *always_first, chart_row("t2", 50, 27))
-    report = prediction.hit_model_backtest(spark, landing.path, months=2)
+    report = DATED["hit_model_backtest"](spark, landing.path, months=2)
     assert values(report) == [
         (date(2025, 7, 1), 7, 6, 5, 1.0, None),
         (date(2025, 8, 1), 12, 0, 0, None, None),
@@ -151,7 +151,7 @@ def test_the_debut_model_finds_a_planted_signal(spark, landing, out):
     records = (dict(zip(SOUND_FEATURES, sound), id=name) for name, sound in zip(debuts, sounds))
     landing.add("feature_responses", feature_batch(*records, {"id": "silent"}))
     landing.add("track_responses", answer(track("t35", None, album=None)))
-    scored = prediction.debut_hit_prediction(spark, landing.path, out).toPandas()
+    scored = DATED["debut_hit_prediction"](spark, landing.path, out).toPandas()
     assert dict(zip(scored.track_id, scored.label)) == {
         name: hit for (name, first), hit in zip(debuts.items(), is_hit) if week(first).month >= 8
     }
@@ -230,10 +230,12 @@ def test_jobs_without_a_definition_cope_with_any_tables(spark, landing, tables):
     if tables == "awkward":
         AwkwardData(seed=3).fill(landing)
     parts_of_weekly_scoring = (prediction.hit_model_training, prediction.hit_watch_list)
-    jobs = [j for j in JOBS.values() if not sql_definition(j) and j not in parts_of_weekly_scoring]
+    jobs = [
+        j for j in DATED.values() if not sql_definition(j) and j.func not in parts_of_weekly_scoring
+    ]
     results = concurrently(spark, *(partial(job, spark, landing.path) for job in jobs))
     for job, result in zip(jobs, results):
         rows = result.toPandas()
         if "probability" in rows and job is not prediction.hit_drivers:
             assert rows.probability.between(0, 1).all()
-        assert tables == "awkward" or rows.empty or job is prediction.hit_model_backtest
+        assert tables == "awkward" or rows.empty or job is DATED["hit_model_backtest"]

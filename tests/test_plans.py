@@ -1,6 +1,5 @@
 """The physical plans have the properties that large and skewed inputs rely on."""
 
-import inspect
 import re
 from functools import partial
 from types import SimpleNamespace
@@ -16,8 +15,9 @@ from chartloom.operators.joins import lookup_join
 from chartloom.session import concurrently
 from chartloom.storage.workspace import materialize, output_folder
 from tests.compare import values
-from tests.faults import data_files
+from tests.faults import data_files, written_plans
 from tests.landing import chart_row, week
+from tests.options import DATED
 
 
 def plan(rows: DataFrame) -> str:
@@ -51,24 +51,27 @@ def test_a_hot_key_is_split_although_the_lookup_was_just_aggregated(spark, clust
     assert "skew=true" in plan(spread) and "skew=true" not in plan(plain)
 
 
-def test_reports_need_no_python_cross_join_forced_broadcast_or_single_task(
+def test_results_and_writes_need_no_python_cross_join_forced_broadcast_or_single_task(
     spark, sample_root, cluster_sized
 ):
-    reports = [
-        job
-        for job in JOBS.values()
-        if sql_definition(job) and "out_dir" not in inspect.signature(job).parameters
-    ]
+    jobs = {name: job for name, job in DATED.items() if sql_definition(job)}
     smallest = sample_root / "sf0.001"
-    results = concurrently(spark, *(partial(job, spark, smallest) for job in reports))
-    for job, rows in zip(reports, results):
-        unwanted = re.findall("Python|Cartesian|Broadcast|SinglePartition", plan(rows))
-        assert not unwanted, f"{job.__name__}: {unwanted}"
+    with written_plans() as written:
+        results = concurrently(spark, *(partial(job, spark, smallest) for job in jobs.values()))
+    returned = dict(zip(jobs, map(plan, results)))
+    # This job returns grand totals, which end in one task after their partial sums.
+    returned["warehouse_load"] = returned["warehouse_load"].replace("SinglePartition", "")
+    assert len(written) > 50
+    for name, text in [*returned.items(), *zip(written, written)]:
+        unwanted = re.findall("Python|Cartesian|Broadcast|SinglePartition", text)
+        assert not unwanted, f"{unwanted}: {name}"
 
 
 @pytest.mark.parametrize("name", ["artist_stream_share", "search_preview", "audio_feature_rows"])
 def test_bodies_are_parsed_once(spark, sample, name):
-    assert plan(JOBS[name](spark, sample)).count("from_json(") == 1
+    rows = JOBS[name](spark, sample)
+    rows.collect()
+    assert plan(rows).partition("== Initial Plan ==")[0].count("from_json(") == 1
 
 
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, sample):

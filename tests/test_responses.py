@@ -1,8 +1,14 @@
 """Decoding responses. The broken bodies here are made up for the tests."""
 
-from chartloom.plans.catalog import lookup_manifest, lookup_rejects, track_catalog_upsert
+from chartloom.plans.catalog import (
+    audio_feature_rows,
+    lookup_manifest,
+    lookup_rejects,
+    track_catalog_upsert,
+)
+from chartloom.plans.enrichment import chart_artists_export
 from tests.compare import values
-from tests.landing import answer, chart_row, track
+from tests.landing import answer, chart_row, feature_batch, track
 
 UNREADABLE = [
     '{"id":"a"', '{"id":"a","artists":[', '{"id":"a"} x', '{"id":"a"}{"id":"b"}', '{"id":"a"}]',
@@ -43,3 +49,19 @@ def test_the_work_list_holds_only_ids_worth_asking_for(spark, landing, out):
         "https://api.music.example/v1/artists/a1",
         "https://api.music.example/v1/tracks/throttled",
     ]
+
+
+def test_an_odd_feature_element_costs_only_itself(spark, landing):
+    body = '{"audio_features": [{"id": "a", "tempo": "fast"}, 7, [], {"id": "b", "tempo": 90}]}'
+    landing.add("feature_responses", feature_batch(body=body))
+    rows = audio_feature_rows(spark, landing.path)
+    assert values(rows, "feature_pos", "id", "tempo") == [(0, "a", None), (3, "b", 90)]
+
+
+def test_of_a_repeated_key_the_last_value_counts_in_every_job(spark, landing):
+    landing.add("chart_rows", chart_row("t1", 1))
+    landing.add("track_responses", answer(track("t1", "a1")))
+    body = '{"id": "a1", "followers": {"total": 1, "total": 2}}'
+    landing.add("artist_responses", {"request_id": "a1", "body": body})
+    assert values(chart_artists_export(spark, landing.path), "artist_followers") == [2]
+    assert lookup_rejects(spark, landing.path).isEmpty()

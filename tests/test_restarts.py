@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from chartloom.operators.archive import chart_entries
 from chartloom.operators.trends import entry_trends
 from chartloom.plans.archive import chart_archive_merge, chart_clean
-from chartloom.plans.catalog import artist_catalog_upsert, track_catalog_upsert
-from chartloom.plans.enrichment import chart_features_export, track_info_resume
+from chartloom.plans.catalog import track_catalog_upsert
+from chartloom.plans.enrichment import chart_features_export
 from chartloom.plans.trends import trend_mart_refresh
 from chartloom.plans.warehouse import warehouse_load
 from chartloom.plans.weekly import NoUsableChartFile, weekly_extract_run
 from chartloom.storage.folder import Folder
 from chartloom.storage.keyed_table import KeyedTable
 from tests.compare import assert_meets_definition, assert_same_table, values
-from tests.faults import data_files, json_lines, stopping_at
+from tests.faults import data_files, finishing, json_lines, stopping_at
 from tests.landing import (
     LandingFolder,
     answer,
@@ -28,34 +28,11 @@ from tests.landing import (
     track,
     week,
 )
+from tests.options import DATED
 
-
-@pytest.fixture
-def stocked(landing):
-    """Two markets over eight weeks with a gap, one correction and one backfill."""
-    landing.add(
-        "chart_rows",
-        *(
-            chart_row(f"t{rank}", rank, week_no, market, streams=100 * week_no + rank)
-            for market in ("aa", "bb")
-            for week_no in range(8)
-            for rank in (1, 2, 3)
-            if (market, week_no) != ("bb", 2)
-        ),
-    )
-    landing.add(
-        "chart_files",
-        chart_file(chart_line("t2", 1), week_no=1),
-        chart_file(chart_line("t1", 1), chart_line("t9", 2), week_no=2, market="bb"),
-    )
-    months = [datetime(2025, month, 1, tzinfo=UTC) for month in (9, 3, 3, 6)]
-    for number, moment in enumerate(months):
-        document = track("t1", "a1", popularity=number)
-        landing.add("track_responses", answer(document, received_at=moment))
-        artist = {"id": f"a{number % 2}", "popularity": number, "images": []}
-        landing.add("artist_responses", answer(artist, received_at=moment))
-    landing.add("feature_responses", feature_batch({"id": "t1"}, None))
-    return landing
+artist_catalog_upsert, track_info_resume = DATED["artist_catalog_upsert"], DATED[
+    "track_info_resume"
+]
 
 
 def test_a_merge_leaves_dates_without_a_file_unwritten(spark, stocked, out):
@@ -67,6 +44,8 @@ def test_a_merge_leaves_dates_without_a_file_unwritten(spark, stocked, out):
 
 
 def test_a_stop_while_a_date_is_swapped_loses_no_other_market(spark, stocked, out):
+    chart_archive_merge(spark, stocked.path, out)
+    stocked.add("chart_files", chart_file(chart_line("t3", 1), week_no=1))
     with stopping_at(Folder, "mark", lambda _, name: name == "published"):
         chart_archive_merge(spark, stocked.path, out)
     # What the folder looks like between the removal of the old files and the arrival of the new.
@@ -76,8 +55,11 @@ def test_a_stop_while_a_date_is_swapped_loses_no_other_market(spark, stocked, ou
     assert_meets_definition(chart_archive_merge, merged, stocked.path)
 
 
-@pytest.mark.parametrize("marker", ["first_load", "staged"])
+@pytest.mark.parametrize("marker", ["_applied", "staged", "published"])
 def test_a_stopped_trend_refresh_still_equals_a_full_rebuild(spark, stocked, out, marker):
+    trend_mart_refresh(spark, stocked.path, out)
+    stocked.add("chart_files", chart_file(chart_line("t3", 1), week_no=1))
+    stocked.add("chart_rows", chart_row("t1", 1, 8), chart_row("t1", 1, -1, "bb"))
     with stopping_at(Folder, "mark", lambda _, name: name == marker):
         trend_mart_refresh(spark, stocked.path, out)
     trend_mart_refresh(spark, stocked.path, out)
@@ -87,7 +69,7 @@ def test_a_stopped_trend_refresh_still_equals_a_full_rebuild(spark, stocked, out
 
 
 def test_the_weekly_run_redoes_only_unfinished_stages(spark, stocked, out):
-    with stopping_at(Folder, "mark", lambda _, name: name == "chart_artists"):
+    with stopping_at(Folder, "mark", finishing("chart_artists")):
         weekly_extract_run(spark, stocked.path, out)
     finished = {name: data_files(out / "weekly" / name) for name in ("charts", "track_info")}
     record = weekly_extract_run(spark, stocked.path, out)
@@ -138,9 +120,9 @@ def test_the_weekly_run_fails_without_a_usable_file(spark, landing):
 
 
 def test_track_upserts_resume_and_take_in_a_month_that_grew(spark, stocked, out):
-    with stopping_at(KeyedTable, "upsert", lambda _, batch, rows: batch.startswith("2025-06")):
+    with stopping_at(KeyedTable, "upsert", lambda _, batch, rows: batch == 1):
         track_catalog_upsert(spark, stocked.path, out)
-    march = data_files(out)
+    march = data_files(out / "track_catalog" / "segment_0")
     for _ in range(2):
         table = track_catalog_upsert(spark, stocked.path, out)
         assert values(table, "popularity", "versions") == [(3, 4)]
@@ -158,7 +140,7 @@ def test_artist_upserts_store_no_images_and_repeat_without_writing(spark, stocke
     table = artist_catalog_upsert(spark, stocked.path, out)
     assert_meets_definition(artist_catalog_upsert, table, stocked.path)
     assert data_files(out) == files
-    documents = values(spark.read.parquet(*map(str, files)), "document")
+    documents = values(spark.read.parquet(str(out / "*" / "segment_*")), "document")
     assert documents and not any("images" in document for document in documents)
 
     stocked.add("artist_responses", answer({"id": "a0", "popularity": 9}), answer({"id": "a2"}))
@@ -189,24 +171,41 @@ def test_cleaning_accounts_for_every_row(spark, landing, out):
     ]
 
 
-def test_a_keyed_table_counts_each_batch_once_across_snapshots(spark, out):
+def counters(spark, out, max_segments: int) -> KeyedTable:
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = KeyedTable(Folder(spark, str(out)), "id bigint, n bigint", add_up, max_changes=1)
-    ones = spark.range(2).withColumn("n", F.lit(1).cast("bigint"))
-    assert table.read().isEmpty()
-    for batch in ("a", "b", "a", "c", "d", "b"):
-        table.upsert(batch, ones)
-    assert values(table.read()) == [(0, 4), (1, 4)]
-    assert values(table.read(after_batch="b")) == [(0, 2), (1, 2)]
-    commits = sorted((out / "_commits").glob("0*"))
-    assert [commit.name.split("_")[1] for commit in commits] == ["snapshot", "changes"] * 2
-
-    commits[-1].unlink()
-    assert table.batches() == ["a", "b", "c"]
-    table.upsert("d", ones)
-    assert values(table.read()) == [(0, 4), (1, 4)]
+    return KeyedTable(Folder(spark, str(out)), "id bigint, n bigint", add_up, max_segments)
+
+
+def ones(spark, count: int):
+    return spark.range(count, numPartitions=1).withColumn("n", F.lit(1).cast("bigint"))
+
+
+def test_a_keyed_table_counts_each_batch_once_across_folds_and_stops(spark, out):
+    assert counters(spark, out, 2).read().isEmpty()
+    for batch in (0, 1, 0, 2, 3, 1):
+        counters(spark, out, 2).upsert(batch, ones(spark, 2))
+    table = counters(spark, out, 2)
+    with stopping_at(Folder, "mark", lambda *_: True):
+        table.upsert(4, ones(spark, 2))
+    assert (table.last_batch(), values(table.read())) == (3, [(0, 4), (1, 4)])
+    for batch in range(4, 10):
+        counters(spark, out, 2).upsert(batch, ones(spark, 2))
+    assert values(table.read()) == [(0, 10), (1, 10)]
+    assert len(list(out.glob("segment_*"))) <= 4
+
+
+def test_small_batches_leave_a_large_table_unwritten_and_no_old_folders(spark, out):
+    table = counters(spark, out, 8)
+    table.upsert(0, ones(spark, 100_000))
+    large = data_files(out)
+    for batch in range(1, 31):
+        table.upsert(batch, ones(spark, 1))
+    assert values(table.read().groupBy("n").count()) == [(1, 99_999), (31, 1)]
+    (commit,) = (out / "_commits").glob("0*")
+    live = {f"segment_{number}" for number in commit.name.split("_")[1:]}
+    assert large < data_files(out) and {folder.name for folder in out.glob("segment_*")} == live
 
 
 @pytest.mark.parametrize(

@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import datetime
+from functools import partial
 
 from chartloom.plans import search as jobs
 from tests.compare import values
@@ -128,3 +129,27 @@ def test_a_very_long_search_is_paged_like_any_other(spark, landing):
     ]
     audit = jobs.search_run_audit(spark, landing.path)
     assert values(audit, "batches", "retries", "errors") == [(2, 0, ""), (500, 1, "501:HTTP 500")]
+
+
+def test_a_stray_offset_changes_nothing_and_building_a_report_runs_no_job(spark, landing):
+    landing.add("search_requests", search(1))
+    landing.add("search_responses", *full_pages(1, 120, 50))
+    landing.add("search_responses", page(1, 10**9, [{}]), page(99, 10**9, [], status=500))
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    started = scheduler.numTotalJobs()
+    audit = jobs.search_run_audit(spark, landing.path)
+    assert scheduler.numTotalJobs() == started
+    assert values(audit, "batches", "total_collected") == [(3, 120)]
+
+
+def test_an_odd_item_costs_only_itself_and_the_export_agrees_with_its_record(spark, landing, out):
+    landing.add("search_requests", search(1))
+    landing.add("search_responses", page(1, 0, [{"id": "a"}, 7, {"id": "b"}]))
+    for job in (
+        jobs.search_link_paging, partial(jobs.search_raw_export, out_dir=out, run_time=RUN_TIME)
+    ):
+        assert values(job(spark, landing.path), "position", "item_id") == [
+            (0, "a"), (1, None), (2, "b")
+        ]
+    (record,) = json_lines(out / "run_records_20260110_083005")
+    assert (record["batches"], record["total_collected"]) == (1, 3)
