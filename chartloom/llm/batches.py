@@ -72,7 +72,9 @@ def windows(
     width = stride + 2 * margin
     origins = bounds_of(counts * stride + 2 * margin)
     padded = np.full(origins[-1], padding, symbols.dtype)
-    for origin, start, end in zip((origins + margin).tolist(), bounds.tolist(), bounds[1:].tolist()):
+    for origin, start, end in zip(
+        (origins + margin).tolist(), bounds.tolist(), bounds[1:].tolist()
+    ):
         padded[origin : origin + end - start] = symbols[start:end]
     starts = np.repeat(origins[:-1], counts) + stride * ranges(np.zeros_like(counts), counts)
     return np.lib.stride_tricks.sliding_window_view(padded, width)[starts], row_bounds

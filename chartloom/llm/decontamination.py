@@ -53,7 +53,7 @@ def _with_hashes(positions: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The distinct `item_id`, `length` and `phrase` of all windows. An item without words has none."""
+    """The distinct `item_id`, `length` and `phrase` of all windows. A wordless item has none."""
     return (
         benchmark.where(F.col("text").rlike(_WORD))
         .select("item_id", _words().alias("words"))
@@ -175,7 +175,7 @@ def drop_contaminated(
 def remove_benchmark_spans(
     docs: DataFrame, benchmark: DataFrame, width: int = 13, max_hashes: int = MAX_BROADCAST_HASHES
 ) -> DataFrame:
-    """All rows, with each hit word and the separators after it cut out of `text`. Null stays null."""
+    """All rows, with each hit word and the separators after it cut from `text`. Null stays null."""
     text, hit = F.col("row.text"), F.col("hit_spans").isNotNull()
     pieces = F.when(hit, F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0))
     kept = F.zip_with(

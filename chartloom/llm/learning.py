@@ -23,7 +23,8 @@ def adam(weights: Weights, gradients: Callable[[], Weights], steps: int, rate: f
     means = {name: np.zeros_like(values) for name, values in weights.items()}
     squares = {name: np.zeros_like(values) for name, values in weights.items()}
     for step in range(1, steps + 1):
-        size = rate * min(1, 2 * (1 - (step - 1) / steps)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        unbiased = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        size = rate * min(1, 2 * (1 - (step - 1) / steps)) * unbiased
         for name, gradient in gradients().items():
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])

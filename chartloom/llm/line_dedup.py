@@ -51,7 +51,7 @@ def line_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFra
 
     A hash rolls over the hashes of the last `window` lines, and a chunk ends where it is lower than
     at all other lines fewer than `min_lines` away. Only nearby lines decide a cut, so a passage is
-    cut alike wherever it stands. Every chunk has `min_lines` lines or more; shorter texts have none.
+    cut alike wherever it stands. A chunk has `min_lines` lines or more; shorter texts have none.
     """
     if window < 1 or min_lines < 2:
         raise ValueError("window must be at least 1 and min_lines at least 2")
@@ -95,7 +95,7 @@ def _originals(suspected: DataFrame) -> DataFrame:
 
 
 def _without_copies(docs: DataFrame, window: int, min_lines: int) -> DataFrame:
-    """The enclosed documents with their `n_lines`, the chunks that are `copies` and the new `text`."""
+    """The enclosed documents with `n_lines`, the chunks that are `copies` and the new `text`."""
     suspected = (
         enclose(docs, key=document_key())
         .join(_suspects(line_chunks(docs, window, min_lines)), "key", "left")
@@ -112,7 +112,9 @@ def _without_copies(docs: DataFrame, window: int, min_lines: int) -> DataFrame:
     marked = suspected.join(_originals(suspected), "key", "left").withColumns(
         {"copies": copies, "n_lines": F.coalesce(F.array_size("lines"), F.lit(0))}
     )
-    starts, ends = F.array_prepend("copies.end", 0), F.array_append("copies.start", F.col("n_lines"))
+    starts, ends = F.array_prepend("copies.end", 0), F.array_append(
+        "copies.start", F.col("n_lines")
+    )
     shortened = F.concat_ws("\n", F.flatten(F.zip_with(starts, ends, _lines_between)))
     text = F.when(F.size("copies") > 0, shortened).otherwise(F.col("row.text"))
     return marked.withColumn("text", text)
@@ -140,6 +142,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
 
 
 def drop_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """Like `remove_repeated_chunks`, but without counts and without the documents it leaves blank."""
+    """Like `remove_repeated_chunks`, but with no counts and none of the rows it leaves blank."""
     cleaned = _without_copies(docs, window, min_lines)
-    return disclose(cleaned.where((F.size("copies") == 0) | F.col("text").rlike(r"\S")), text="text")
+    return disclose(
+        cleaned.where((F.size("copies") == 0) | F.col("text").rlike(r"\S")), text="text"
+    )

@@ -56,7 +56,9 @@ class MultiIndex:
     def fit(cls, sample: np.ndarray, centroids: int, seed: int) -> "MultiIndex":
         """Quantize each half of the sample by k-means."""
         random = np.random.default_rng(seed)
-        return cls(*(_kmeans(half, centroids, random) for half in np.array_split(sample, 2, axis=1)))
+        return cls(
+            *(_kmeans(half, centroids, random) for half in np.array_split(sample, 2, axis=1))
+        )
 
     @property
     def cell_count(self) -> int:

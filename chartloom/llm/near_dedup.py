@@ -104,7 +104,7 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]
 def _proposals(
     placed: DataFrame, texts: DataFrame, propose: Callable[[dict, float], Pairs], threshold: float
 ) -> DataFrame:
-    """The distinct pairs `low`, `high` that `propose` picks within each tile of the placed texts."""
+    """The distinct pairs `low`, `high` that `propose` picks in each tile of the placed texts."""
 
     def in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (
@@ -169,12 +169,13 @@ def _against_other_classes(members: DataFrame, block_rows: int) -> DataFrame:
     outer = F.ceil((F.col("size") - F.col("largest.count")) / block_rows)
     inner = F.ceil(F.col("largest.count") / block_rows)
     inside = F.col("class") == F.col("largest.class")
+    mates = F.when(inside, outer).otherwise(outer + inner)
     placed = lookup_join(members, mixed, "bucket", "inner").select(
         "node",
         "class",
         "bucket",
         F.when(inside, outer + _random_block(inner)).otherwise(_random_block(outer)).alias("block"),
-        F.explode(F.sequence(F.lit(0), outer + F.when(inside, 0).otherwise(inner) - 1)).alias("mate"),
+        F.explode(F.sequence(F.lit(0), mates - 1)).alias("mate"),
     )
     tile = F.xxhash64("bucket", F.least("block", "mate"), F.greatest("block", "mate"))
     return placed.where("block != mate").select(
@@ -230,12 +231,16 @@ def _classes(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
 def _memberships(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each row's `doc_id` and `node`, and each node's class as its `keeper` and `class_size`."""
-    sketched = materialize(docs.select("doc_id", *named(node=_text_id(), sketch=_sketch(similarity))))
+    sketched = materialize(
+        docs.select("doc_id", *named(node=_text_id(), sketch=_sketch(similarity)))
+    )
     texts = materialize(
         sketched.dropna(subset="node")
         .groupBy("node")
         .agg(
-            *named(sketch=F.first("sketch"), first=F.min(F.struct("doc_id", "node")), rows=F.count("*"))
+            *named(
+                sketch=F.first("sketch"), first=F.min(F.struct("doc_id", "node")), rows=F.count("*")
+            )
         )
     )
     classed = materialize(_classes(docs, texts, similarity).drop("sketch"))

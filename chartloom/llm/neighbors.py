@@ -74,7 +74,8 @@ def _best(queries: pa.Table, entries: pa.Table, rough: np.ndarray, k: int) -> pa
     order = np.lexsort((entry_ids[entry], -score, query))
     order = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
     return pa.table(
-        {"query_id": query_ids[query[order]], "vec_id": entry_ids[entry[order]], "score": score[order]}
+        [query_ids[query[order]], entry_ids[entry[order]], score[order]],
+        ["query_id", "vec_id", "score"],
     )
 
 
@@ -94,7 +95,9 @@ def exact_neighbors(entries: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     return _ranked(entries.select("vec_id", "embedding").mapInArrow(compare, _FOUND), k)
 
 
-def _visits_needed(index: MultiIndex, entries: DataFrame, trial: pa.Table, k: int, recall: float) -> int:
+def _visits_needed(
+    index: MultiIndex, entries: DataFrame, trial: pa.Table, k: int, recall: float
+) -> int:
     """How many cells the `trial` queries must visit to meet that share of their true neighbours."""
     vectors, firsts = np.unique(_matrix(trial["embedding"]), axis=0, return_index=True)
     trial = trial.take(firsts)
@@ -111,7 +114,7 @@ def _visits_needed(index: MultiIndex, entries: DataFrame, trial: pa.Table, k: in
 
 @dataclass(frozen=True)
 class _Router:
-    """Tells which cells a query visits in which shards. `bounds` are the cells' places in the layout."""
+    """Tells which cells a query visits in which shards. `bounds` place the cells in the layout."""
 
     index: MultiIndex
     bounds: np.ndarray
@@ -186,7 +189,9 @@ def _search(entries: DataFrame, router: _Router, k: int) -> DataFrame:
             return pa.table({})
         return pa.concat_tables(_rerank(queries, shard, k))
 
-    routed = entries.where("is_query").select("vec_id", "embedding", route("embedding").alias("stops"))
+    routed = entries.where("is_query").select(
+        "vec_id", "embedding", route("embedding").alias("stops")
+    )
     probes = materialize(routed).select("vec_id", "embedding", F.inline("stops"))
     # A shard with many visitors is copied, and its visitors are divided among the copies.
     copies = F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("copies")
@@ -240,4 +245,6 @@ def nearest_neighbors(
     sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
     shard_rows = min(math.ceil(count / _FEWEST_SHARDS), _MAX_SHARD_ROWS)
     visits = _visits_needed(index, entries, trial, k, recall)
-    return _ranked(_search(entries, _Router(index, bounds_of(sizes), shard_rows, visits, k + 1), k), k)
+    return _ranked(
+        _search(entries, _Router(index, bounds_of(sizes), shard_rows, visits, k + 1), k), k
+    )

@@ -48,8 +48,8 @@ def sketch_keys(labelled: np.ndarray, multipliers: np.ndarray, sampled: int) ->
     sampled = min(sampled, len(labelled))
     step = max(_VALUES_PER_STEP // len(labelled), 1)
     smallest = [
-        np.argpartition(multipliers[first : first + step, None] * labelled, sampled - 1)[:, :sampled].copy()
-        for first in range(0, len(multipliers), step)
+        np.sort(np.argpartition(some[:, None] * labelled, sampled - 1)[:, :sampled])
+        for some in (multipliers[at : at + step] for at in range(0, len(multipliers), step))
     ]
-    in_text_order = labelled[np.sort(np.vstack(smallest))]
+    in_text_order = labelled[np.vstack(smallest)]
     return (in_text_order @ np.cumprod(np.full(sampled, _ODD)) + multipliers).view(np.int64)

@@ -56,7 +56,7 @@ def gradients(weights: Weights, features: SparseRows, grades: np.ndarray) -> Wei
 def fit_ordinal(
     features: SparseRows, grades: np.ndarray, penalties: np.ndarray, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The feature weights and thresholds for `grades` from 0 on, with a ridge penalty per feature."""
+    """The weights and thresholds for `grades` from 0 on, with a ridge penalty per feature."""
     weights = {"features": np.zeros(features.shape[1]), "gaps": np.zeros(grades.max(initial=0))}
 
     def penalized() -> Weights:

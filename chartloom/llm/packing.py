@@ -15,7 +15,8 @@ from chartloom.llm.rows import disclose, enclose, uniform, with_rank
 from chartloom.storage.workspace import materialize
 
 _PLACES = (
-    "length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long"
+    "length long, first_rank long, end_rank long, copies long, "
+    "first_sequence long, first_offset long"
 )
 
 
@@ -91,7 +92,9 @@ def pack_pieces(
     ranked = with_rank(
         stored, F.col("length"), uniform(seed, "identity"), ["identity"], sum(histogram.values())
     )
-    placed = ranked.join(F.broadcast(places), "length").where("rank >= first_rank and rank < end_rank")
+    placed = ranked.join(F.broadcast(places), "length").where(
+        "rank >= first_rank and rank < end_rank"
+    )
     return disclose(
         placed,
         sequence_id=F.expr("first_sequence + (rank - first_rank) div copies"),

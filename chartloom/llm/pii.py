@@ -132,7 +132,7 @@ def _excerpts(labelled: DataFrame, max_examples: int, seed: int) -> list[tuple[s
 
 
 def _varied(text: str, spans: list[Span], random: Random) -> Iterator[tuple[str, int]]:
-    """An excerpt as tagged parts, with less context and its spans respelled or swapped at random."""
+    """An excerpt as tagged parts, with less context and spans respelled or swapped at random."""
     done = max(spans[0].start - random.randrange(_MARGIN), 0)
     for kind, start, end in spans:
         written, tag, draw = text[max(start, done) : end], KINDS.index(kind) + 1, random.random()

@@ -62,7 +62,9 @@ def rule_spans(text: str) -> list[Span]:
     spans = list(_emails(text))
     if _DIGIT.search(text):
         for kind, pattern, passes in _NUMBERS:
-            spans += [Span(kind, *found.span()) for found in pattern.finditer(text) if passes(found[0])]
+            spans += [
+                Span(kind, *found.span()) for found in pattern.finditer(text) if passes(found[0])
+            ]
     return spans
 
 

@@ -110,7 +110,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.expr(f"transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end))")
 
-    counts = (f"bigint(size(filter(rule_spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS)
+    counts = (
+        f"bigint(size(filter(rule_spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS
+    )
     return find_personal_data(docs, tagger).select(
         "doc_id",
         *map(F.expr, counts),
@@ -134,11 +136,11 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partial_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by a byte model and by a unigram baseline, a seventh of them held out."""
+    """Score every document by a byte model and a unigram baseline, a seventh of them held out."""
     scored = score_texts(read_table(spark, data_dir, "documents"), ~_held_out(7))
     return scored.withColumn("trains", ~F.col("trains")).withColumnRenamed("trains", "held_out")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document the class of those whose five-word shingles align with it by 0.8 or more."""
+    """Class every document with those whose five-word shingles align with it by 0.8 or more."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))

@@ -58,7 +58,9 @@ class SeverityModel:
         )
 
 
-def _examples(docs: DataFrame, labels: DataFrame, grade: Column, limit: int, seed: int) -> DataFrame:
+def _examples(
+    docs: DataFrame, labels: DataFrame, grade: Column, limit: int, seed: int
+) -> DataFrame:
     """The `grade` and distinct `words` of at most `limit` labelled documents."""
     chosen = (
         labels.groupBy("doc_id")
@@ -111,7 +113,8 @@ def _training_set(examples: DataFrame, max_words: int) -> tuple[np.ndarray, Spar
     found = table["used"].combine_chunks()
     columns = np.searchsorted(vocabulary, found.flatten().to_numpy())
     rows = found.value_parent_indices().to_numpy()
-    return vocabulary, SparseRows(rows, columns, (len(found), len(vocabulary))), table["grade"].to_numpy()
+    features = SparseRows(rows, columns, (len(found), len(vocabulary)))
+    return vocabulary, features, table["grade"].to_numpy()
 
 
 def _toxic_share(features: SparseRows, grades: np.ndarray) -> np.ndarray:
@@ -119,7 +122,9 @@ def _toxic_share(features: SparseRows, grades: np.ndarray) -> np.ndarray:
     return features.column_sums(grades > 0) / (features.column_sums(np.ones(len(grades))) + 1)
 
 
-def _fit(vocabulary: np.ndarray, features: SparseRows, grades: np.ndarray, steps: int) -> SeverityModel:
+def _fit(
+    vocabulary: np.ndarray, features: SparseRows, grades: np.ndarray, steps: int
+) -> SeverityModel:
     levels, numbers = np.unique(grades, return_inverse=True)
     # Words that harmless documents use too are held closest to zero.
     penalties = 0.05 / (_toxic_share(features, grades) ** 6 + 1e-4)

@@ -23,7 +23,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of some texts in order. Those of text `i` lie from `bounds[i]` to `bounds[i + 1]`."""
+    """The words of some texts in order. Text `i` has those from `bounds[i]` to `bounds[i + 1]`."""
 
     def __init__(self, texts: pa.Array):
         data, text_bounds = utf8(pc.utf8_lower(texts))

@@ -37,7 +37,9 @@ def test_window_centres_spell_out_each_text_and_never_show_its_neighbour(texts):
 @given(TEXTS)
 def test_words_hash_alike_exactly_if_they_are_equal(texts):
     texts = pa.array([*texts, "aaaaaaaabbbbbbbb1 aaaaaaaabbbbbbbb2 bbbbbbbbaaaaaaaa1 aaaaaaaa"])
-    expected = [re.findall(r"[^\x00-/:-`{-\x7f]+", text) for text in pc.utf8_lower(texts).to_pylist()]
+    expected = [
+        re.findall(r"[^\x00-/:-`{-\x7f]+", text) for text in pc.utf8_lower(texts).to_pylist()
+    ]
     words, flat = Words(texts), sum(expected, [])
     assert np.diff(words.bounds).tolist() == list(map(len, expected))
     hashes = words.hashes().tolist()

@@ -45,7 +45,9 @@ def test_reports_equal_a_plain_search_however_the_hashes_are_sent(spark, draw, m
         quoted = (draw.choice(items[:11]).split()[draw.choice((0, 0, 3)) :][:25] for _ in range(2))
         filler = prose(draw, draw.choice((0, 5, 300)))
         texts.append(f" {filler} ".join(draw.choice(" _\n,").join(part) for part in quoted).title())
-    found = find_contamination(documents(spark, texts), benchmark(spark, items), max_hashes=max_hashes)
+    found = find_contamination(
+        documents(spark, texts), benchmark(spark, items), max_hashes=max_hashes
+    )
     expected = [(number, *plain_report(text, items)) for number, text in enumerate(texts)]
     assert values(found, *REPORT) == expected and any(row[-1] for row in expected)
 
@@ -53,7 +55,8 @@ def test_reports_equal_a_plain_search_however_the_hashes_are_sent(spark, draw, m
 def test_overlapping_windows_count_each_word_once(spark, draw):
     item = prose(draw, 40).split()
     text = " ".join([*item[:20], "gap", *item[10:], *item[:13], "gap", *item[:12]]).upper()
-    (row,) = find_contamination(documents(spark, [text]), benchmark(spark, [" ".join(item)])).collect()
+    items = benchmark(spark, [" ".join(item)])
+    (row,) = find_contamination(documents(spark, [text]), items).collect()
     assert (row.n_hit, [tuple(span) for span in row.hit_spans]) == (63, [(0, 20), (21, 64)])
 
 

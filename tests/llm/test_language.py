@@ -42,7 +42,9 @@ def test_gradients_equal_the_slopes_of_the_loss():
 
     for name, gradient in language.gradients(weights, batch, labels).items():
         for index in map(tuple, draw.choice(np.argwhere(gradient), 3)):
-            assert gradient[index] == pytest.approx(numeric_gradient(loss, weights[name], index), 1e-4)
+            assert gradient[index] == pytest.approx(
+                numeric_gradient(loss, weights[name], index), 1e-4
+            )
 
 
 def test_unseen_texts_get_their_language_from_the_whole_text(spark, network, draw):

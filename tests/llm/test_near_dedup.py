@@ -32,7 +32,9 @@ def edited(draw: random.Random, items: list, edits: int, fresh) -> list:
     items = list(items)
     for _ in range(edits):
         at = draw.randrange(len(items))
-        items[at : at + draw.randint(0, 1)] = [fresh() for _ in range(draw.randint(len(items) < 2, 2))]
+        items[at : at + draw.randint(0, 1)] = [
+            fresh() for _ in range(draw.randint(len(items) < 2, 2))
+        ]
     return items
 
 
@@ -53,7 +55,8 @@ def test_alignment_and_its_bitmap_bound_agree_with_the_full_table(draw, length,
     plausible = {pair for ones, others, _ in found for pair in zip(ones, others)}
     for (i, one), (j, other) in itertools.combinations(enumerate(texts), 2):
         matches, alike = plain_matches(one, other), plainly_alike(one, other)
-        assert banded_matches(one, other, len(one) - matches) == matches >= banded_matches(one, other, 0)
+        assert banded_matches(one, other, len(one) - matches) == matches
+        assert banded_matches(one, other, 0) <= matches
         assert aligns(one, other, 0.8) == alike and ((i, j) in plausible or not alike)
 
 
@@ -74,7 +77,9 @@ def test_sketches_notice_order_and_repetition():
 
 
 def plain_classes(texts: list[str]) -> list[tuple[int, int, int]]:
-    shingles = [[hash(run) for run in zip(*(text.split()[at:] for at in range(5)))] for text in texts]
+    shingles = [
+        [hash(run) for run in zip(*(text.split()[at:] for at in range(5)))] for text in texts
+    ]
     classes = list(range(len(texts)))
     for (i, one), (j, other) in itertools.combinations(enumerate(shingles), 2):
         if classes[i] != classes[j] and set(one) & set(other) and plainly_alike(one, other):
@@ -88,7 +93,8 @@ def families():
     draw, texts = random.Random(3), []
     for size, length in ((60, 120), (20, 60), (6, 400), (2, 30)):
         base = prose(draw, length).split()
-        texts += [edited(draw, base, draw.randint(0, length // 25), lambda: prose(draw, 1)) for _ in range(size)]
+        for _ in range(size):
+            texts.append(edited(draw, base, draw.randint(0, length // 25), lambda: prose(draw, 1)))
     drifting = prose(draw, 300).split()
     texts += [drifting[start : start + 100] for start in range(0, 200, 8)]
     texts += [drifting[:60] + prose(draw, 20).split() for _ in range(30)]
@@ -107,8 +113,11 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, families, block_rows):
 def test_the_second_pass_finds_all_links_that_the_first_leaves(spark, families, monkeypatch):
     texts, expected = families
     forest = near_dedup.spanning_forest
-    monkeypatch.setattr(near_dedup, "spanning_forest", lambda *tile: itertools.islice(forest(*tile), 1))
-    assert values(near_duplicate_classes(documents(spark, texts), Similarity(block_rows=8))) == expected
+    monkeypatch.setattr(
+        near_dedup, "spanning_forest", lambda *tile: itertools.islice(forest(*tile), 1)
+    )
+    found = near_duplicate_classes(documents(spark, texts), Similarity(block_rows=8))
+    assert values(found) == expected
 
 
 def test_a_large_group_of_near_copies_takes_few_alignments(spark, draw, monkeypatch):

@@ -32,7 +32,8 @@ def true_neighbors(vectors: np.ndarray, query: int) -> dict[int, float]:
 
 def test_the_heap_gives_all_cells_in_order_of_summed_distance():
     first, second = np.random.default_rng(0).normal(size=(2, 9))
-    assert list(cells_by_distance(first, second)) == np.add.outer(first, second).argsort(None).tolist()
+    expected = np.add.outer(first, second).argsort(axis=None)
+    assert list(cells_by_distance(first, second)) == expected.tolist()
 
 
 @pytest.mark.parametrize("shape", ["uniform", "clustered with varied lengths"])

@@ -25,7 +25,9 @@ def passes_luhn(digits: str) -> bool:
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda *_: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text, _: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda _, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, digits: 8 <= len(digits) <= 15),
 }
 
@@ -44,7 +46,9 @@ def invent(draw: random.Random, kind: str) -> str:
 @pytest.fixture(scope="module")
 def tagger(spark):
     draw = random.Random(1)
-    texts = [f"{prose(draw, 20)} {invent(draw, kind)} {prose(draw, 20)}" for kind in [*PLAIN_RULES] * 60]
+    texts = [
+        f"{prose(draw, 20)} {invent(draw, kind)} {prose(draw, 20)}" for kind in [*PLAIN_RULES] * 60
+    ]
     return pii.train_span_tagger(pii.label_by_rules(documents(spark, [*texts, None, "", CARD])))
 
 

@@ -17,7 +17,8 @@ def write_corpus(spark, folder, texts, ids, items):
 
 
 def test_each_stage_removes_its_own_case_and_no_clean_document(spark, draw, tmp_path):
-    passage, line, item = "\n".join(prose(draw, 6) for _ in range(40)), prose(draw, 200), prose(draw, 20)
+    passage = "\n".join(prose(draw, 6) for _ in range(40))
+    line, item = prose(draw, 200), prose(draw, 20)
     rows = [
         (None, prose(draw, 50)),
         (0, passage),

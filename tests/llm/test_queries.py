@@ -34,7 +34,9 @@ def test_contamination_meets_its_sql_definition(spark, sample):
 def test_the_shard_manifest_describes_every_text(spark, sample, texts):
     manifest = values(queries.stratified_shards(spark, sample), "doc_id", "size", "text_crc32")
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
-    assert manifest == [(doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in encoded.items()]
+    assert manifest == [
+        (doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in encoded.items()
+    ]
 
 
 def test_personal_data_is_counted_and_digested(spark, sample, texts):
@@ -53,8 +55,12 @@ def test_the_baseline_learns_from_six_sevenths(spark, sample, texts):
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     counts = Counter(token for doc_id in texts.keys() - held_out for token in tokens[doc_id])
     total = counts.total() + len(counts) + 1
+
+    def price(token: bytes | None) -> float:
+        return math.log10((counts[token] + 1) / total)
+
     scored = values(queries.partial_match_scores(spark, sample), "doc_id", "held_out", "base_score")
     assert scored == [
-        (doc_id, doc_id in held_out, pytest.approx(sum(math.log10((counts[t] + 1) / total) for t in own)))
+        (doc_id, doc_id in held_out, pytest.approx(sum(map(price, own))))
         for doc_id, own in tokens.items()
     ]
