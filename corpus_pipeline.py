@@ -16,7 +16,7 @@ from chartloom.storage.workspace import materialize
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with no clear language, which includes null texts and those with no letter."""
+    """Drop the documents with no clear language, among them null texts and those with no letter."""
     return keep_identified(docs, corpus_language_network(docs))
 
 
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` in `sf_dir`, storing each result before the next starts."""
+    """Apply the stages to the `documents` in `sf_dir`, storing each result for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
