@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
@@ -29,11 +29,11 @@ def _conversion(annotation: type) -> dict:
     return {"type": {date: date.fromisoformat, datetime: _moment}.get(kind, kind)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="chartloom", description="Run a music-chart job.")
+    parser = argparse.ArgumentParser(prog="chartloom", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         doc = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -41,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=doc,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("data_dir", help="the landing folder")
+        command.add_argument("data_dir", help="the folder of input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             required = parameter.default is parameter.empty
             command.add_argument(
@@ -60,9 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
@@ -71,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if (value := options.pop(setting)) is not None:
             spark.conf.set(SETTING_PREFIX + setting, value)
     try:
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
     except MissingInput as error:
         log.error("%s", error)
         return 1

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,17 +22,20 @@ from chartloom.plans import (
 )
 from chartloom.streaming import charts, lookups, plays
 
-_MODULES = (
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of these modules whose first parameters are `spark` and `data_dir`."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(
     weekly, downloads, archive, enrichment, files, warehouse, catalog, search,
     trends, shares, network, prediction, charts, plays, lookups,
 )
-
-# A job is a public function of these modules whose first parameters are `spark` and `data_dir`.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member)
-    and not name.startswith("_")
-    and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-}
