@@ -7,8 +7,12 @@ sketch, a bucket, are then never expanded into pairs. Instead there are two pass
 1. Buckets are cut into random blocks, and each block proposes only a spanning forest of its most
    alike texts. That is linear work, and connects nearly all that belongs together.
 2. Where a bucket still holds several classes, the texts outside its largest are held against the
-   rest, block by block, and every pair that the bitmaps cannot rule out is proposed. So the classes
-   are exactly those that aligning all pairs of every bucket would give.
+   rest, block by block, and every pair that the bitmaps cannot rule out is proposed. So no link is
+   lost that aligning all pairs of every bucket would find.
+
+A passage that very many unrelated texts share would make that second pass quadratic. The members of
+such a crowded bucket are therefore first regrouped by their rarest shingles, which parts the
+unrelated ones and provably keeps every similar pair together.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +21,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
@@ -37,6 +41,9 @@ from chartloom.storage.workspace import materialize
 
 _SKETCH = pa.struct({"length": pa.int64(), "bitmap": pa.binary(), "keys": pa.list_(pa.int64())})
 
+# From this many blocks of strangers on, regrouping a bucket is cheaper than comparing all of them.
+_CROWDED_BLOCKS = 8
+
 Pairs = Iterator[tuple[int, int]]
 
 
@@ -46,7 +53,7 @@ class Similarity:
 
     A pair right at the `threshold` agrees in one sketch with a chance of about `threshold` to the
     power `sampled`. With the defaults it is missed by all `sketches` once in 38,000 times.
-    `block_rows` bounds the texts that a task compares at once, and has no effect on the result.
+    `block_rows` bounds the texts that a task compares at once, and never costs a link.
     """
 
     threshold: float = 0.8
@@ -62,6 +69,10 @@ def _text_id() -> Column:
     return F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
 
 
+def _document_id() -> Column:
+    return F.struct("doc_id", _text_id().alias("node"))
+
+
 def _sketch(similarity: Similarity) -> Column:
     """Each text's shingle count, bitmap and bucket keys; null if it has no word."""
     multipliers = permutations(similarity.sketches, similarity.seed)
@@ -153,24 +164,65 @@ def _in_random_blocks(members: DataFrame, block_rows: int) -> DataFrame:
     return members.select("node", F.xxhash64("bucket", block).alias("tile"))
 
 
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their `size` and `largest` class."""
+    mixed = (
+        members.groupBy("bucket", "class")
+        .count()
+        .groupBy("bucket")
+        .agg(*named(largest=F.max(F.struct("count", "class")), size=F.sum("count")))
+        .where(F.col("size") > F.col("largest.count"))
+    )
+    return lookup_join(members.select("bucket", "node", "class"), mixed, "bucket", "inner")
+
+
+def _by_rare_shingles(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members in a `bucket` for each of their rarest shingles, by prefix filtering.
+
+    With all texts' shingles sorted from rare to common, two similar texts must share one so early
+    that enough are left in both to reach the threshold.
+    """
+
+    def label(texts: pa.Array) -> pa.Array:
+        sequences = shingle_sequences(texts, similarity.shingle_words)
+        return pa.array([label_occurrences(shingles).view(np.int64) for shingles in sequences])
+
+    shingles = materialize(
+        contents.join(members.select("node", "class").distinct(), "node")
+        .select("node", "class", map_texts(lambda: label, "array<long>").alias("labels"))
+        .select("node", "class", *named(length=F.size("labels"), bucket=F.explode("labels")))
+    )
+    rarest_first = Window.partitionBy("node").orderBy("count", "bucket")
+    left, threshold = F.col("left") + 1e-6, similarity.threshold
+    early = (
+        lookup_join(shingles, shingles.groupBy("bucket").count(), "bucket")
+        .withColumn("left", F.col("length") + 1 - F.row_number().over(rarest_first))
+        .where((F.col("count") > 1) & (left >= threshold * F.col("length")))
+    )
+    shortest = early.groupBy("bucket").agg(F.min("length").alias("shortest"))
+    needed = (F.col("length") + F.col("shortest")) * threshold / (1 + threshold)
+    return lookup_join(early, shortest, "bucket").where(left >= needed)
+
+
+def _unsettled(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of mixed buckets, with those of crowded ones regrouped."""
+    mixed = materialize(_in_mixed_buckets(members))
+    crowded = F.col("size") - F.col("largest.count") > _CROWDED_BLOCKS * similarity.block_rows
+    regrouped = materialize(_by_rare_shingles(mixed.where(crowded), contents, similarity))
+    return mixed.where(~crowded).unionByName(_in_mixed_buckets(regrouped))
+
+
 def _against_other_classes(members: DataFrame, block_rows: int) -> DataFrame:
     """Place the members of mixed buckets in tiles of two blocks, where all classes meet.
 
     The texts outside a bucket's largest class fill its first blocks, and the largest class the
     rest. Two blocks of the largest class never share a tile.
     """
-    mixed = (
-        members.groupBy("bucket", "class")
-        .count()
-        .groupBy("bucket")
-        .agg(*named(largest=F.max(F.struct("count", "class")), classes=F.count("*")))
-        .where(F.col("classes") > 1)
-    )
     outer = F.ceil((F.col("size") - F.col("largest.count")) / block_rows)
     inner = F.ceil(F.col("largest.count") / block_rows)
     inside = F.col("class") == F.col("largest.class")
     mates = F.when(inside, outer).otherwise(outer + inner)
-    placed = lookup_join(members, mixed, "bucket", "inner").select(
+    placed = members.select(
         "node",
         "class",
         "bucket",
@@ -211,15 +263,18 @@ def _classes(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     """The distinct `texts`, each with the node that stands for its `class`."""
     members = materialize(_bucket_members(texts))
     threshold, block_rows = similarity.threshold, similarity.block_rows
-    candidates = members.select("node").distinct()
-    raw = docs.select(*named(node=_text_id(), text=text_or_empty()))
-    contents = materialize(lookup_join(raw, candidates, "node", "left_semi").distinct())
+    # Each text is fetched from its first document, so its copies do not gather in one task.
+    candidates = texts.join(members, "node", "left_semi").select("first")
+    raw = docs.select(*named(first=_document_id(), text=text_or_empty()))
+    fetched = raw.join(candidates, "first", "left_semi").dropDuplicates(["first"])
+    contents = materialize(fetched.select("first.node", "text"))
 
     forests = _proposals(_in_random_blocks(members, block_rows), texts, spanning_forest, threshold)
     tried = _aligned(forests, contents, similarity)
     first = materialize(connected_components(tried.where("alike").select("low", "high")))
 
-    placed = _against_other_classes(_with_class(members, first, "node", "class"), block_rows)
+    unsettled = _unsettled(_with_class(members, first, "node", "class"), contents, similarity)
+    placed = _against_other_classes(unsettled, block_rows)
     bridges = _proposals(placed, texts, class_bridges, threshold)
     links = _aligned(bridges.join(tried, ["low", "high"], "left_anti"), contents, similarity)
     links = links.where("alike").select("low", "high")
@@ -271,7 +326,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     _, classes = _memberships(docs, similarity)
     keepers = classes.where(F.col("node") == F.col("keeper.node")).select("keeper")
     with_text = docs.where(F.col("text").isNotNull())
-    enclosed = enclose(with_text, keeper=F.struct("doc_id", _text_id().alias("node")))
+    enclosed = enclose(with_text, keeper=_document_id())
     once = top_per(enclosed, "keeper", [F.xxhash64(F.to_json("row"))], 1)
     kept = disclose(once.join(keepers, "keeper", "left_semi"))
     return kept.union(docs.where(F.col("text").isNull()))

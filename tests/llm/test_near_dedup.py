@@ -110,8 +110,10 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, families, block_rows):
     assert values(found) == expected
 
 
-def test_the_second_pass_finds_all_links_that_the_first_leaves(spark, families, monkeypatch):
+@pytest.mark.parametrize("crowded_from", [0, 1000])
+def test_the_second_pass_finds_all_links_left_to_it(spark, families, monkeypatch, crowded_from):
     texts, expected = families
+    monkeypatch.setattr(near_dedup, "_CROWDED_BLOCKS", crowded_from)
     forest = near_dedup.spanning_forest
     monkeypatch.setattr(
         near_dedup, "spanning_forest", lambda *tile: itertools.islice(forest(*tile), 1)
@@ -133,6 +135,19 @@ def test_a_large_group_of_near_copies_takes_few_alignments(spark, draw, monkeypa
     assert sum(pairs.count() for pairs in aligned) < 20 * 2000
 
 
+def test_strangers_that_share_a_passage_are_not_compared_pair_by_pair(spark, draw, monkeypatch):
+    tiled, original, passage = [], near_dedup._against_other_classes, prose(draw, 70)
+
+    def counting(*arguments):
+        tiled.append(original(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(near_dedup, "_against_other_classes", counting)
+    docs = documents(spark, [f"{passage} {prose(draw, 30)}" for _ in range(3000)])
+    assert set(values(near_duplicate_classes(docs, Similarity(block_rows=4)), "class_size")) == {1}
+    assert tiled[0].count() < 3000
+
+
 def test_odd_rows(spark, draw):
     long = prose(draw, 150_000)
     rows = [
