@@ -27,6 +27,7 @@ _ENTRIES_PER_CELL = 32
 _MAX_CENTROIDS = 1024
 _MAX_SHARD_ROWS, _FEWEST_SHARDS = 8192, 24
 _QUERIES_PER_TASK, _QUERIES_PER_STEP = 8192, 256
+_VISITS_PER_STEP = 1_000_000
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -177,8 +178,12 @@ def _search(entries: DataFrame, router: _Router, k: int) -> DataFrame:
     """The best finds of each query in each shard that it visits."""
 
     @F.arrow_udf("array<struct<shard:bigint,cells:array<int>>>")
-    def route(queries: pa.Array) -> pa.Array:
-        return router.route(queries)
+    def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        step = max(_VISITS_PER_STEP // router.visits, 1)
+        for queries in batches:
+            yield from (
+                router.route(queries[at : at + step]) for at in range(0, len(queries), step)
+            )
 
     @F.arrow_udf("long")
     def shard_of(cells: pa.Array, hashes: pa.Array) -> pa.Array:

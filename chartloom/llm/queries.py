@@ -23,9 +23,9 @@ from chartloom.llm.toxicity import score_toxicity, train_on_flags
 from chartloom.storage.workspace import materialize
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def _digest(parts: Column | str) -> Column:
@@ -53,14 +53,15 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into 16 shards of equal row counts, each with the corpus's mix of sources.
 
-    `size` is the text's UTF-8 bytes plus one. `law` names what is balanced; `grown_shard` is null,
-    since a further shard would deal all rows anew.
+    `size` is the text's UTF-8 bytes plus one, and a null text has none. `law` names what is
+    balanced; `grown_shard` is null, since a further shard would deal all rows anew.
     """
+    text_bytes = F.coalesce("text", F.lit("")).cast("binary")
     manifest = read_table(spark, data_dir, "documents").select(
         "doc_id",
         "source",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.octet_length(text_bytes).cast("long") + 1).alias("size"),
+        F.crc32(text_bytes).alias("text_crc32"),
     )
     return assign_shards(materialize(manifest), identity=("doc_id", "text_crc32", "size")).select(
         "doc_id",
