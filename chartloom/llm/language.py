@@ -1,6 +1,7 @@
 """Language identification by a convolutional network over bytes."""
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ _REACH = 4
 _STRIDE, _MARGIN = 124, 2
 # UTF-8 never uses this byte.
 _PADDING = 0xFF
+_MAX_LANGUAGES = 2000
 _EXCERPT_CHARS = 500
 _WINDOWS_PER_STEP = 96
 _WINDOWS_PER_BATCH = 256
@@ -30,7 +32,7 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def convolve(filters: np.ndarray, batch: np.ndarray) -> np.ndarray:
-    """Each filter's response at each position of each window. `filters` is offset x byte x filter."""
+    """Each filter's response at each position of the windows. Filters: offset x byte x filter."""
     positions = batch.shape[1] - _REACH + 1
     return sum(filters[offset][batch[:, offset : offset + positions]] for offset in range(_REACH))
 
@@ -76,7 +78,7 @@ def initial_weights(languages: int, random: np.random.Generator) -> Weights:
 
 
 def pair_tables(filters: np.ndarray) -> np.ndarray:
-    """The filters' responses to every pair of bytes at offsets 0 and 2, which halves the lookups."""
+    """The filters' responses to each pair of bytes at offsets 0 and 2, to halve the lookups."""
     return (filters[::2, :, None] + filters[1::2, None, :]).reshape(2, 256 * 256, -1)
 
 
@@ -112,21 +114,27 @@ class LanguageNetwork:
             best = names.take(votes.argmax(axis=1))
             best = pc.if_else(pc.match_substring_regex(texts, r"\pL"), best, UNDETERMINED)
             share = votes.max(axis=1) / votes.sum(axis=1)
-            return structs(lang_pred=best, score=pc.if_else(pc.equal(best, UNDETERMINED), 0.0, share))
+            return structs(
+                lang_pred=best, score=pc.if_else(pc.equal(best, UNDETERMINED), 0.0, share)
+            )
 
         return predict
 
 
 def _excerpts(labelled: DataFrame, max_documents: int, seed: int) -> pa.Table:
     """A random excerpt each from at most `max_documents` texts, shared evenly by the languages."""
-    examples = labelled.where(F.col("lang").isNotNull()).select("lang", text_or_empty().alias("text"))
-    sizes = examples.groupBy("lang").count()
-    quota = max_documents / max(sizes.count(), 1)
+    examples = labelled.where(F.col("lang").isNotNull()).select(
+        "lang", text_or_empty().alias("text")
+    )
+    sizes = examples.groupBy("lang").count().take(_MAX_LANGUAGES + 1)
+    if len(sizes) > _MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {_MAX_LANGUAGES} different values")
+    rates = [(lang, max_documents / len(sizes) / size) for lang, size in sizes] or [("", 0.0)]
+    rate = F.create_map(*map(F.lit, chain.from_iterable(rates)))[F.col("lang")]
     slack = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
     start = (uniform(seed + 1, "text") * slack).cast("int") + 1
     return (
-        examples.join(sizes, "lang")
-        .where((uniform(seed, "text") * F.col("count") < quota) & F.col("text").rlike(r"\p{L}"))
+        examples.where((uniform(seed, "text") < rate) & F.col("text").rlike(r"\p{L}"))
         .select("lang", F.substring("text", start, F.lit(_EXCERPT_CHARS)).alias("text"))
         .distinct()
         .orderBy(uniform(seed + 2, "text"), "lang")
@@ -170,7 +178,9 @@ def identify_language(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
     return with_fields(docs, map_texts(network.kernel, _PREDICTION))
 
 
-def keep_identified(docs: DataFrame, network: LanguageNetwork, min_score: float = 0.35) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, network: LanguageNetwork, min_score: float = 0.35
+) -> DataFrame:
     """The rows, unchanged, to which `identify_language` gives a language and at least `min_score`.
 
     The default lets a text of two languages pass, and rejects one that resembles none.
