@@ -59,7 +59,7 @@ def named_file_enrichment(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files: list[str] | None = None,
+    files: list[str] | str | None = None,
     name_suffix: str | None = None,
     run_date: date | None = None,
 ) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from os import PathLike
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from chartloom.functions import named
 from chartloom.schemas import LANDED_TABLES
+from chartloom.service import spelling
 from chartloom.storage.folder import Folder, file_version
 
 DOWNLOADS = "chart_files"
@@ -70,9 +72,9 @@ class Landing:
         # A stream wants a folder or a pattern. This one matches a single file as well as a folder.
         return reader.schema(LANDED_TABLES[name]).parquet(f"{self.root}/{{{name}.parquet}}")
 
-    def named_files(self, files: Iterable[str]) -> DataFrame:
+    def named_files(self, files: Iterable[str] | str) -> DataFrame:
         """Chart files by their paths, or by their names in the download folder. All must exist."""
-        files = set(map(str, files))
+        files = set(map(str, [files] if isinstance(files, str | PathLike) else files))
         paths = {file for file in files if Folder(self.spark, file).exists()}
         missing, parts = files - paths, []
         if paths:
@@ -85,7 +87,7 @@ class Landing:
         return reduce(DataFrame.union, parts).dropDuplicates(["file_id"])
 
     def versions(self, *names: str) -> dict[str, str]:
-        """For each landed table, a fingerprint of its files that changes whenever they do."""
+        """For each landed table, a fingerprint of its files and of the spelling they are read in."""
 
         def listing(name: str) -> DataFrame:
             plain = self._has_plain_files(name)
@@ -93,7 +95,8 @@ class Landing:
             return self[name].select(*named(name=F.lit(name), file=file))
 
         files = reduce(DataFrame.union, map(listing, names)).distinct()
-        found = files.groupBy("name").agg(F.hex(F.bit_xor("file"))).collect()
+        fingerprint = F.hex(F.xxhash64(F.bit_xor("file"), F.lit(repr(spelling()))))
+        found = files.groupBy("name").agg(fingerprint).collect()
         return dict.fromkeys(names, "empty") | dict(found)
 
     def _has_plain_files(self, name: str) -> bool:

@@ -236,6 +236,6 @@ def test_jobs_without_a_definition_cope_with_any_tables(spark, landing, tables):
     results = concurrently(spark, *(partial(job, spark, landing.path) for job in jobs))
     for job, result in zip(jobs, results):
         rows = result.toPandas()
-        if "probability" in rows and job is not prediction.hit_drivers:
+        if "probability" in rows and job.func is not prediction.hit_drivers:
             assert rows.probability.between(0, 1).all()
         assert tables == "awkward" or rows.empty or job is DATED["hit_model_backtest"]

@@ -63,6 +63,8 @@ def test_results_and_writes_need_no_python_cross_join_forced_broadcast_or_single
     returned["warehouse_load"] = returned["warehouse_load"].replace("SinglePartition", "")
     assert len(written) > 50
     for name, text in [*returned.items(), *zip(written, written)]:
+        # Dynamic partition pruning leaves this placeholder, which broadcasts nothing by itself.
+        text = text.replace("SubqueryAdaptiveBroadcast", "")
         unwanted = re.findall("Python|Cartesian|Broadcast|SinglePartition", text)
         assert not unwanted, f"{unwanted}: {name}"
 

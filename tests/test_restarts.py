@@ -28,7 +28,7 @@ from tests.landing import (
     track,
     week,
 )
-from tests.options import DATED
+from tests.options import DATED, MIDYEAR
 
 artist_catalog_upsert, track_info_resume = DATED["artist_catalog_upsert"], DATED[
     "track_info_resume"
@@ -143,7 +143,8 @@ def test_artist_upserts_store_no_images_and_repeat_without_writing(spark, stocke
     documents = values(spark.read.parquet(str(out / "*" / "segment_*")), "document")
     assert documents and not any("images" in document for document in documents)
 
-    stocked.add("artist_responses", answer({"id": "a0", "popularity": 9}), answer({"id": "a2"}))
+    for artist in ({"id": "a0", "popularity": 9}, {"id": "a2"}):
+        stocked.add("artist_responses", answer(artist, received_at=MIDYEAR))
     table = artist_catalog_upsert(spark, stocked.path, out)
     assert values(table, "artist_id", "change") == [
         ("a0", "updated"),
