@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.rows import disclose, document_key, enclose
+from chartloom.functions import named
+from chartloom.llm.rows import disclose, document_key
 from chartloom.operators.joins import lookup_join
 
 _HASH_MODULUS = (1 << 31) - 1
@@ -96,11 +97,13 @@ def _originals(suspected: DataFrame) -> DataFrame:
 
 def _without_copies(docs: DataFrame, window: int, min_lines: int) -> DataFrame:
     """The enclosed documents with `n_lines`, the chunks that are `copies` and the new `text`."""
-    suspected = (
-        enclose(docs, key=document_key())
-        .join(_suspects(line_chunks(docs, window, min_lines)), "key", "left")
-        # A generator's output is computed once, where a plain column would be inlined per chunk.
-        .select("*", F.explode(F.array(_lines("row.text"))).alias("lines"))
+    suspects = _suspects(line_chunks(docs, window, min_lines)).alias("found")
+    # Rows are enclosed only after the join, so that both of its readers can share one shuffle.
+    joined = docs.alias("doc").join(suspects, document_key() == F.col("found.key"), "left")
+    # A generator's output is computed once, where a plain column would be inlined per chunk.
+    lines = F.explode(F.array(_lines("text")))
+    suspected = joined.select(
+        *named(row=F.struct("doc.*"), key=document_key(), suspects="found.suspects", lines=lines)
     )
 
     def copied(edge: str) -> Column:
