@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chartloom.operators import enrichment, marts
 from chartloom.operators.archive import chart_entries, recent_weeks
 from chartloom.operators.name_matching import match_artist_names
-from chartloom.schemas import ENTRY, OTHER_FEATURES
+from chartloom.schemas import ENTRY
 from chartloom.sources.landing import Landing
 from chartloom.sources.responses import credited_tracks
 from chartloom.storage.dated_table import DatedTable, save_by_date
@@ -87,10 +87,11 @@ def chart_features_export(
     folder = output_folder(spark, out_dir) / "chart_features"
     for _ in range(max(passes, 1)):
         charts = recent_weeks(data["chart_rows"], as_of, weeks)
-        rows = enrichment.feature_enrichment(data["feature_responses"]).apply(charts)
-        table = DatedTable(folder, rows.schema, "json")
-        table.append_new(rows, ENTRY)
-    return table.read().drop(OTHER_FEATURES)
+        features = enrichment.feature_enrichment(data["feature_responses"])
+        table = DatedTable(folder, features.apply(charts).schema, "json")
+        unwritten = table.unwritten(charts.withColumn("track_id", features.chart_key), ENTRY)
+        table.append(features.apply(unwritten), ENTRY)
+    return table.read()
 
 
 def _finished_runs(table: Folder) -> int:

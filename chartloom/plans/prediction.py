@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,13 +56,14 @@ def hit_prediction(
     examples = hit_training_set(spark, data_dir, out.path)
     model = hits.train(examples, cutoff)
     later = examples.where(F.col("chart_date") >= cutoff)
-    scored = out.save("hit_predictions", hits.score(model, later))
-    concurrently(
-        spark,
-        lambda: model.write().overwrite().save((out / f"{_HIT_MODEL}_{cutoff}").path),
-        lambda: _report(out, "hit_prediction_accuracy", hits.accuracy(scored)),
-    )
-    return scored
+
+    def evaluate() -> DataFrame:
+        scored = out.save("hit_predictions", hits.score(model, later))
+        _report(out, "hit_prediction_accuracy", hits.accuracy(scored))
+        return scored
+
+    keep = partial(model.write().overwrite().save, (out / f"{_HIT_MODEL}_{cutoff}").path)
+    return concurrently(spark, evaluate, keep)[0]
 
 
 def hit_model_backtest(

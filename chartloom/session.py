@@ -9,14 +9,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results never depend on these settings. They decide how times print, how hot keys are split, and
-# that building a plan does not pay for recording the Python line behind every expression.
+# Results never depend on these settings. They decide how times print, how hot keys are split, that
+# building a plan does not pay for recording the Python line behind every expression, and that the
+# many similar stages of a job share their generated code.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
 }
 

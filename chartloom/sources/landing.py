@@ -87,7 +87,7 @@ class Landing:
         return reduce(DataFrame.union, parts).dropDuplicates(["file_id"])
 
     def versions(self, *names: str) -> dict[str, str]:
-        """For each landed table, a fingerprint of its files and of the spelling they are read in."""
+        """For each landed table, a fingerprint of its files and the spelling they are read in."""
 
         def listing(name: str) -> DataFrame:
             plain = self._has_plain_files(name)

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,11 @@ def chart_dates(rows: DataFrame) -> set[date]:
     return {row.chart_date for row in rows.select("chart_date").distinct().collect()}
 
 
+def _is_on(dates: Iterable[date]) -> Column:
+    dates, day = set(dates), F.col("chart_date")
+    return day.isin(sorted(dates - {None})) | (day.isNull() & (None in dates))
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A plain Parquet or JSON Lines table partitioned by `chart_date`, for a single writer.
@@ -44,18 +49,25 @@ class DatedTable:
         return {None if day == _UNDATED else date.fromisoformat(day) for day in days}
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The stored rows. Given `dates`, the files of other dates are never opened."""
-        reader, path = self.folder.spark.read, self.folder.create().path
-        if self._is_open and self.dates():
-            lines = reader.schema("value string, chart_date string").text(path)
-            fields = open_json_columns("value", self._declared, OTHER_FEATURES)
-            rows = lines.select(F.col("chart_date").cast("date"), *fields)
-        else:
-            rows = reader.load(path, self.file_format, self.schema, **_OPTIONS[self.file_format])
-        if dates is not None:
-            dates, day = set(dates), F.col("chart_date")
-            rows = rows.where(day.isin(sorted(dates - {None})) | (day.isNull() & (None in dates)))
-        return rows.select(*self.schema.names)
+        """The stored rows, without open fields. Given `dates`, no other date's files are opened."""
+        schema = self.schema
+        if self._is_open:
+            schema = StructType([field for field in schema if field.name != OTHER_FEATURES])
+        rows = self.folder.spark.read.load(
+            self.folder.create().path, self.file_format, schema, **_OPTIONS[self.file_format]
+        ).select(*schema.names)
+        return rows if dates is None else rows.where(_is_on(dates))
+
+    def read_whole(self, dates: Iterable[date]) -> DataFrame:
+        """Like `read`, with any open fields gathered in `other_features` again."""
+        if not self._is_open:
+            return self.read(dates)
+        if not self.dates():
+            return self.folder.spark.createDataFrame([], self.schema)
+        reader = self.folder.spark.read.schema("value string, chart_date string")
+        fields = open_json_columns("value", self._declared, OTHER_FEATURES)
+        rows = reader.text(self.folder.path).select(F.col("chart_date").cast("date"), *fields)
+        return rows.where(_is_on(dates)).select(*self.schema.names)
 
     def beside(self, purpose: str) -> Folder:
         """A folder for records about the table, where no reader of the table comes across it."""
@@ -73,14 +85,15 @@ class DatedTable:
         outdated = stored & chart_dates(covered) if stored and covered is not None else set()
         self._overwrite(rows, outdated)
 
-    def append_new(self, rows: DataFrame, key: tuple[str, ...]) -> None:
-        """Append the rows whose `key`, which includes the chart date, is not stored yet.
-
-        All rows of a key go to one file, so a stopped run leaves each key whole or absent.
-        """
+    def unwritten(self, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        """The rows whose `key`, which includes the chart date, is not stored yet."""
         self._finish_interrupted_rewrites()
-        if self.dates():
-            rows = lookup_join(rows, self.read().select(*key), key, "left_anti")
+        if not self.dates():
+            return rows
+        return lookup_join(rows, self.read(chart_dates(rows)).select(*key), key, "left_anti")
+
+    def append(self, rows: DataFrame, key: tuple[str, ...]) -> None:
+        """Add the rows. Those of a `key` share a file, so a stop leaves it whole or absent."""
         bucket = F.pmod(F.xxhash64(*key), self._files_per_date())
         arranged = rows.select(*self.schema.names).repartition("chart_date", bucket)
         appending(self._writer(arranged)).partitionBy("chart_date").save(self.folder.path)
@@ -100,7 +113,9 @@ class DatedTable:
         if not rewritten:
             self._overwrite(rows, set())
             return
-        kept = lookup_join(self.read(rewritten), charts.select(*key_list(key)), key, "left_anti")
+        kept = lookup_join(
+            self.read_whole(rewritten), charts.select(*key_list(key)), key, "left_anti"
+        )
         stage = self._rewrites / uuid.uuid4().hex
         kept.unionByName(rows).write.parquet((stage / "rows").path)
         stage.mark("staged")

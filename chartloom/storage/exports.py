@@ -67,21 +67,19 @@ def open_json_line(declared: list[str], others: str) -> Column:
     schema. An entry that is named like a declared column gets the suffix `_y`.
     """
 
-    def members(value: Column) -> Column:
-        return F.regexp_replace(F.to_json(value, JSON_OPTIONS), r"\A\{|\}\z", "")
-
     def member(entry: Column) -> Column:
         suffix = F.when(entry["key"].isin(*declared, "chart_date"), "_y").otherwise("")
-        return members(F.create_map(F.concat(entry["key"], suffix), entry["value"]))
+        alone = F.to_json(F.create_map(F.concat(entry["key"], suffix), entry["value"]))
+        return F.regexp_extract(alone, r"(?s)\{(.*)\}", 1)
 
-    listed = F.concat_ws(
-        ",", members(F.struct(*declared)), F.transform(F.map_entries(others), member)
-    )
-    return F.concat(F.lit("{"), listed, F.lit("}"))
+    # The declared columns are flat, so the only brace at the end is the object's own.
+    unclosed = F.rtrim(F.to_json(F.struct(*declared), JSON_OPTIONS), F.lit("}"))
+    members = F.concat_ws(",", unclosed, F.transform(F.map_entries(others), member))
+    return F.concat(members, F.lit("}"))
 
 
 def open_json_columns(line: str, declared: StructType, others: str) -> list[Column]:
     """The columns that `open_json_line` was made from."""
-    record = F.from_json(line, declared)
+    record = F.from_json(line, declared, JSON_OPTIONS)
     rest = F.map_filter(F.from_json(line, OPEN_OBJECT), lambda name, _: ~name.isin(declared.names))
     return [*(record[name].alias(name) for name in declared.names), rest.alias(others)]

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Stopped(Exception):
@@ -28,6 +28,14 @@ def stopping_at(owner: type, method: str, when: Callable[..., bool]):
         yield
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Drop everything that executors hold: all shuffle output and all cached blocks."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().removeRdd(cached)
+
+
 def data_files(folder: Path) -> set[Path]:
     """The data files under a folder. Spark names them uniquely, so a rewrite changes the set."""
     return set(folder.rglob("part-*"))

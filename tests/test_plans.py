@@ -15,7 +15,7 @@ from chartloom.operators.joins import lookup_join
 from chartloom.session import concurrently
 from chartloom.storage.workspace import materialize, output_folder
 from tests.compare import values
-from tests.faults import data_files, written_plans
+from tests.faults import data_files, lose_executors, written_plans
 from tests.landing import chart_row, week
 from tests.options import DATED
 
@@ -136,8 +136,5 @@ def test_a_hot_key_enters_the_shuffle_once_per_task(spark, value, counted):
 def test_jobs_survive_losing_everything_that_executors_hold(spark, sample, name):
     result = JOBS[name](spark, sample)
     before = values(result)
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
-        environment.blockManager().removeRdd(cached)
+    lose_executors(spark)
     assert before and values(result) == before
