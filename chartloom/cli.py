@@ -37,7 +37,7 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
         doc = inspect.getdoc(job)
         command = commands.add_parser(
             name,
-            help=doc.splitlines()[0],
+            help=doc.splitlines()[0].replace("%", "%%"),
             description=doc,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
