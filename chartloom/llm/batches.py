@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 
@@ -24,10 +26,20 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     _, firsts = np.unique((np.cumsum(weights) - weights) // size, return_index=True)
     for first, end in zip(firsts, [*firsts[1:], len(texts)]):
         yield texts[first:end]
+        # Arrow's allocator would otherwise keep its peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+
+
+def limit_batches() -> None:
+    """Have the session send texts to Python 8 MB at a time, unless it was given a limit."""
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, "8m")
 
 
 def map_texts(make_kernel: Callable[[], Kernel], result_type: str, size=SLICE_BYTES) -> Column:
     """A column with one result per text. Each task builds the kernel once and feeds it slices."""
+    limit_batches()
 
     @F.arrow_udf(result_type)
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -9,7 +9,7 @@ if they share those shingles, as often and in the same order.
 import numpy as np
 import pyarrow as pa
 
-from chartloom.llm.words import Words, mix
+from chartloom.llm.words import mix, word_hashes
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _VALUES_PER_STEP = 1 << 20
@@ -17,14 +17,14 @@ _VALUES_PER_STEP = 1 << 20
 
 def shingle_sequences(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The hashes of each text's runs of `width` words. Fewer words make one shingle, none none."""
-    words = Words(texts)
-    counts = np.diff(words.bounds)
-    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], width), 0)
+    hashes, bounds = word_hashes(texts)
+    counts = np.diff(bounds)
+    padded = np.insert(hashes, np.repeat(bounds[1:], width), 0)
     rolled = padded[:-width]
     for offset in range(1, width):
         rolled = rolled * _ODD + padded[offset : offset - width]
     shingles = mix(rolled)
-    starts = words.bounds[:-1] + width * np.arange(len(texts))
+    starts = bounds[:-1] + width * np.arange(len(texts))
     ends = starts + np.maximum(counts - width + 1, np.minimum(counts, 1))
     return [shingles[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from chartloom.functions import named
 from chartloom.functions.measures import or_false, or_zero, total
-from chartloom.llm.batches import lists, map_texts, slices, structs, text_or_empty, utf8
+from chartloom.llm.batches import (
+    limit_batches,
+    lists,
+    map_texts,
+    slices,
+    structs,
+    text_or_empty,
+    utf8,
+)
 from chartloom.storage.workspace import materialize
 
 # UTF-8 uses neither byte, so they can stand for the time before a text and for its end.
@@ -72,6 +80,7 @@ def _merged(counts: list[pa.Table]) -> list[pa.RecordBatch]:
 
 def _unit_counts(docs: DataFrame, order: int) -> DataFrame:
     """Every `gram` and every `word` of all documents, with its `count` in those that train."""
+    limit_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []

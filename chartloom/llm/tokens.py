@@ -8,31 +8,32 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chartloom.llm.batches import bounds_of, lists, map_texts, ranges, structs, utf8
+from chartloom.llm.words import hash_spans
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ID = np.dtype("<u4")
-_SLICE_BYTES = 4 << 20
-_MEMO_BYTES = 32 << 20
-_WORDS_PER_CALL = 4096
+_MEMO_BYTES, _MEMO_SLOTS = 24 << 20, 1 << 21
+_WORDS_PER_CALL = 1024
 
 # The bytes with which a Unicode white space character can begin.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 
 
-def safe_cuts(definition: dict) -> np.ndarray:
+def safe_cuts(tokenizer_json: str) -> np.ndarray:
     """For each pair of bytes, whether a text can be cut before or between them with no effect.
 
     A byte-level tokenizer starts afresh at the white space before a word, after that white space
     unless it is a blank, and after a word's last letter. For other tokenizers no cut is known safe.
     """
-    cuts = np.zeros((256, 256), np.uint8)
+    cuts, definition = np.zeros((256, 256), np.uint8), json.loads(tokenizer_json)
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     specials = [token["content"].encode() for token in added]
     if (
@@ -57,29 +58,42 @@ def safe_cuts(definition: dict) -> np.ndarray:
 class Encoder:
     """Gives exactly the tokenizer's ids, but remembers words instead of asking for them again."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cuts: np.ndarray):
+        # Spark already runs a task per core, so a thread pool in each would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts = safe_cuts(json.loads(definition)).ravel()
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._cuts = cuts.ravel()
+        self._slots = np.zeros(_MEMO_SLOTS, np.int32)
+        self._words = pa.array([""], pa.string())
+        id_type = pa.from_numpy_dtype(np.min_scalar_type(self._tokenizer.get_vocab_size()))
+        self._ids = pa.array([[]], pa.list_(id_type))
+
+    def _learn(self, words: pa.Array) -> None:
+        learned = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            learned.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, *learned])
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The place of each word in the memo, which learns those it lacks."""
-        known = len(self._words)
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A hash finds a word's entry, and its text confirms it."""
         if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
             # Common words are met early, so the later half is the one to forget.
-            known //= 2
-            self._words, self._ids = self._words[:known], self._ids[:known]
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, learned = numbered.dictionary, []
-        for first in range(known, len(self._words), _WORDS_PER_CALL):
-            unknown = self._words[first : first + _WORDS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            learned.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._ids = pa.concat_arrays([self._ids, *learned])
-        return numbered.indices.to_numpy()[known:]
+            kept = len(self._words) // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._slots[self._slots >= kept] = 0
+        data, bounds = utf8(words)
+        slots = hash_spans(data, bounds[:-1], np.diff(bounds)) % _MEMO_SLOTS
+        entries = self._slots[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        entries[unknown] = len(self._words) + np.arange(len(unknown))
+        self._learn(words.take(unknown))
+        self._slots[slots] = entries
+        return self._ids.take(entries)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids."""
@@ -92,9 +106,9 @@ class Encoder:
         is_cut[:-2] |= allowed & _CUT_BEFORE > 0
         is_cut[1:-1] |= allowed & _CUT_BETWEEN > 0
         cuts = np.flatnonzero(is_cut)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        places = self._look_up(pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers))
-        found = self._ids.take(places)
+        buffers = pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+        found = self._ids_of(words.dictionary).take(words.indices)
         return found.values.to_numpy(), found.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
 
@@ -136,21 +150,22 @@ def token_pieces(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
+    definition = path.read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"from": (definition, safe_cuts(definition))})
 
     def make_kernel():
         # A worker keeps its copy of a broadcast value, so its tasks share one encoder's memo.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
+            shared.value["encoder"] = Encoder(*shared.value["from"])
         encoder = shared.value["encoder"]
 
         def cut(texts: pa.Array) -> pa.Array:
             ids, bounds = encoder.encode(texts)
-            ended = np.insert(ids, bounds[1:], end_id).astype(_ID, copy=False)
+            ended = np.insert(ids.astype(_ID), bounds[1:], end_id)
             return _pieces(ended, bounds + np.arange(len(bounds)), capacity, keep_ids)
 
         return cut
 
     fields = "piece:int,start:bigint,length:bigint,ids_crc32:bigint" + ",ids:array<int>" * keep_ids
-    pieces = map_texts(make_kernel, f"array<struct<{fields}>>", _SLICE_BYTES)
+    pieces = map_texts(make_kernel, f"array<struct<{fields}>>")
     return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))

@@ -12,7 +12,7 @@ from chartloom.functions import named
 from chartloom.llm.batches import lists, map_texts, structs
 from chartloom.llm.ordinal import SparseRows, chances_above, fit_ordinal
 from chartloom.llm.rows import uniform, with_fields
-from chartloom.llm.words import Words
+from chartloom.llm.words import word_hashes
 from chartloom.storage.workspace import materialize
 
 # A word is a feature if its documents are worse than the average by this many standard errors.
@@ -22,15 +22,15 @@ _MARKER_SHARE = 0.8
 
 
 def _hash_words(texts: pa.Array) -> pa.Array:
-    words = Words(texts)
-    return lists(words.bounds, words.hashes().view(np.int64))
+    hashes, bounds = word_hashes(texts)
+    return lists(bounds, hashes.view(np.int64))
 
 
 def word_features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
     """Which of the `vocabulary`'s word hashes each text contains."""
-    words = Words(texts)
-    places = pc.index_in(pa.array(words.hashes().view(np.int64)), pa.array(vocabulary))
-    owners = words.owners()[places.is_valid().to_numpy(zero_copy_only=False)]
+    hashes, bounds = word_hashes(texts)
+    places = pc.index_in(pa.array(hashes.view(np.int64)), pa.array(vocabulary))
+    owners = np.searchsorted(bounds, np.flatnonzero(places.is_valid()), "right") - 1
     cells = np.unique(owners << 32 | places.drop_null().to_numpy())
     return SparseRows(cells >> 32, cells & 0xFFFFFFFF, (len(texts), len(vocabulary)))
 

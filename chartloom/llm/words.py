@@ -22,31 +22,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-class Words:
-    """The words of some texts in order. Text `i` has those from `bounds[i]` to `bounds[i + 1]`."""
-
-    def __init__(self, texts: pa.Array):
-        data, text_bounds = utf8(pc.utf8_lower(texts))
-        data = np.concatenate([np.insert(data, text_bounds[:-1], 0), np.zeros(8, np.uint8)])
-        edges = np.flatnonzero(np.diff(_IN_WORD[data])) + 1
-        self._starts, self._lengths = edges[::2], edges[1::2] - edges[::2]
-        self._eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-        self.bounds = np.searchsorted(self._starts, text_bounds + np.arange(len(text_bounds)))
-
-    def _read(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return self._eight_bytes[starts] & _FIRST_BYTES[np.minimum(counts, 8)]
-
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, read eight bytes at a time."""
-        hashes = mix(self._read(self._starts, self._lengths))
-        long = np.flatnonzero(self._lengths > 8)
-        counts = (self._lengths[long] - 1) // 8
-        owners, offsets = np.repeat(long, counts), 8 * ranges(np.ones_like(counts), counts)
-        parts = self._read(self._starts[owners] + offsets, self._lengths[owners] - offsets)
-        placed = mix(mix(parts) + offsets.astype(np.uint64))
-        hashes[long] += np.add.reduceat(placed, bounds_of(counts)[:-1])
-        return hashes
-
-    def owners(self) -> np.ndarray:
-        """The number of the text that each word stands in."""
-        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of the bytes, read eight at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+    def read(at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return mix(eights[at] & _FIRST_BYTES[np.minimum(counts, 8)])
+
+    hashes, long = read(starts, lengths), np.flatnonzero(lengths > 8)
+    counts = (lengths[long] - 1) // 8
+    owners, offsets = np.repeat(long, counts), 8 * ranges(np.ones_like(counts), counts)
+    parts = read(starts[owners] + offsets, lengths[owners] - offsets)
+    hashes[long] += np.add.reduceat(mix(parts + offsets.astype(np.uint64)), bounds_of(counts)[:-1])
+    return hashes
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all the texts' words in order, and the bounds of each text's."""
+    data, bounds = utf8(pc.utf8_lower(texts))
+    parted = np.insert(data, bounds, 0)
+    edges = np.flatnonzero(np.diff(_IN_WORD[parted])) + 1
+    starts, ends = edges[::2], edges[1::2]
+    word_bounds = np.searchsorted(starts, bounds + np.arange(len(bounds)))
+    return hash_spans(parted, starts, ends - starts), word_bounds

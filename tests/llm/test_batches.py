@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chartloom.llm.batches import slices, utf8, windows
-from chartloom.llm.words import Words
+from chartloom.llm.words import word_hashes
 
 TEXTS = st.lists(st.text("abAB1 .\né語😀\0", max_size=40), min_size=1, max_size=8)
 QUICKLY = settings(deadline=None, database=None, derandomize=True)
@@ -40,7 +40,6 @@ def test_words_hash_alike_exactly_if_they_are_equal(texts):
     expected = [
         re.findall(r"[^\x00-/:-`{-\x7f]+", text) for text in pc.utf8_lower(texts).to_pylist()
     ]
-    words, flat = Words(texts), sum(expected, [])
-    assert np.diff(words.bounds).tolist() == list(map(len, expected))
-    hashes = words.hashes().tolist()
+    (hashes, bounds), flat = word_hashes(texts), sum(expected, [])
+    assert np.diff(bounds).tolist() == list(map(len, expected))
     assert len(set(zip(flat, hashes))) == len(set(flat)) == len(set(hashes))
