@@ -7,7 +7,8 @@ Nothing else in the library depends on this package. The operators share these r
 - Rows equal in `doc_id` and `text` are one document listed more than once. A null id is an id like
   any other, and sorts first.
 - An empty table gives an empty result with the usual columns.
-- Results depend on the rows and the parameters, never on partitioning or the size of the cluster.
+- Apart from the rounding of sums, results depend only on the rows and the parameters, never on
+  partitioning or the size of the cluster.
 """
 
 import sys

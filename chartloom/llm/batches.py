@@ -60,6 +60,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def in_runs[T: (np.ndarray, pa.Array)](values: T, size: int) -> Iterator[T]:
+    """The values, at most `size` at a time."""
+    return (values[first : first + size] for first in range(0, len(values), size))
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

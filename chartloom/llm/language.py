@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.batches import Kernel, map_texts, structs, text_or_empty, utf8, windows
+from chartloom.llm.batches import Kernel, in_runs, map_texts, structs, text_or_empty, utf8, windows
 from chartloom.llm.learning import Weights, adam, softmax
 from chartloom.llm.rows import disclose, enclose, uniform, with_fields
 
@@ -107,7 +107,7 @@ class LanguageNetwork:
 
         def predict(texts: pa.Array) -> pa.Array:
             rows, bounds = _windows(texts)
-            batches = np.split(rows, range(_WINDOWS_PER_BATCH, len(rows), _WINDOWS_PER_BATCH))
+            batches = in_runs(rows, _WINDOWS_PER_BATCH)
             chances = np.vstack([classify(self.weights, max_pool(tables, b)) for b in batches])
             filled = (rows != _PADDING).sum(axis=1, keepdims=True) + 1.0
             votes = np.add.reduceat(chances * filled, bounds[:-1])

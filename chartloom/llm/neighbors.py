@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
-from chartloom.llm.batches import bounds_of, lists, ranges, structs
+from chartloom.llm.batches import bounds_of, in_runs, lists, ranges, structs
 from chartloom.llm.multi_index import MultiIndex
 from chartloom.llm.rows import uniform
 from chartloom.operators.grouping import top_per
@@ -181,9 +181,7 @@ def _search(entries: DataFrame, router: _Router, k: int) -> DataFrame:
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         step = max(_VISITS_PER_STEP // router.visits, 1)
         for queries in batches:
-            yield from (
-                router.route(queries[at : at + step]) for at in range(0, len(queries), step)
-            )
+            yield from map(router.route, in_runs(queries, step))
 
     @F.arrow_udf("long")
     def shard_of(cells: pa.Array, hashes: pa.Array) -> pa.Array:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm import bilstm
-from chartloom.llm.batches import map_texts, text_or_empty, utf8, windows
+from chartloom.llm.batches import in_runs, map_texts, text_or_empty, utf8, windows
 from chartloom.llm.crf import viterbi
 from chartloom.llm.learning import Weights, adam
 from chartloom.llm.pii_rules import KINDS, Span, is_possible, rule_spans
@@ -26,7 +26,7 @@ _FINDINGS = pa.struct({"rule_spans": _ARROW_SPANS, "spans": _ARROW_SPANS})
 # Beyond a text's ends it reads white space, outside ASCII a letter, and otherwise the last class.
 _CLASSES = (string.whitespace, string.ascii_letters, string.digits, *"@.-+_()[]", ",;:!?", "")
 _STRIDE, _MARGIN = 256, 24
-_WINDOWS_PER_BATCH = 384
+_WINDOWS_PER_BATCH, _WINDOWS_PER_DECODING = 384, 6144
 _UNITS = 8
 _EXCERPT_CHARS, _LESSON_CHARS, _LESSONS_PER_STEP = 120, 96, 40
 
@@ -74,7 +74,7 @@ class SpanTagger:
     weights: Weights
 
     def _tags(self, rows: np.ndarray) -> np.ndarray:
-        batches = np.split(rows, range(_WINDOWS_PER_BATCH, len(rows), _WINDOWS_PER_BATCH))
+        batches = in_runs(rows, _WINDOWS_PER_BATCH)
         scores = np.hstack([bilstm.emissions(self.weights, batch.T) for batch in batches])
         return viterbi(scores, self.weights["transitions"]).T
 
@@ -87,7 +87,8 @@ class SpanTagger:
         """
         classes, bounds = _classes(texts)
         rows, row_bounds = windows(classes, bounds, _STRIDE, _MARGIN, padding=0)
-        centres = self._tags(rows)[:, _MARGIN:-_MARGIN]
+        decoded = np.vstack([self._tags(some) for some in in_runs(rows, _WINDOWS_PER_DECODING)])
+        centres = decoded[:, _MARGIN:-_MARGIN]
         spans = [[] for _ in texts]
         for text in np.flatnonzero(np.logical_or.reduceat(centres.any(axis=1), row_bounds[:-1])):
             tags = centres[row_bounds[text] : row_bounds[text + 1]].ravel()

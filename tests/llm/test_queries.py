@@ -14,6 +14,7 @@ from chartloom.definitions import sql_definition
 from chartloom.llm import queries
 from chartloom.llm.pii_rules import KINDS, rule_spans
 from tests.compare import assert_same_table, values
+from tests.faults import lose_executors
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +65,11 @@ def test_the_baseline_learns_from_six_sevenths(spark, sample, texts):
         (doc_id, doc_id in held_out, pytest.approx(sum(map(price, own))))
         for doc_id, own in tokens.items()
     ]
+
+
+@pytest.mark.parametrize("query", [queries.sequence_packing, queries.near_duplicates])
+def test_results_survive_losing_everything_that_executors_hold(spark, sample, query):
+    result = query(spark, sample)
+    before = values(result)
+    lose_executors(spark)
+    assert before and values(result) == before
