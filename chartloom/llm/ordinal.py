@@ -64,5 +64,5 @@ def fit_ordinal(
         return found | {"features": found["features"] + penalties * weights["features"]}
 
     if len(weights["gaps"]):
-        adam(weights, penalized, steps, rate=0.15)
+        adam(weights, penalized, steps, rate=0.3)
     return weights["features"], rising(weights["gaps"])

@@ -138,7 +138,7 @@ def train_on_grades(
     grade: str = "grade",
     max_documents: int = 20_000,
     max_words: int = 8192,
-    steps: int = 300,
+    steps: int = 600,
     seed: int = 0,
 ) -> SeverityModel:
     """Learn the integer column `grade` of `labels`, where 0 is harmless and more is worse.
@@ -157,7 +157,7 @@ def train_on_flags(
     flag: str = "toxic",
     max_documents: int = 20_000,
     max_words: int = 8192,
-    steps: int = 300,
+    steps: int = 600,
     seed: int = 0,
 ) -> SeverityModel:
     """Like `train_on_grades`, where the labels only say whether a document is toxic.
