@@ -79,7 +79,9 @@ def test_a_trend_refresh_reads_and_writes_only_the_dates_around_a_change(spark,
     with written_plans() as plans:
         assert run() == dated("trend_mart", 6, 7)
     scans = [line for plan in plans for line in plan.splitlines() if "chart_rows.parquet" in line]
-    assert scans and all(f"In(chart_date, [{week(3)}," in scan for scan in scans)
+    # Looking for new files reads no column.
+    reading = [scan for scan in scans if not scan.endswith("ReadSchema: struct<>")]
+    assert reading and all(f"In(chart_date, [{week(3)}," in scan for scan in reading)
 
 
 def test_the_warehouse_run_publishes_last_resumes_and_follows_late_input(spark, stocked, out):
