@@ -1,93 +1,159 @@
-"""Removing repeated runs of lines, found as content-defined chunks."""
+"""Removing repeated runs of lines, found as content-defined chunks.
 
-from functools import reduce
+1. Lines are counted by their hashes. One that occurs once in the corpus cannot be part of a
+   repeated chunk, so only the runs of lines between those are looked at further.
+2. A rolling hash cuts each run into chunks. Only nearby lines of the run decide a cut, so a passage
+   is cut alike wherever it stands, up to its very edges.
+3. The chunks are grouped by their bytes, and all but the first of each group are removed.
+
+Both groupings are plain aggregations and both joins are on the document, so a line or a passage
+may occur in any share of the corpus.
+"""
+
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import named
 from chartloom.llm.rows import disclose, document_key
-from chartloom.operators.joins import lookup_join
 
 _HASH_MODULUS = (1 << 31) - 1
 _HASH_BASE = 1_000_003
 
 
-def _with_cuts(rows: DataFrame, window: int, min_lines: int) -> DataFrame:
-    """Add `cuts`: 0, the number of lines before each further chunk, and the number of `lines`."""
-    count, reach = F.size("lines"), min_lines - 1
+@dataclass(frozen=True)
+class Chunking:
+    """How runs of lines are cut.
+
+    A hash rolls over the hashes of the last `window` lines, and a chunk ends where it is lower than
+    at all other lines fewer than `min_lines` away. A chunk thus has `min_lines` lines or more. A
+    line of over `passage_words` words is an unwrapped paragraph, and also a chunk by itself.
+    """
 
-    def rolling_hash(_: Column, line: Column) -> Column:
-        earlier = (F.coalesce(F.get("hashes", line - back), F.lit(0)) for back in range(window))
-        return reduce(lambda total, term: (total * _HASH_BASE + term) % _HASH_MODULUS, earlier)
+    window: int = 2
+    min_lines: int = 2
+    passage_words: int = 50
 
-    def cut_after(own: Column, line: Column) -> Column:
-        steps = [step for step in range(-reach, reach + 1) if step]
-        lowest = own < F.least(*(F.get("rolling", line + step) for step in steps))
-        return F.when(lowest & (line + 1).between(min_lines, count - min_lines), line + 1)
+    def __post_init__(self):
+        if self.window < 1 or self.min_lines < 2:
+            raise ValueError("window must be at least 1 and min_lines at least 2")
 
-    inner_cuts = F.array_compact(F.transform("rolling", cut_after))
-    hashes = F.transform("lines", lambda line: F.pmod(F.xxhash64(line), _HASH_MODULUS))
+
+def _lines() -> Column:
+    return F.split("text", "\n")
+
+
+def _is_filled(text: Column) -> Column:
+    return text.rlike(r"\S")
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(*named(start=start, end=end))
+
+
+def _lines_of(span: Column) -> Column:
+    return F.slice("lines", span["start"] + 1, span["end"] - span["start"])
+
+
+def _positions_except(array: str, positions: str) -> Column:
+    """The positions in `array` that are not listed. Spark subtracts numbers in linear time."""
+    return F.array_except(F.transform(array, lambda _, at: at), F.coalesce(positions, F.array()))
+
+
+def _once(value: Column) -> Column:
+    """The value as a generator's output, which is never inlined into a loop over the lines."""
+    return F.explode(F.array(value))
+
+
+def _unique_lines(docs: DataFrame) -> DataFrame:
+    """Per document `key`, the sorted numbers of its lines that are `unique` in the corpus."""
+    lines = docs.select(document_key().alias("key"), "text").select(
+        "key.*", F.posexplode(F.transform(_lines(), lambda x: F.xxhash64(x))).alias("line", "hash")
+    )
+    place = (F.min(name).alias(name) for name in ("doc_id", "text_hash", "line"))
     return (
-        rows.withColumn("hashes", hashes)
-        .withColumn("rolling", F.transform("hashes", rolling_hash))
-        .withColumn("cuts", F.concat(F.array(F.lit(0)), inner_cuts, F.array(count)))
+        lines.groupBy("hash")
+        .agg(F.count("*").alias("count"), *place)
+        .where(F.col("count") == 1)
+        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
+        .agg(F.sort_array(F.collect_list("line")).alias("unique"))
     )
 
 
-def _lines(text: Column | str) -> Column:
-    return F.split(text, "\n")
+def _runs(min_lines: int) -> Column:
+    """The spans between `unique` lines that can hold a chunk and have two lines of text."""
+    starts = F.array_prepend(F.transform("unique", lambda line: line + 1), 0)
+    spans = F.zip_with(starts, F.array_append("unique", F.size("lines")), _span)
+    long_enough = F.filter(spans, lambda run: run["end"] - run["start"] >= min_lines)
+    return F.filter(long_enough, lambda run: F.size(F.filter(_lines_of(run), _is_filled)) > 1)
 
 
-def _lines_between(start: Column, end: Column) -> Column:
-    return F.slice("lines", start + 1, end - start)
+def _cuts(chunking: Chunking, run: Column) -> Column:
+    """The first line of each of the run's chunks, and the run's end."""
+    start, end, least = run["start"], run["end"], chunking.min_lines
 
+    def rolling_hash(before: Column) -> Column:
+        lines = (before - back for back in range(1, chunking.window + 1))
+        terms = (F.when(line >= start, F.get("hashes", line)).otherwise(0) for line in lines)
+        return reduce(lambda total, term: (total * _HASH_BASE + term) % _HASH_MODULUS, terms)
 
-def _content(chunk: Column) -> Column:
-    return F.concat_ws("\n", _lines_between(chunk["start"], chunk["end"]))
+    def is_cut(line: Column) -> Column:
+        around = (rolling_hash(line + step) for step in range(1 - least, least) if step)
+        inner = line.between(start + least, end - least) & (rolling_hash(line) < F.least(*around))
+        return (line == start) | (line == end) | inner
 
+    return F.filter(F.sequence(start, end), is_cut)
 
-def line_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """One row per chunk: the document's `key`, the `chunk`'s start and end line and its `content`.
 
-    A hash rolls over the hashes of the last `window` lines, and a chunk ends where it is lower than
-    at all other lines fewer than `min_lines` away. Only nearby lines decide a cut, so a passage is
-    cut alike wherever it stands. A chunk has `min_lines` lines or more; shorter texts have none.
-    """
-    if window < 1 or min_lines < 2:
-        raise ValueError("window must be at least 1 and min_lines at least 2")
-    split = docs.select(document_key().alias("key"), _lines("text").alias("lines"))
-    chunks = F.transform(
-        F.slice("cuts", 2, F.size("cuts")),
-        lambda end, number: F.struct(F.get("cuts", number).alias("start"), end.alias("end")),
-    )
-    long_enough = F.filter(chunks, lambda chunk: chunk["end"] - chunk["start"] >= min_lines)
-    filled = F.transform(
-        long_enough, lambda chunk: F.struct(chunk.alias("chunk"), _content(chunk).alias("content"))
+def _chunks(chunking: Chunking) -> Column:
+    """The spans that may be repeated: the chunks of all runs, and then the long lines."""
+
+    def between(cuts: Column) -> Column:
+        count = F.size(cuts) - 1
+        return F.zip_with(F.slice(cuts, 1, count), F.slice(cuts, 2, count), _span)
+
+    def is_passage(line: Column) -> Column:
+        return F.regexp_count(F.get("lines", line), F.lit(r"\S+")) > chunking.passage_words
+
+    cuts = F.transform(_runs(chunking.min_lines), partial(_cuts, chunking))
+    passages = F.filter(_positions_except("lines", "unique"), is_passage)
+    spans = F.concat(
+        F.flatten(F.transform(cuts, between)), F.transform(passages, lambda at: _span(at, at + 1))
     )
-    return _with_cuts(split, window, min_lines).select("key", F.inline(filled))
+    return F.filter(spans, lambda span: F.exists(_lines_of(span), _is_filled))
 
 
-def _suspects(chunks: DataFrame) -> DataFrame:
-    """Per document, the chunks whose fingerprint occurs more than once in the corpus."""
-    fingerprints = chunks.where(F.col("content").rlike(r"\S")).select(
-        "key", "chunk", F.xxhash64("content").alias("fingerprint")
+def _chunked(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """The enclosed documents with their `key`, `lines` and `chunks`."""
+    found = _unique_lines(docs).alias("found")
+    # Rows are enclosed only after the join, so that both of its readers can share one shuffle.
+    joined = docs.alias("doc").join(found, document_key() == F.col("found.key"), "left")
+    split = joined.select(
+        *named(row=F.struct("doc.*"), key=document_key(), lines=_once(_lines())),
+        F.coalesce("found.unique", F.array()).alias("unique"),
     )
-    repeated = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
-    return (
-        lookup_join(fingerprints, repeated, "fingerprint", "left_semi")
-        .groupBy("key")
-        .agg(F.collect_set("chunk").alias("suspects"))
+    hashes = F.transform("lines", lambda line: F.pmod(F.xxhash64(line), _HASH_MODULUS))
+    return split.withColumn("hashes", hashes).select(
+        "row", "key", "lines", _once(_chunks(chunking)).alias("chunks")
     )
 
 
-def _originals(suspected: DataFrame) -> DataFrame:
-    """Per document, the suspects that are the corpus's first occurrence of their exact bytes."""
-    contents = F.transform(
-        "suspects", lambda chunk: F.struct(chunk.alias("chunk"), _content(chunk).alias("content"))
-    )
+def _contents(chunked: DataFrame) -> DataFrame:
+    contents = F.transform("chunks", lambda chunk: F.concat_ws("\n", _lines_of(chunk)))
+    return chunked.select("key", F.posexplode(contents).alias("chunk", "content"))
+
+
+def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """The chunks that may be repeated: their document's `key`, `chunk` number and `content`."""
+    return _contents(_chunked(docs, chunking))
+
+
+def _originals(chunked: DataFrame) -> DataFrame:
+    """Per document, the chunks that are the corpus's first occurrence of their exact bytes."""
     return (
-        suspected.select("key", F.inline(contents))
+        _contents(chunked)
         .groupBy("content")
         .agg(F.min(F.struct("key", "chunk")).alias("first"))
         .groupBy(F.col("first.key").alias("key"))
@@ -95,58 +161,42 @@ def _originals(suspected: DataFrame) -> DataFrame:
     )
 
 
-def _without_copies(docs: DataFrame, window: int, min_lines: int) -> DataFrame:
-    """The enclosed documents with `n_lines`, the chunks that are `copies` and the new `text`."""
-    suspects = _suspects(line_chunks(docs, window, min_lines)).alias("found")
-    # Rows are enclosed only after the join, so that both of its readers can share one shuffle.
-    joined = docs.alias("doc").join(suspects, document_key() == F.col("found.key"), "left")
-    # A generator's output is computed once, where a plain column would be inlined per chunk.
-    lines = F.explode(F.array(_lines("text")))
-    suspected = joined.select(
-        *named(row=F.struct("doc.*"), key=document_key(), suspects="found.suspects", lines=lines)
-    )
+def _without_copies(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """The enclosed documents with their `lines`, the numbers of those `removed` and the `text`."""
 
-    def copied(edge: str) -> Column:
-        # Spark subtracts arrays of numbers by hashing, but arrays of structs in quadratic time.
-        edges = (F.coalesce(F.col(name)[edge], F.array()) for name in ("suspects", "originals"))
-        return F.sort_array(F.array_except(*edges)).alias(edge)
+    def line_numbers(number: Column) -> Column:
+        chunk = F.get("chunks", number)
+        return F.sequence(chunk["start"], chunk["end"] - 1)
 
-    copies = F.arrays_zip(copied("start"), copied("end"))
-    marked = suspected.join(_originals(suspected), "key", "left").withColumns(
-        {"copies": copies, "n_lines": F.coalesce(F.array_size("lines"), F.lit(0))}
-    )
-    starts, ends = F.array_prepend("copies.end", 0), F.array_append(
-        "copies.start", F.col("n_lines")
-    )
-    shortened = F.concat_ws("\n", F.flatten(F.zip_with(starts, ends, _lines_between)))
-    text = F.when(F.size("copies") > 0, shortened).otherwise(F.col("row.text"))
+    chunked = _chunked(docs, chunking)
+    copies = _positions_except("chunks", "originals")
+    removed = F.array_distinct(F.flatten(F.transform(copies, line_numbers)))
+    marked = chunked.join(_originals(chunked), "key", "left").withColumn("removed", _once(removed))
+    kept = F.transform(_positions_except("lines", "removed"), lambda line: F.get("lines", line))
+    text = F.when(F.size("removed") > 0, F.concat_ws("\n", kept)).otherwise(F.col("row.text"))
     return marked.withColumn("text", text)
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """Remove from `text` every multi-line chunk whose exact bytes occur earlier in the corpus.
+def _count(array: str) -> Column:
+    return F.coalesce(F.array_size(array), F.lit(0)).cast("long")
+
+
+def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """Remove from `text` every chunk whose exact bytes are those of an earlier one in the corpus.
 
-    Earlier means in a document of smaller id, or further up in the same one. Adds `n_lines`,
-    `removed_lines` and `removed_chunks`. Chunks are counted by fingerprint first, so only those
-    that seem repeated are shuffled for the comparison of their bytes.
+    Earlier means in a document of smaller id, or further up in the same one, so every distinct line
+    stays somewhere. Adds `n_lines` and `removed_lines`.
 
-    Lines end at a line feed. Chunks of only white space stay, as do single lines however often they
-    recur. A null text stays null and has no lines; a text that loses all its lines becomes empty.
-    The rows of a document listed twice are treated alike, and do not count as copies of each other.
+    Lines end at a line feed. Chunks of only white space stay, as do single short lines however
+    often they recur. A null text stays null and has no lines; a text that loses all its lines
+    becomes empty. The rows of a document listed twice are treated alike, and do not count as copies
+    of each other.
     """
-    removed = F.aggregate("copies", F.lit(0), lambda n, chunk: n + chunk["end"] - chunk["start"])
-    return disclose(
-        _without_copies(docs, window, min_lines),
-        text="text",
-        n_lines=F.col("n_lines").cast("long"),
-        removed_lines=removed.cast("long"),
-        removed_chunks=F.size("copies").cast("long"),
-    )
+    cleaned = _without_copies(docs, chunking)
+    return disclose(cleaned, text="text", n_lines=_count("lines"), removed_lines=_count("removed"))
 
 
-def drop_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Like `remove_repeated_chunks`, but with no counts and none of the rows it leaves blank."""
-    cleaned = _without_copies(docs, window, min_lines)
-    return disclose(
-        cleaned.where((F.size("copies") == 0) | F.col("text").rlike(r"\S")), text="text"
-    )
+    stays = (_count("removed") == 0) | _is_filled(F.col("text"))
+    return disclose(_without_copies(docs, chunking).where(stays), text="text")
