@@ -1,4 +1,8 @@
-"""Grading how toxic documents are, by ordinal regression on the words they contain."""
+"""Grading how toxic documents are, by ordinal regression on the words they contain.
+
+A text's terms are its words and their stems, through which a rare or unseen form of a word shares
+what was learned about the others. Each term is one feature if it occurs, and a second if it recurs.
+"""
 
 from dataclasses import dataclass
 
@@ -8,36 +12,61 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions import named
-from chartloom.llm.batches import lists, map_texts, structs
+from chartloom.llm.batches import lists, map_texts, ranges, structs
 from chartloom.llm.ordinal import SparseRows, chances_above, fit_ordinal
 from chartloom.llm.rows import uniform, with_fields
-from chartloom.llm.words import word_hashes
+from chartloom.llm.words import hash_spans, mix, word_spans
 from chartloom.storage.workspace import materialize
 
-# A word is a feature if its documents are worse than the average by this many standard errors.
+_STEM_BYTES = (4, 6, 8)
+# A feature is kept if its documents are worse than the average by this many standard errors.
 _MIN_EVIDENCE = 4.0
-# A word marks toxic text if this share of the documents that use it are flagged.
+# A feature marks toxic text if this share of the documents that have it are flagged.
 _MARKER_SHARE = 0.8
 
 
-def _hash_words(texts: pa.Array) -> pa.Array:
-    hashes, bounds = word_hashes(texts)
-    return lists(bounds, hashes.view(np.int64))
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An even hash for each occurrence of a term, and the text that it is in."""
+    data, starts, lengths, bounds = word_spans(texts)
+    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    hashes, owners = [hash_spans(data, starts, lengths)], [owner]
+    for size in _STEM_BYTES:
+        long = np.flatnonzero(lengths >= size)
+        hashes.append(mix(hash_spans(data, starts[long], np.full(len(long), size))))
+        owners.append(owner[long])
+    return np.concatenate(hashes).view(np.int64) & ~1, np.concatenate(owners)
+
+
+def _features(terms: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's features in turn, and their texts. A term that recurs adds its hash plus one."""
+    distinct, numbers = np.unique(terms, return_inverse=True)
+    cells, counts = np.unique(owners << 32 | numbers, return_counts=True)
+    times = np.minimum(counts, 2)
+    cells = np.repeat(cells, times)
+    return distinct[cells & 0xFFFFFFFF] + ranges(np.zeros_like(times), times), cells >> 32
+
+
+def _per_text(values: np.ndarray, owners: np.ndarray, texts: pa.Array) -> pa.Array:
+    return lists(np.searchsorted(owners, np.arange(len(texts) + 1)), values)
+
 
+def _all_features(texts: pa.Array) -> pa.Array:
+    return _per_text(*_features(*_terms(texts)), texts)
 
-def word_features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    """Which of the `vocabulary`'s word hashes each text contains."""
-    hashes, bounds = word_hashes(texts)
-    places = pc.index_in(pa.array(hashes.view(np.int64)), pa.array(vocabulary))
-    owners = np.searchsorted(bounds, np.flatnonzero(places.is_valid()), "right") - 1
-    cells = np.unique(owners << 32 | places.drop_null().to_numpy())
-    return SparseRows(cells >> 32, cells & 0xFFFFFFFF, (len(texts), len(vocabulary)))
+
+def known_features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
+    """Which features of the sorted `vocabulary` each text has."""
+    terms, owners = _terms(texts)
+    telling = np.flatnonzero(pc.is_in(pa.array(terms), pa.array(vocabulary & ~1)))
+    features, owners = _features(terms[telling], owners[telling])
+    known = np.isin(features, vocabulary)
+    columns = np.searchsorted(vocabulary, features[known])
+    return SparseRows(owners[known], columns, (len(texts), len(vocabulary)))
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """One weight per word of the `vocabulary`, and a threshold between each two `grades`."""
+    """One weight per feature of the `vocabulary`, and a threshold between each two `grades`."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -46,7 +75,7 @@ class SeverityModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The result columns of `score_toxicity` for these texts."""
-        scores = word_features(texts, self.vocabulary).row_sums(self.weights)
+        scores = known_features(texts, self.vocabulary).row_sums(self.weights)
         above = chances_above(scores, self.thresholds)
         chances = -np.diff(above, axis=1, prepend=1, append=0)
         median = self.grades[(above >= 0.5).sum(axis=1)]
@@ -61,7 +90,7 @@ class SeverityModel:
 def _examples(
     docs: DataFrame, labels: DataFrame, grade: Column, limit: int, seed: int
 ) -> DataFrame:
-    """The `grade` and distinct `words` of at most `limit` labelled documents."""
+    """The `grade` and `text` of at most `limit` labelled documents."""
     chosen = (
         labels.groupBy("doc_id")
         .agg(F.max(grade).alias("grade"))
@@ -70,55 +99,48 @@ def _examples(
         .limit(limit)
     )
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-    words = F.array_distinct(map_texts(lambda: _hash_words, "array<long>"))
-    hashed = texts.select("doc_id", "grade", words.alias("words"))
-    return materialize(hashed.groupBy("doc_id", "grade").agg(F.max("words").alias("words")))
+    return materialize(texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
 
 
-def _vocabulary(examples: DataFrame, max_words: int) -> DataFrame:
-    """The at most `max_words` words that go most clearly with being toxic or with higher grades."""
+def _vocabulary(examples: DataFrame, max_features: int) -> np.ndarray:
+    """The at most `max_features` features that go most clearly with toxic or higher grades."""
 
     def evidence(value: Column) -> Column:
         mean, spread = examples.agg(F.avg(value), F.round(F.stddev_pop(value), 9)).first()
         return F.try_divide((F.avg(value) - F.lit(mean)) * F.sqrt(F.count("*")), F.lit(spread))
 
     strongest = F.greatest(evidence(F.col("grade")), evidence(F.sign("grade")))
-    return materialize(
-        examples.select("grade", F.explode("words").alias("word"))
-        .groupBy("word")
+    telling = (
+        examples.select("grade", map_texts(lambda: _all_features, "array<long>").alias("features"))
+        .select("grade", F.explode("features").alias("feature"))
+        .groupBy("feature")
         .agg(strongest.alias("evidence"))
         .where(F.col("evidence") > _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "word")
-        .limit(max_words)
-        .select("word")
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(max_features)
     )
+    return np.sort(telling.toArrow()["feature"].to_numpy())
 
 
-def _training_set(examples: DataFrame, max_words: int) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+def _training_set(
+    examples: DataFrame, max_features: int
+) -> tuple[np.ndarray, SparseRows, np.ndarray]:
     """The vocabulary, and the examples' features and grades."""
-    words = _vocabulary(examples, max_words)
-    vocabulary = np.sort(words.toArrow()["word"].to_numpy())
-    used = (
-        examples.select("doc_id", F.explode("words").alias("word"))
-        .join(F.broadcast(words), "word")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("word")).alias("used"))
-    )
-    table = (
-        examples.join(used, "doc_id", "left")
-        .select("doc_id", "grade", *named(used=F.coalesce("used", F.array())))
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    vocabulary = _vocabulary(examples, max_features)
+
+    def columns(texts: pa.Array) -> pa.Array:
+        known = known_features(texts, vocabulary)
+        return _per_text(known.columns, known.rows, texts)
+
+    used = map_texts(lambda: columns, "array<long>").alias("used")
+    table = examples.select("doc_id", "grade", used).toArrow().sort_by("doc_id")
     found = table["used"].combine_chunks()
-    columns = np.searchsorted(vocabulary, found.flatten().to_numpy())
-    rows = found.value_parent_indices().to_numpy()
-    features = SparseRows(rows, columns, (len(found), len(vocabulary)))
-    return vocabulary, features, table["grade"].to_numpy()
+    cells = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
+    return vocabulary, SparseRows(*cells, (len(found), len(vocabulary))), table["grade"].to_numpy()
 
 
 def _toxic_share(features: SparseRows, grades: np.ndarray) -> np.ndarray:
-    """For each word, the share of its documents with a grade above 0, as if one more had none."""
+    """For each feature, the share of its documents graded above 0, as if one more had none."""
     return features.column_sums(grades > 0) / (features.column_sums(np.ones(len(grades))) + 1)
 
 
@@ -126,7 +148,7 @@ def _fit(
     vocabulary: np.ndarray, features: SparseRows, grades: np.ndarray, steps: int
 ) -> SeverityModel:
     levels, numbers = np.unique(grades, return_inverse=True)
-    # Words that harmless documents use too are held closest to zero.
+    # Features that harmless documents have too are held closest to zero.
     penalties = 0.05 / (_toxic_share(features, grades) ** 6 + 1e-4)
     weights, thresholds = fit_ordinal(features, numbers, penalties, steps)
     return SeverityModel(vocabulary, weights, thresholds, levels if len(levels) else np.zeros(1))
@@ -137,18 +159,18 @@ def train_on_grades(
     labels: DataFrame,
     grade: str = "grade",
     max_documents: int = 20_000,
-    max_words: int = 8192,
+    max_features: int = 8192,
     steps: int = 600,
     seed: int = 0,
 ) -> SeverityModel:
     """Learn the integer column `grade` of `labels`, where 0 is harmless and more is worse.
 
     The model sees the whole texts of a sample of at most `max_documents` labelled documents, and
-    keeps at most `max_words` words. Null ids, grades and texts are left out, and a document with
+    keeps at most `max_features`. Null ids, grades and texts are left out, and a document with
     several labels takes the worst. With one grade the model always gives that, and with none 0.
     """
     examples = _examples(docs, labels, F.col(grade).cast("int"), max_documents, seed)
-    return _fit(*_training_set(examples, max_words), steps)
+    return _fit(*_training_set(examples, max_features), steps)
 
 
 def train_on_flags(
@@ -156,17 +178,17 @@ def train_on_flags(
     labels: DataFrame,
     flag: str = "toxic",
     max_documents: int = 20_000,
-    max_words: int = 8192,
+    max_features: int = 8192,
     steps: int = 600,
     seed: int = 0,
 ) -> SeverityModel:
     """Like `train_on_grades`, where the labels only say whether a document is toxic.
 
-    Unflagged documents get grade 0. Flagged ones get 2 if they use more of the words that mark
+    Unflagged documents get grade 0. Flagged ones get 2 if they have more of the features that mark
     toxic text than the median flagged document does, and 1 otherwise.
     """
     examples = _examples(docs, labels, F.col(flag).cast("boolean").cast("int"), max_documents, seed)
-    vocabulary, features, flags = _training_set(examples, max_words)
+    vocabulary, features, flags = _training_set(examples, max_features)
     markers = features.row_sums(_toxic_share(features, flags) >= _MARKER_SHARE)
     usual = np.median(markers[flags > 0]) if flags.any() else 0
     return _fit(vocabulary, features, flags * (1 + (markers > usual)), steps)

@@ -37,11 +37,16 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return hashes
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all the texts' words in order, and the bounds of each text's."""
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case bytes, each word's start and length there, and the bounds of each text's words."""
     data, bounds = utf8(pc.utf8_lower(texts))
     parted = np.insert(data, bounds, 0)
     edges = np.flatnonzero(np.diff(_IN_WORD[parted])) + 1
     starts, ends = edges[::2], edges[1::2]
-    word_bounds = np.searchsorted(starts, bounds + np.arange(len(bounds)))
-    return hash_spans(parted, starts, ends - starts), word_bounds
+    return parted, starts, ends - starts, np.searchsorted(starts, bounds + np.arange(len(bounds)))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all the texts' words in order, and the bounds of each text's."""
+    *spans, bounds = word_spans(texts)
+    return hash_spans(*spans), bounds
