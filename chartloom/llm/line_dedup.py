@@ -128,10 +128,12 @@ def _chunks(chunking: Chunking) -> Column:
 def _chunked(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """The enclosed documents with their `key`, `lines` and `chunks`."""
     found = _unique_lines(docs).alias("found")
+    # An implicit cast in this join would hide from the next one that the rows are already in place.
+    key = document_key().cast(found.schema["key"].dataType)
     # Rows are enclosed only after the join, so that both of its readers can share one shuffle.
-    joined = docs.alias("doc").join(found, document_key() == F.col("found.key"), "left")
+    joined = docs.alias("doc").join(found, key == F.col("found.key"), "left")
     split = joined.select(
-        *named(row=F.struct("doc.*"), key=document_key(), lines=_once(_lines())),
+        *named(row=F.struct("doc.*"), key=key, lines=_once(_lines())),
         F.coalesce("found.unique", F.array()).alias("unique"),
     )
     hashes = F.transform("lines", lambda line: F.pmod(F.xxhash64(line), _HASH_MODULUS))
