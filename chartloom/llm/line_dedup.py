@@ -1,10 +1,12 @@
-"""Removing repeated runs of lines, found as content-defined chunks.
+"""Removing repeated runs of lines, found as content-defined chunks and as long passages.
 
 1. Lines are counted by their hashes. One that occurs once in the corpus cannot be part of a
    repeated chunk, so only the runs of lines between those are looked at further.
 2. A rolling hash cuts each run into chunks. Only nearby lines of the run decide a cut, so a passage
    is cut alike wherever it stands, up to its very edges.
-3. The chunks are grouped by their bytes, and all but the first of each group are removed.
+3. Inside a longer run, those cuts may join a passage to the lines around it. So each run also gives
+   overlapping spans of just over `passage_words` words, which cover every passage of that length.
+4. Chunks and spans are grouped by their bytes, and all but the first of each group are removed.
 
 Both groupings are plain aggregations and both joins are on the document, so a line or a passage
 may occur in any share of the corpus.
@@ -28,8 +30,8 @@ class Chunking:
     """How runs of lines are cut.
 
     A hash rolls over the hashes of the last `window` lines, and a chunk ends where it is lower than
-    at all other lines fewer than `min_lines` away. A chunk thus has `min_lines` lines or more. A
-    line of over `passage_words` words is an unwrapped paragraph, and also a chunk by itself.
+    at all other lines fewer than `min_lines` away. A chunk thus has `min_lines` lines or more. One
+    or more whole lines of over `passage_words` words are a passage, found wherever the cuts fall.
     """
 
     window: int = 2
@@ -50,11 +52,29 @@ def _is_filled(text: Column) -> Column:
 
 
 def _span(start: Column, end: Column) -> Column:
-    return F.struct(*named(start=start, end=end))
+    """The lines from `start` up to `end` as one number: sets of structs take quadratic time."""
+    # A number is hashed by the XOR of its halves, in which a start and an end would cancel out.
+    return F.shiftleft(start.cast("long"), 32) + (end - start)
+
+
+def _start(span: Column) -> Column:
+    return F.shiftright(span, 32).cast("int")
+
+
+def _length(span: Column) -> Column:
+    return span.bitwiseAND((1 << 32) - 1).cast("int")
+
+
+def _end(span: Column) -> Column:
+    return _start(span) + _length(span)
+
+
+def _line_numbers(span: Column) -> Column:
+    return F.sequence(_start(span), _end(span) - 1)
 
 
 def _lines_of(span: Column) -> Column:
-    return F.slice("lines", span["start"] + 1, span["end"] - span["start"])
+    return F.slice("lines", _start(span) + 1, _length(span))
 
 
 def _positions_except(array: str, positions: str) -> Column:
@@ -83,16 +103,16 @@ def _unique_lines(docs: DataFrame) -> DataFrame:
 
 
 def _runs(min_lines: int) -> Column:
-    """The spans between `unique` lines that can hold a chunk and have two lines of text."""
+    """The spans of `min_lines` lines or more between `unique` lines."""
     starts = F.array_prepend(F.transform("unique", lambda line: line + 1), 0)
     spans = F.zip_with(starts, F.array_append("unique", F.size("lines")), _span)
-    long_enough = F.filter(spans, lambda run: run["end"] - run["start"] >= min_lines)
-    return F.filter(long_enough, lambda run: F.size(F.filter(_lines_of(run), _is_filled)) > 1)
+    runs = F.filter(spans, lambda run: _length(run) >= min_lines)
+    return F.when(F.col("lines").isNotNull(), runs)
 
 
 def _cuts(chunking: Chunking, run: Column) -> Column:
     """The first line of each of the run's chunks, and the run's end."""
-    start, end, least = run["start"], run["end"], chunking.min_lines
+    start, end, least = _start(run), _end(run), chunking.min_lines
 
     def rolling_hash(before: Column) -> Column:
         lines = (before - back for back in range(1, chunking.window + 1))
@@ -108,25 +128,52 @@ def _cuts(chunking: Chunking, run: Column) -> Column:
 
 
 def _chunks(chunking: Chunking) -> Column:
-    """The spans that may be repeated: the chunks of all runs, and then the long lines."""
+    """The spans between the cuts of all runs that have two lines of text."""
 
     def between(cuts: Column) -> Column:
         count = F.size(cuts) - 1
         return F.zip_with(F.slice(cuts, 1, count), F.slice(cuts, 2, count), _span)
 
-    def is_passage(line: Column) -> Column:
-        return F.regexp_count(F.get("lines", line), F.lit(r"\S+")) > chunking.passage_words
+    def has_two_texts(run: Column) -> Column:
+        return F.size(F.filter(_lines_of(run), _is_filled)) > 1
 
-    cuts = F.transform(_runs(chunking.min_lines), partial(_cuts, chunking))
-    passages = F.filter(_positions_except("lines", "unique"), is_passage)
-    spans = F.concat(
-        F.flatten(F.transform(cuts, between)), F.transform(passages, lambda at: _span(at, at + 1))
-    )
+    cuts = F.transform(F.filter(_runs(chunking.min_lines), has_two_texts), partial(_cuts, chunking))
+    spans = F.flatten(F.transform(cuts, between))
     return F.filter(spans, lambda span: F.exists(_lines_of(span), _is_filled))
 
 
-def _chunked(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """The enclosed documents with their `key`, `lines` and `chunks`."""
+def _passages(words: int) -> Column:
+    """The shortest spans of over `words` words from each recurring line and up to each.
+
+    Spans across blank lines join paragraphs as well. Any longer passage is thus covered, from its
+    first line of text to its last, by spans that lie inside it and depend on nothing around it.
+    """
+
+    def line_per_word(run: Column) -> Column:
+        def repeated(line: Column) -> Column:
+            count = F.regexp_count(F.get("lines", line), F.lit(r"\S+"))
+            # A line that fills a span by itself gives the same spans however long it is.
+            return F.array_repeat(line, F.least(count, F.lit(words + 1)))
+
+        return F.flatten(F.transform(_line_numbers(run), repeated))
+
+    def spans(word_lines: Column) -> Column:
+        line = partial(F.get, word_lines)
+
+        def from_word(first: Column, word: Column) -> Column:
+            last = line(word + words)
+            starts_line = ~first.eqNullSafe(line(word - 1))
+            ends_line = ~last.eqNullSafe(line(word + words + 1))
+            before_blank = line(word + 1) > first + 1
+            return F.when(starts_line | ends_line | before_blank, _span(first, last + 1))
+
+        return F.filter(F.transform(word_lines, from_word), lambda span: span.isNotNull())
+
+    return F.flatten(F.transform(F.transform(_runs(1), line_per_word), spans))
+
+
+def _chunked(docs: DataFrame, spans: Column) -> DataFrame:
+    """The enclosed documents with their `key`, `lines` and `spans`."""
     found = _unique_lines(docs).alias("found")
     # An implicit cast in this join would hide from the next one that the rows are already in place.
     key = document_key().cast(found.schema["key"].dataType)
@@ -138,41 +185,48 @@ def _chunked(docs: DataFrame, chunking: Chunking) -> DataFrame:
     )
     hashes = F.transform("lines", lambda line: F.pmod(F.xxhash64(line), _HASH_MODULUS))
     return split.withColumn("hashes", hashes).select(
-        "row", "key", "lines", _once(_chunks(chunking)).alias("chunks")
+        "row", "key", "lines", _once(spans).alias("spans")
     )
 
 
 def _contents(chunked: DataFrame) -> DataFrame:
-    contents = F.transform("chunks", lambda chunk: F.concat_ws("\n", _lines_of(chunk)))
-    return chunked.select("key", F.posexplode(contents).alias("chunk", "content"))
+    # Spans overlap, so their texts are made one at a time instead of all in the document's row.
+    spans = chunked.select("key", "lines", F.posexplode("spans").alias("chunk", "span"))
+    return spans.withColumn("content", F.concat_ws("\n", _lines_of(F.col("span")))).drop("lines")
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The chunks that may be repeated: their document's `key`, `chunk` number and `content`."""
-    return _contents(_chunked(docs, chunking))
+    """The chunks cut by the rolling hash: their document's `key`, `chunk` number and `content`."""
+    return _contents(_chunked(docs, _chunks(chunking))).drop("span")
 
 
 def _originals(chunked: DataFrame) -> DataFrame:
-    """Per document, the chunks that are the corpus's first occurrence of their exact bytes."""
+    """Per document, the spans that are the corpus's first occurrence of their exact bytes."""
     return (
         _contents(chunked)
         .groupBy("content")
-        .agg(F.min(F.struct("key", "chunk")).alias("first"))
+        .agg(F.min(F.struct("key", "span")).alias("first"))
         .groupBy(F.col("first.key").alias("key"))
-        .agg(F.collect_list("first.chunk").alias("originals"))
+        .agg(F.collect_list("first.span").alias("originals"))
     )
 
 
-def _without_copies(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """The enclosed documents with their `lines`, the numbers of those `removed` and the `text`."""
+def _with_overlaps(words: int, span: Column) -> Column:
+    """The span, and the equal ones that start inside it and could not go without cutting it."""
+    opening = F.get("lines", _start(span))
+    starts = F.filter(_line_numbers(span), lambda line: F.get("lines", line) == opening)
+    # Only a passage's spans can overlap their equals, and they have at most this many text lines.
+    shifted = F.transform(F.slice(starts, 1, words + 1), lambda at: _span(at, at + _length(span)))
+    return F.filter(shifted, lambda other: _lines_of(other) == _lines_of(span))
 
-    def line_numbers(number: Column) -> Column:
-        chunk = F.get("chunks", number)
-        return F.sequence(chunk["start"], chunk["end"] - 1)
 
-    chunked = _chunked(docs, chunking)
-    copies = _positions_except("chunks", "originals")
-    removed = F.array_distinct(F.flatten(F.transform(copies, line_numbers)))
+def _without_copies(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """The enclosed documents with their `lines`, the numbers of those `removed` and the `text`."""
+    words = chunking.passage_words
+    chunked = _chunked(docs, F.array_union(_chunks(chunking), _passages(words)))
+    staying = F.flatten(F.transform("originals", partial(_with_overlaps, words)))
+    copies = F.array_except("spans", F.coalesce(staying, F.array()))
+    removed = F.array_distinct(F.flatten(F.transform(copies, _line_numbers)))
     marked = chunked.join(_originals(chunked), "key", "left").withColumn("removed", _once(removed))
     kept = F.transform(_positions_except("lines", "removed"), lambda line: F.get("lines", line))
     text = F.when(F.size("removed") > 0, F.concat_ws("\n", kept)).otherwise(F.col("row.text"))
@@ -184,10 +238,11 @@ def _count(array: str) -> Column:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Remove from `text` every chunk whose exact bytes are those of an earlier one in the corpus.
+    """Remove from `text` every chunk and passage whose exact bytes are those of an earlier one.
 
     Earlier means in a document of smaller id, or further up in the same one, so every distinct line
-    stays somewhere. Adds `n_lines` and `removed_lines`.
+    stays somewhere. A passage that overlaps its own first occurrence is not a copy of it. Adds
+    `n_lines` and `removed_lines`.
 
     Lines end at a line feed. Chunks of only white space stay, as do single short lines however
     often they recur. A null text stays null and has no lines; a text that loses all its lines
