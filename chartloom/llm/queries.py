@@ -20,7 +20,6 @@ from chartloom.llm.ppm import score_texts
 from chartloom.llm.sharding import assign_shards
 from chartloom.llm.tokens import token_pieces
 from chartloom.llm.toxicity import score_toxicity, train_on_flags
-from chartloom.storage.workspace import materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,16 +56,14 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     balanced; `grown_shard` is null, since a further shard would deal all rows anew.
     """
     text_bytes = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        "source",
-        (F.octet_length(text_bytes).cast("long") + 1).alias("size"),
-        F.crc32(text_bytes).alias("text_crc32"),
+    size, checksum = F.octet_length(text_bytes).cast("long") + 1, F.crc32(text_bytes)
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", "text", *named(input_crc32=checksum, input_size=size)
     )
-    return assign_shards(materialize(manifest), identity=("doc_id", "text_crc32", "size")).select(
+    # With the text itself in the identity, the shuffles would carry further copies of it.
+    return assign_shards(docs, identity=("doc_id", "input_crc32", "input_size")).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        *named(size=size, text_crc32=checksum),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

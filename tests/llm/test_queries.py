@@ -9,10 +9,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chartloom.definitions import sql_definition
 from chartloom.llm import queries
 from chartloom.llm.pii_rules import KINDS, rule_spans
+from chartloom.llm.sharding import assign_shards
 from tests.compare import assert_same_table, values
 from tests.faults import lose_executors
 
@@ -40,6 +42,18 @@ def test_the_shard_manifest_describes_every_text(spark, sample, texts):
     ]
 
 
+def test_the_shard_manifest_describes_the_texts_as_dealt(spark, sample, texts, monkeypatch):
+    def deal_and_mark(rows, **options):
+        return assign_shards(rows, **options).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "assign_shards", deal_and_mark)
+    manifest = values(queries.stratified_shards(spark, sample), "doc_id", "size", "text_crc32")
+    marked = {doc_id: f"{text}!".encode() for doc_id, text in texts.items()}
+    assert manifest == [
+        (doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in marked.items()
+    ]
+
+
 def test_personal_data_is_counted_and_digested(spark, sample, texts):
     rows = queries.personal_data_spans(spark, sample).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
