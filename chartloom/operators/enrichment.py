@@ -19,6 +19,7 @@ from chartloom.functions.variants import typed
 from chartloom.operators.archive import distinct_rows, track_rows, with_track_id
 from chartloom.operators.grouping import latest_per
 from chartloom.operators.joins import flag_matches, lookup_join
+from chartloom.operators.layout import reduced_join
 from chartloom.operators.ordering import running_total
 from chartloom.schemas import CHART, CHART_FIELDS, FEATURE_FIELDS
 from chartloom.sources import responses
@@ -55,10 +56,10 @@ class Enrichment:
 
 
 def _stamped(chart_rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct rows in these columns with their `fetched_at`, by default the chart date."""
+    """The rows in these columns with their `fetched_at`, by default the chart date."""
     if "fetched_at" in chart_rows.columns:
-        return chart_rows.select(*columns, "fetched_at").distinct()
-    return chart_rows.select(*columns).distinct().withColumn("fetched_at", iso_date("chart_date"))
+        return chart_rows.select(*columns, "fetched_at")
+    return chart_rows.select(*columns).withColumn("fetched_at", iso_date("chart_date"))
 
 
 def without_images(document: Column | str) -> Column:
@@ -99,7 +100,9 @@ def credits_with_artists(track_responses: DataFrame, artist_responses: DataFrame
     return lookup_join(credits, _embedded_artists(artist_responses), "artist_id")
 
 
-def attach_credits(chart_rows: DataFrame, credits: DataFrame) -> DataFrame:
+def attach_credits(
+    chart_rows: DataFrame, credits: DataFrame, join: Callable[..., DataFrame] = lookup_join
+) -> DataFrame:
     """One row per chart row and credit, given the result of `credits_with_artists`.
 
     A row whose track was not found is kept as one placeholder. A row whose track was found and
@@ -107,7 +110,7 @@ def attach_credits(chart_rows: DataFrame, credits: DataFrame) -> DataFrame:
     """
     credited_name = F.when(F.col("track_found"), F.col("artist_name_from_track")).otherwise("")
     return (
-        lookup_join(with_track_id(chart_rows), credits, "track_id")
+        join(with_track_id(chart_rows), credits, "track_id")
         .where("track_found IS NULL OR credit_pos IS NOT NULL")
         .fillna(_PLACEHOLDER)
         .withColumn("artist_name_from_track", credited_name)
@@ -115,7 +118,8 @@ def attach_credits(chart_rows: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def _with_artists(chart_rows: DataFrame, credits: DataFrame, per: tuple[str, ...]) -> DataFrame:
-    credited = attach_credits(_stamped(chart_rows, *per, *CHART_FIELDS, "source_file"), credits)
+    rows = _stamped(chart_rows, *per, *CHART_FIELDS, "source_file")
+    credited = attach_credits(rows, credits, reduced_join)
     lineage = ("source_file", "fetched_at")
     return credited.select(*per, *CHART_FIELDS, *CREDIT, *lineage, *CREDITED_ARTIST, "artist")
 
@@ -144,7 +148,7 @@ def track_answers(track_responses: DataFrame) -> DataFrame:
 def _with_answers(chart_rows: DataFrame, answers: DataFrame, per: tuple[str, ...]) -> DataFrame:
     wanted = _stamped(chart_rows, *per, "uri").withColumnRenamed("uri", "chart_uri")
     asked = wanted.withColumn("request_id", uri_tail("chart_uri"))
-    return lookup_join(asked, answers, "request_id", "inner").select(
+    return reduced_join(asked, answers, "request_id", "inner").select(
         *per, "chart_uri", "uri", "track_id", "duration_ms", "explicit", "isrc",
         "album_type", "album_release_date", "album_name", "fetched_at",
     )

@@ -48,7 +48,7 @@ def chart_artists_export(
     charts = recent_weeks(data["chart_rows"], as_of, weeks)
     credits = enrichment.artist_enrichment(data["track_responses"], data["artist_responses"])
     folder = output_folder(spark, out_dir) / "chart_artists"
-    return save_by_date(credits.apply(charts), folder, charts, "json").drop("artist")
+    return save_by_date(credits.apply(charts), folder, charts, "json", placed=True).drop("artist")
 
 
 def track_info_export(
@@ -66,7 +66,8 @@ def track_info_export(
     data = Landing(spark, data_dir)
     charts = recent_weeks(data["chart_rows"], as_of, weeks)
     rows = enrichment.track_enrichment(data["track_responses"]).apply(charts)
-    return save_by_date(rows, output_folder(spark, out_dir) / "track_info", charts, "json")
+    folder = output_folder(spark, out_dir) / "track_info"
+    return save_by_date(rows, folder, charts, "json", placed=True)
 
 
 def chart_features_export(

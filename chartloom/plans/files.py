@@ -25,7 +25,7 @@ _FILE = ("market", "chart_date", "file_id")
 
 def _store(folder: Folder, rows: DataFrame, files: DataFrame) -> DataFrame:
     """Put the rows in place of those of the same files, and read them back."""
-    table = DatedTable(folder, rows.schema, "json")
+    table = DatedTable(folder, rows.schema, "json", placed=True)
     table.replace_charts(rows, files, "file_id")
     return lookup_join(table.read_whole(chart_dates(files)), files, "file_id", "left_semi")
 

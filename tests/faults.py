@@ -1,5 +1,6 @@
 """Stopping jobs half way, and seeing which files a job wrote."""
 
+import gzip
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -41,9 +42,13 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def _content(file: Path) -> bytes:
+    return gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes()
+
+
 def written_text(folder: Path) -> str:
     """The text of all data files under a folder."""
-    return "".join(file.read_bytes().decode() for file in sorted(data_files(folder)))
+    return "".join(_content(file).decode() for file in sorted(data_files(folder)))
 
 
 def json_lines(folder: Path) -> list[dict]:
