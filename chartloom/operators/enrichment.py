@@ -184,14 +184,10 @@ def _latest_feature_records(feature_responses: DataFrame) -> DataFrame:
 
 
 def _with_features(chart_rows: DataFrame, records: DataFrame, per: tuple[str, ...]) -> DataFrame:
-    rows = (
-        chart_rows.select(*per, *CHART_FIELDS)
-        .distinct()
-        .withColumn("uri", uri_tail("uri"))
-        .withColumnsRenamed({"uri": "track_id", "source": "source_x"})
-    )
-    matched = lookup_join(rows, records.withColumn("track_id", F.col("id")), "track_id", "inner")
-    return matched.select(*rows.columns, *records.columns)
+    rows = chart_rows.select(*per, *CHART_FIELDS).withColumnRenamed("source", "source_x")
+    keyed = rows.withColumn("track_id", uri_tail("uri"))
+    matched = reduced_join(keyed, records.withColumn("track_id", F.col("id")), "track_id", "inner")
+    return matched.select(*rows.withColumnRenamed("uri", "track_id").columns, *records.columns)
 
 
 def feature_enrichment(feature_responses: DataFrame) -> Enrichment:

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from chartloom.operators import enrichment, marts
 from chartloom.operators.archive import chart_entries, recent_weeks
+from chartloom.operators.joins import lookup_join
 from chartloom.operators.name_matching import match_artist_names
 from chartloom.schemas import ENTRY
 from chartloom.sources.landing import Landing
 from chartloom.sources.responses import credited_tracks
-from chartloom.storage.dated_table import DatedTable, save_by_date
+from chartloom.storage.dated_table import DatedTable, chart_dates, save_by_date
 from chartloom.storage.folder import Folder, appending
-from chartloom.storage.workspace import output_folder
+from chartloom.storage.workspace import materialize, output_folder
 
 _SAVED_TRACK_INFO = (
     "request_id string, saved_in_run int, seq bigint, track_id string, uri string, "
@@ -70,6 +71,18 @@ def track_info_export(
     return save_by_date(rows, folder, charts, "json", placed=True)
 
 
+def _still_to_write(table: DatedTable, charts: DataFrame, step: enrichment.Enrichment) -> DataFrame:
+    """The chart rows that can add to the table. Only keys are compared to find their dates."""
+    keyed = charts.withColumn("track_id", step.chart_key)
+    unwritten = table.unwritten(keyed.select(*ENTRY), ENTRY)
+    if not table.dates():
+        return charts
+    known = step.lookup.select(F.col(step.lookup_key).alias("track_id"))
+    new = materialize(lookup_join(unwritten, known, "track_id", "left_semi"))
+    on_new_dates = keyed.where(F.col("chart_date").isin(chart_dates(new)))
+    return lookup_join(on_new_dates, new, ENTRY, "left_semi")
+
+
 def chart_features_export(
     spark: SparkSession,
     data_dir: str,
@@ -89,9 +102,8 @@ def chart_features_export(
     for _ in range(max(passes, 1)):
         charts = recent_weeks(data["chart_rows"], as_of, weeks)
         features = enrichment.feature_enrichment(data["feature_responses"])
-        table = DatedTable(folder, features.apply(charts).schema, "json")
-        unwritten = table.unwritten(charts.withColumn("track_id", features.chart_key), ENTRY)
-        table.append(features.apply(unwritten), ENTRY)
+        table = DatedTable(folder, features.apply(charts.limit(0)).schema, "json", placed=True)
+        table.append(features.apply(_still_to_write(table, charts, features)), ENTRY)
     return table.read()
 
 

@@ -102,9 +102,13 @@ class DatedTable:
         return lookup_join(rows, self.read(chart_dates(rows)).select(*key), key, "left_anti")
 
     def append(self, rows: DataFrame, key: tuple[str, ...]) -> None:
-        """Add the rows. Those of a `key` share a file, so a stop leaves it whole or absent."""
+        """Add the rows. Those of a `key` share a file, so a stop leaves it whole or absent.
+
+        Rows that come `placed` must already have each key in one task.
+        """
+        rows = rows.select(*self.schema.names)
         bucket = F.pmod(F.xxhash64(*key), self._files_per_date())
-        arranged = rows.select(*self.schema.names).repartition("chart_date", bucket)
+        arranged = _in_file_order(rows) if self.placed else rows.repartition("chart_date", bucket)
         appending(self._writer(arranged)).partitionBy("chart_date").save(self.folder.path)
 
     def replace_charts(self, rows: DataFrame, charts: DataFrame, key: Keys = CHART) -> None:
@@ -177,8 +181,9 @@ class DatedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self._is_open:
             line = open_json_line(self._declared.names, OTHER_FEATURES).alias("value")
-            return rows.select(line, *{"chart_date"} & set(rows.columns)).write.format("text")
-        return rows.write.format(self.file_format).options(**_OPTIONS[self.file_format])
+            rows = rows.select(line, *{"chart_date"} & set(rows.columns))
+        writer = rows.write.format("text" if self._is_open else self.file_format)
+        return writer.options(**_OPTIONS[self.file_format])
 
 
 def save_by_date(

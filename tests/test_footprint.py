@@ -85,3 +85,10 @@ def test_the_artist_export_shuffles_chart_rows_once_and_is_compressed(spark, lan
         assert JOBS["chart_artists_export"](spark, landing.path, out).count() == 200
     assert shuffled.count("streams") == 1
     assert sum(file.stat().st_size for file in data_files(out)) < len(written_text(out)) / 10
+
+
+def test_two_feature_passes_shuffle_whole_chart_rows_once(spark, stocked, out):
+    with shuffled_columns() as shuffled:
+        assert JOBS["chart_features_export"](spark, stocked.path, out, passes=2).count() == 15
+    assert shuffled.count("streams") == 1
+    assert {file.suffix for file in data_files(out)} == {".gz"}
