@@ -92,3 +92,9 @@ def test_two_feature_passes_shuffle_whole_chart_rows_once(spark, stocked, out):
         assert JOBS["chart_features_export"](spark, stocked.path, out, passes=2).count() == 15
     assert shuffled.count("streams") == 1
     assert {file.suffix for file in data_files(out)} == {".gz"}
+
+
+def test_a_merge_shuffles_the_archive_once(spark, stocked, out):
+    with shuffled_columns() as shuffled:
+        assert JOBS["chart_archive_merge"](spark, stocked.path, out).count() == 45
+    assert shuffled.count("streams") == 1
