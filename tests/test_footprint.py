@@ -98,3 +98,18 @@ def test_a_merge_shuffles_the_archive_once(spark, stocked, out):
     with shuffled_columns() as shuffled:
         assert JOBS["chart_archive_merge"](spark, stocked.path, out).count() == 45
     assert shuffled.count("streams") == 1
+
+
+def test_trend_tasks_grow_in_number_with_the_archive(spark, landing, out, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 20)
+    landing.add("chart_rows", *(chart_row("t1", 1, market=f"m{number}") for number in range(240)))
+    JOBS["trend_mart_refresh"](spark, landing.path, out)
+    stored = spark.read.parquet(str(out / "trend_mart"))
+    sizes = values(stored.groupBy("_metadata.file_path").count(), "count")
+    assert sum(sizes) == 240 and max(sizes) <= 40
+
+
+@pytest.mark.parametrize(("largest_group", "gathered"), [(100, False), (100_000, True)])
+def test_a_key_too_large_for_a_task_is_not_gathered(skewed, monkeypatch, largest_group, gathered):
+    monkeypatch.setattr(layout, "LARGEST_GROUP", largest_group)
+    assert (layout.gather(skewed, "track_id") is not skewed) == gathered
