@@ -182,7 +182,8 @@ def track_week_mart(
     data = Landing(spark, data_dir)
     charts = recent_weeks(data["chart_rows"], as_of, weeks)
     mart = marts.track_weeks(charts, _profiles(data))
-    return save_by_date(mart, output_folder(spark, out_dir) / "track_week_mart", charts)
+    folder = output_folder(spark, out_dir) / "track_week_mart"
+    return save_by_date(mart, folder, charts, placed=True)
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

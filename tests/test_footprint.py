@@ -113,3 +113,12 @@ def test_trend_tasks_grow_in_number_with_the_archive(spark, landing, out, monkey
 def test_a_key_too_large_for_a_task_is_not_gathered(skewed, monkeypatch, largest_group, gathered):
     monkeypatch.setattr(layout, "LARGEST_GROUP", largest_group)
     assert (layout.gather(skewed, "track_id") is not skewed) == gathered
+
+
+def test_the_warehouse_run_shuffles_the_archive_once_per_table(spark, stocked, out):
+    with shuffled_columns() as shuffled:
+        assert JOBS["weekly_warehouse_run"](spark, stocked.path, out).count() == 6
+    # One each for the downloads and the four tables, one for the horizons, three for the report.
+    assert shuffled.count("streams") <= 9
+    # The profiles go to the entries, and the wide rows of the mart go nowhere.
+    assert shuffled.count("release_date") == 1
