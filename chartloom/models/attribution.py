@@ -21,6 +21,7 @@ from chartloom.models.fitting import (
 from chartloom.operators.joins import flag_matches
 from chartloom.operators.marts import with_lead_artist_as_of
 from chartloom.schemas import CHART, ENTRY
+from chartloom.storage.dated_table import chart_dates
 from chartloom.storage.workspace import materialize
 
 # The artist's figures as known in the entry's own week, with neutral values if there are none.
@@ -58,8 +59,8 @@ def explain(
     of scope 'overall' hold the mean value and the mean absolute contribution in training.
     """
     described = hits.entry_features(chart_rows, features).select(*hits.EXAMPLE_COLUMNS)
-    described = flag_matches(described, hits.full_horizons(chart_rows), CHART, "settled")
-    entries = materialize(with_lead_artist_as_of(materialize(described), tracks, artist_responses))
+    described = with_lead_artist_as_of(described, tracks, artist_responses).drop("artist_id")
+    entries = materialize(flag_matches(described, hits.full_horizons(chart_rows), CHART, "settled"))
     examples = entries.where("settled")
     model = fit_classifier(examples, _INPUTS, hits.PENALTY)
 
@@ -72,7 +73,8 @@ def explain(
         .groupBy("feature", "feature_group", "coefficient")
         .agg(*named(value=F.avg("value"), contribution=F.avg(F.abs("contribution"))))
     )
-    scored = with_probability(model, hits.contenders(entries, chart_rows))
+    newest = entries.where(F.col("chart_date").isin(chart_dates(hits.latest_charts(chart_rows))))
+    scored = with_probability(model, hits.contenders(newest, chart_rows))
     per_track = _contributions(scored, weights, means, *ENTRY, "probability")
     strongest_first = Window.partitionBy(*ENTRY).orderBy(F.abs("contribution").desc(), "feature")
     return per_track.unionByName(overall, allowMissingColumns=True).select(

@@ -205,7 +205,7 @@ def artist_followers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Landing(spark, data_dir)
     entries = marts.with_lead_artist_as_of(
-        chart_entries(data["chart_rows"]),
+        chart_entries(data["chart_rows"]).select(*ENTRY),
         credited_tracks(data["track_responses"]),
         data["artist_responses"],
     )

@@ -122,3 +122,9 @@ def test_the_warehouse_run_shuffles_the_archive_once_per_table(spark, stocked, o
     assert shuffled.count("streams") <= 9
     # The profiles go to the entries, and the wide rows of the mart go nowhere.
     assert shuffled.count("release_date") == 1
+
+
+def test_explaining_hits_shuffles_entries_by_track_artist_and_chart_only(spark, stocked):
+    with shuffled_columns() as shuffled:
+        assert set(values(JOBS["hit_drivers"](spark, stocked.path), "scope")) == {"overall"}
+    assert shuffled.count("streams") == 3
