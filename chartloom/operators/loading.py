@@ -10,6 +10,7 @@ from chartloom.functions.measures import total
 from chartloom.functions.text import non_empty
 from chartloom.operators.archive import track_rows, with_track_id
 from chartloom.operators.grouping import earliest_per, latest_per
+from chartloom.operators.layout import gather_charts
 from chartloom.schemas import ARTIST_FIELDS, ENTRY, TRACK_FIELDS, ddl
 from chartloom.sources import responses
 
@@ -25,7 +26,7 @@ def chart_load(chart_rows: DataFrame) -> Load:
     """The best-ranked row of each market, week and track loads; rows without a track do not."""
     unnamed = with_track_id(chart_rows).where(~non_empty("track_id")).drop("track_id")
     return Load(
-        earliest_per(track_rows(chart_rows), ENTRY, "rank", records=F.count("*")),
+        earliest_per(track_rows(gather_charts(chart_rows)), ENTRY, "rank", records=F.count("*")),
         unnamed.withColumn("reason", F.lit("no_track_id")),
     )
 

@@ -21,6 +21,9 @@ _TARGETS = {
     "feature": ("feature_responses", export_json, loading.feature_load),
 }
 
+# A gzipped file is read by a single task, so none may be large.
+_RAW_FILES = {"compression": "gzip", "maxRecordsPerFile": "100000"}
+
 
 class InvalidStar(RuntimeError):
     """A written star schema has a repeated key or a reference that leads nowhere."""
@@ -28,11 +31,11 @@ class InvalidStar(RuntimeError):
 
 def _load(data: Landing, out: Folder, target: str) -> DataFrame:
     source, land, sort_records = _TARGETS[target]
-    raw = land(data[source], out / "raw" / source)
+    raw = land(data[source], out / "raw" / source, **_RAW_FILES)
     load = sort_records(raw)
     warehouse = out / "warehouse"
     if "chart_date" in load.loaded.columns:
-        store = partial(save_by_date, load.loaded, warehouse / target, raw)
+        store = partial(save_by_date, load.loaded, warehouse / target, raw, placed=True)
     else:
         store = partial(warehouse.save, target, load.loaded)
     quarantine = partial((out / "rejected").save, target, load.rejected)

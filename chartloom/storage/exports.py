@@ -37,26 +37,29 @@ def stamped(name: str, run_time: datetime | None) -> str:
     return f"{name}_{(run_time or datetime.now(UTC)).strftime(RUN_TIME_FORMAT)}"
 
 
-def export_csv(rows: DataFrame, folder: Folder, divided_by: str | None = None) -> DataFrame:
+def export_csv(
+    rows: DataFrame, folder: Folder, divided_by: str | None = None, **options: str
+) -> DataFrame:
     """Write CSV for spreadsheets and read it back.
 
     Every file has a header, doubled quotes and the byte order mark that tells a spreadsheet it is
     UTF-8, and no more rows than one can open. With `divided_by`, each value of that column gets a
-    folder of its own.
+    folder of its own. Further `options` go to the writer.
     """
     divisions = [divided_by] if divided_by else []
     first = next(name for name in rows.columns if name != divided_by)
     arranged = rows.hint("rebalance", divided_by) if divided_by else rows
     # Spark has no option for the mark, so it is written as the start of the header.
     marked = arranged.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    marked.write.mode("overwrite").options(**_CSV_OPTIONS).partitionBy(divisions).csv(folder.path)
+    writer = marked.write.mode("overwrite").options(**_CSV_OPTIONS | options)
+    writer.partitionBy(divisions).csv(folder.path)
     reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_READ_OPTIONS)
     return reader.csv(folder.path).select(*rows.columns)
 
 
-def export_json(rows: DataFrame, folder: Folder) -> DataFrame:
+def export_json(rows: DataFrame, folder: Folder, **options: str) -> DataFrame:
     """Write JSON Lines with nulls and non-ASCII text kept, and read them back."""
-    rows.write.mode("overwrite").options(**JSON_OPTIONS).json(folder.path)
+    rows.write.mode("overwrite").options(**JSON_OPTIONS | options).json(folder.path)
     return rows.sparkSession.read.schema(rows.schema).options(**JSON_OPTIONS).json(folder.path)
 
 

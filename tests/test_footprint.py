@@ -128,3 +128,11 @@ def test_explaining_hits_shuffles_entries_by_track_artist_and_chart_only(spark,
     with shuffled_columns() as shuffled:
         assert set(values(JOBS["hit_drivers"](spark, stocked.path), "scope")) == {"overall"}
     assert shuffled.count("streams") == 3
+
+
+def test_the_load_compresses_its_raw_zone_and_shuffles_chart_rows_once(spark, stocked, out):
+    with shuffled_columns() as shuffled:
+        counts = JOBS["warehouse_load"](spark, stocked.path, out)
+    assert values(counts.where("target = 'chart'"), "raw_rows", "loaded_rows") == [(45, 45)]
+    assert shuffled.count("market") == 1
+    assert {file.suffix for file in data_files(out / "raw")} == {".gz"}
