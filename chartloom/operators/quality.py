@@ -20,13 +20,15 @@ from chartloom.operators.archive import (
 )
 from chartloom.operators.grouping import earliest_per
 from chartloom.operators.joins import flag_matches, lookup_join
+from chartloom.operators.layout import gather_charts
 from chartloom.operators.rankings import with_chart_history
 from chartloom.schemas import ABSENT_LAST_WEEK, CHART, ENTRY
 
 
 def clean_chart(chart_rows: DataFrame) -> DataFrame:
     """One row per entry, with flags for the chart's own rules that it breaks."""
-    entries = earliest_per(track_rows(chart_rows), ENTRY, "rank", copies=F.count("*"))
+    listed = track_rows(gather_charts(chart_rows))
+    entries = earliest_per(listed, ENTRY, "rank", copies=F.count("*"))
     streams_above = F.lag("streams").over(Window.partitionBy(*CHART).orderBy("rank"))
     return entries.select(
         *ENTRY, "rank", "artist_names", "track_name", "source", "peak_rank",

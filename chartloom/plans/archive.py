@@ -56,7 +56,7 @@ def chart_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     rows = Landing(spark, data_dir)["chart_rows"]
     out = output_folder(spark, out_dir)
-    clean = save_by_date(quality.clean_chart(rows), out / "chart_clean", covered=rows)
+    clean = save_by_date(quality.clean_chart(rows), out / "chart_clean", covered=rows, placed=True)
     out.save("chart_clean_quarantine", quality.dropped_rows(rows, clean))
     return clean
 

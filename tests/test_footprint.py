@@ -136,3 +136,10 @@ def test_the_load_compresses_its_raw_zone_and_shuffles_chart_rows_once(spark, st
     assert values(counts.where("target = 'chart'"), "raw_rows", "loaded_rows") == [(45, 45)]
     assert shuffled.count("market") == 1
     assert {file.suffix for file in data_files(out / "raw")} == {".gz"}
+
+
+def test_cleaning_shuffles_chart_rows_once_for_each_output(spark, stocked, out):
+    with shuffled_columns() as shuffled:
+        assert JOBS["chart_clean"](spark, stocked.path, out).count() == 45
+    # The third shuffle carries only the dropped rows, to count their copies.
+    assert shuffled.count("streams") == 3 and "out_of_order" not in shuffled
